@@ -1,0 +1,123 @@
+"""Stand-ins for ``to_avro`` and ``from_avro`` on clusters that lack Spark's optional Avro package.
+
+They cover what the topics use (records, enums, text, numbers and unions with null) and work through an Arrow batch
+one field at a time, never row by row.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from kerbside.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_FIXED_WIDTH = {"float": np.dtype("<f4"), "double": np.dtype("<f8")}
+_VARINT_SHIFTS = np.arange(0, 70, 7, dtype=np.uint64)
+
+
+def _pieces(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _varints(numbers: pa.Array) -> pa.Array:
+    signed = numbers.fill_null(0).to_numpy().astype(np.int64)
+    groups = ((signed << 1) ^ (signed >> 63)).view(np.uint64)[:, None] >> _VARINT_SHIFTS
+    used = (groups > 0) | (_VARINT_SHIFTS == 0)
+    groups = groups[used]
+    return _pieces(np.where(groups > 0x7F, groups | 0x80, groups).astype(np.uint8), used.sum(axis=1))
+
+
+def _encode(values: pa.Array, node: str | dict | list) -> pa.Array:
+    if isinstance(node, list):
+        null_branch = node.index("null")
+        filled = pc.binary_join_element_wise(bytes([2 - 2 * null_branch]), _encode(values, node[1 - null_branch]), b"")
+        return pc.if_else(values.is_valid(), filled, bytes([2 * null_branch]))
+    kind = node if isinstance(node, str) else node["type"]
+    if kind == "record":
+        return pc.binary_join_element_wise(*[_encode(values.field(f["name"]), f["type"]) for f in node["fields"]], b"")
+    if kind == "string":
+        text = values.fill_null("").cast(pa.binary())
+        return pc.binary_join_element_wise(_varints(pc.binary_length(text)), text, b"")
+    if kind in _FIXED_WIDTH:
+        numbers = values.fill_null(0).to_numpy().astype(_FIXED_WIDTH[kind])
+        return _pieces(numbers, np.full(len(numbers), numbers.itemsize))
+    return _varints(pc.index_in(values, pa.array(node["symbols"])) if kind == "enum" else values)
+
+
+class _Reader:
+    """A cursor in each message of a batch. Every read moves the cursors of the ``active`` messages together."""
+
+    def __init__(self, messages: pa.Array):
+        messages = pa.concat_arrays([messages.fill_null(b""), pa.array([bytes(8)], messages.type)])
+        lengths = pc.binary_length(messages).to_numpy()[:-1]
+        self.data = np.frombuffer(messages.buffers()[2], np.uint8)
+        self.end = np.cumsum(lengths)
+        self.position = self.end - lengths
+        self.broken = np.zeros(len(lengths), bool)
+
+    def _advance(self, active: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        start = self.position
+        self.broken |= active & ((length < 0) | (length > self.end - start))
+        self.position = np.where(active & ~self.broken, start + length, start)
+        return start
+
+    def _number(self, active: np.ndarray, low: int = -(2**63), high: int = 2**63 - 1) -> np.ndarray:
+        zigzag, more = np.zeros(len(active), np.uint64), active
+        for shift in _VARINT_SHIFTS:
+            byte = np.where(more, self.data[self._advance(more, 1)], 0).astype(np.uint64)
+            zigzag |= (byte & 0x7F) << shift
+            if not (more := (byte > 0x7F) & ~self.broken).any():
+                break
+        number = (zigzag >> 1).astype(np.int64) ^ -(zigzag & 1).astype(np.int64)
+        self.broken |= more | (number < low) | (number > high)
+        return np.where(self.broken, 0, number)
+
+    def read(self, node: str | dict | list, active: np.ndarray) -> pa.Array:
+        if isinstance(node, list):
+            branch = 1 - node.index("null")
+            return self.read(node[branch], active & (self._number(active, 0, 1) == branch))
+        kind = node if isinstance(node, str) else node["type"]
+        if kind == "record":
+            fields = {field["name"]: self.read(field["type"], active) for field in node["fields"]}
+            return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=pa.array(~active))
+        if kind == "string":
+            start = self._advance(active, self._number(active))
+            lengths = self.position - start
+            gathered = np.repeat(start - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+            return pc.if_else(active, _pieces(self.data[gathered], lengths), None).view(pa.string())
+        if kind in _FIXED_WIDTH:
+            width = _FIXED_WIDTH[kind].itemsize
+            raw = self.data[self._advance(active, width)[:, None] + np.arange(width)]
+            return pa.array(raw.view(_FIXED_WIDTH[kind]).ravel(), mask=~active)
+        if kind == "enum":
+            symbols = node["symbols"]
+            return pa.array(symbols).take(pa.array(self._number(active, 0, len(symbols) - 1), mask=~active))
+        return pa.array(self._number(active, -(2**31), 2**31 - 1) if kind == "int" else self._number(active), mask=~active)
+
+
+def encoder(avro: dict) -> Callable[[Column], Column]:
+    def encode(records: pa.Array) -> pa.Array:
+        return _encode(records, avro)
+
+    return F.arrow_udf(encode, "binary")
+
+
+def decoder(avro: dict, result: StructType) -> Callable[[Column | str], Column]:
+    """Messages that are cut off, too long or otherwise not of this schema decode to null."""
+    arrow_type = to_arrow_type(result)
+
+    def decode(messages: pa.Array) -> pa.Array:
+        reader = _Reader(messages)
+        records = reader.read(avro, np.ones(len(messages), bool)).cast(arrow_type)
+        unreadable = pa.array(reader.broken | (reader.position != reader.end))
+        return pa.StructArray.from_arrays(records.flatten(), fields=list(arrow_type), mask=unreadable)
+
+    return F.arrow_udf(decode, result)

@@ -1,0 +1,32 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without, and gets a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
+        folder = tempfile.mkdtemp(prefix="kerbside-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
+    """Where a job writes: the caller's choice, else a new folder of its own under the shared one."""
+    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, for a result that several later steps read."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
