@@ -1,5 +1,6 @@
 """Finding and explaining unusual completed rides."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +19,7 @@ from kerbside.operators.frames import named, union_batches
 from kerbside.operators.prepare import clean_values, distinct_events, events_of_type, time_parts
 from kerbside.operators.quantiles import exact_quantiles
 from kerbside.session import shuffle_partitions
-from kerbside.sources.scratch import materialize
+from kerbside.scratch import materialize
 
 RIDE_FEATURES = (
     "pickup_latitude",
@@ -96,12 +97,11 @@ class OutlierModel:
         return cls(traffic, Forest.from_lists(saved["forest"]), saved["threshold"])
 
     @classmethod
-    def load_or_fit(cls, events: DataFrame, model_dir: str) -> "OutlierModel":
-        """The model saved in ``model_dir``. Only if there is none is one fitted to ``events`` and saved first."""
-        spark = events.sparkSession
+    def load_or_fit(cls, spark: SparkSession, model_dir: str, events: Callable[[], DataFrame]) -> "OutlierModel":
+        """The model saved in ``model_dir``. Only if there is none are the ``events`` read, and one fitted and saved."""
         if model := cls.find(spark, model_dir):
             return model
-        cls.fit(events)[0].save(spark, model_dir)
+        cls.fit(events())[0].save(spark, model_dir)
         return cls.find(spark, model_dir)
 
     def save(self, spark: SparkSession, model_dir: str) -> None:

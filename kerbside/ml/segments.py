@@ -18,7 +18,7 @@ from kerbside.ml.vectors import FEATURES, assemble
 from kerbside.operators.frames import named
 from kerbside.operators.riders import fill_missing
 from kerbside.session import concurrently
-from kerbside.sources.scratch import materialize
+from kerbside.scratch import materialize
 
 USER_FEATURES = (
     "total_rides",

@@ -19,7 +19,7 @@ from kerbside.operators.prepare import area_conditions, delay_buckets, events_of
 from kerbside.operators.quantiles import exact_quantiles
 from kerbside.operators.series import resample
 from kerbside.schemas import TRAFFIC_LEVELS
-from kerbside.sources.scratch import materialize
+from kerbside.scratch import materialize
 
 # Grams of CO2 per km by the powertrain in a vehicle's description, and for any other vehicle.
 GRAMS_PER_KM = {"Electric": 124, "Hybrid": 162, "Gas": 218}

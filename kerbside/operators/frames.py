@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from kerbside.functions.numeric import total
 from kerbside.functions.rides import ALL
-from kerbside.sources.scratch import materialize
+from kerbside.scratch import materialize
 
 
 def named(**columns: Column) -> list[Column]:

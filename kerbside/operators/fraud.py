@@ -11,7 +11,7 @@ from kerbside.operators.frames import named
 from kerbside.operators.ordering import with_previous
 from kerbside.operators.prepare import distinct_events, events_of_type
 from kerbside.operators.series import merge_sessions
-from kerbside.sources.scratch import materialize
+from kerbside.scratch import materialize
 
 BEST_RATING = 5
 WORST_RATING = 1

@@ -9,7 +9,7 @@ from kerbside.functions.numeric import or_else
 from kerbside.operators.frames import named, share_of_group
 from kerbside.operators.joins import Lookup
 from kerbside.operators.prepare import events_of_type
-from kerbside.sources.scratch import materialize
+from kerbside.scratch import materialize
 
 NO_ZONE = "none"
 

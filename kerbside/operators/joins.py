@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from kerbside.functions import clock
 from kerbside.functions.numeric import or_else, total
-from kerbside.operators.skew import find_hot_keys
+from kerbside.operators.skew import HotKeys, find_hot_keys
+from kerbside.session import concurrently
 
 _WORD_BYTES = 8
 
@@ -34,23 +36,56 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and rows.agg(total(sum(map(_width, rows.schema)))).first()[0] <= limit
 
 
+def _split(
+    heavy: DataFrame, partners: DataFrame, hot: HotKeys, piece: str, spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Give each hot row of ``heavy`` one ``piece``, and copy its ``partners`` to all pieces of their key.
+
+    A row's piece follows from its ``spread_by`` columns and from the partition it comes from. The latter also parts
+    exact copies and, unlike a random salt, is the same when a lost task runs again.
+    """
+    return (
+        heavy.withColumn(piece, F.pmod(F.hash(F.spark_partition_id(), *spread_by), hot.pieces())),
+        partners.withColumn(piece, F.explode(F.sequence(F.lit(0), hot.pieces() - 1))),
+    )
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Shuffle join that cuts the hot keys of ``left`` into pieces and copies only their partners to each piece.
-
-    ``how`` is ``inner`` or one of the left joins. A row's piece follows from its ``spread_by`` columns and from the
-    partition it comes from. The latter also parts exact copies and, unlike a random salt, is the same when a lost
-    task runs again.
-    """
+    """Shuffle join that cuts the hot keys of ``left`` into pieces. ``how`` is ``inner`` or one of the left joins."""
     hot = find_hot_keys(left, keys)
     if not hot:
         return left.join(right, list(keys), how)
     # Both sides must hash a key alike, and the hash depends on the type.
     right = right.withColumns({key: F.col(key).try_cast(left.schema[key].dataType) for key in keys})
-    salted = left.withColumn("_piece", F.pmod(F.hash(F.spark_partition_id(), *spread_by), hot.pieces()))
-    copied = right.withColumn("_piece", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
-    return salted.join(copied, [*keys, "_piece"], how).drop("_piece")
+    left, right = _split(left, right, hot, "_piece", spread_by)
+    return left.join(right, [*keys, "_piece"], how).drop("_piece")
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join in which a key may be hot on either side. One that is hot on both is cut into a grid of pieces."""
+    left_values, right_values = ([name for name in side.columns if name not in keys] for side in (left, right))
+    searches = [partial(find_hot_keys, side, keys) for side in (left, right)]
+    hot_left, hot_right = concurrently(left.sparkSession, *searches)
+    pieces = []
+    if hot_left:
+        left, right = _split(left, right, hot_left, "_left_piece", left_values)
+        pieces.append("_left_piece")
+    if hot_right:
+        right, left = _split(right, left, hot_right, "_right_piece", right_values)
+        pieces.append("_right_piece")
+    return left.join(right, [*keys, *pieces]).drop(*pieces)
+
+
+def sifted(table: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stand-in for ``table`` in a join with ``probes``.
+
+    If the probes' keys are few enough to broadcast, the rows that match none are dropped where they lie, so that a
+    small batch does not cause a large table to be shuffled.
+    """
+    wanted = probes.select(*keys)
+    return table.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else table
 
 
 class Lookup:
@@ -61,13 +96,15 @@ class Lookup:
         self.keys = list(keys)
         self.is_small = fits_broadcast(rows)
 
-    def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
+    def join(self, facts: DataFrame, how: str = "left", sift: bool = False) -> DataFrame:
+        """Join ``facts`` to the table. Set ``sift`` where they may well be the smaller side, as a micro-batch is."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         if facts.isStreaming:
             # A stream cannot be counted beforehand, but its rate limit bounds each batch.
             return facts.join(self.rows, self.keys, how)
-        return salted_join(facts, self.rows, self.keys, how, [name for name in facts.columns if name == "timestamp"])
+        rows = sifted(self.rows, facts, self.keys) if sift else self.rows
+        return salted_join(facts, rows, self.keys, how, [name for name in facts.columns if name == "timestamp"])
 
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -11,9 +11,9 @@ from kerbside.functions import clock
 from kerbside.functions.numeric import ratio, total
 from kerbside.functions.rides import first_step, first_time, has_step, is_step
 from kerbside.operators.frames import named
-from kerbside.operators.joins import salted_join
+from kerbside.operators.joins import many_to_many_join
 from kerbside.operators.ordering import max_before, number_rows, sum_before
-from kerbside.operators.prepare import distinct_events, events_of_type
+from kerbside.operators.prepare import events_of_type
 
 
 class Leg(NamedTuple):
@@ -44,9 +44,7 @@ def ride_facts(events: DataFrame) -> DataFrame:
     position = F.struct("timestamp", "event_id")
     completion = first_step(steps.COMPLETED, "distance_km", "total_fare")
     ratings = {"user_to_driver_rating": steps.USER_RATED, "driver_to_user_rating": steps.DRIVER_RATED}
-    columns = ("ride_id", "event_type", "timestamp", "user_id", "driver_id", "distance_km", "total_fare", *ratings)
     facts = named(
-        event_count=F.count("*"),
         user_id=F.min_by("user_id", position),
         driver_id=F.max_by("driver_id", F.when(F.col("driver_id").isNotNull(), position)),
         requested_at=first_time(steps.REQUESTED),
@@ -60,7 +58,9 @@ def ride_facts(events: DataFrame) -> DataFrame:
         total_fare=completion["total_fare"],
         **{rating: first_step(step, rating)[rating] for rating, step in ratings.items()},
     )
-    return distinct_events(events, *columns).groupBy("ride_id").agg(*facts)
+    # Repeats affect only the count, so only the ids are shuffled event by event. The join needs no further shuffle.
+    by_ride = events.groupBy("ride_id")
+    return by_ride.agg(F.count_distinct("event_id").alias("event_count")).join(by_ride.agg(*facts), "ride_id")
 
 
 def ride_milestones(events: DataFrame) -> DataFrame:
@@ -167,7 +167,7 @@ def join_leg_ends(openings: DataFrame, closings: DataFrame, within_seconds: int
         closings = closings.withColumn("period", F.explode(F.array(closing_period - 1, closing_period)))
         keys.append("period")
         in_time = clock.seconds_between("from_time", "to_time").between(0, within_seconds)
-    pairs = salted_join(openings, closings, keys, spread_by=["from_event_id"]).where(in_time)
+    pairs = many_to_many_join(openings, closings, keys).where(in_time)
     driver = F.coalesce("from_driver_id", "to_driver_id").alias("driver_id")
     return pairs.select("leg", "ride_id", "from_event_id", "to_event_id", driver, "from_time", "to_time")
 

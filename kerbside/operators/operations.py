@@ -42,8 +42,11 @@ def satisfaction_score(events: DataFrame) -> DataFrame:
     return scores.withColumn("composite_score", composite)
 
 
-def operations_kpis(events: DataFrame) -> DataFrame:
-    """One row of headline indicators. Satisfaction uses only explicit ratings, and a missing component scores 0."""
+def operations_kpis(events: DataFrame, status_counts: DataFrame) -> DataFrame:
+    """One row of headline indicators, given the log's :func:`lifecycle.ride_status_counts`.
+
+    Satisfaction uses only explicit ratings, and a missing component scores 0.
+    """
     observed = events.agg(
         *named(
             active_rides=F.count_if(is_step(steps.STARTED, steps.ARRIVED)),
@@ -56,7 +59,7 @@ def operations_kpis(events: DataFrame) -> DataFrame:
     )
     components = _satisfaction_components()
     satisfaction = sum(weight * or_else(components[name], 0.0) for name, weight in SATISFACTION_WEIGHTS.items())
-    return side_by_side(observed, cancellation_rate(events)).select(
+    return side_by_side(observed, status_counts.select("cancellation_rate")).select(
         "active_rides",
         "requested_rides",
         "completed_rides",
@@ -105,11 +108,12 @@ def hourly_requests(events: DataFrame) -> DataFrame:
     return series.select("hour_start", clock.hour_label("hour_start").alias("hour_label"), "rides", "request_rows")
 
 
-def hourly_request_stats(events: DataFrame) -> DataFrame:
-    """One row: how many clock hours had a request, and the mean and the peak number of requests in those."""
-    hours = events_of_type(events, steps.REQUESTED).groupBy(clock.period_number("timestamp", clock.HOUR)).count()
-    return hours.agg(
-        *named(hours_analysed=F.count("*"), avg_hourly_requests=F.avg("count"), peak_hourly_requests=F.max("count"))
+def hourly_request_stats(hours: DataFrame) -> DataFrame:
+    """One row out of :func:`hourly_requests`: how many hours had a request, and the mean and peak number in those."""
+    return hours.where(F.col("request_rows") > 0).agg(
+        F.count("*").alias("hours_analysed"),
+        F.avg("request_rows").alias("avg_hourly_requests"),
+        F.max("request_rows").alias("peak_hourly_requests"),
     )
 
 

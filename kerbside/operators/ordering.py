@@ -14,20 +14,29 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.numeric import or_else
 from kerbside.operators.skew import find_hot_keys
-from kerbside.sources.scratch import materialize
+from kerbside.scratch import materialize
 
 
 class _Fold(NamedTuple):
-    aggregate: Callable[[Column], Column]
+    """How to sum up a whole slice, the rows before each row of a window, and an earlier result with a later one."""
+
+    of_slice: Callable[[Column], Column]
+    of_earlier: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
 
 
-_SUM = _Fold(F.sum, lambda earlier, later: or_else(earlier, 0) + or_else(later, 0))
-_MAX = _Fold(F.max, F.greatest)
+def _running(aggregate: Callable[[Column], Column]) -> Callable[[Column, WindowSpec], Column]:
+    return lambda value, window: aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
 
+_SUM = _Fold(F.sum, _running(F.sum), lambda earlier, later: or_else(earlier, 0) + or_else(later, 0))
+_MAX = _Fold(F.max, _running(F.max), F.greatest)
+# For a value that rises with the order, the greatest earlier one is simply the one before.
+_RISING = _Fold(F.max, lambda value, window: F.lag(value).over(window), F.greatest)
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+def _in_order(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order)
 
 
 def _by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -39,10 +48,10 @@ def _fold_slices(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column, fold: _Fold
 ) -> DataFrame:
     by_slice = [*keys, "_slice"]
-    totals = sliced.groupBy(*by_slice).agg(fold.aggregate(value).alias("_total"))
-    carry = fold.aggregate(F.col("_total")).over(_earlier_rows(keys, ["_slice"]))
+    totals = sliced.groupBy(*by_slice).agg(fold.of_slice(value).alias("_total"))
+    carry = fold.of_earlier(F.col("_total"), _in_order(keys, ["_slice"]))
     return (
-        sliced.withColumn(name, fold.aggregate(value).over(_earlier_rows(by_slice, order)))
+        sliced.withColumn(name, fold.of_earlier(value, _in_order(by_slice, order)))
         .join(totals.select(*by_slice, carry.alias("_carry")), by_slice)
         .withColumn(name, fold.combine(F.col("_carry"), F.col(name)))
         .drop("_slice", "_carry")
@@ -67,7 +76,7 @@ def _fold_before(
         return _fold_slices(sliced, keys, order, name, value, fold)
 
     def in_one_window(short: DataFrame) -> DataFrame:
-        return short.withColumn(name, fold.aggregate(value).over(_earlier_rows(keys, order)))
+        return short.withColumn(name, fold.of_earlier(value, _in_order(keys, order)))
 
     if not keys:
         return in_slices(rows)
@@ -110,7 +119,15 @@ def max_before(
 
 def with_previous(rows: DataFrame, columns: Sequence[str], *, order: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Add the struct ``previous`` with ``order`` and ``columns`` of the row just before; null for a key's first."""
-    return max_before(rows, "previous", F.struct(*order, *columns), order=order, keys=keys)
+    return _fold_before(rows, "previous", F.struct(*order, *columns), _RISING, keys, order, None)
+
+
+def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's first row. Spark sends on only one row per key and task, so a hot key shrinks before the shuffle.
+
+    On wide rows this is several times faster than ``dropDuplicates``, which runs an aggregate for every column.
+    """
+    return rows.withColumn("_rank", F.row_number().over(_in_order(keys, order))).where("_rank = 1").drop("_rank")
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from kerbside.functions import clock
 from kerbside.functions.numeric import correlation, sample_variance
 from kerbside.functions.rides import ALL
-from kerbside.operators.frames import named, share_of_group, side_by_side, union_batches
-from kerbside.sources.scratch import materialize
+from kerbside.operators.frames import named, one_row, share_of_group, side_by_side, union_batches
+from kerbside.scratch import materialize
 
 USER_COUNTERS = ("rides_taken", "money_spent", "avg_rating_given", "cancellation_rate", "rides_per_month")
 DRIVER_COUNTERS = ("rating", "no_of_rides", "cancellation_rate", "money_earned", "time_driven")
@@ -24,11 +24,13 @@ def _deviation(column: str) -> Column:
     return F.sqrt(sample_variance(column))
 
 
-def demographics(profiles: DataFrame) -> DataFrame:
-    """Age statistics and share of each gender within each ``population``, plus a total row for the population.
+def demographics(**populations: DataFrame) -> DataFrame:
+    """Age statistics and share of each gender within each of the named tables of profiles, plus a total for each.
 
     People of unknown gender count only in the total. The median keeps one counter per distinct age.
     """
+    labelled = [rows.select(F.lit(name).alias("population"), "gender", "age") for name, rows in populations.items()]
+    profiles = union_batches(*labelled)
     groups = profiles.groupingSets([["population", "gender"], ["population"]], "population", "gender").agg(
         *named(
             is_total=F.grouping("gender") == 1,
@@ -41,7 +43,9 @@ def demographics(profiles: DataFrame) -> DataFrame:
         )
     )
     is_total = F.col("is_total")
+    every_total = one_row(profiles.sparkSession, population=F.explode(F.lit(list(populations))), is_total=F.lit(True))
     listed = groups.where(is_total | F.col("gender").isNotNull())
+    listed = listed.join(every_total, every_total.columns, "full").fillna({"people": 0})
     return share_of_group(listed, ["population", "is_total"], "people", "share_pct").select(
         "population",
         "is_total",

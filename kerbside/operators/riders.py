@@ -14,7 +14,7 @@ from kerbside.functions.numeric import mean_where, most_common, or_else, ratio,
 from kerbside.functions.rides import has_step, is_step
 from kerbside.operators import venues as venue_ops
 from kerbside.operators.frames import named, with_totals
-from kerbside.operators.joins import lookup_join
+from kerbside.operators.joins import Lookup
 from kerbside.operators.prepare import clean_values
 
 NO_EVENT = "no_event"
@@ -67,9 +67,13 @@ def live_user_features(events: DataFrame, venues: DataFrame) -> DataFrame:
     return by_user.agg(*_volume(), *_habits(clock.day_of_week("timestamp"), going, leaving, visited))
 
 
+def demographics_lookup(users: DataFrame) -> Lookup:
+    return Lookup(users.select("user_id", *DEMOGRAPHICS), ["user_id"])
+
+
 def attach_demographics(rows: DataFrame, users: DataFrame) -> DataFrame:
     """Add ``age``, ``gender`` and ``signup_date``, null for unlisted users."""
-    return lookup_join(rows, users.select("user_id", *DEMOGRAPHICS), ["user_id"])
+    return demographics_lookup(users).join(rows)
 
 
 def merge_profiles(features: DataFrame, users: DataFrame, how: str = "full") -> DataFrame:

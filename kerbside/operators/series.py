@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.functions import clock
 from kerbside.functions.numeric import or_else
 from kerbside.operators.frames import named
-from kerbside.sources.scratch import materialize
+from kerbside.scratch import materialize
 
 _PERIODS_PER_CHUNK = 10_000
 

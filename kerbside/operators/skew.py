@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from kerbside.functions.numeric import lookup
 from kerbside.session import shuffle_partitions
 
-# Splitting a key with fewer rows than this costs more than it saves.
+# Splitting a key with fewer rows than this costs more than it saves. The session setting overrides the default.
+MIN_HOT_ROWS_SETTING = "spark.kerbside.minHotRows"
 MIN_HOT_ROWS = 20_000
 
 _BUCKETS_PER_PARTITION = 64
 _MAX_BUCKETS = 1 << 16
+# Pieces are dealt to partitions by hash, so they must be small for several in one partition to do no harm.
+_PIECES_PER_LIMIT = 8
 
 
 def _bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -45,10 +48,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     Rows are counted per hash bucket rather than per key. That reads only the key columns, shuffles next to nothing
     and bounds what is collected. The few light keys that share a bucket with a heavy one are split along with it.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
     buckets = min(partitions * _BUCKETS_PER_PARTITION, _MAX_BUCKETS)
     sizes = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
     row_count = sum(sizes.values())
-    limit = max(row_count / (2 * partitions), 4 * row_count / buckets, MIN_HOT_ROWS)
-    pieces = {bucket: math.ceil(8 * size / limit) for bucket, size in sizes.items() if size > limit}
+    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+    limit = max(row_count / (2 * partitions), 4 * row_count / buckets, min_rows)
+    pieces = {bucket: math.ceil(_PIECES_PER_LIMIT * size / limit) for bucket, size in sizes.items() if size > limit}
     return HotKeys(tuple(keys), buckets, pieces)

@@ -18,7 +18,7 @@ from kerbside.operators.frames import named
 from kerbside.operators.joins import Lookup, interval_join, lookup_join
 from kerbside.operators.ordering import sum_before
 from kerbside.operators.prepare import events_of_type
-from kerbside.sources.scratch import materialize
+from kerbside.scratch import materialize
 
 TIME_COLUMNS = ("event_start", "event_end", "arrivals_start", "arrivals_end", "departures_start", "departures_end")
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.operators import carbon
 from kerbside.operators.prepare import SUBURBS, filter_rides
 from kerbside.sources.files import export_csv, export_json, write_report
-from kerbside.sources.scratch import materialize, output_folder
+from kerbside.scratch import materialize, output_folder
 from kerbside.sources.tables import Tables
 
 _REPORT_INPUTS = (
@@ -105,14 +105,10 @@ def export_filtered_emissions(
     area: str | None = SUBURBS,
 ) -> DataFrame:
     """Export the emissions of the rides that pass the filters as CSV. A filter set to ``None`` lets all rides pass."""
-    chosen = filter_rides(
-        _emissions(spark, data_dir),
-        first_day=first_day,
-        last_day=last_day,
-        powertrain=powertrain,
-        traffic_level=traffic_level,
-        area=area,
-    )
+    tables = Tables(spark, data_dir)
+    in_period = filter_rides(tables.events(), first_day=first_day, last_day=last_day)
+    rides = filter_rides(in_period, traffic_level=traffic_level, area=area)
+    chosen = filter_rides(carbon.ride_emissions(rides, tables.read_if_present("drivers_static")), powertrain=powertrain)
     path = f"{output_folder(spark, output_dir, 'emissions-export')}/emissions"
     return export_csv(chosen.withColumnRenamed("powertrain", "vehicle_emissions_type"), path, _EXPORTED)
 

@@ -11,7 +11,7 @@ from kerbside.sources import avro, messages
 from kerbside.sources.conversion import export_avro, required_part
 from kerbside.sources.files import export_csv, export_json, snapshot_parquet
 from kerbside.sources.ride_log import RideLog
-from kerbside.sources.scratch import output_folder
+from kerbside.scratch import output_folder
 from kerbside.sources.tables import Tables
 from kerbside.sources.topics import FolderTopic, Topic
 
@@ -55,25 +55,34 @@ def _delivered(spark: SparkSession, ride_topic: Topic, venue_topic: Topic, encod
 
 
 def publish_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, topics: tuple[Topic, Topic] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ride_topic: Topic | None = None,
+    venue_topic: Topic | None = None,
 ) -> DataFrame:
-    """Send ride events and venue events as JSON to their ``topics``, by default two folders; return what arrived."""
+    """Send ride events and venue events as JSON to their topics, by default two folders; return what these hold."""
     tables = Tables(spark, data_dir)
-    if topics is None:
-        folder = output_folder(spark, output_dir, "topics")
-        topics = FolderTopic(f"{folder}/rides"), FolderTopic(f"{folder}/venues")
+    folder = output_folder(spark, output_dir, "topics")
+    topics = ride_topic or FolderTopic(f"{folder}/rides"), venue_topic or FolderTopic(f"{folder}/venues")
     messages.publish_events(tables.read("ride_events"), tables.read("venue_events"), *topics)
     return _delivered(spark, *topics, "json").withColumn("value", F.col("value").cast("string"))
 
 
-def avro_topic_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def avro_topic_round_trip(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ride_topic: Topic | None = None,
+    venue_topic: Topic | None = None,
+) -> DataFrame:
     """Publish ride and venue events as headerless Avro messages and decode them again, one row per message.
 
     Avro cannot carry a row that breaks its schema, so those are kept in ``quarantine`` instead.
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "avro-topics")
-    topics = FolderTopic(f"{folder}/rides"), FolderTopic(f"{folder}/venues")
+    topics = ride_topic or FolderTopic(f"{folder}/rides"), venue_topic or FolderTopic(f"{folder}/venues")
     rides, venues = tables.read("ride_events"), tables.read("venue_events")
     ride_fits, venue_fits = avro.fits(schemas.RIDE_EVENT), avro.fits(schemas.VENUE_EVENT)
     concurrently(

@@ -5,28 +5,33 @@ from kerbside.operators import drivers, lifecycle, operations
 from kerbside.operators.frames import side_by_side
 from kerbside.operators.prepare import calendar_labels
 from kerbside.sources.files import snapshot_parquet, write_report
-from kerbside.sources.scratch import materialize, output_folder
+from kerbside.scratch import output_folder
 from kerbside.sources.tables import Tables
 
 
 def operations_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every table behind the operations dashboard, replacing the last report, and return its indicators."""
     events = Tables(spark, data_dir).events()
-    peaks = materialize(operations.request_peaks(events))
-    report = write_report(
+    folder = output_folder(spark, output_dir, "operations-report")
+    charts = write_report(
         spark,
-        output_folder(spark, output_dir, "operations-report"),
-        indicators=lambda: side_by_side(operations.operations_kpis(events), operations.hourly_request_stats(events)),
+        folder,
         ride_status_counts=lambda: lifecycle.ride_status_counts(events),
         hourly_requests=lambda: operations.hourly_requests(events),
-        request_profile=lambda: peaks,
-        peak_hours=lambda: operations.peak_hours(peaks),
-        busiest_days=lambda: operations.busiest_days(peaks),
+        request_profile=lambda: operations.request_peaks(events),
         driver_tiers=lambda: drivers.tier_summary(drivers.driver_scorecard(events)),
         service_speed=lambda: lifecycle.service_speed(events),
         rolling_efficiency=lambda: operations.rolling_efficiency(events),
     )
-    return report["indicators"]
+    kpis = operations.operations_kpis(events, charts["ride_status_counts"])
+    headlines = write_report(
+        spark,
+        folder,
+        indicators=lambda: side_by_side(kpis, operations.hourly_request_stats(charts["hourly_requests"])),
+        peak_hours=lambda: operations.peak_hours(charts["request_profile"]),
+        busiest_days=lambda: operations.busiest_days(charts["request_profile"]),
+    )
+    return headlines["indicators"]
 
 
 def ride_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from kerbside.ml import anomalies
 from kerbside.ml.anomalies import OutlierModel
 from kerbside.operators import outliers
 from kerbside.operators.outliers import RIDE_FLAGS
-from kerbside.sources.scratch import output_folder
+from kerbside.scratch import output_folder
 from kerbside.sources.tables import Tables
 
 log = logging.getLogger(__name__)

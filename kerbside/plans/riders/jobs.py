@@ -1,4 +1,5 @@
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from kerbside.operators import outliers, people, riders
 from kerbside.operators.frames import union_batches
 from kerbside.session import concurrently
 from kerbside.sources.files import export_json, snapshot_parquet, write_report
-from kerbside.sources.scratch import materialize, output_folder
+from kerbside.scratch import materialize, output_folder
 from kerbside.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -46,8 +47,7 @@ def population_summary(spark: SparkSession, data_dir: str, output_dir: str | Non
 def demographics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the age statistics and gender shares of users and of drivers."""
     tables = Tables(spark, data_dir)
-    both = [_population(tables, name).select(F.lit(name).alias("population"), "gender", "age") for name in _POPULATIONS]
-    return people.demographics(union_batches(*both))
+    return people.demographics(**{name: _population(tables, name) for name in _POPULATIONS})
 
 
 def age_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def segment_and_outlier_report(
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
-    segment_names: tuple[str, ...] = segments.SEGMENT_NAMES,
+    segment_names: Sequence[str] = segments.SEGMENT_NAMES,
 ) -> DataFrame:
     """Write the segmentation dashboard's tables, replacing the last report; return each user's segment and outliers.
 

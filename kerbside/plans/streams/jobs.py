@@ -1,79 +1,134 @@
+"""Streaming jobs.
+
+Each works through what has arrived and returns its table. Run again on the same ``output_dir``, it resumes where it
+stopped. With ``every``, such as ``"20 seconds"``, it keeps running at that pace instead. A job that reads the ride
+topic takes it from ``topic``, by default the data set's ``ride_messages``.
+"""
+
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions import clock
 from kerbside.ml.anomalies import OutlierModel
-from kerbside.operators.riders import attach_demographics, profile_coverage
+from kerbside.operators.riders import profile_coverage
+from kerbside.scratch import output_folder
 from kerbside.sources.files import snapshot_parquet
-from kerbside.sources.messages import ride_events
-from kerbside.sources.scratch import output_folder
+from kerbside.sources.messages import Encoding, ride_events
 from kerbside.sources.tables import Tables
-from kerbside.sources.topics import FolderTopic
+from kerbside.sources.topics import Topic
 from kerbside.streaming import ingest, lateness, rides, vectors, windows
 from kerbside.streaming.consumer import start_consumer
-from kerbside.streaming.runtime import Destination, sink_parquet
+from kerbside.streaming.replay import replay
+from kerbside.streaming.runtime import Destination
 
 log = logging.getLogger(__name__)
 
 
-def _destination(spark: SparkSession, output_dir: str | None) -> Destination:
-    return Destination(output_folder(spark, output_dir, "stream"))
+def _destination(spark: SparkSession, output_dir: str | None, every: str | None) -> Destination:
+    return Destination(output_folder(spark, output_dir, "stream"), every=every)
 
 
-def _mirrored(spark: SparkSession, output_dir: str | None, mirror_dir: str | None) -> Destination:
+def _mirrored(spark: SparkSession, output_dir: str | None, mirror_dir: str | None, every: str | None) -> Destination:
     folder = output_folder(spark, output_dir, "stream")
-    return Destination(folder, mirror_dir or f"{folder}/mirror")
+    return Destination(folder, mirror_dir or f"{folder}/mirror", every)
+
+
+def _ride_messages(tables: Tables, topic: Topic | None) -> DataFrame:
+    return topic.stream(tables.spark) if topic else tables.stream("ride_messages")
 
 
-def archive_raw_topic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _venue_feed(tables: Tables, topic: Topic | None, encoding: Encoding) -> tuple[DataFrame, Encoding | None]:
+    """The venue stream and its encoding. The data set's ``venue_events`` are decoded already."""
+    return (topic.stream(tables.spark), encoding) if topic else (tables.stream("venue_events"), None)
+
+
+def archive_raw_topic(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: Topic | None = None,
+    every: str | None = None,
+) -> DataFrame:
     """Copy the undecoded ride topic to Parquet for later replay; return each archived value's size and checksum."""
-    job = ingest.start_archive(Tables(spark, data_dir).stream("ride_messages"), _destination(spark, output_dir))
+    messages = _ride_messages(Tables(spark, data_dir), topic)
+    archive = ingest.start_archive(messages, _destination(spark, output_dir, every)).wait().read("archive")
     fingerprint = F.octet_length("value").alias("value_bytes"), F.sha2("value", 256).alias("value_sha256")
-    return job.wait().read("archive").select("message_id", "topic_partition", "enqueued_at", *fingerprint)
+    return archive.select("message_id", "topic_partition", "enqueued_at", *fingerprint)
 
 
 def ingest_ride_topic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, mirror_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    mirror_dir: str | None = None,
+    topic: Topic | None = None,
+    encoding: Encoding = "json",
+    every: str | None = None,
 ) -> DataFrame:
     """Decode the ride topic into a flat, mirrored event log, and quarantine the messages that are not well-formed."""
-    messages = Tables(spark, data_dir).stream("ride_messages")
-    return ingest.start_ride_ingest(messages, _mirrored(spark, output_dir, mirror_dir)).wait().read("rides")
+    messages = _ride_messages(Tables(spark, data_dir), topic)
+    job = ingest.start_ride_ingest(messages, _mirrored(spark, output_dir, mirror_dir, every), encoding=encoding)
+    return job.wait().read("rides")
 
 
 def ingest_venue_topic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, mirror_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    mirror_dir: str | None = None,
+    topic: Topic | None = None,
+    encoding: Encoding = "json",
+    every: str | None = None,
 ) -> DataFrame:
-    """Flatten the venue topic into a mirrored log."""
-    venues = Tables(spark, data_dir).stream("venue_events")
-    return ingest.start_venue_ingest(venues, _mirrored(spark, output_dir, mirror_dir)).wait().read("venues")
+    """Flatten the venue topic, by default the data set's ``venue_events``, into a mirrored log."""
+    venues, venue_encoding = _venue_feed(Tables(spark, data_dir), topic, encoding)
+    job = ingest.start_venue_ingest(venues, _mirrored(spark, output_dir, mirror_dir, every), venue_encoding)
+    return job.wait().read("venues")
 
 
-def enrich_ride_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def enrich_ride_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Add calendar fields to live ride events, and mark the rides that go to or leave a venue."""
     tables = Tables(spark, data_dir)
-    job = ingest.start_enrichment(tables.event_stream(), tables.venues_so_far, _destination(spark, output_dir))
+    job = ingest.start_enrichment(tables.event_stream(), tables.venues_so_far, _destination(spark, output_dir, every))
     added = ("month", "day", "hour", "day_of_week", "day_of_year", "is_weekend", "event_relation", "event_name")
     return job.wait().read("enriched").select("event_id", *added)
 
 
 def live_requested_rides(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, echo: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, echo: bool = False, every: str | None = None
 ) -> DataFrame:
     """Keep incoming ride requests in the view ``requested_rides``, which can be queried while the stream runs."""
-    job = ingest.start_live_requests(Tables(spark, data_dir).event_stream(), _destination(spark, output_dir), echo)
-    return job.wait().read("requests")
+    events = Tables(spark, data_dir).event_stream()
+    return ingest.start_live_requests(events, _destination(spark, output_dir, every), echo).wait().read("requests")
 
 
 def stream_consumer_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, mirror_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    mirror_dir: str | None = None,
+    ride_topic: Topic | None = None,
+    venue_topic: Topic | None = None,
+    encoding: Encoding = "json",
+    every: str | None = None,
 ) -> DataFrame:
     """Run the whole consumer, from both topics to flat logs and enriched events; return the ten-second user vectors."""
     tables = Tables(spark, data_dir)
-    topics = tables.stream("ride_messages"), tables.stream("venue_events")
-    job = start_consumer(*topics, tables.read_if_present("users_static"), _mirrored(spark, output_dir, mirror_dir))
+    venues, venue_encoding = _venue_feed(tables, venue_topic, encoding)
+    job = start_consumer(
+        _ride_messages(tables, ride_topic),
+        venues,
+        tables.read_if_present("users_static"),
+        _mirrored(spark, output_dir, mirror_dir, every),
+        ride_encoding=encoding,
+        venue_encoding=venue_encoding,
+    )
     return job.wait().read("user_vectors")
 
 
@@ -82,31 +137,29 @@ def stream_vectors_with_late_drop(
 ) -> DataFrame:
     """Replay the topic in order of arrival and emit each user vector once, giving up on events that come too late.
 
-    ``dropped_events``, the same in every row, is their number. The very last windows are still open and not emitted.
+    ``dropped_events``, the same in every row, is their number. An event is late if it trails the newest one of an
+    earlier instalment by ``lateness_seconds`` or more, so more ``instalments`` come closer to a live run.
     """
     tables = Tables(spark, data_dir)
     users = tables.read_or_empty("users_static")
-    destination = _destination(spark, None)
-    topic = FolderTopic(destination.path("replayed_topic"))
-    dropped = 0
-    for _ in lateness.replay_arrivals(tables.read("ride_messages"), topic, instalments):
-        job = vectors.start_final_vectors(topic.stream(spark), users, destination, lateness_seconds).wait()
-        dropped += vectors.dropped_events(job)
+    query = partial(vectors.final_vectors, users=users, lateness_seconds=lateness_seconds)
+    emitted, dropped = replay(tables.read("ride_messages"), query, output_folder(spark, None, "replay"), instalments)
     log.info("Dropped %d events that were more than %d seconds late", dropped, lateness_seconds)
-    return job.read("user_vectors").withColumn("dropped_events", F.lit(dropped).cast("long"))
+    return emitted.withColumn("dropped_events", F.lit(dropped).cast("long"))
 
 
 def backfill_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the consumer's ten-second user vectors for the stored log, in one batch."""
     tables = Tables(spark, data_dir)
-    described = attach_demographics(vectors.window_vectors(tables.events()), tables.read_or_empty("users_static"))
-    return described.select(*vectors.VECTOR_COLUMNS)
+    return vectors.described_vectors(tables.events(), tables.read_or_empty("users_static"))
 
 
-def upsert_latest_user_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_latest_user_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep one current profile per rider as events arrive, then overwrite a consolidated snapshot of them."""
     tables = Tables(spark, data_dir)
-    destination = _destination(spark, output_dir)
+    destination = _destination(spark, output_dir, every)
     users = tables.read_or_empty("users_static")
     job = vectors.start_user_profiles(tables.event_stream(), tables.venues_so_far(), users, destination)
     snapshot = snapshot_parquet(job.wait().read("profiles"), destination.path("consolidated"))
@@ -115,74 +168,110 @@ def upsert_latest_user_vectors(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def score_new_rides(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    topic: Topic | None = None,
+    encoding: Encoding = "json",
+    every: str | None = None,
 ) -> DataFrame:
-    """Score the completed rides on the topic with the saved outlier model, fitting one to the log only if none exists."""
+    """Score the topic's completed rides with the saved outlier model, fitting one to the log only if none exists."""
     tables = Tables(spark, data_dir)
-    destination = _destination(spark, output_dir)
-    model = OutlierModel.load_or_fit(tables.events(), model_dir or destination.folder)
-    return ingest.start_scoring(tables.stream("ride_messages"), model, destination).wait().read("scores")
+    destination = _destination(spark, output_dir, every)
+    model = OutlierModel.load_or_fit(spark, model_dir or destination.folder, tables.events)
+    return ingest.start_scoring(_ride_messages(tables, topic), model, destination, encoding).wait().read("scores")
 
 
 def _monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None, aggregation: Callable[[DataFrame], DataFrame], *keys: str
+    tables: Tables, destination: Destination, aggregation: Callable[[DataFrame], DataFrame], *keys: str
 ) -> DataFrame:
-    aggregate = aggregation(Tables(spark, data_dir).event_stream())
-    return windows.start_upserts(aggregate, keys, _destination(spark, output_dir), "windows").wait().read("windows")
+    job = windows.start_upserts(aggregation(tables.event_stream()), keys, destination, "windows")
+    return job.wait().read("windows")
 
 
-def stream_request_completion_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_request_completion_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Monitor requests per hour and completions per minute."""
-    return _monitor(spark, data_dir, output_dir, windows.request_completion_counts, "metric", "window_start")
+    destination = _destination(spark, output_dir, every)
+    return _monitor(Tables(spark, data_dir), destination, windows.request_completion_counts, "metric", "window_start")
 
 
-def stream_five_minute_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_five_minute_kpis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Monitor cancellations, trip duration, revenue, surge and ratings in five-minute windows."""
-    return _monitor(spark, data_dir, output_dir, windows.window_kpis, "window_start")
+    destination = _destination(spark, output_dir, every)
+    return _monitor(Tables(spark, data_dir), destination, windows.window_kpis, "window_start")
 
 
-def stream_sliding_fare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_sliding_fare(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Monitor the mean completed fare over five minutes, moving on every minute."""
-    return _monitor(spark, data_dir, output_dir, windows.sliding_fare, "window_start")
+    destination = _destination(spark, output_dir, every)
+    return _monitor(Tables(spark, data_dir), destination, windows.sliding_fare, "window_start")
 
 
-def stream_approx_hourly_rides(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_approx_hourly_rides(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Estimate the distinct requested rides and riders of each hour as events arrive."""
-    return _monitor(spark, data_dir, output_dir, windows.approx_hourly_rides, "hour_start")
+    destination = _destination(spark, output_dir, every)
+    return _monitor(Tables(spark, data_dir), destination, windows.approx_hourly_rides, "hour_start")
 
 
 def stream_ride_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, gap_seconds: int = 2 * clock.MINUTE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    gap_seconds: int = 2 * clock.MINUTE,
+    every: str | None = None,
 ) -> DataFrame:
     """Group each ride's live events into sessions, parted by more than two minutes of silence."""
     events = Tables(spark, data_dir).event_stream()
-    return rides.start_sessions(events, "ride_id", gap_seconds, _destination(spark, output_dir)).wait().read("sessions")
+    job = rides.start_sessions(events, "ride_id", gap_seconds, _destination(spark, output_dir, every))
+    return job.wait().read("sessions")
 
 
 def stream_user_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, gap_seconds: int = 3 * clock.MINUTE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    gap_seconds: int = 3 * clock.MINUTE,
+    every: str | None = None,
 ) -> DataFrame:
     """Group each user's live events into sessions, parted by more than three minutes of silence."""
     events = Tables(spark, data_dir).event_stream()
-    return rides.start_sessions(events, "user_id", gap_seconds, _destination(spark, output_dir)).wait().read("sessions")
+    job = rides.start_sessions(events, "user_id", gap_seconds, _destination(spark, output_dir, every))
+    return job.wait().read("sessions")
 
 
 def stream_response_times(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, within_seconds: int = rides.MATCH_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    within_seconds: int = rides.MATCH_SECONDS,
+    every: str | None = None,
 ) -> DataFrame:
     """Match a ride's steps as they arrive, in either order, to give live response and payment delays."""
     events = Tables(spark, data_dir).event_stream()
-    job = rides.start_step_matching(events, _destination(spark, output_dir), within_seconds=within_seconds)
+    job = rides.start_step_matching(events, _destination(spark, output_dir, every), within_seconds=within_seconds)
     return job.wait().read("delays")
 
 
-def stream_ride_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ride_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep every ride's current status up to date, in whatever order its events arrive."""
-    job = rides.start_ride_status(Tables(spark, data_dir).event_stream(), _destination(spark, output_dir))
+    job = rides.start_ride_status(Tables(spark, data_dir).event_stream(), _destination(spark, output_dir, every))
     return job.wait().read("status")
 
 
-def late_event_report(spark: SparkSession, data_dir: str, lateness_seconds: int = windows.LATENESS_SECONDS) -> DataFrame:
+def late_event_report(
+    spark: SparkSession, data_dir: str, lateness_seconds: int = windows.LATENESS_SECONDS
+) -> DataFrame:
     """Show, hour by hour, how many messages a lateness limit would give up on, so that the limit can be chosen."""
     arrivals = ride_events(Tables(spark, data_dir).read("ride_messages"), "enqueued_at")
     return lateness.late_event_report(arrivals, lateness_seconds)

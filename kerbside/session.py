@@ -8,34 +8,61 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; they only save time and storage.
-RECOMMENDED_SETTINGS = {
+# Results never depend on any of these settings; they only save time and storage.
+STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+RUNTIME_SETTINGS = {
+    # A stage over all forty ride fields outgrows what HotSpot compiles, and would run several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Messages compress tenfold and are costly to decode, so even a few megabytes of them deserve several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Unlike the default, this encoding has the statistics by which a time filter skips row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# How much stored input one micro-batch may take. By default that follows the size of the cluster.
+BATCH_BYTES_SETTING = "spark.kerbside.maxBytesPerBatch"
+_BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; without ``master``, the launcher's choice applies."""
-    builder = SparkSession.builder.appName("kerbside").config(map=RECOMMENDED_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("kerbside").config(map=STARTUP_SETTINGS | (settings or {}))
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a running session those ``RUNTIME_SETTINGS`` for which its owner has not chosen a value."""
+    for key, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The limit that makes a stream work off a backlog in batches that fit the cluster's memory."""
+    default = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions side by side, so that the tail of one does not idle the cluster.
 
     Returns their results in order. If one fails, its error is raised once the others have ended.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    if len(actions) < 2:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

@@ -1 +1 @@
-"""Reading and writing: stored tables, exchange formats, topics and the shared scratch folder."""
+"""Reading and writing: stored tables, exchange formats and topics."""

@@ -8,7 +8,7 @@ from kerbside.session import concurrently
 from kerbside.sources import avro
 from kerbside.sources.files import json_array_items, snapshot_parquet
 from kerbside.sources.json_records import OK, decode_json
-from kerbside.sources.scratch import materialize
+from kerbside.scratch import materialize
 
 OFF_SCHEMA = "off_schema"
 

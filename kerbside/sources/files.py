@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from kerbside.operators.frames import empty_frame, union_batches
-from kerbside.operators.prepare import RIDE_DEFAULTS, conform_columns
+from kerbside.operators.prepare import RIDE_DEFAULTS, conform_columns, flatten_rides
+from kerbside.schemas import RIDE_EVENT
 from kerbside.session import concurrently
 from kerbside.sources import avro, paths
 from kerbside.sources.json_records import STRICT_JSON, from_wire, to_wire, wire_schema
@@ -104,7 +105,9 @@ def _columns_present(spark: SparkSession, path: str, extension: str, wanted: Str
     return present
 
 
-def scan_files(spark: SparkSession, sources: Sequence[str], wanted: StructType, defaults: Mapping = RIDE_DEFAULTS) -> Scan:
+def scan_files(
+    spark: SparkSession, sources: Sequence[str], wanted: StructType, defaults: Mapping = RIDE_DEFAULTS
+) -> Scan:
     """Load the first of ``sources`` (files, folders or wildcards) that exists; an empty table if none does.
 
     The extension tells each file's format, which is added as ``source_format``; files with another extension are
@@ -129,3 +132,12 @@ def scan_files(spark: SparkSession, sources: Sequence[str], wanted: StructType,
     found = union_batches(empty_frame(spark, labelled), *parts).drop(*set(wanted.names) - present)
     rows = conform_columns(found, wanted, defaults).select(*labelled.names)
     return Scan(rows, listing.where(F.col("format").isNull()).select("path"))
+
+
+def load_ride_files(spark: SparkSession, sources: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
+    """Load flat ride events from the first of ``sources`` that exists, be its files Parquet, Avro, JSON or a mix.
+
+    ``columns`` chooses among the forty flat fields; one that no file has takes its default.
+    """
+    flat = flatten_rides(empty_frame(spark, RIDE_EVENT))
+    return scan_files(spark, sources, flat.select(*columns or flat.columns).schema).rows

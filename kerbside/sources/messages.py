@@ -40,6 +40,12 @@ def decode_messages(messages: DataFrame, schema: StructType, encoding: Encoding
     return _DECODERS[encoding](messages, schema)
 
 
+def triage(messages: DataFrame, schema: StructType, encoding: Encoding = "json") -> DataFrame:
+    """Like :func:`decode_messages`, but half the size to cache: only an ill-formed message keeps its raw ``value``."""
+    decoded = decode_messages(messages, schema, encoding)
+    return decoded.withColumn("value", F.when(F.col("verdict") != OK, F.col("value")))
+
+
 def accepted(decoded: DataFrame, schema: StructType, *carried: str) -> DataFrame:
     """The nested records of the well-formed messages, after the ``carried`` columns."""
     return decoded.where(F.col("verdict") == OK).select(*carried, *schema.names)
@@ -52,7 +58,8 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 def ride_events(messages: DataFrame, *carried: str, encoding: Encoding = "json") -> DataFrame:
     """The flat ride events in the well-formed messages, after the ``carried`` columns."""
-    return flatten_rides(accepted(decode_messages(messages, schemas.RIDE_EVENT, encoding), schemas.RIDE_EVENT, *carried))
+    decoded = decode_messages(messages, schemas.RIDE_EVENT, encoding)
+    return flatten_rides(accepted(decoded, schemas.RIDE_EVENT, *carried))
 
 
 def validate_ride_messages(messages: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import schemas
-from kerbside.operators.joins import Lookup
+from kerbside.operators.joins import sifted
+from kerbside.operators.ordering import first_per
 from kerbside.operators.prepare import flatten_rides
 from kerbside.session import concurrently
 from kerbside.sources import paths
-from kerbside.sources.messages import Encoding, accepted, decode_messages, rejected
-from kerbside.sources.scratch import materialize
+from kerbside.sources.messages import Encoding, accepted, rejected, triage
+from kerbside.scratch import materialize
 
 
 def _insert_missing(rows: DataFrame, path: str, key: str) -> None:
@@ -19,15 +20,13 @@ def _insert_missing(rows: DataFrame, path: str, key: str) -> None:
     spark = rows.sparkSession
     if paths.exists(spark, path):
         stored = spark.read.schema(rows.schema).parquet(path).select(key)
-        offered = Lookup(rows.select(key), [key])
-        # With few new rows, the stored keys are sifted where they lie instead of being shuffled.
-        rows = rows.join(offered.join(stored, "left_semi") if offered.is_small else stored, key, "left_anti")
+        rows = rows.join(sifted(stored, rows, [key]), key, "left_anti")
     rows.write.mode("append").parquet(path)
 
 
 @dataclass(frozen=True)
 class RideLog:
-    """``folder`` holds the ``events``, each with its ``origin``, and a ``quarantine``. It takes one writer at a time."""
+    """``folder`` holds the ``events``, each with its ``origin``, and a ``quarantine``. For one writer at a time."""
 
     spark: SparkSession
     folder: str
@@ -40,15 +39,16 @@ class RideLog:
 
     def merge_events(self, events: DataFrame) -> None:
         """Add flat events, of which those with the same id are copies, with the origin ``log``."""
-        once = events.dropDuplicates(["event_id"]).withColumn("origin", F.lit("log"))
-        _insert_missing(once, f"{self.folder}/events", "event_id")
+        # Copies share their time too. Naming it leaves each file in time order, which lets readers skip row groups.
+        once = first_per(events, ["timestamp", "event_id"], ["event_id"])
+        _insert_missing(once.withColumn("origin", F.lit("log")), f"{self.folder}/events", "event_id")
 
     def merge_messages(self, messages: DataFrame, encoding: Encoding = "json") -> None:
         """Add the events in ``messages`` with the origin ``topic``, each as in its message with the smallest id."""
-        decoded = materialize(decode_messages(messages, schemas.RIDE_EVENT, encoding))
-        first = F.min_by(F.struct(*schemas.RIDE_EVENT.names[1:]), "message_id").alias("first")
-        once = accepted(decoded, schemas.RIDE_EVENT, "message_id").groupBy("event_id").agg(first)
-        events = flatten_rides(once.select("event_id", "first.*")).withColumn("origin", F.lit("topic"))
+        decoded = materialize(triage(messages, schemas.RIDE_EVENT, encoding))
+        delivered = flatten_rides(accepted(decoded, schemas.RIDE_EVENT, "message_id"))
+        once = first_per(delivered, ["event_id"], ["message_id"])
+        events = once.drop("message_id").withColumn("origin", F.lit("topic"))
         concurrently(
             self.spark,
             lambda: _insert_missing(events, f"{self.folder}/events", "event_id"),

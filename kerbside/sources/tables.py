@@ -7,31 +7,43 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside import schemas
 from kerbside.operators.frames import empty_frame
 from kerbside.operators.prepare import flatten_rides, flatten_venues
+from kerbside.session import batch_bytes, tune
 from kerbside.sources import paths
 
 
 @dataclass(frozen=True)
 class Tables:
+    """The tables in ``folder``, under their declared schemas. Opening them also applies :func:`session.tune`."""
+
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        return paths.exists(self.spark, self.path(table))
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(schemas.TABLES[table]).parquet(self.path(table))
 
     def read_if_present(self, table: str) -> DataFrame | None:
-        return self.read(table) if paths.exists(self.spark, self.path(table)) else None
+        return self.read(table) if self.has(table) else None
 
     def read_or_empty(self, table: str) -> DataFrame:
-        rows = self.read_if_present(table)
-        return empty_frame(self.spark, schemas.TABLES[table]) if rows is None else rows
+        return self.read(table) if self.has(table) else empty_frame(self.spark, schemas.TABLES[table])
 
     def stream(self, table: str) -> DataFrame:
         """The table as a stream of its files, present and future."""
+        if not self.has(table):
+            raise FileNotFoundError(f"There is no table at {self.path(table)}.")
+        reader = self.spark.readStream.schema(schemas.TABLES[table])
         # A file stream accepts only folders and patterns; a pattern with one choice also covers a single file.
-        return self.spark.readStream.schema(schemas.TABLES[table]).parquet(f"{self.folder}/{{{table}.parquet}}")
+        pattern = f"{paths.escape(self.folder)}/{{{table}.parquet}}"
+        return reader.option("maxBytesPerTrigger", batch_bytes(self.spark)).parquet(pattern)
 
     def events(self) -> DataFrame:
         """The ride log with its 40 flat fields."""

@@ -3,17 +3,21 @@
 Both kinds deliver the columns of ``schemas.MESSAGE`` and accept rows of ``key`` and ``value``.
 """
 
+import tomllib
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import schemas
+from kerbside.session import batch_bytes
 from kerbside.sources import paths
 
 _OFFSET_BITS = 48
+_USUAL_MESSAGE_BYTES = 1024
 
 
 class Topic(ABC):
@@ -43,8 +47,15 @@ class KafkaTopic(Topic):
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read_options(self) -> dict[str, str]:
-        defaults = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+    def read_options(self, spark: SparkSession) -> dict[str, str]:
+        """From the earliest message on, in bounded batches, and on every core even if the topic has few partitions."""
+        defaults = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(max(batch_bytes(spark) // _USUAL_MESSAGE_BYTES, 1)),
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+        }
         return defaults | dict(self.options)
 
     def write_options(self) -> dict[str, str]:
@@ -61,10 +72,10 @@ class KafkaTopic(Topic):
         )
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self.as_messages(spark.readStream.format("kafka").options(**self.read_options()).load())
+        return self.as_messages(spark.readStream.format("kafka").options(**self.read_options(spark)).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.as_messages(spark.read.format("kafka").options(**self.read_options()).load())
+        return self.as_messages(spark.read.format("kafka").options(**self.read_options(spark)).load())
 
     def _append(self, messages: DataFrame) -> None:
         messages.select("key", "value").write.format("kafka").options(**self.write_options()).save()
@@ -79,8 +90,8 @@ class FolderTopic(Topic):
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        files = spark.readStream.schema(schemas.MESSAGE).options(**self.options).parquet(self.path)
-        return files.select(*schemas.MESSAGE.names)
+        reader = spark.readStream.schema(schemas.MESSAGE).option("maxBytesPerTrigger", batch_bytes(spark))
+        return reader.options(**self.options).parquet(self.path).select(*schemas.MESSAGE.names)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(schemas.MESSAGE).parquet(self.path).select(*schemas.MESSAGE.names)
@@ -94,3 +105,13 @@ class FolderTopic(Topic):
             F.current_timestamp().alias("enqueued_at"),
             F.col("value").cast("binary"),
         ).write.mode("append").parquet(self.path)
+
+
+def open_topic(location: str) -> Topic:
+    """The broker topic that a local ``.toml`` file describes, or else the folder at ``location``.
+
+    The file has the keys ``servers`` and ``name`` and a table ``options``, which keeps secrets off the command line.
+    """
+    if location.endswith(".toml"):
+        return KafkaTopic(**tomllib.loads(Path(location).read_text()))
+    return FolderTopic(location)

@@ -1,6 +1,7 @@
 """Landing streams as tables: raw archives, flat logs, enriched events and outlier scores."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from kerbside.operators.frames import empty_frame
 from kerbside.operators.prepare import events_of_type, flatten_rides, flatten_venues, time_parts, weekend_flag
 from kerbside.operators.venues import venue_relation
 from kerbside.session import concurrently
-from kerbside.sources.messages import Encoding, accepted, decode_messages, rejected, ride_events
+from kerbside.sources.messages import Encoding, accepted, rejected, ride_events, triage
 from kerbside.streaming.runtime import Destination, StreamJob, cached, sink_parquet
 from kerbside.streaming.tables import BatchLog
 
@@ -29,17 +30,23 @@ def start_archive(messages: DataFrame, destination: Destination) -> StreamJob:
 
 
 def _start_decoding(
-    messages: DataFrame, schema: StructType, encoding: Encoding, destination: Destination, name: str, *writers: BatchWriter
+    messages: DataFrame,
+    schema: StructType,
+    encoding: Encoding,
+    flatten: Callable[[DataFrame], DataFrame],
+    destination: Destination,
+    name: str,
+    writers: Sequence[BatchWriter],
 ) -> StreamJob:
-    """Decode each batch once, hand its records to all ``writers`` and keep the rest in ``<name>_quarantine``."""
+    """Decode each batch once, hand its flat records to all ``writers`` and keep the rest in ``<name>_quarantine``."""
     table = f"{name}_quarantine"
     quarantine = BatchLog(messages.sparkSession, destination.path(table), _QUARANTINE)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        with cached(decode_messages(batch, schema, encoding)) as decoded:
-            records = accepted(decoded, schema, "message_id")
-            outputs = [(write, records) for write in writers] + [(quarantine.write, rejected(decoded))]
-            concurrently(batch.sparkSession, *[lambda w=write, r=rows: w(r, batch_id) for write, rows in outputs])
+        with cached(triage(batch, schema, encoding)) as decoded:
+            records = flatten(accepted(decoded, schema, "message_id"))
+            outputs = [partial(write, records, batch_id) for write in writers]
+            concurrently(batch.sparkSession, *outputs, partial(quarantine.write, rejected(decoded), batch_id))
 
     return StreamJob([destination.writer(messages, name).foreachBatch(land).start()], {table: quarantine.read})
 
@@ -59,8 +66,8 @@ def start_ride_ingest(
     spark = messages.sparkSession
     path, mirrors = destination.path("rides"), destination.mirrors("rides")
     log = BatchLog(spark, path, flat_message_schema(spark), mirrors, dated_by="timestamp", view="all_rides")
-    writers = [lambda rows, batch_id, w=write: w(flatten_rides(rows), batch_id) for write in (log.write, *also)]
-    job = _start_decoding(messages, schemas.RIDE_EVENT, encoding, destination, "rides", *writers)
+    writers = [log.write, *also]
+    job = _start_decoding(messages, schemas.RIDE_EVENT, encoding, flatten_rides, destination, "rides", writers)
     return job + StreamJob([], {"rides": log.read})
 
 
@@ -72,14 +79,10 @@ def start_venue_ingest(venues: DataFrame, destination: Destination, encoding: En
     spark = venues.sparkSession
     schema = flatten_venues(empty_frame(spark, schemas.VENUE_EVENT)).schema
     log = BatchLog(spark, destination.path("venues"), schema, destination.mirrors("venues"), view="venues_received")
-
-    def land(nested: DataFrame, batch_id: int) -> None:
-        log.write(flatten_venues(nested), batch_id)
-
     if encoding:
-        job = _start_decoding(venues, schemas.VENUE_EVENT, encoding, destination, "venues", land)
+        job = _start_decoding(venues, schemas.VENUE_EVENT, encoding, flatten_venues, destination, "venues", [log.write])
     else:
-        job = StreamJob([destination.writer(venues, "venues").foreachBatch(land).start()], {})
+        job = StreamJob([destination.writer(flatten_venues(venues), "venues").foreachBatch(log.write).start()], {})
     return job + StreamJob([], {"venues": log.read})
 
 
@@ -89,9 +92,11 @@ class EnrichedRides:
     ``known_venues`` is asked anew for each batch, so venues that arrive later apply to later rides.
     """
 
-    def __init__(self, spark: SparkSession, destination: Destination, events: StructType, known_venues: Callable[[], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, destination: Destination, events: StructType, known_venues: Callable[[], DataFrame]
+    ):
         timed = weekend_flag(time_parts(empty_frame(spark, events))).schema
-        schema = StructType([*timed, StructField("event_relation", StringType()), StructField("event_name", StringType())])
+        schema = StructType([*timed, *[StructField(name, StringType()) for name in ("event_relation", "event_name")]])
         self.log = BatchLog(spark, destination.path("enriched"), schema, view="enriched_rides")
         self.known_venues = known_venues
 

@@ -1,6 +1,4 @@
-"""Studying late data on an archived topic: what a lateness limit would cost, and replaying arrivals in order."""
-
-from collections.abc import Iterator
+"""What a lateness limit would cost, worked out from the arrival times on an archived topic."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,15 +7,14 @@ from kerbside.functions import clock
 from kerbside.operators.frames import named
 from kerbside.operators.joins import lookup_join
 from kerbside.operators.ordering import max_before
-from kerbside.sources.scratch import materialize
-from kerbside.sources.topics import FolderTopic
+from kerbside.scratch import materialize
 from kerbside.streaming.windows import LATENESS_SECONDS
 
 BATCH_SECONDS = 10
 
 
 def arrival_lags(arrivals: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
-    """Each ``enqueued_at`` with ``lag_seconds``: how far its event ``timestamp`` trails the newest of earlier batches."""
+    """Each ``enqueued_at`` with ``lag_seconds``: how far its ``timestamp`` trails the newest of earlier batches."""
     batch = clock.period_start("enqueued_at", batch_seconds).alias("batch")
     batched = materialize(arrivals.select("enqueued_at", "timestamp", batch))
     newest = batched.groupBy("batch").agg(F.max("timestamp").alias("newest"))
@@ -35,17 +32,3 @@ def late_event_report(
     lag = F.col("lag_seconds")
     counts = named(messages=F.count("*"), late_messages=F.count_if(lag > lateness_seconds), max_lag_seconds=F.max(lag))
     return arrival_lags(arrivals, batch_seconds).groupBy(hour).agg(*counts)
-
-
-def replay_arrivals(archive: DataFrame, topic: FolderTopic, instalments: int) -> Iterator[None]:
-    """Copy archived messages to ``topic`` in equal spans of arrival time, pausing after each for a consumer to run.
-
-    Read all at once, an archive is a single batch, in which nothing can be late.
-    """
-    arrival = F.col("enqueued_at")
-    first, last = archive.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
-    first, span = (0, 0) if first is None else (first, last + 1 - first)
-    cuts = [F.timestamp_micros(F.lit(first + span * index // instalments)) for index in range(instalments + 1)]
-    for start, end in zip(cuts, cuts[1:]):
-        archive.where((arrival >= start) & (arrival < end)).write.mode("append").parquet(topic.path)
-        yield

@@ -1,0 +1,74 @@
+"""Running an archived ride topic through a watermarked query, to see what it would have emitted live.
+
+Read all at once, an archive is a single batch, in which nothing can be late. Here it is fed to the query in
+instalments, in order of arrival.
+"""
+
+from collections.abc import Callable
+from datetime import UTC, datetime
+from itertools import pairwise
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbside import schemas, steps
+from kerbside.operators.frames import empty_frame, one_row
+from kerbside.operators.prepare import conform_columns
+from kerbside.sources.messages import Encoding, encode_messages
+from kerbside.sources.topics import FolderTopic
+from kerbside.streaming.runtime import Destination, sink_parquet
+
+_END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
+# The files of an instalment are in no particular order, so it must not be cut into several batches.
+_ONE_BATCH_PER_RUN = {"maxBytesPerTrigger": str(2**62)}
+
+
+class Replay(NamedTuple):
+    """The rows that a query emitted, and the number of events that its watermark gave up on."""
+
+    rows: DataFrame
+    dropped_events: int
+
+
+def _by_arrival(archive: DataFrame, instalments: int) -> list[DataFrame]:
+    """The archive in equal spans of arrival time."""
+    arrival = F.col("enqueued_at")
+    first, last = archive.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
+    if first is None:
+        return [archive]
+    span = last + 1 - first
+    cuts = [F.timestamp_micros(F.lit(first + span * index // instalments)) for index in range(instalments + 1)]
+    return [archive.where((arrival >= start) & (arrival < end)) for start, end in pairwise(cuts)]
+
+
+def _end_marker(spark: SparkSession, encoding: Encoding) -> DataFrame:
+    """A message that moves the watermark past every window but its own, so it closes them and is never emitted."""
+    blanks = {field.name: "" for field in schemas.RIDE_EVENT if not field.nullable}
+    event = one_row(spark, event_type=F.lit(steps.REQUESTED), timestamp=F.lit(_END_OF_TIME))
+    complete = conform_columns(event, schemas.RIDE_EVENT, blanks)
+    message = encode_messages(complete, schemas.RIDE_EVENT, "ride_id", encoding).drop("key")
+    return conform_columns(message, schemas.MESSAGE, {})
+
+
+def replay(
+    archive: DataFrame,
+    query: Callable[[DataFrame], DataFrame],
+    folder: str,
+    instalments: int,
+    encoding: Encoding = "json",
+) -> Replay:
+    """Run ``query``, a function of a stream of messages, to its end. The output goes to the new ``folder``."""
+    spark = archive.sparkSession
+    destination = Destination(folder)
+    topic = FolderTopic(destination.path("topic"), options=_ONE_BATCH_PER_RUN)
+    empty_frame(spark, schemas.MESSAGE).write.parquet(topic.path)
+    results = query(topic.stream(spark))
+
+    *earlier, last = _by_arrival(archive.select(*schemas.MESSAGE.names), instalments)
+    dropped = 0
+    for instalment in (*earlier, last.unionByName(_end_marker(spark, encoding))):
+        instalment.write.mode("append").parquet(topic.path)
+        job = sink_parquet(results, destination, "emitted").wait()
+        dropped += job.dropped_rows()
+    return Replay(job.read("emitted"), dropped)

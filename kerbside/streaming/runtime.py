@@ -48,6 +48,11 @@ class StreamJob:
         """The table as it stands now."""
         return self.tables[table]()
 
+    def dropped_rows(self) -> int:
+        """How many rows a watermark gave up on, in the batches that Spark still remembers (by default a hundred)."""
+        batches = [progress for query in self.queries for progress in query.recentProgress]
+        return sum(step.numRowsDroppedByWatermark for progress in batches for step in progress.stateOperators)
+
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
@@ -65,9 +70,10 @@ class StreamJob:
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch at hand while several outputs are made from it."""
+    """Compute a micro-batch once and keep it at hand while several outputs are made from it, possibly side by side."""
     try:
-        yield batch.persist()
+        batch.persist().count()
+        yield batch
     finally:
         batch.unpersist()
 

@@ -4,7 +4,6 @@ Spark repeats the last micro-batch after a failure. Both kinds of table file eac
 replaces the first attempt, in the table and in each of its mirrors. A failed write fails the batch.
 """
 
-import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -61,7 +60,8 @@ class BatchLog:
         filed = rows.select(*self.schema.names).withColumns(partitions)
 
         def write_to(path: str) -> None:
-            filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path, None, list(partitions))
+            writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(*partitions).parquet(path)
 
         concurrently(rows.sparkSession, *[partial(write_to, path) for path in (self.path, *self.mirrors)])
         self._publish()
@@ -106,42 +106,49 @@ class MergedTable:
     mirrors: Sequence[str] = ()
     fan_in: int = 16
 
-    def _parts(self, first_batch: int) -> list[str]:
-        """The fewest complete parts that cover each batch from ``first_batch`` on exactly once."""
-        reach: dict[int, int] = {}
-        for marker in paths.matching(self.spark, f"{paths.escape(self.path)}/batches-*/_SUCCESS"):
-            first, last = map(int, re.search(r"batches-(\d+)-(\d+)/_SUCCESS$", marker).groups())
-            reach[first] = max(last, reach.get(first, last))
-        parts = []
-        while first_batch in reach:
-            parts.append(f"{self.path}/batches-{first_batch}-{reach[first_batch]}")
-            first_batch = reach[first_batch] + 1
+    @staticmethod
+    def _part(first_batch: int, span: int) -> str:
+        return f"batches-{first_batch}-{first_batch + span - 1}"
+
+    def _is_complete(self, part: str) -> bool:
+        return paths.exists(self.spark, f"{self.path}/{part}/_SUCCESS")
+
+    def _current_parts(self) -> list[str]:
+        """The fewest complete parts that cover each batch exactly once, found without listing the superseded ones."""
+        parts, first_batch, span = [], 0, 1
+        while self._is_complete(self._part(0, span * self.fan_in)):
+            span *= self.fan_in
+        while span:
+            if self._is_complete(part := self._part(first_batch, span)):
+                parts.append(part)
+                first_batch += span
+            else:
+                span //= self.fan_in
         return parts
 
-    def _store(self, rows: DataFrame, first_batch: int, last_batch: int) -> None:
-        stamped = rows.select(*self.schema.names, F.lit(last_batch).cast("long").alias(BATCH_ID))
+    def _store(self, rows: DataFrame, part: str, batch_id: int) -> None:
+        stamped = rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias(BATCH_ID))
 
         def write_to(path: str) -> None:
             writer = stamped.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{path}/batches-{first_batch}-{last_batch}")
+            writer.parquet(f"{path}/{part}")
 
         concurrently(rows.sparkSession, *[partial(write_to, path) for path in (self.path, *self.mirrors)])
 
     def _merged(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
             return empty_frame(self.spark, self.schema)
-        rows = self.spark.read.schema(_with_batch_id(self.schema)).parquet(*parts)
+        rows = self.spark.read.schema(_with_batch_id(self.schema)).parquet(*[f"{self.path}/{part}" for part in parts])
         return (self.merge(rows) if len(parts) > 1 else rows).select(*self.schema.names)
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Store one batch's changes, which must already be merged among themselves. Batch ids count up from 0."""
-        self._store(changes, batch_id, batch_id)
+        self._store(changes, self._part(batch_id, 1), batch_id)
         span, end = 1, batch_id + 1
-        while end % (span * self.fan_in) == 0:
-            starts = range(end - span * self.fan_in, end, span)
-            parts = [f"{self.path}/batches-{start}-{start + span - 1}" for start in starts]
-            self._store(self._merged(parts), starts[0], batch_id)
-            span *= self.fan_in
+        while end % (wider := span * self.fan_in) == 0:
+            parts = [self._part(first_batch, span) for first_batch in range(end - wider, end, span)]
+            self._store(self._merged(parts), self._part(end - wider, wider), batch_id)
+            span = wider
 
     def read(self) -> DataFrame:
-        return self._merged(self._parts(0))
+        return self._merged(self._current_parts())

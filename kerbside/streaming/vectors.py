@@ -7,9 +7,15 @@ from pyspark.sql.types import StructType
 from kerbside.functions import clock
 from kerbside.functions.numeric import or_else, sample_variance
 from kerbside.operators.frames import empty_frame, named
-from kerbside.operators.riders import COORDINATES, DEMOGRAPHICS, attach_demographics, live_user_features
+from kerbside.operators.riders import (
+    COORDINATES,
+    DEMOGRAPHICS,
+    attach_demographics,
+    demographics_lookup,
+    live_user_features,
+)
 from kerbside.sources.messages import Encoding, ride_events
-from kerbside.streaming.runtime import Destination, StreamJob, cached, sink_parquet
+from kerbside.streaming.runtime import Destination, StreamJob, cached
 from kerbside.streaming.tables import BATCH_ID, MergedTable, latest_per
 from kerbside.streaming.windows import LATENESS_SECONDS, watermarked, window_bounds
 
@@ -62,13 +68,13 @@ def _pooled_variance(variance: str, mean: str, count: str, varies: Column) -> Co
 
 def merge_vectors(parts: DataFrame) -> DataFrame:
     """Combine the vectors that several batches made for the same window, as if their events had come together."""
-    distances_vary = F.min("min_distance_km") < F.max("max_distance_km")
+    lengths_vary = F.min("min_distance_km") < F.max("max_distance_km")
     hours_vary = (F.min("avg_hour") < F.max("avg_hour")) | (F.max("hour_variance") > 0)
     measures = {
         "total_rides": F.sum("total_rides"),
         "min_distance_km": F.min("min_distance_km"),
         "max_distance_km": F.max("max_distance_km"),
-        "distance_variance": _pooled_variance("distance_variance", "avg_distance_km", "count_distance_km", distances_vary),
+        "distance_variance": _pooled_variance("distance_variance", "avg_distance_km", "count_distance_km", lengths_vary),
         "avg_hour": _pooled_mean("avg_hour", "total_rides"),
         "hour_variance": _pooled_variance("hour_variance", "avg_hour", "total_rides", hours_vary),
         **{f"avg_{name}": _pooled_mean(f"avg_{name}", f"count_{name}") for name in _AVERAGED},
@@ -90,36 +96,30 @@ class UserVectors:
         schema = _with_demographic_fields(window_vectors(empty_frame(spark, events)).schema, users)
         path, mirrors = destination.path("user_vectors"), destination.mirrors("user_vectors")
         self.table = MergedTable(spark, path, schema, merge_vectors, mirrors)
-        self.users = users
+        self.users = demographics_lookup(users)
 
     def write(self, events: DataFrame, batch_id: int) -> None:
-        with cached(attach_demographics(window_vectors(events), self.users)) as vectors:
-            self.table.write(vectors, batch_id)
+        with cached(window_vectors(events)) as vectors:
+            self.table.write(self.users.join(vectors, sift=True), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*VECTOR_COLUMNS)
 
 
-def start_final_vectors(
-    messages: DataFrame,
-    users: DataFrame,
-    destination: Destination,
-    lateness_seconds: int = LATENESS_SECONDS,
-    encoding: Encoding = "json",
-) -> StreamJob:
-    """Append each vector to ``user_vectors`` once, when the watermark passes its window, giving up on later events."""
+def described_vectors(events: DataFrame, users: DataFrame) -> DataFrame:
+    """The ``VECTOR_COLUMNS`` of a table or a watermarked stream of events."""
+    return attach_demographics(window_vectors(events), users).select(*VECTOR_COLUMNS)
+
+
+def final_vectors(
+    messages: DataFrame, users: DataFrame, lateness_seconds: int = LATENESS_SECONDS, encoding: Encoding = "json"
+) -> DataFrame:
+    """A stream that emits each vector once, when the watermark passes its window, and gives up on later events."""
     events = watermarked(ride_events(messages, "message_id", encoding=encoding), lateness_seconds)
     # Besides guarding against a message being read twice, this step applies the limit to each event's own time and
     # counts the late ones singly. The aggregation would count them only after combining them.
-    in_time = events.select("message_id", "user_id", "timestamp", *_AVERAGED).dropDuplicates(["message_id", "timestamp"])
-    vectors = attach_demographics(window_vectors(in_time), users).select(*VECTOR_COLUMNS)
-    return sink_parquet(vectors, destination, "user_vectors")
-
-
-def dropped_events(job: StreamJob) -> int:
-    """How many events came too late, over the batches whose progress Spark retains (by default the last hundred)."""
-    batches = [progress for query in job.queries for progress in query.recentProgress]
-    return sum(step.numRowsDroppedByWatermark for progress in batches for step in progress.stateOperators)
+    needed = events.select("message_id", "user_id", "timestamp", *_AVERAGED)
+    return described_vectors(needed.dropDuplicates(["message_id", "timestamp"]), users)
 
 
 def start_user_profiles(events: DataFrame, venues: DataFrame, users: DataFrame, destination: Destination) -> StreamJob:
@@ -127,10 +127,11 @@ def start_user_profiles(events: DataFrame, venues: DataFrame, users: DataFrame,
     features = live_user_features(events, venues)
     schema = _with_demographic_fields(features.schema, users)
     profiles = MergedTable(events.sparkSession, destination.path("profiles"), schema, latest_per("user_id"))
+    people = demographics_lookup(users)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as changed:
-            profiles.write(attach_demographics(changed, users), batch_id)
+            profiles.write(people.join(changed, sift=True), batch_id)
 
     query = destination.writer(features, "profiles").outputMode("update").foreachBatch(upsert).start()
     return StreamJob([query], {"profiles": profiles.read})
