@@ -27,6 +27,14 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    Spark copies a projected expression into every filter that uses it, but not one that a generator yields.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def union_batches(*batches: DataFrame) -> DataFrame:
     """All rows of all batches, matched by column name; a column that a batch lacks is null for its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)

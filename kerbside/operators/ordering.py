@@ -143,5 +143,5 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
         "_slice": pa.array([index for index, _, _ in slices], pa.int32()),
         "_shift": pa.array([first - serial for first, (_, _, serial) in zip(first_numbers, slices)], pa.int64()),
     }
-    shifted = tagged.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(shifts))), "_slice")
+    shifted = tagged.join(rows.sparkSession.createDataFrame(pa.table(shifts)), "_slice")
     return shifted.select((F.col("_serial") + F.col("_shift")).alias(name), *rows.columns)

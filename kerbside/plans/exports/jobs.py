@@ -78,18 +78,19 @@ def avro_topic_round_trip(
 ) -> DataFrame:
     """Publish ride and venue events as headerless Avro messages and decode them again, one row per message.
 
-    Avro cannot carry a row that breaks its schema, so those are kept in ``quarantine`` instead.
+    Avro cannot carry a row that breaks its schema, so those are kept in the data set ``quarantine`` instead.
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "avro-topics")
     topics = ride_topic or FolderTopic(f"{folder}/rides"), venue_topic or FolderTopic(f"{folder}/venues")
     rides, venues = tables.read("ride_events"), tables.read("venue_events")
+    quarantine = Tables(spark, f"{folder}/quarantine")
     ride_fits, venue_fits = avro.fits(schemas.RIDE_EVENT), avro.fits(schemas.VENUE_EVENT)
     concurrently(
         spark,
         lambda: messages.publish_events(rides.where(ride_fits), venues.where(venue_fits), *topics, "avro"),
-        lambda: snapshot_parquet(rides.where(~ride_fits), f"{folder}/quarantine/rides"),
-        lambda: snapshot_parquet(venues.where(~venue_fits), f"{folder}/quarantine/venues"),
+        lambda: snapshot_parquet(rides.where(~ride_fits), quarantine.path("ride_events")),
+        lambda: snapshot_parquet(venues.where(~venue_fits), quarantine.path("venue_events")),
     )
     return _delivered(spark, *topics, "avro").withColumn("value_bytes", F.octet_length("value")).drop("value")
 

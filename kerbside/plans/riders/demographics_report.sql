@@ -1,15 +1,16 @@
 WITH everyone AS (
-    SELECT 'users' AS population, gender, age FROM users_static SEMI JOIN users_dynamic USING (user_id)
+    SELECT 'users' AS population, user_id AS id, gender, age FROM users_static SEMI JOIN users_dynamic USING (user_id)
     UNION ALL
-    SELECT 'drivers', gender, age FROM drivers_static SEMI JOIN drivers_dynamic USING (driver_id)
+    SELECT 'drivers', driver_id, gender, age FROM drivers_static SEMI JOIN drivers_dynamic USING (driver_id)
 ), members AS (
-    SELECT population, false AS is_total, gender, age FROM everyone WHERE gender IS NOT NULL
+    SELECT population, false AS is_total, gender, id, age FROM everyone WHERE gender IS NOT NULL
     UNION ALL
-    SELECT population, true, 'All', age FROM everyone
+    SELECT population, true, 'All', id, age
+    FROM (VALUES ('users'), ('drivers')) AS populations (population) LEFT JOIN everyone USING (population)
 )
 SELECT
-    population, is_total, gender, count(*) AS people,
-    if(is_total, NULL, 100 * count(*) / sum(count(*)) OVER (PARTITION BY population, is_total)) AS share_pct,
+    population, is_total, gender, count(id) AS people,
+    if(is_total, NULL, 100 * count(id) / sum(count(id)) OVER (PARTITION BY population, is_total)) AS share_pct,
     avg(age) AS avg_age, median(age::DOUBLE) AS median_age, stddev_samp(age) AS sd_age,
     min(age) AS min_age, max(age) AS max_age
 FROM members

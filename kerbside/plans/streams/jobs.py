@@ -138,7 +138,7 @@ def stream_vectors_with_late_drop(
     """Replay the topic in order of arrival and emit each user vector once, giving up on events that come too late.
 
     ``dropped_events``, the same in every row, is their number. An event is late if it trails the newest one of an
-    earlier instalment by ``lateness_seconds`` or more, so more ``instalments`` come closer to a live run.
+    earlier instalment by more than ``lateness_seconds``, so more ``instalments`` come closer to a live run.
     """
     tables = Tables(spark, data_dir)
     users = tables.read_or_empty("users_static")

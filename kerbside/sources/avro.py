@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from kerbside.operators.frames import one_row
+from kerbside.operators.frames import one_row, with_costly_column
 from kerbside.schemas import SYMBOLS
 from kerbside.sources import avro_fallback
 from kerbside.sources.json_records import OK, from_wire, to_wire, wire_schema
@@ -151,6 +151,6 @@ def decode_avro(rows: DataFrame, schema: StructType) -> DataFrame:
         record = from_avro("value", json.dumps(avro), {"mode": "PERMISSIVE"})
     else:
         record = avro_fallback.decoder(avro, wire_schema(schema))("value")
-    decoded = rows.withColumn("_record", F.explode(F.array(record))).select(*rows.columns, "_record.*")
+    decoded = with_costly_column(rows, "_record", record).select(*rows.columns, "_record.*")
     decoded = decoded if native else from_wire(decoded, schema)
     return decoded.withColumn("verdict", F.when(fits(schema), OK).otherwise(NOT_AVRO))

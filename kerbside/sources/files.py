@@ -14,7 +14,7 @@ from kerbside.operators.prepare import RIDE_DEFAULTS, conform_columns, flatten_r
 from kerbside.schemas import RIDE_EVENT
 from kerbside.session import concurrently
 from kerbside.sources import avro, paths
-from kerbside.sources.json_records import STRICT_JSON, from_wire, to_wire, wire_schema
+from kerbside.sources.json_records import from_wire, to_wire, wire_schema, with_array_items
 
 log = logging.getLogger(__name__)
 
@@ -84,10 +84,10 @@ def read_files(spark: SparkSession, path: str, extension: str, schema: StructTyp
 
 def json_array_items(spark: SparkSession, path: str) -> DataFrame:
     """The text of each item, as ``value``, of files that hold one JSON array each. Any other file fails the job."""
-    files = spark.read.text(path, wholetext=True)
-    items = F.when(F.col("value").rlike(r"\A\s*\["), F.from_json("value", "array<string>", STRICT_JSON))
-    refusal = F.raise_error(F.concat(F.col("_metadata.file_path"), F.lit(" does not hold a JSON array")))
-    return files.select(F.explode(F.coalesce(items, refusal)).alias("value"))
+    files = spark.read.text(path, wholetext=True).select("value", "_metadata.file_path")
+    refusal = F.raise_error(F.concat("file_path", F.lit(" does not hold exactly one JSON array")))
+    items = F.explode(F.coalesce("items", refusal))
+    return with_array_items(files, "items", F.col("value")).select(items.alias("value"))
 
 
 class Scan(NamedTuple):

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
 from kerbside.functions.numeric import or_else
+from kerbside.operators.frames import with_costly_column
 
 OK = "ok"
 NOT_JSON = "not_json"
 MISSING_FIELD = "missing_field"
 WRONG_TYPE = "wrong_type"
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The epoch milliseconds of the years 1 to 9999.
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
@@ -44,29 +45,34 @@ def encode_json(schema: StructType) -> Column:
     return F.to_json(F.struct(*to_wire(schema)))
 
 
-def _parse_sealed(text: Column, schema: StructType) -> Column:
-    """Parse ``text`` as the first of two array items, the second being a seal.
+def _seal(text: Column) -> Column:
+    """A checksum to parse as a second array item after ``text``.
 
-    ``from_json`` stops after the first value and would overlook anything that follows it. The seal, a checksum, only
-    ends up in second place if ``text`` is exactly one value.
+    ``from_json`` stops after the first value and would overlook anything that follows it. The seal only ends up in
+    second and last place if ``text`` is exactly one value.
     """
+    return F.xxhash64(text).cast("string")
+
+
+def _with_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
+    """Add the parsed ``text``; null unless it is exactly one object whose values fit the types of ``schema``."""
     item = StructType([*schema, StructField("_seal", StringType())])
     envelope = StructType([StructField("items", ArrayType(item)), StructField("_error", StringType())])
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), F.xxhash64(text).cast("string"), F.lit('"}]}'))
-    return F.from_json(sealed, envelope, STRICT_JSON | {"columnNameOfCorruptRecord": "_error"})
-
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]}'))
+    parsed = F.from_json(sealed, envelope, _STRICT | {"columnNameOfCorruptRecord": "_error"})
 
-def _unsealed(parsed: Column, text: Column) -> Column:
-    """The object out of :func:`_parse_sealed`; null unless the text was one object that fits the schema's types."""
-    items = parsed["items"]
-    intact = (F.size(items) == 2) & (F.get(items, 1)["_seal"] == F.xxhash64(text).cast("string"))
-    return F.when(parsed["_error"].isNull() & intact & F.is_valid_utf8(text), F.get(items, 0))
+    items, error = F.col(name)["items"], F.col(name)["_error"]
+    intact = (F.size(items) == 2) & (F.get(items, 1)["_seal"] == _seal(text))
+    unsealed = F.when(error.isNull() & intact & F.is_valid_utf8(text), F.get(items, 0))
+    return with_costly_column(with_costly_column(rows, name, parsed), name, unsealed)
 
 
-def _with_parsed(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
-    # Spark copies a projected expression into every filter that uses it; behind a generator it runs once per row.
-    parsed = rows.withColumn(name, F.explode(F.array(_parse_sealed(text, schema))))
-    return parsed.withColumn(name, F.explode(F.array(_unsealed(F.col(name), text))))
+def with_array_items(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the JSON text of each item of ``text``; null unless that is exactly one array."""
+    sealed = F.concat(F.lit("["), text, F.lit(',["'), _seal(text), F.lit('"]]'))
+    parsed = with_costly_column(rows, name, F.from_json(sealed, "array<array<string>>", _STRICT))
+    intact = (F.size(name) == 2) & (F.get(name, 1) == F.array(_seal(text)))
+    return parsed.withColumn(name, F.when(intact, F.get(name, 0)))
 
 
 def decode_json(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -80,8 +86,8 @@ def decode_json(rows: DataFrame, schema: StructType) -> DataFrame:
     record, outline = F.col("_record"), F.col("_outline")
     required = [field.name for field in schema if not field.nullable]
     untyped = StructType([StructField(name, StringType()) for name in required])
-    parsed = _with_parsed(rows, "_record", text, wire_schema(schema))
-    parsed = _with_parsed(parsed, "_outline", F.when(record.isNull(), text), untyped)
+    parsed = _with_object(rows, "_record", text, wire_schema(schema))
+    parsed = _with_object(parsed, "_outline", F.when(record.isNull(), text), untyped)
 
     is_object = record.isNotNull() | outline.isNotNull()
     absent = [F.when(record[name].isNull() & outline[name].isNull(), name) for name in required]

@@ -23,9 +23,3 @@ def exists(spark: SparkSession, path: str) -> bool:
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     file_system, location = _resolve(spark, pattern)
     return bool(file_system.globStatus(location))
-
-
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that a wildcard pattern names."""
-    file_system, location = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]

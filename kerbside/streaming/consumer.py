@@ -30,8 +30,7 @@ def start_consumer(
         enriched = EnrichedRides(spark, destination, events, venue_job.tables["venues"])
         vectors = UserVectors(empty_frame(spark, schemas.USER_STATIC) if users is None else users, destination, events)
         # The first rides should already see the venues that are waiting on their topic.
-        for query in venue_job.queries:
-            query.processAllAvailable()
+        venue_job.catch_up()
         ride_job = start_ride_ingest(ride_messages, destination, enriched.write, vectors.write, encoding=ride_encoding)
     except BaseException:
         venue_job.stop()

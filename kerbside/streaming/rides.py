@@ -85,7 +85,7 @@ def live_step_pairs(
 ) -> DataFrame:
     """A stream of matched steps from a stream-stream join, whose state the watermark and the time bound limit."""
     openings, closings = (
-        leg_ends(events, legs, side).withWatermark(f"{side}_time", f"{lateness_seconds} seconds").alias(f"{side}_side")
+        watermarked(leg_ends(events, legs, side), lateness_seconds, f"{side}_time").alias(f"{side}_side")
         for side in ("from", "to")
     )
     matches = F.expr(

@@ -36,7 +36,7 @@ class Destination:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Running queries, and a way to read each table that they keep."""
+    """Running queries, and a way to read each table that they keep. Leaving a ``with`` block stops them."""
 
     queries: list[StreamingQuery]
     tables: Mapping[str, Callable[[], DataFrame]]
@@ -44,6 +44,12 @@ class StreamJob:
     def __add__(self, other: "StreamJob") -> "StreamJob":
         return StreamJob(self.queries + other.queries, {**self.tables, **other.tables})
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.stop()
+
     def read(self, table: str) -> DataFrame:
         """The table as it stands now."""
         return self.tables[table]()
@@ -57,14 +63,17 @@ class StreamJob:
         for query in self.queries:
             query.stop()
 
+    def catch_up(self) -> None:
+        """Block until everything that has arrived so far is in the tables."""
+        for query in self.queries:
+            query.processAllAvailable()
+
     def wait(self) -> Self:
         """Block until every query has ended. If one fails, the others are stopped and its error is raised."""
-        try:
+        with self:
             running = self.queries
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-        finally:
-            self.stop()
         return self
 
 

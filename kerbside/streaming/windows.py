@@ -23,9 +23,10 @@ LATENESS_SECONDS = 20
 _SKETCH_BITS = 14
 
 
-def watermarked(events: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
+def watermarked(events: DataFrame, lateness_seconds: int = LATENESS_SECONDS, time: str = "timestamp") -> DataFrame:
     """Let stateful steps give up on events that trail the newest one by more than ``lateness_seconds``."""
-    return events.withWatermark("timestamp", f"{lateness_seconds} seconds")
+    # Spark also drops an event that lies exactly on the watermark.
+    return events.withWatermark(time, f"{lateness_seconds} seconds 1 millisecond")
 
 
 def window_bounds() -> list[Column]:

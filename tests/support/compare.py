@@ -54,6 +54,23 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def as_tuples(rows: DataFrame, *columns: str) -> list[tuple]:
-    """The rows in sorted order, with instants as naive UTC."""
-    table = _canonical(rows.select(*columns) if columns else rows)
-    return list(zip(*[column.to_pylist() for column in table.columns]))
+    """The rows in sorted order, nulls last, with instants in UTC and fractions rounded to nine digits."""
+    table = (rows.select(*columns) if columns else rows).toArrow()
+    values = [pc.round(column, 9) if pa.types.is_floating(column.type) else column for column in table.columns]
+    found = zip(*[column.to_pylist() for column in values])
+    return sorted(found, key=lambda row: [(value is None, value) for value in row])
+
+
+def as_values(rows: DataFrame, column: str) -> list:
+    return [value for (value,) in as_tuples(rows, column)]
+
+
+def as_mapping(rows: DataFrame, key: str, value: str) -> dict:
+    pairs = as_tuples(rows, key, value)
+    assert len(dict(pairs)) == len(pairs), f"{key} repeats"
+    return dict(pairs)
+
+
+def only_row(rows: DataFrame) -> dict:
+    (row,) = as_tuples(rows)
+    return dict(zip(rows.columns, row))
