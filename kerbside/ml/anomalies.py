@@ -18,8 +18,8 @@ from kerbside.ml.vectors import FEATURES, assemble
 from kerbside.operators.frames import named, union_batches
 from kerbside.operators.prepare import clean_values, distinct_events, events_of_type, time_parts
 from kerbside.operators.quantiles import exact_quantiles
-from kerbside.session import shuffle_partitions
 from kerbside.scratch import materialize
+from kerbside.session import shuffle_partitions
 
 RIDE_FEATURES = (
     "pickup_latitude",
@@ -117,7 +117,7 @@ class OutlierModel:
         return {"outlier_score": margin, "is_outlier": margin < 0}
 
     def score(self, completions: DataFrame) -> DataFrame:
-        """Add ``features``, ``path_length``, ``anomaly``, ``outlier_score`` and ``is_outlier``, to a table or stream."""
+        """Add ``features``, ``path_length``, ``anomaly``, ``outlier_score`` and ``is_outlier``, also to a stream."""
         return self._measure(completions).withColumns(self._verdict())
 
     def score_events(self, events: DataFrame) -> DataFrame:

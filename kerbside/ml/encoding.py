@@ -56,9 +56,10 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaler":
         values = rows.unpivot([], list(columns), "name", "value")
-        found = values.groupBy("name").agg(F.avg("value"), F.stddev_pop("value")).collect()
-        moments = {name: (mean, spread if spread > _RELATIVE_NOISE * abs(mean) else 0.0) for name, mean, spread in found}
-        return cls({name: moments.get(name, (0.0, 0.0)) for name in columns})
+        mean, deviation = F.avg("value"), F.stddev_pop("value")
+        deviation = F.when(deviation > _RELATIVE_NOISE * F.abs(mean), deviation).otherwise(0.0)
+        moments = dict(values.groupBy("name").agg(F.array(mean, deviation)).collect())
+        return cls({name: moments.get(name, [0.0, 0.0]) for name in columns})
 
     def scaled(self, column: str) -> Column:
         mean, deviation = self.moments[column]

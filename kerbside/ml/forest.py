@@ -19,6 +19,8 @@ ship_with_tasks(__name__)
 
 LEAF = -1
 
+_ONE_EMPTY_TREE = {"feature": [[LEAF]], "threshold": [[0.0]], "rows": [[0]]}
+
 
 def expected_depth(rows: int) -> float:
     """The mean number of further splits that would isolate one of ``rows`` points."""
@@ -108,4 +110,4 @@ def fit_forest(points: DataFrame, key: str, trees: int = 100, sample_size: int =
     samples = draw_samples(points, key, trees, sample_size, seed).groupBy("sample")
     grown = samples.applyInArrow(grow_tree, "tree long, feature array<long>, threshold array<double>, rows array<long>")
     table = grown.toArrow().sort_by("tree").drop_columns("tree")
-    return Forest.from_lists(table.to_pydict() if len(table) else {"feature": [[LEAF]], "threshold": [[0.0]], "rows": [[0]]})
+    return Forest.from_lists(table.to_pydict() if len(table) else _ONE_EMPTY_TREE)

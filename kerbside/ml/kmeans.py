@@ -23,6 +23,8 @@ SEEDING_SAMPLE = 8192
 MAX_STEPS = 300
 # A start has converged when moving the centres to their means would save less than this share of the inertia.
 TOLERANCE = 1e-5
+# The squared distance that rounding alone can put between equal points and their mean.
+_ROUNDING_COST = 1e-18
 
 
 @dataclass(frozen=True)
@@ -36,18 +38,31 @@ class Clustering:
 
     @classmethod
     def from_totals(cls, centres: np.ndarray, totals: np.ndarray) -> "Clustering":
-        sizes = totals[:, :1]
-        return cls(centres, sizes.ravel(), np.where(sizes > 0, totals[:, 2:] / np.maximum(sizes, 1), centres), totals[:, 1])
+        """From the sums that :func:`_assign` makes. An empty cluster's mean is its centre."""
+        sizes, costs, coordinates = totals[:, :1], totals[:, 1], totals[:, 2:]
+        means = np.where(sizes > 0, coordinates / np.maximum(sizes, 1), centres)
+        return cls(centres, sizes.ravel(), means, costs)
 
     @property
     def inertia(self) -> float:
         return float(self.costs.sum())
 
+    def is_exact(self) -> bool:
+        """Whether every point lies on its centre, as it can only if there are at most k distinct ones."""
+        return self.inertia <= _ROUNDING_COST * self.sizes.sum()
+
     def possible_savings(self) -> np.ndarray:
+        """By how much each cluster's cost would fall if its centre moved to its mean."""
         return self.sizes * ((self.means - self.centres) ** 2).sum(axis=1)
 
     def has_converged(self) -> bool:
-        return self.possible_savings().sum() <= TOLERANCE * self.inertia + 1e-18 * self.sizes.sum()
+        return self.is_exact() or (self.sizes.all() and self.possible_savings().sum() <= TOLERANCE * self.inertia)
+
+    def next_centres(self, worst_served: np.ndarray) -> np.ndarray:
+        """The means, except that one empty cluster moves to the point that is farthest from its centre."""
+        centres = self.means.copy()
+        centres[np.flatnonzero(self.sizes == 0)[:1]] = worst_served
+        return centres
 
     def ordered_by(self, dimension: int) -> "Clustering":
         """The non-empty clusters, by rising mean in one dimension; the other dimensions break ties."""
@@ -80,10 +95,11 @@ def _first_centres(points: np.ndarray, k: int, random: np.random.Generator) -> n
         best = outcomes.sum(axis=1).argmin()
         centres, closest = np.vstack([centres, trials[best]]), outcomes[best]
     for _ in range(MAX_STEPS):
-        state = Clustering.from_totals(centres, _assign(points, centres)[0])
+        totals, costs = _assign(points, centres)
+        state = Clustering.from_totals(centres, totals)
         if state.has_converged():
             break
-        centres = state.means
+        centres = state.next_centres(points[costs.argmax()])
     return centres
 
 
@@ -134,27 +150,25 @@ def _lloyd_pass(points: DataFrame, models: list[np.ndarray]) -> list[tuple[Clust
     return [(Clustering.from_totals(centres, np.array(totals[m])), worst[m]) for m, centres in enumerate(models)]
 
 
-def fit_kmeans(points: DataFrame, key: str, ks: Sequence[int], starts: int = 10, seed: int = 42) -> dict[int, Clustering]:
+def fit_kmeans(
+    points: DataFrame, key: str, ks: Sequence[int], starts: int = 10, seed: int = 42
+) -> dict[int, Clustering]:
     """For each k, the best of ``starts`` clusterings of all ``points``; nothing if there are none.
 
     ``points`` has a unique ``key`` and ``features``, and should be materialized. A cluster stays empty only if there
     are fewer than k distinct points.
     """
     finished = defaultdict(list)
-    running = _seed(points, key, ks, starts, seed) if ks else []
+    running = _seed(points, key, ks, starts, seed)
     for steps_left in reversed(range(MAX_STEPS)):
         if not running:
             break
         results, running = _lloyd_pass(points, running), []
-        for state, worst_point in results:
-            centres = state.means.copy()
-            can_fill = state.inertia > 0 and not state.sizes.all()
-            if can_fill:
-                centres[state.sizes.argmin()] = worst_point
-            if steps_left and (can_fill or not state.has_converged()):
-                running.append(centres)
+        for state, worst_served in results:
+            if steps_left and not state.has_converged():
+                running.append(state.next_centres(worst_served))
             else:
-                finished[len(centres)].append(state)
+                finished[len(state.centres)].append(state)
     return {k: min(finished[k], key=lambda state: state.inertia) for k in sorted(finished)}
 
 

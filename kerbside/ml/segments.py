@@ -17,8 +17,8 @@ from kerbside.ml.kmeans import Clustering, fit_kmeans, nearest_centre, silhouett
 from kerbside.ml.vectors import FEATURES, assemble
 from kerbside.operators.frames import named
 from kerbside.operators.riders import fill_missing
-from kerbside.session import concurrently
 from kerbside.scratch import materialize
+from kerbside.session import concurrently
 
 USER_FEATURES = (
     "total_rides",
@@ -47,7 +47,9 @@ SEGMENT_NAMES = ("Occasional Riders", "Regular Commuters", "Long-distance Travel
 CLUSTER_COUNTS = range(2, 10)
 
 _FOLDER = "segment_model"
-_SCORE_SCHEMA = "k int, inertia double, silhouette double, score double, is_best boolean"
+_SCORE_SCHEMA = pa.schema(
+    {"k": "int32", "inertia": "double", "silhouette": "double", "score": "double", "is_best": "bool"}
+)
 
 
 def _coded(profiles: DataFrame, codebooks: dict[str, Codebook]) -> DataFrame:
@@ -137,30 +139,30 @@ def score_cluster_counts(inertias: Sequence[float], mean_silhouettes: Sequence[f
     return sum(0.5 * part / (part.max() + 1e-10) for part in (above_worst, drops))
 
 
-def select_model(profiles: DataFrame, ks: Sequence[int] = CLUSTER_COUNTS, starts: int = 10, seed: int = 42) -> Selection:
+def select_model(
+    profiles: DataFrame, ks: Sequence[int] = CLUSTER_COUNTS, starts: int = 10, seed: int = 42
+) -> Selection:
     """Cluster with every k that is below the number of distinct points; the smallest k with the best score wins."""
     space = FeatureSpace.fit(profiles)
     points = materialize(space.points(profiles).select("user_id", FEATURES))
-    distinct = points.select(FEATURES).distinct().limit(max(ks) + 1).count()
-    candidates = sorted(k for k in ks if k < distinct)
-    fitted = fit_kmeans(points, "user_id", candidates or [min(ks)], starts, seed)
+    fitted = fit_kmeans(points, "user_id", ks, starts, seed)
+    candidates = [k for k, clustering in fitted.items() if not clustering.is_exact()]
 
     inertias = [fitted[k].inertia for k in candidates]
     mean_silhouettes = silhouettes(points, [fitted[k] for k in candidates])
     scores = score_cluster_counts(inertias, mean_silhouettes)
     best = candidates[scores.argmax()] if candidates else min(ks)
     columns = [candidates, inertias, mean_silhouettes, scores, [k == best for k in candidates]]
-    table = pa.table(columns, names=["k", "inertia", "silhouette", "score", "is_best"])
-    return Selection(best, SegmentModel.of(space, fitted.get(best)), points.sparkSession.createDataFrame(table, _SCORE_SCHEMA))
+    table = points.sparkSession.createDataFrame(pa.table(columns, schema=_SCORE_SCHEMA))
+    return Selection(best, SegmentModel.of(space, fitted.get(best)), table)
 
 
 def cluster_centroids(assigned: DataFrame) -> DataFrame:
     """Per cluster and feature, the cluster's ``user_count`` and its ``centre`` in the feature's own units."""
-    clusters = assigned.groupBy("cluster").agg(
-        *named(user_count=F.count("*"), centre=F.array(*map(F.avg, USER_FEATURES)))
-    )
-    entries = F.arrays_zip(F.lit(list(USER_FEATURES)).alias("feature"), "centre")
-    return clusters.select("cluster", "user_count", F.inline(entries)).select("cluster", "feature", "user_count", "centre")
+    means = [F.avg(name).alias(name) for name in USER_FEATURES]
+    clusters = assigned.groupBy("cluster").agg(F.count("*").alias("user_count"), *means)
+    centres = clusters.unpivot(["cluster", "user_count"], list(USER_FEATURES), "feature", "centre")
+    return centres.select("cluster", "feature", "user_count", "centre")
 
 
 def name_segments(assigned: DataFrame, names: Sequence[str] = SEGMENT_NAMES) -> DataFrame:

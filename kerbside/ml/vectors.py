@@ -1,5 +1,6 @@
 """Feature vectors: a ``features`` column of equally long arrays of doubles, seen by tasks as a matrix."""
 
+import math
 from collections.abc import Iterable
 
 import numpy as np
@@ -34,8 +35,8 @@ def draw_samples(points: DataFrame, key: str, samples: int, size: int, seed: int
     pool that is large enough for all samples, which keeps the full scan at a single hash per row.
     """
     rows = max(points.count(), 1)
-    # So many more candidates than needed that a sample never falls short in practice.
-    candidates = 2 * size + 64
+    # The number of candidates is random. A margin of eight deviations means that no sample falls short in practice.
+    candidates = size + 8 * math.isqrt(size) + 64
     pool = min(rows, samples * candidates)
     return (
         points.where(_uniform(key, F.lit(seed)) < pool / rows)

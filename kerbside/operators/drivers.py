@@ -109,8 +109,9 @@ def driver_activity(events: DataFrame) -> DataFrame:
 
 def driver_rule_tiers(counters: DataFrame) -> DataFrame:
     """Add ``category`` by the ``TIER_RULES``, to lifetime counters or to :func:`driver_activity`."""
+    rating, rides, rate = map(F.col, ("rating", "no_of_rides", "cancellation_rate"))
     earned = [
-        F.when((F.col("rating") >= rating) & (F.col("no_of_rides") >= rides) & (F.col("cancellation_rate") <= rate), tier)
-        for tier, (rating, rides, rate) in TIER_RULES.items()
+        F.when((rating >= min_rating) & (rides >= min_rides) & (rate <= max_rate), tier)
+        for tier, (min_rating, min_rides, max_rate) in TIER_RULES.items()
     ]
     return counters.withColumn("category", F.coalesce(*earned, F.lit(TIERS[-1])))

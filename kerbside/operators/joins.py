@@ -10,7 +10,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from kerbside.functions import clock
 from kerbside.functions.numeric import or_else, total
-from kerbside.operators.skew import HotKeys, find_hot_keys
+from kerbside.operators.skew import HotKeys, find_hot_keys, with_serial
 from kerbside.session import concurrently
 
 _WORD_BYTES = 8
@@ -36,46 +36,43 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and rows.agg(total(sum(map(_width, rows.schema)))).first()[0] <= limit
 
 
-def _split(
-    heavy: DataFrame, partners: DataFrame, hot: HotKeys, piece: str, spread_by: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Give each hot row of ``heavy`` one ``piece``, and copy its ``partners`` to all pieces of their key.
-
-    A row's piece follows from its ``spread_by`` columns and from the partition it comes from. The latter also parts
-    exact copies and, unlike a random salt, is the same when a lost task runs again.
-    """
+def _split(heavy: DataFrame, partners: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame]:
+    """Turn the ``salt`` of each row of ``heavy`` into one of its key's pieces, and copy the ``partners`` to all."""
     return (
-        heavy.withColumn(piece, F.pmod(F.hash(F.spark_partition_id(), *spread_by), hot.pieces())),
-        partners.withColumn(piece, F.explode(F.sequence(F.lit(0), hot.pieces() - 1))),
+        heavy.withColumn(salt, F.pmod(salt, hot.pieces()).cast("int")),
+        partners.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.pieces() - 1))),
     )
 
 
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Shuffle join that cuts the hot keys of ``left`` into pieces. ``how`` is ``inner`` or one of the left joins."""
+    """Shuffle join that cuts the hot keys of ``left`` into pieces. ``how`` is ``inner`` or one of the left joins.
+
+    A row's piece follows from its ``spread_by`` columns and from the partition it comes from. Unlike a random salt,
+    that is the same when a lost task runs again.
+    """
     hot = find_hot_keys(left, keys)
     if not hot:
         return left.join(right, list(keys), how)
     # Both sides must hash a key alike, and the hash depends on the type.
     right = right.withColumns({key: F.col(key).try_cast(left.schema[key].dataType) for key in keys})
-    left, right = _split(left, right, hot, "_piece", spread_by)
-    return left.join(right, [*keys, "_piece"], how).drop("_piece")
+    left, right = _split(left.withColumn("_salt", F.hash(F.spark_partition_id(), *spread_by)), right, hot, "_salt")
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join in which a key may be hot on either side. One that is hot on both is cut into a grid of pieces."""
-    left_values, right_values = ([name for name in side.columns if name not in keys] for side in (left, right))
+    """Inner join of narrow tables in which a key may be hot on either side. If on both, its pieces form a grid."""
     searches = [partial(find_hot_keys, side, keys) for side in (left, right)]
     hot_left, hot_right = concurrently(left.sparkSession, *searches)
-    pieces = []
+    salts = []
     if hot_left:
-        left, right = _split(left, right, hot_left, "_left_piece", left_values)
-        pieces.append("_left_piece")
+        left, right = _split(with_serial(left, "_left_salt"), right, hot_left, "_left_salt")
+        salts.append("_left_salt")
     if hot_right:
-        right, left = _split(right, left, hot_right, "_right_piece", right_values)
-        pieces.append("_right_piece")
-    return left.join(right, [*keys, *pieces]).drop(*pieces)
+        right, left = _split(with_serial(right, "_right_salt"), left, hot_right, "_right_salt")
+        salts.append("_right_salt")
+    return left.join(right, [*keys, *salts]).drop(*salts)
 
 
 def sifted(table: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -136,7 +136,7 @@ def leg_steps(legs: Sequence[Leg]) -> list[str]:
     return sorted({step for leg in legs for step in (leg.from_step, leg.to_step)})
 
 
-def leg_ends(events: DataFrame, legs: Sequence[Leg], side: str) -> DataFrame:
+def leg_ends(events: DataFrame, legs: Sequence[Leg], side: str, *carried: str) -> DataFrame:
     """One row per leg that an event opens (``side`` is ``from``) or closes (``to``), its columns prefixed so."""
     step_of = {leg: leg.from_step if side == "from" else leg.to_step for leg in legs}
     naming_driver = [leg.name for leg, step in step_of.items() if step == leg.driver_step]
@@ -151,6 +151,7 @@ def leg_ends(events: DataFrame, legs: Sequence[Leg], side: str) -> DataFrame:
             F.col("event_id").alias(f"{side}_event_id"),
             F.col("timestamp").alias(f"{side}_time"),
             F.when(F.col("leg").isin(naming_driver), F.col("driver_id")).alias(f"{side}_driver_id"),
+            *[F.col(name).alias(f"{side}_{name}") for name in carried],
         )
     )
 
@@ -167,9 +168,7 @@ def join_leg_ends(openings: DataFrame, closings: DataFrame, within_seconds: int
         closings = closings.withColumn("period", F.explode(F.array(closing_period - 1, closing_period)))
         keys.append("period")
         in_time = clock.seconds_between("from_time", "to_time").between(0, within_seconds)
-    pairs = many_to_many_join(openings, closings, keys).where(in_time)
-    driver = F.coalesce("from_driver_id", "to_driver_id").alias("driver_id")
-    return pairs.select("leg", "ride_id", "from_event_id", "to_event_id", driver, "from_time", "to_time")
+    return many_to_many_join(openings, closings, keys).where(in_time).drop("period")
 
 
 def pair_events(events: DataFrame, legs: Sequence[Leg] = (RESPONSE, TRIP, PAYMENT)) -> DataFrame:
@@ -178,8 +177,9 @@ def pair_events(events: DataFrame, legs: Sequence[Leg] = (RESPONSE, TRIP, PAYMEN
     A repeated step multiplies the pairs. To average over pairs without listing them, use :func:`service_speed`.
     """
     pairs = join_leg_ends(leg_ends(events, legs, "from"), leg_ends(events, legs, "to"))
-    elapsed = clock.seconds_between("from_time", "to_time")
-    return pairs.withColumn("elapsed_seconds", elapsed).drop("from_time", "to_time")
+    driver, elapsed = F.coalesce("from_driver_id", "to_driver_id"), clock.seconds_between("from_time", "to_time")
+    measured = named(driver_id=driver, elapsed_seconds=elapsed)
+    return pairs.select("leg", "ride_id", "from_event_id", "to_event_id", *measured)
 
 
 def summable(instants: Column) -> Column:

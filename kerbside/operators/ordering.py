@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbside.functions.numeric import or_else
-from kerbside.operators.skew import find_hot_keys
+from kerbside.operators.skew import find_hot_keys, with_serial
 from kerbside.scratch import materialize
 
 
@@ -40,8 +40,8 @@ def _in_order(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
 
 
 def _by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Partition into even, consecutive ranges. The source partition breaks ties, so that copies spread out too."""
-    return rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
+    """Partition into even, consecutive ranges. A run of ties is cut like any other stretch."""
+    return with_serial(rows, "_tie", order).repartitionByRange(*order, "_tie").drop("_tie")
 
 
 def _fold_slices(

@@ -118,7 +118,8 @@ def user_ride_frequency(users: DataFrame, events: DataFrame) -> DataFrame:
         ),
         *_segment_measures(),
     )
-    means = {name: F.when(F.col("has_completed"), F.col(name)).otherwise(0.0) for name in ("avg_distance", "avg_duration")}
+    has_completed = F.col("has_completed")
+    means = {name: F.when(has_completed, F.col(name)).otherwise(0.0) for name in ("avg_distance", "avg_duration")}
     rates = {"total_rides": or_else("total_rides", 0), "frequency": ratio("total_rides", "weeks")}
     return users.join(activity, "user_id", "left").withColumns(means | rates).drop("has_completed", "weeks")
 
@@ -128,9 +129,8 @@ def rule_segments(users: DataFrame) -> DataFrame:
 
     ``age``, ``gender``, ``income_level`` and ``occupation`` refine the result where the table has them.
     """
-    age, gender, income, occupation = (
-        F.col(name) if name in users.columns else F.lit(None) for name in ("age", "gender", "income_level", "occupation")
-    )
+    optional = ("age", "gender", "income_level", "occupation")
+    age, gender, income, occupation = (F.col(name) if name in users.columns else F.lit(None) for name in optional)
     frequency, distance = F.col("frequency"), F.col("avg_distance")
     commutes = (frequency >= 2.5) & (distance < 10) & (F.col("avg_duration") < 20)
     goes_far = distance > 15

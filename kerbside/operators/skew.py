@@ -57,3 +57,13 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     limit = max(row_count / (2 * partitions), 4 * row_count / buckets, min_rows)
     pieces = {bucket: math.ceil(_PIECES_PER_LIMIT * size / limit) for bucket, size in sizes.items() if size > limit}
     return HotKeys(tuple(keys), buckets, pieces)
+
+
+def with_serial(rows: DataFrame, name: str, order: Sequence[str] = ()) -> DataFrame:
+    """Add a number that tells even exact copies apart, so that they can be sent to different tasks.
+
+    Each partition is first sorted by all its columns, ``order`` first, so a lost task that runs again gives the same
+    numbers. That makes this a step for narrow rows.
+    """
+    by_all = dict.fromkeys([*order, *rows.columns])
+    return rows.sortWithinPartitions(*by_all).withColumn(name, F.monotonically_increasing_id())

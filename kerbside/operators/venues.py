@@ -4,7 +4,6 @@ Rides meet venues on a grid. Each venue is listed under the few cells that its s
 compared only with the venues near its two ends, by equi-joins that keep no state and therefore also run on streams.
 """
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -51,6 +50,10 @@ def _in_cells_around(rows: DataFrame, point: Point, reach: Reach) -> DataFrame:
     return rows
 
 
+def _holds_only(venue: Point, here: Point, there: Point, reach: Reach) -> Column:
+    return reach.covers(here, venue) & ~reach.covers(there, venue)
+
+
 def _with_matches(
     events: DataFrame, venues: DataFrame, reach: Reach, claim: Column, to_label: str, from_label: str
 ) -> DataFrame:
@@ -65,8 +68,13 @@ def _with_matches(
     grid = Lookup(materialize(cells), _CELL)
 
     def matched(rows: DataFrame, name: str, here: Point, there: Point, label: str) -> DataFrame:
-        only_here = F.filter("_places", lambda at: reach.covers(here, Point.of(at)) & ~reach.covers(there, Point.of(at)))
-        claims = F.transform(only_here, lambda at: F.struct(*named(claim=at["claim"], label=F.lit(label))))
+        def is_only_here(place: Column) -> Column:
+            return _holds_only(Point.of(place), here, there, reach)
+
+        def as_match(place: Column) -> Column:
+            return F.struct(*named(claim=place["claim"], label=F.lit(label)))
+
+        claims = F.transform(F.filter("_places", is_only_here), as_match)
         nearby = grid.join(_in_own_cell(rows, here, reach))
         return nearby.withColumn(name, F.coalesce(claims, F.array())).drop(*_CELL, "_places")
 
@@ -117,13 +125,12 @@ def observed_rides(events: DataFrame, venues: DataFrame, reach: Reach = NEARBY)
         return F.struct(*named(flow=F.lit(flow), here=here, there=there))
 
     spells = venues.select(*key, *venue, F.inline(F.array(spell("arrivals"), spell("departures")))).distinct()
-    trips = events_of_type(events, steps.REQUESTED).select(
-        "ride_id", "timestamp", F.inline(F.array(trip("arrivals", dropoff, pickup), trip("departures", pickup, dropoff)))
-    )
+    both_ways = F.array(trip("arrivals", dropoff, pickup), trip("departures", pickup, dropoff))
+    trips = events_of_type(events, steps.REQUESTED).select("ride_id", "timestamp", F.inline(both_ways))
     here, there = Point.of(F.col("here")), Point.of(F.col("there"))
     seen = interval_join(
         _in_own_cell(trips, here, reach), "timestamp", _in_cells_around(spells, venue, reach), ["flow", *_CELL]
-    ).where(reach.covers(here, venue) & ~reach.covers(there, venue))
+    ).where(_holds_only(venue, here, there, reach))
 
     counts = {f"observed_{flow}": F.count_if(F.col("flow") == flow) for flow in ("arrivals", "departures")}
     observed = seen.select(*key, "flow", "ride_id").distinct().groupBy(*key).agg(*named(**counts))

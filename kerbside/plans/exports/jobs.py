@@ -6,12 +6,12 @@ from pyspark.sql.types import NumericType, StructField, TimestampType
 
 from kerbside import schemas
 from kerbside.operators.frames import named, union_batches
+from kerbside.scratch import output_folder
 from kerbside.session import concurrently
 from kerbside.sources import avro, messages
 from kerbside.sources.conversion import export_avro, required_part
 from kerbside.sources.files import export_csv, export_json, snapshot_parquet
 from kerbside.sources.ride_log import RideLog
-from kerbside.scratch import output_folder
 from kerbside.sources.tables import Tables
 from kerbside.sources.topics import FolderTopic, Topic
 
@@ -109,7 +109,10 @@ def _field_by_field(records: DataFrame, entity: str) -> DataFrame:
 
 
 def export_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the user and driver tables as JSON and Avro, plus a Parquet snapshot of drivers; return the Avro fields."""
+    """Export the user and driver tables as JSON and Avro, plus a Parquet snapshot of drivers.
+
+    A row with a null that its Avro schema forbids is quarantined. Returns one row per field of each Avro record.
+    """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "dimensions")
 

@@ -14,7 +14,9 @@ WITH allowed (step, follower) AS (
     FROM unique_events
     WHERE event_type IN (FROM known_types)
 )
-SELECT event_id, ride_id, event_type, if(previous_type IS NULL, 'no_request', 'bad_transition') AS violation, previous_type
+SELECT
+    event_id, ride_id, event_type,
+    if(previous_type IS NULL, 'no_request', 'bad_transition') AS violation, previous_type
 FROM ordered ANTI JOIN allowed ON step = previous_type AND follower = event_type
 WHERE previous_type IS NOT NULL OR event_type <> 'RIDE_REQUESTED'
 UNION ALL

@@ -14,7 +14,8 @@ log = logging.getLogger(__name__)
 
 def ride_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the events whose distance, duration or fare lies outside the interquartile fences."""
-    return outliers.iqr_outliers(Tables(spark, data_dir).events()).select("event_id", *RIDE_FLAGS.values(), "is_outlier")
+    flagged = outliers.iqr_outliers(Tables(spark, data_dir).events())
+    return flagged.select("event_id", *RIDE_FLAGS.values(), "is_outlier")
 
 
 def outlier_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ def venue_observed_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every event its straight-line trip length, the vehicle's distance from the pickup and the direction."""
-    return geography.trip_geometry(Tables(spark, data_dir).events()).select("event_id", "trip_km", "approach_km", "bearing")
+    measured = geography.trip_geometry(Tables(spark, data_dir).events())
+    return measured.select("event_id", "trip_km", "approach_km", "bearing")
 
 
 def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:

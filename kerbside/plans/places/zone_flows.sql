@@ -8,7 +8,8 @@ WITH ride_ends AS (
     WHERE event_type = 'RIDE_REQUESTED'
 ), zoned AS (
     SELECT event_id, ride_id, side, coalesce(first(zone_key ORDER BY priority, zone_key), 'none') AS zone_key
-    FROM ride_ends LEFT JOIN city_zones ON latitude + longitude IS NOT NULL AND radius >= 2 * 6371 * asin(least(sqrt(abs(
+    FROM ride_ends
+    LEFT JOIN city_zones ON latitude + longitude IS NOT NULL AND radius >= 2 * 6371 * asin(least(sqrt(abs(
         sin(radians(latitude - center[1]) / 2) ^ 2
         + cos(radians(latitude)) * cos(radians(center[1])) * sin(radians(longitude - center[2]) / 2) ^ 2
     )), 1))

@@ -8,11 +8,12 @@ WITH rides AS (
         *,
         (
             SELECT factor FROM calendar_factors
-            WHERE curve = if(isodow(requested_at) > 5, 'traffic_weekend', 'traffic_weekday') AND slot = hour(requested_at)
+            WHERE curve = if(isodow(requested_at) > 5, 'traffic_weekend', 'traffic_weekday')
+                AND slot = hour(requested_at)
         ) AS by_hour,
         (SELECT factor FROM calendar_factors WHERE curve = 'traffic_day' AND slot = isodow(requested_at) - 1) AS by_day,
         (
-            SELECT max(if(severity = 'severe', 2, CASE weather_type WHEN 'snow' THEN 1.5 WHEN 'rain' THEN 1.2 ELSE 1 END))
+            SELECT max(if(severity = 'severe', 2, if(weather_type = 'snow', 1.5, if(weather_type = 'rain', 1.2, 1))))
             FROM timed_disruptions WHERE type = 'weather' AND event_start::DATE = requested_at::DATE
         ) AS by_weather,
         (

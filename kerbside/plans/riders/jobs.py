@@ -9,9 +9,9 @@ from kerbside.ml.anomalies import OutlierModel
 from kerbside.ml.segments import FeatureSpace, SegmentModel
 from kerbside.operators import outliers, people, riders
 from kerbside.operators.frames import union_batches
+from kerbside.scratch import materialize, output_folder
 from kerbside.session import concurrently
 from kerbside.sources.files import export_json, snapshot_parquet, write_report
-from kerbside.scratch import materialize, output_folder
 from kerbside.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -67,7 +67,7 @@ def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_profile_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one profile for everyone who rode or is listed, with -1 for missing numbers, replacing the last snapshot."""
+    """Replace the stored profiles: one for everyone who rode or is listed, with -1 for missing numbers."""
     profiles = _profiles(Tables(spark, data_dir), "full")
     log.info("%d profiles, %d of them without a known age", *riders.profile_coverage(profiles).first())
     return snapshot_parquet(riders.fill_missing(profiles), f"{output_folder(spark, output_dir, 'profiles')}/profiles")
@@ -106,7 +106,7 @@ def cluster_centroids(spark: SparkSession, data_dir: str, k: int = 4) -> DataFra
 
 
 def train_user_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Choose the number of rider clusters and save the model, its scores and its centres; return each rider's cluster."""
+    """Choose the number of clusters and save the model, its scores and its centres; return each rider's cluster."""
     folder = output_folder(spark, output_dir, "user-segments")
     profiles = _profiles(Tables(spark, data_dir), "inner")
     k, model, scores = segments.select_model(profiles)
@@ -114,7 +114,8 @@ def train_user_segments(spark: SparkSession, data_dir: str, output_dir: str | No
     concurrently(
         spark,
         lambda: model.save(spark, folder),
-        lambda: write_report(spark, folder, scores=lambda: scores, centres=lambda: segments.cluster_centroids(assigned)),
+        lambda: snapshot_parquet(scores, f"{folder}/scores"),
+        lambda: snapshot_parquet(segments.cluster_centroids(assigned), f"{folder}/centres"),
     )
     return assigned.select("user_id", F.lit(k).alias("k"), "cluster", "distance")
 

@@ -6,7 +6,9 @@ WITH measured AS (
     FROM user_rule_segments LEFT JOIN flat_events USING (user_id)
     GROUP BY user_id, segment
 ), gaps AS (
-    SELECT segment, measure, count(*) AS user_count, if(overall = 0, 0 * avg(mean), 100 * (avg(mean) / overall - 1)) AS pct
+    SELECT
+        segment, measure, count(*) AS user_count,
+        if(overall = 0, 0 * avg(mean), 100 * (avg(mean) / overall - 1)) AS pct
     FROM (SELECT *, avg(mean) OVER (PARTITION BY measure) AS overall FROM measured)
     GROUP BY segment, measure, overall
 )

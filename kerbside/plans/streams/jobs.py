@@ -2,11 +2,11 @@
 
 Each works through what has arrived and returns its table. Run again on the same ``output_dir``, it resumes where it
 stopped. With ``every``, such as ``"20 seconds"``, it keeps running at that pace instead. A job that reads the ride
-topic takes it from ``topic``, by default the data set's ``ride_messages``.
+topic takes it from ``topic``, by default the data set's ``ride_messages``. Every event counts, however late, unless
+``lateness_seconds`` sets a limit.
 """
 
 import logging
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -183,43 +183,57 @@ def score_new_rides(
     return ingest.start_scoring(_ride_messages(tables, topic), model, destination, encoding).wait().read("scores")
 
 
-def _monitor(
-    tables: Tables, destination: Destination, aggregation: Callable[[DataFrame], DataFrame], *keys: str
-) -> DataFrame:
-    job = windows.start_upserts(aggregation(tables.event_stream()), keys, destination, "windows")
-    return job.wait().read("windows")
-
-
 def stream_request_completion_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lateness_seconds: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Monitor requests per hour and completions per minute."""
-    destination = _destination(spark, output_dir, every)
-    return _monitor(Tables(spark, data_dir), destination, windows.request_completion_counts, "metric", "window_start")
+    events, destination = Tables(spark, data_dir).event_stream(), _destination(spark, output_dir, every)
+    keys = ["metric", "window_start"]
+    job = windows.start_monitor(events, windows.request_completion_counts, keys, destination, lateness_seconds)
+    return job.wait().read("windows")
 
 
 def stream_five_minute_kpis(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lateness_seconds: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Monitor cancellations, trip duration, revenue, surge and ratings in five-minute windows."""
-    destination = _destination(spark, output_dir, every)
-    return _monitor(Tables(spark, data_dir), destination, windows.window_kpis, "window_start")
+    events, destination = Tables(spark, data_dir).event_stream(), _destination(spark, output_dir, every)
+    job = windows.start_monitor(events, windows.window_kpis, ["window_start"], destination, lateness_seconds)
+    return job.wait().read("windows")
 
 
 def stream_sliding_fare(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lateness_seconds: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Monitor the mean completed fare over five minutes, moving on every minute."""
-    destination = _destination(spark, output_dir, every)
-    return _monitor(Tables(spark, data_dir), destination, windows.sliding_fare, "window_start")
+    events, destination = Tables(spark, data_dir).event_stream(), _destination(spark, output_dir, every)
+    job = windows.start_monitor(events, windows.sliding_fare, ["window_start"], destination, lateness_seconds)
+    return job.wait().read("windows")
 
 
 def stream_approx_hourly_rides(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lateness_seconds: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Estimate the distinct requested rides and riders of each hour as events arrive."""
-    destination = _destination(spark, output_dir, every)
-    return _monitor(Tables(spark, data_dir), destination, windows.approx_hourly_rides, "hour_start")
+    events, destination = Tables(spark, data_dir).event_stream(), _destination(spark, output_dir, every)
+    job = windows.start_monitor(events, windows.approx_hourly_rides, ["hour_start"], destination, lateness_seconds)
+    return job.wait().read("windows")
 
 
 def stream_ride_sessions(
@@ -227,12 +241,12 @@ def stream_ride_sessions(
     data_dir: str,
     output_dir: str | None = None,
     gap_seconds: int = 2 * clock.MINUTE,
+    lateness_seconds: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Group each ride's live events into sessions, parted by more than two minutes of silence."""
-    events = Tables(spark, data_dir).event_stream()
-    job = rides.start_sessions(events, "ride_id", gap_seconds, _destination(spark, output_dir, every))
-    return job.wait().read("sessions")
+    events, destination = Tables(spark, data_dir).event_stream(), _destination(spark, output_dir, every)
+    return rides.start_sessions(events, "ride_id", gap_seconds, destination, lateness_seconds).wait().read("sessions")
 
 
 def stream_user_sessions(
@@ -240,12 +254,12 @@ def stream_user_sessions(
     data_dir: str,
     output_dir: str | None = None,
     gap_seconds: int = 3 * clock.MINUTE,
+    lateness_seconds: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Group each user's live events into sessions, parted by more than three minutes of silence."""
-    events = Tables(spark, data_dir).event_stream()
-    job = rides.start_sessions(events, "user_id", gap_seconds, _destination(spark, output_dir, every))
-    return job.wait().read("sessions")
+    events, destination = Tables(spark, data_dir).event_stream(), _destination(spark, output_dir, every)
+    return rides.start_sessions(events, "user_id", gap_seconds, destination, lateness_seconds).wait().read("sessions")
 
 
 def stream_response_times(
@@ -253,11 +267,12 @@ def stream_response_times(
     data_dir: str,
     output_dir: str | None = None,
     within_seconds: int = rides.MATCH_SECONDS,
+    lateness_seconds: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Match a ride's steps as they arrive, in either order, to give live response and payment delays."""
-    events = Tables(spark, data_dir).event_stream()
-    job = rides.start_step_matching(events, _destination(spark, output_dir, every), within_seconds=within_seconds)
+    events, destination = Tables(spark, data_dir).event_stream(), _destination(spark, output_dir, every)
+    job = rides.start_step_matching(events, destination, rides.LIVE_LEGS, within_seconds, lateness_seconds)
     return job.wait().read("delays")
 
 

@@ -1,6 +1,7 @@
 -- uses: flat_events
 WITH marked AS (
-    SELECT *, "timestamp" > lag("timestamp") OVER (PARTITION BY user_id ORDER BY "timestamp") + INTERVAL 3 MINUTE AS opens
+    SELECT
+        *, "timestamp" > lag("timestamp") OVER (PARTITION BY user_id ORDER BY "timestamp") + INTERVAL 3 MINUTE AS opens
     FROM flat_events
 )
 SELECT

@@ -5,7 +5,9 @@ WITH labelled AS (
         count(*) OVER (PARTITION BY user_id, hour) AS same_hour,
         count(*) OVER (PARTITION BY user_id, weekday) AS same_weekday,
         count(event_name) OVER (PARTITION BY user_id, event_name) AS same_venue
-    FROM (SELECT *, hour("timestamp")::INTEGER AS hour, (dayofweek("timestamp") + 1)::INTEGER AS weekday FROM flat_events)
+    FROM (
+        SELECT *, hour("timestamp")::INTEGER AS hour, (dayofweek("timestamp") + 1)::INTEGER AS weekday FROM flat_events
+    )
     LEFT JOIN venue_relations USING (event_id)
 )
 SELECT

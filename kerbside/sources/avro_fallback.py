@@ -100,7 +100,8 @@ class _Reader:
         if kind == "enum":
             symbols = node["symbols"]
             return pa.array(symbols).take(pa.array(self._number(active, 0, len(symbols) - 1), mask=~active))
-        return pa.array(self._number(active, -(2**31), 2**31 - 1) if kind == "int" else self._number(active), mask=~active)
+        limits = (-(2**31), 2**31 - 1) if kind == "int" else ()
+        return pa.array(self._number(active, *limits), mask=~active)
 
 
 def encoder(avro: dict) -> Callable[[Column], Column]:

@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import schemas
-from kerbside.operators.joins import sifted
+from kerbside.operators.joins import Lookup, sifted
 from kerbside.operators.ordering import first_per
 from kerbside.operators.prepare import flatten_rides
+from kerbside.scratch import materialize
 from kerbside.session import concurrently
 from kerbside.sources import paths
 from kerbside.sources.messages import Encoding, accepted, rejected, triage
-from kerbside.scratch import materialize
+
+
+def _without_copies(events: DataFrame) -> DataFrame:
+    """One row per event. Few events have copies, so if their ids can be broadcast, only their rows are shuffled."""
+    key = ["event_id"]
+    repeated = Lookup(materialize(events.groupBy(*key).count().where("count > 1").select(*key)), key)
+    if not repeated.is_small:
+        # Copies share their time too. Naming it leaves each file in time order, which lets readers skip row groups.
+        return first_per(events, ["timestamp", *key], key)
+    return repeated.join(events, "left_anti").unionByName(first_per(repeated.join(events, "left_semi"), key, key))
 
 
 def _insert_missing(rows: DataFrame, path: str, key: str) -> None:
@@ -39,9 +49,8 @@ class RideLog:
 
     def merge_events(self, events: DataFrame) -> None:
         """Add flat events, of which those with the same id are copies, with the origin ``log``."""
-        # Copies share their time too. Naming it leaves each file in time order, which lets readers skip row groups.
-        once = first_per(events, ["timestamp", "event_id"], ["event_id"])
-        _insert_missing(once.withColumn("origin", F.lit("log")), f"{self.folder}/events", "event_id")
+        once = _without_copies(events).withColumn("origin", F.lit("log"))
+        _insert_missing(once, f"{self.folder}/events", "event_id")
 
     def merge_messages(self, messages: DataFrame, encoding: Encoding = "json") -> None:
         """Add the events in ``messages`` with the origin ``topic``, each as in its message with the smallest id."""

@@ -1,8 +1,8 @@
 """Following rides and users through the stream: status, sessions and the time between steps.
 
-The ``start_*`` jobs count every event, however late. Keeping that in the state store would mean keeping every ride for
-ever, so they hold no state: each batch is reduced on its own and merged with what is stored. Where a lateness limit
-is acceptable, :func:`closed_sessions` and :func:`live_step_pairs` do the same on Spark's own state.
+By default these jobs count every event, however late. Keeping that in the state store would mean keeping every ride
+for ever, so they hold no state: each batch is reduced on its own and merged with what is stored. Given a lateness
+limit, sessions and step matching run on Spark's own state instead, and each row that they write is final.
 """
 
 from collections.abc import Sequence
@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import clock
 from kerbside.operators import lifecycle
-from kerbside.operators.frames import empty_frame, named
-from kerbside.operators.joins import lookup_join
+from kerbside.operators.frames import empty_frame, named, union_batches
+from kerbside.operators.joins import sifted
 from kerbside.operators.lifecycle import PAYMENT, RESPONSE, Leg, join_leg_ends, leg_ends
 from kerbside.operators.prepare import events_of_type
 from kerbside.operators.series import merge_sessions
-from kerbside.streaming.runtime import Destination, StreamJob, cached
+from kerbside.session import concurrently
+from kerbside.streaming.runtime import Destination, StreamJob, cached, sink_parquet
 from kerbside.streaming.tables import BatchLog, MergedTable
 from kerbside.streaming.windows import watermarked
 
@@ -47,11 +48,24 @@ def start_ride_status(events: DataFrame, destination: Destination) -> StreamJob:
     return StreamJob([destination.writer(steps, "status").foreachBatch(update).start()], {"status": status})
 
 
-def start_sessions(events: DataFrame, key: str, gap_seconds: int, destination: Destination) -> StreamJob:
+def closed_sessions(events: DataFrame, key: str, gap_seconds: int, lateness_seconds: int) -> DataFrame:
+    """A stream that emits each session once, when the watermark has passed its end."""
+    window = F.session_window("timestamp", f"{gap_seconds} seconds")
+    sessions = watermarked(events, lateness_seconds).groupBy(key, window).agg(F.count("*").alias("event_count"))
+    bounds = named(session_start=F.col("session_window.start"), session_end=F.col("session_window.end"))
+    return sessions.select(key, *bounds, "event_count")
+
+
+def start_sessions(
+    events: DataFrame, key: str, gap_seconds: int, destination: Destination, lateness_seconds: int | None = None
+) -> StreamJob:
     """Keep the ``sessions`` of each ``key``, open ones included. A late event that bridges two of them joins them.
 
-    A session ends ``gap_seconds`` after its last event; an event at exactly that time still continues it.
+    A session ends ``gap_seconds`` after its last event; an event at exactly that time still continues it. With
+    ``lateness_seconds``, the table holds the :func:`closed_sessions` only.
     """
+    if lateness_seconds is not None:
+        return sink_parquet(closed_sessions(events, key, gap_seconds, lateness_seconds), destination, "sessions")
     time = F.col("timestamp")
     spans = events.select(key, *named(first_at=time, last_at=time, event_count=F.lit(1).cast("long")))
     merge = partial(merge_sessions, keys=[key], gap_seconds=gap_seconds, folds={"event_count": F.sum})
@@ -67,14 +81,6 @@ def start_sessions(events: DataFrame, key: str, gap_seconds: int, destination: D
     return StreamJob([destination.writer(spans, "sessions").foreachBatch(update).start()], {"sessions": sessions})
 
 
-def closed_sessions(events: DataFrame, key: str, gap_seconds: int, lateness_seconds: int) -> DataFrame:
-    """A stream that emits each session once, when the watermark has passed its end."""
-    window = F.session_window("timestamp", f"{gap_seconds} seconds")
-    sessions = watermarked(events, lateness_seconds).groupBy(key, window).agg(F.count("*").alias("event_count"))
-    bounds = named(session_start=F.col("session_window.start"), session_end=F.col("session_window.end"))
-    return sessions.select(key, *bounds, "event_count")
-
-
 def _delays(pairs: DataFrame) -> DataFrame:
     delay = clock.whole_seconds_between("from_time", "to_time").alias("delay_seconds")
     return pairs.select("leg", "ride_id", "from_event_id", "to_event_id", delay)
@@ -96,13 +102,20 @@ def live_step_pairs(
 
 
 def start_step_matching(
-    events: DataFrame, destination: Destination, legs: Sequence[Leg] = LIVE_LEGS, within_seconds: int = MATCH_SECONDS
+    events: DataFrame,
+    destination: Destination,
+    legs: Sequence[Leg] = LIVE_LEGS,
+    within_seconds: int = MATCH_SECONDS,
+    lateness_seconds: int | None = None,
 ) -> StreamJob:
     """Append to ``delays`` each pair of a ride's steps that lie at most ``within_seconds`` apart, in the right order.
 
     A pair is written by the batch that brings its second event, whichever of the two that is. Earlier steps are
-    looked up in a log partitioned by date, for the batch's own days and rides only.
+    looked up in a log partitioned by date, for the batch's own days and rides only. With ``lateness_seconds``, the
+    pairs are the :func:`live_step_pairs`.
     """
+    if lateness_seconds is not None:
+        return sink_parquet(live_step_pairs(events, lateness_seconds, legs, within_seconds), destination, "delays")
     spark = events.sparkSession
     steps = events_of_type(events, *lifecycle.leg_steps(legs))
     steps = steps.select("event_id", "ride_id", "event_type", "timestamp", "driver_id")
@@ -118,15 +131,15 @@ def start_step_matching(
         )
         days, *bounds = reach.first()
         in_reach = F.col("timestamp").between(*[F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds])
-        nearby = seen.read_earlier(days, batch_id).where(in_reach)
-        return lookup_join(nearby, new.select("ride_id").distinct(), ["ride_id"], "left_semi")
-
-    def pairs(openings: DataFrame, closings: DataFrame) -> DataFrame:
-        return join_leg_ends(leg_ends(openings, legs, "from"), leg_ends(closings, legs, "to"), within_seconds)
+        return sifted(seen.read_earlier(days, batch_id).where(in_reach), new, ["ride_id"])
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as new, cached(earlier_steps(new, batch_id)) as old:
-            delays.write(_delays(pairs(new, new.unionByName(old)).unionByName(pairs(old, new))), batch_id)
-            seen.write(new, batch_id)
+        with cached(batch) as new:
+            known = new.withColumn("is_new", F.lit(True))
+            if batch_id > 0:
+                known = union_batches(known, earlier_steps(new, batch_id))
+            ends = [leg_ends(known, legs, side, "is_new") for side in ("from", "to")]
+            pairs = join_leg_ends(*ends, within_seconds).where("from_is_new OR to_is_new")
+            concurrently(spark, partial(delays.write, _delays(pairs), batch_id), partial(seen.write, new, batch_id))
 
     return StreamJob([destination.writer(steps, "delays").foreachBatch(match).start()], {"delays": delays.read})

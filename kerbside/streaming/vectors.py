@@ -68,13 +68,15 @@ def _pooled_variance(variance: str, mean: str, count: str, varies: Column) -> Co
 
 def merge_vectors(parts: DataFrame) -> DataFrame:
     """Combine the vectors that several batches made for the same window, as if their events had come together."""
-    lengths_vary = F.min("min_distance_km") < F.max("max_distance_km")
+    distances_vary = F.min("min_distance_km") < F.max("max_distance_km")
     hours_vary = (F.min("avg_hour") < F.max("avg_hour")) | (F.max("hour_variance") > 0)
     measures = {
         "total_rides": F.sum("total_rides"),
         "min_distance_km": F.min("min_distance_km"),
         "max_distance_km": F.max("max_distance_km"),
-        "distance_variance": _pooled_variance("distance_variance", "avg_distance_km", "count_distance_km", lengths_vary),
+        "distance_variance": _pooled_variance(
+            "distance_variance", "avg_distance_km", "count_distance_km", distances_vary
+        ),
         "avg_hour": _pooled_mean("avg_hour", "total_rides"),
         "hour_variance": _pooled_variance("hour_variance", "avg_hour", "total_rides", hours_vary),
         **{f"avg_{name}": _pooled_mean(f"avg_{name}", f"count_{name}") for name in _AVERAGED},

@@ -1,10 +1,10 @@
 """Monitoring in time windows. The aggregations take a stream or a table of flat events; repeats count again.
 
 Their state is one row per window, so it grows with the calendar and not with traffic, and they can run without a
-watermark and count every event however late. Pass the stream through :func:`watermarked` to let old windows go.
+watermark and count every event however late. Given a lateness limit, they let old windows go.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +39,12 @@ def _per_window(events: DataFrame, window: Column, **aggregates: Column) -> Data
 
 def request_completion_counts(events: DataFrame) -> DataFrame:
     """The ``metric`` ``requests`` per hour and ``completions`` per minute, in one stateful step."""
-    requests, completions = (
-        events_of_type(events, step).select(F.lit(metric).alias("metric"), F.window("timestamp", length))
-        for metric, step, length in (("requests", steps.REQUESTED, "1 hour"), ("completions", steps.COMPLETED, "1 minute"))
-    )
-    counts = requests.unionByName(completions).groupBy("metric", "window").agg(F.count("*").alias("event_count"))
+
+    def windowed(metric: str, step: str, length: str) -> DataFrame:
+        return events_of_type(events, step).select(F.lit(metric).alias("metric"), F.window("timestamp", length))
+
+    both = windowed("requests", steps.REQUESTED, "1 hour").union(windowed("completions", steps.COMPLETED, "1 minute"))
+    counts = both.groupBy("metric", "window").agg(F.count("*").alias("event_count"))
     return counts.select("metric", *window_bounds(), "event_count")
 
 
@@ -86,8 +87,15 @@ def approx_hourly_rides(events: DataFrame) -> DataFrame:
     return hours.withColumnRenamed("window_start", "hour_start").drop("window_end")
 
 
-def start_upserts(aggregate: DataFrame, keys: Sequence[str], destination: Destination, table: str) -> StreamJob:
-    """Keep ``table`` equal to a streaming aggregate, writing only the rows that each batch changes."""
-    stored = MergedTable(aggregate.sparkSession, destination.path(table), aggregate.schema, latest_per(*keys))
-    query = destination.writer(aggregate, table).outputMode("update").foreachBatch(stored.write).start()
-    return StreamJob([query], {table: stored.read})
+def start_monitor(
+    events: DataFrame,
+    aggregation: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    destination: Destination,
+    lateness_seconds: int | None = None,
+) -> StreamJob:
+    """Keep the table ``windows`` equal to an aggregation of the events, writing only the rows that a batch changes."""
+    aggregate = aggregation(events if lateness_seconds is None else watermarked(events, lateness_seconds))
+    stored = MergedTable(events.sparkSession, destination.path("windows"), aggregate.schema, latest_per(*keys))
+    query = destination.writer(aggregate, "windows").outputMode("update").foreachBatch(stored.write).start()
+    return StreamJob([query], {"windows": stored.read})

@@ -55,8 +55,8 @@ def test_training_takes_the_best_scored_k_and_stores_its_tables(spark, sample_di
 def test_centres_in_original_units_reproduce_the_clusters(spark, sample_dir, features):
     found = jobs.cluster_centroids(spark, sample_dir).toPandas()
     assert len(found) == 4 * len(USER_FEATURES)
-    centres, sizes = found.pivot(index="cluster", columns="feature", values="centre"), found.groupby("cluster").user_count
-    raw = features.raw_value
+    centres = found.pivot(index="cluster", columns="feature", values="centre")
+    sizes, raw = found.groupby("cluster").user_count, features.raw_value
     assert centres.total_rides.is_monotonic_increasing
     assert np.average(centres, axis=0, weights=sizes.max()) == pytest.approx(raw.mean().to_numpy())
     nearest = squared_distances(features.scaled_value, (centres - raw.mean()) / raw.std(ddof=0)).argmin(axis=1)
@@ -73,7 +73,8 @@ def test_the_report_covers_everyone_and_agrees_with_the_outlier_model(spark, odd
     counts = as_tuples(report.where("outlier_ride_count > 0"), "user_id", "outlier_ride_count")
     assert counts == as_tuples(flagged.groupBy("user_id").count())
 
-    scored, share, segments = (spark.read.parquet(f"{tmp_path}/{t}") for t in ("scored_events", "outlier_share", "segments"))
+    stored = ("scored_events", "outlier_share", "segments")
+    scored, share, segments = (spark.read.parquet(str(tmp_path / table)) for table in stored)
     assert set(as_values(scored.where("outlier_score IS NOT NULL OR is_outlier"), "event_type")) == {"RIDE_COMPLETED"}
     assert as_tuples(share, "events", "outliers") == [(events.count(), flagged.count())]
     assert as_tuples(segments, "segment", "user_count") == as_tuples(report.groupBy("segment").count())

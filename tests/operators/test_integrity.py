@@ -22,7 +22,8 @@ def mutual_ratings(ride_id, by_user, by_driver, **fields):
 def test_a_fare_may_be_off_by_one_cent(spark):
     trip = {"distance_km": 10.0, "vehicle_type": "Comfort", "surge_multiplier": 2.0}
     verdicts = {50.98: "undercharged", 50.99: "ok", 51.01: "ok", 51.02: "overcharged", None: "unchecked"}
-    audited = audit.fare_audit(twice(spark, [event(str(fare), COMPLETED, total_fare=fare, **trip) for fare in verdicts]))
+    charged = [event(str(fare), COMPLETED, total_fare=fare, **trip) for fare in verdicts]
+    audited = audit.fare_audit(twice(spark, charged))
     assert as_mapping(audited, "ride_id", "verdict") == {str(fare): verdict for fare, verdict in verdicts.items()}
     assert set(as_values(audited, "expected_fare")) == {51}
 

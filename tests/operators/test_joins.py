@@ -53,6 +53,13 @@ def test_many_to_many_join_gives_each_pair_once(spark, as_if_huge, left_copies,
     assert_same_rows(joins.many_to_many_join(left, right, ["key"]), left.join(right, "key"))
 
 
+def test_many_to_many_join_spreads_exact_copies(spark, as_if_huge, configure, recorder):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    copies = columns(spark, key=[0] * ROWS).coalesce(1)
+    assert joins.many_to_many_join(columns(spark, key=range(99)), copies, ["key"]).toArrow().num_rows == ROWS
+    assert recorder.largest_shuffle_read() < ROWS / 3
+
+
 def test_broadcast_goes_by_measured_size_and_not_by_file_size(spark, tmp_path, configure):
     spark.range(2000).select("id", F.repeat(F.lit("x"), 1000).alias("text")).write.parquet(str(tmp_path / "table"))
     compressible = spark.read.parquet(str(tmp_path / "table"))
@@ -70,7 +77,12 @@ def test_sifting_keeps_just_the_partners_of_a_small_batch(spark, dimension, conf
 
 def test_interval_join_includes_both_bounds_and_crosses_days(spark):
     times = [at(second) for second in (-0.001, 0, 86_400, 200_000, 200_000.001)]
-    spells = {"long": (at(0), at(200_000)), "instant": (at(0), at(0)), "reversed": (at(9), at(-9)), "open": (at(0), None)}
+    spells = {
+        "long": (at(0), at(200_000)),
+        "instant": (at(0), at(0)),
+        "reversed": (at(9), at(-9)),
+        "open": (at(0), None),
+    }
     starts, ends = zip(*spells.values())
     found = joins.interval_join(
         columns(spark, time=times), "time", columns(spark, name=list(spells), starts_at=starts, ends_at=ends)

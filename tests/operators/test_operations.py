@@ -14,7 +14,8 @@ HOUR, DAY = 3600, 86_400
 
 
 def completion(second, actual, estimated=10, **fields):
-    return event("r0", COMPLETED, second, actual_duration_minutes=actual, estimated_duration_minutes=estimated, **fields)
+    durations = {"actual_duration_minutes": actual, "estimated_duration_minutes": estimated}
+    return event("r0", COMPLETED, second, **durations, **fields)
 
 
 def rating(driver_id, stars, second=0):

@@ -43,11 +43,12 @@ def test_previous_row_is_found_across_slices_in_even_tasks(rows, as_if_huge, con
     assert_same_rows(found, rows.withColumn("previous", previous).selectExpr(*shown))
 
 
-def test_rows_are_numbered_without_gaps_even_among_copies(spark, configure):
+def test_rows_are_numbered_without_gaps_and_copies_are_spread(spark, configure, recorder):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    values = [5] * 400 + [number * 7 % 600 for number in range(600)]
-    numbered = ordering.number_rows(columns(spark, value=values), "position", ["value"])
+    values = [5] * 600 + [number * 7 % 400 for number in range(400)]
+    numbered = ordering.number_rows(columns(spark, value=values).coalesce(1), "position", ["value"])
     assert as_tuples(numbered) == list(enumerate(sorted(values), start=1))
+    assert recorder.largest_shuffle_read() < 200
 
 
 def test_first_row_per_key_is_chosen_before_the_shuffle(rows, recorder):

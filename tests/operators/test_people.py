@@ -23,7 +23,8 @@ def test_people_of_unknown_gender_count_only_in_the_total(spark):
 
 def test_each_correlation_uses_its_own_complete_pairs(spark):
     profiles = columns(spark, age=[20, 30, 40, None], falling=[9, 6, 3, 0], sparse=[1, None, None, 2])
-    assert as_tuples(people.age_correlations(profiles, ["falling", "sparse"])) == [("falling", 3, -1), ("sparse", 1, None)]
+    found = people.age_correlations(profiles, ["falling", "sparse"])
+    assert as_tuples(found) == [("falling", 3, -1), ("sparse", 1, None)]
 
 
 def test_the_fleet_table_has_its_empty_cells(spark):
@@ -108,7 +109,8 @@ def test_the_first_rule_that_holds_gives_the_segment(spark):
         "Occasional Riders": {"frequency": 0.49},
         "Average Users": {"frequency": 9.0, "avg_distance": None},
     }
-    users = columns(spark, expected=list(cases), **{name: [(plain | c)[name] for c in cases.values()] for name in plain})
+    values = {name: [(plain | case)[name] for case in cases.values()] for name in plain}
+    users = columns(spark, expected=list(cases), **values)
     assert as_mapping(riders.rule_segments(users), "expected", "segment") == {name: name for name in cases}
 
 

@@ -45,13 +45,15 @@ def test_the_grid_finds_every_venue_in_reach(spark):
 
     def near_some_hall():
         hall = random.choice(list(halls.values()))
-        return tuple(centre + half * random.choice([-1.001, -1, -0.3, 0, 1, 1.001]) for centre, half in zip(hall, reach))
+        offsets = random.choices([-1.001, -1, -0.3, 0, 1, 1.001], k=2)
+        return tuple(centre + half * offset for centre, half, offset in zip(hall, reach, offsets))
 
     def winner(pickup, dropoff):
         def is_at(point, hall):
             return all(abs(a - b) <= half for a, b, half in zip(point, hall, reach))
 
-        return max((name for name, hall in halls.items() if is_at(pickup, hall) != is_at(dropoff, hall)), default="none")
+        matching = [name for name, hall in halls.items() if is_at(pickup, hall) != is_at(dropoff, hall)]
+        return max(matching, default="none")
 
     trips = {f"r{index}": (near_some_hall(), near_some_hall()) for index in range(1000)}
     events = flat_events(spark, *[ride(name, *ends) for name, ends in trips.items()])
@@ -93,11 +95,18 @@ def test_the_timeline_shares_ranks_and_marks_what_is_on(spark):
     assert only_row(venues.active_venue_events(schedule)) == {"active_events": 2}
 
 
+def test_a_venue_that_is_listed_again_is_still_one_venue(spark):
+    listed = flat_venues(spark, venue("Gig", HALL), venue("Gig", HALL, event_start="?"), venue("Gig", ELSEWHERE))
+    found = as_tuples(venues.distinct_venues(listed), "venue_latitude", "listings", "first_start")
+    assert found == [(HALL[0], 2, at(hours=20)), (ELSEWHERE[0], 1, at(hours=20))]
+
+
 def test_zones_equal_a_search_of_all_circles_even_at_the_date_line_and_a_pole(spark):
     random = Random(7)
 
     def near(point):
-        return min(point[0] + random.uniform(-0.03, 0.03), 90.0), (point[1] + random.uniform(179.97, 180.03)) % 360 - 180
+        latitude, longitude = (degrees + random.uniform(-0.03, 0.03) for degrees in point)
+        return min(latitude, 90.0), (longitude + 180) % 360 - 180
 
     def km(a, b):
         (south, west), (north, east) = (map(math.radians, point) for point in (a, b))

@@ -47,8 +47,8 @@ def test_demand_multiplies_curves_and_the_weather_of_each_quarter_hour(spark):
     factors = curves(spark, ("demand_weekend", 23, 0.5), ("demand_holiday", 1, 3.0), ("demand_month", 3, 2.0))
     holidays = frame(spark, "holidays", *[{"holiday_date": date(2025, 3, 17)}] * 2)
     weather = frame(spark, "disruptions", *[spell(0.25, 0.5, demand_factor=2.0)] * 2)
-    found = planning.demand_vs_baseline(flat_events(spark, *requests(-1, 3), *requests(1, 1)), factors, holidays, weather)
-    assert as_tuples(found) == [
+    events = flat_events(spark, *requests(-1, 3), *requests(1, 1))
+    assert as_tuples(planning.demand_vs_baseline(events, factors, holidays, weather)) == [
         (at(hours=-1), "weekend", 3, 1, 2, 1),
         (at(hours=0), "holiday", 0, 5, 10, -10),
         (at(hours=1), "holiday", 1, 6, 12, -11),

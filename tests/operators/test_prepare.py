@@ -13,7 +13,8 @@ from tests.support.rows import at, columns, event, flat_events, place
 def test_a_null_record_flattens_to_null_fields(spark):
     row = only_row(flat_events(spark, event("r", steps.STARTED, **place("driver", (1.0, 2.0)), distance_km=2.5)))
     assert len(row) == 40
-    assert (row["driver_latitude"], row["distance_km"], row["pickup_latitude"], row["payment_id"]) == (1, 2.5, None, None)
+    assert (row["driver_latitude"], row["distance_km"]) == (1, 2.5)
+    assert (row["pickup_latitude"], row["payment_id"]) == (None, None)
 
 
 def test_time_parts_number_the_week_from_sunday(spark):

@@ -34,7 +34,7 @@ def test_a_schema_may_refer_to_a_record_by_name_but_not_mix_types():
     origin, target = avro.declared_schema({"type": "record", "name": "Trip", "fields": fields})
     assert (origin.dataType, origin.nullable, target.nullable) == (target.dataType, False, True)
     with pytest.raises(ValueError, match="either"):
-        avro.declared_schema({"type": "record", "name": "Bad", "fields": [{"name": "either", "type": ["int", "string"]}]})
+        avro.declared_schema(point | {"fields": [{"name": "either", "type": ["int", "string"]}]})
 
 
 def test_messages_are_byte_for_byte_the_records_of_a_container_file(spark, odd_dir, tmp_path):

@@ -11,7 +11,8 @@ from kerbside.sources.tables import Tables
 from tests.support.compare import as_tuples, as_values, assert_same_rows
 from tests.support.rows import at, columns
 
-TEXTS = ["#", " a ", '"', '""', '\\"', "\\", ",", "\n", "\r", "a\r\nb", "\t", "null", "\\N", "\0", "﻿é", "x" * 99_999]
+PUNCTUATION = ["#", '"', '""', '\\"', "\\", ",", "\n", "\r", "\t", "\0"]
+TEXTS = [*PUNCTUATION, " a ", "a\r\nb", "null", "\\N", "\ufeffé", "x" * 99_999]
 
 
 @pytest.fixture
@@ -41,7 +42,8 @@ def mixed(spark, tmp_path):
         rows.write.format(avro.FILE_FORMAT).mode("append").save(str(folder))
     pq.write_table(pa.table({"event_id": ["p1"], "timestamp": [at(1)]}), folder / "first.parquet")
     pq.write_table(pa.table({"distance_km": [2.5], "event_id": ["p2"]}), folder / "second.parquet")
-    (folder / "rides.json").write_text(json.dumps([{"event_id": "j", "timestamp": 1742169600001, "traffic_level": None}]))
+    record = {"event_id": "j", "timestamp": 1742169600001, "traffic_level": None}
+    (folder / "rides.json").write_text(json.dumps([record]))
     (folder / "notes.txt").write_text("Not ride data.")
     return folder
 

@@ -1,7 +1,5 @@
 """Events that come late: counted by the jobs without a limit, and dropped and reported by those with one."""
 
-from functools import partial
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,10 +8,9 @@ from kerbside.plans.streams import jobs
 from kerbside.sources.messages import ride_events
 from kerbside.sources.tables import Tables
 from kerbside.steps import ASSIGNED, COMPLETED, REQUESTED
-from kerbside.streaming import lateness, rides, vectors
-from kerbside.streaming.replay import replay
+from kerbside.streaming import lateness, vectors
 from tests.support.compare import as_mapping, as_tuples, as_values, assert_same_rows
-from tests.support.rows import add_file, at, columns, event, frame, message
+from tests.support.rows import add_file, at, columns, event, message
 
 YEAR = 365 * 86_400
 
@@ -77,21 +74,27 @@ def test_with_a_generous_limit_the_emitted_vectors_are_those_of_the_whole_topic(
     assert_same_rows(emitted, expected.withColumn("dropped_events", F.lit(0).cast("long")))
 
 
-def replayed(spark, tmp_path, query, *instalments):
-    sent = [message(row, enqueued) for enqueued, rows in enumerate(instalments) for row in rows]
-    archive = frame(spark, "ride_messages", *sent)
-    return replay(archive, lambda topic: query(ride_events(topic)), str(tmp_path / "replay"), len(instalments))
+def run_after_each(job, spark, data_dir, *batches):
+    for batch in batches:
+        result = job(spark, in_batches(data_dir, batch), str(data_dir / "output"), lateness_seconds=300)
+    return result
 
 
-def test_a_closed_session_is_final(spark, tmp_path):
-    sessions = partial(rides.closed_sessions, key="ride_id", gap_seconds=120, lateness_seconds=300)
-    first, second = ([event("r", REQUESTED, second) for second in seconds] for seconds in ([0, 900, 1140], [60, 1020]))
-    emitted, dropped = replayed(spark, tmp_path, sessions, first, second)
-    assert (as_tuples(emitted), dropped) == ([("r", at(0), at(120), 1), ("r", at(900), at(1260), 3)], 1)
+def test_with_a_limit_a_session_is_written_once_it_is_closed(spark, tmp_path):
+    batches = ([event("r", REQUESTED, second) for second in seconds] for seconds in ([0, 900, 1140], [60, 1020, 9000]))
+    sessions = run_after_each(jobs.stream_ride_sessions, spark, tmp_path, *batches)
+    assert as_tuples(sessions) == [("r", at(0), at(120), 1), ("r", at(900), at(1260), 3)]
 
 
-def test_the_watermarked_join_matches_steps_across_batches(spark, tmp_path):
+def test_with_a_limit_only_steps_that_come_in_time_are_matched(spark, tmp_path):
     first = [event("r", ASSIGNED, 30.5), event("r", steps.STARTED, 60)]
-    second = [event("r", REQUESTED, 0.9), event("r", steps.PAID, 7260), event("r", steps.PAID, 7260.001)]
-    emitted, _ = replayed(spark, tmp_path, partial(rides.live_step_pairs, lateness_seconds=600), first, second)
-    assert as_tuples(emitted, "leg", "delay_seconds") == [("payment", 7200), ("response", 30)]
+    requests = [event("r", REQUESTED, 0.9), event("r", REQUESTED, -600)]
+    payments = [event("r", steps.PAID, 7260), event("r", steps.PAID, 7260.001)]
+    delays = run_after_each(jobs.stream_response_times, spark, tmp_path, first, requests + payments)
+    assert as_tuples(delays, "leg", "delay_seconds") == [("payment", 7200), ("response", 30)]
+
+
+def test_with_a_limit_a_window_stops_changing(spark, tmp_path):
+    batches = ([event("r", COMPLETED, second) for second in seconds] for seconds in ([0, 600], [1, 601]))
+    counts = run_after_each(jobs.stream_request_completion_counts, spark, tmp_path, *batches)
+    assert as_mapping(counts, "window_start", "event_count") == {at(0): 1, at(600): 2}

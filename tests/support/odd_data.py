@@ -57,7 +57,7 @@ VEHICLES = (
 )
 CLASSES = ("Economy", "Comfort", "Premium", "Luxury", "XL", "xl", "All", "Unknown", None)
 GENDERS = ("Male", "Female", "Non-binary", "female", "All", None)
-UNREADABLE_TIMES = ("", "soon", "2025-02-30 10:00:00", "2025-03-17 20:00", "2025-03-17 20:00:00Z", "2025-03-17 25:00:00")
+BAD_TIMES = ("", "soon", "2025-02-30 10:00:00", "2025-03-17 20:00", "2025-03-17 20:00:00Z", "2025-03-17 25:00:00")
 
 
 def _circumstances(random: Random) -> dict:
@@ -149,7 +149,8 @@ def _messages(random: Random, logged: list[dict]) -> list[dict]:
     )
     # Deliberately corrupted messages.
     values += [json.dumps(sound | fault) for fault in faults]
-    values += [None, "", "{}", "null", "42", json.dumps([sound]), json.dumps(sound)[:-9], json.dumps(sound) * 2, b"\xff"]
+    values += [json.dumps([sound]), json.dumps(sound)[:-9], json.dumps(sound) * 2]
+    values += [None, "", "{}", "null", "42", b"\xff"]
     random.shuffle(values)
     return [message(value, 86_390 + random.choice(PAUSES) + random.choice([0, 10, 20])) for value in values]
 
@@ -217,7 +218,7 @@ def _venues(random: Random) -> list[dict]:
         match,
         match,
     ]
-    for text in UNREADABLE_TIMES:
+    for text in BAD_TIMES:
         column = random.choice(["event_start", "arrivals_start", "departures_end"])
         rows.append(venue("Vague", random.choice([STADIUM, (40.52, -3.61)]), type="talk", **{column: text}))
     return rows
