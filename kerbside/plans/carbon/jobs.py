@@ -1,3 +1,5 @@
+"""Jobs on emissions. All but the export of driver factors also run without a driver table."""
+
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession

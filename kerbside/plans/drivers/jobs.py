@@ -1,3 +1,5 @@
+"""Jobs on drivers and their vehicles."""
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import drivers, people

@@ -1,3 +1,5 @@
+"""Jobs that validate, merge, publish and export data."""
+
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,12 @@ from kerbside.sources.topics import FolderTopic, Topic
 
 DIMENSIONS = ("users_static", "users_dynamic", "drivers_static", "drivers_dynamic")
 
+# For each topic, its schema and the fields that give a record's identity, kind, time and place.
+_DIGESTED = {
+    "rides": (schemas.RIDE_EVENT, ("event_id", "event_type", "timestamp", "pickup_location")),
+    "venues": (schemas.VENUE_EVENT, ("name", "type", "event_start", "venue_location")),
+}
+
 
 def validate_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every raw message against the ride schema, and say why it fails."""
@@ -32,26 +40,27 @@ def merge_topic_into_log(spark: SparkSession, data_dir: str, output_dir: str | N
     return log.events()
 
 
-def _delivered(spark: SparkSession, ride_topic: Topic, venue_topic: Topic, encoding: messages.Encoding) -> DataFrame:
-    """The messages on both topics, each with what it says about who, what, when and where."""
-    rides = messages.decode_messages(ride_topic.read(spark), schemas.RIDE_EVENT, encoding)
-    venues = messages.decode_messages(venue_topic.read(spark), schemas.VENUE_EVENT, encoding)
-
-    def digest(topic: str, record_id: str, kind: str, sent_time: Column, place: str) -> list[Column]:
-        return named(
-            topic=F.lit(topic),
-            record_id=F.col(record_id),
-            event_type=F.col(kind),
-            sent_time=sent_time.cast("string"),
-            latitude=F.col(f"{place}.latitude").cast("double"),
-            longitude=F.col(f"{place}.longitude").cast("double"),
-            value=F.col("value"),
-        )
-
-    return union_batches(
-        rides.select(*digest("rides", "event_id", "event_type", F.unix_millis("timestamp"), "pickup_location")),
-        venues.select(*digest("venues", "name", "type", F.col("event_start"), "venue_location")),
+def _digest(received: DataFrame, topic: str, encoding: messages.Encoding) -> DataFrame:
+    """Each message with what it says about who, what, when and where."""
+    schema, fields = _DIGESTED[topic]
+    record_id, kind, time, place = fields
+    # JSON lets a reader skip the other fields; headerless Avro does not.
+    wanted = StructType([schema[name] for name in fields]) if encoding == "json" else schema
+    sent_time = F.unix_millis(time) if schema[time].dataType == TimestampType() else F.col(time)
+    digest = named(
+        topic=F.lit(topic),
+        record_id=F.col(record_id),
+        event_type=F.col(kind),
+        sent_time=sent_time.cast("string"),
+        latitude=F.col(f"{place}.latitude").cast("double"),
+        longitude=F.col(f"{place}.longitude").cast("double"),
     )
+    return messages.decode_messages(received, wanted, encoding).select(*digest, "value")
+
+
+def _delivered(spark: SparkSession, ride_topic: Topic, venue_topic: Topic, encoding: messages.Encoding) -> DataFrame:
+    topics = {"rides": ride_topic, "venues": venue_topic}
+    return union_batches(*[_digest(topic.read(spark), name, encoding) for name, topic in topics.items()])
 
 
 def publish_events(

@@ -1,3 +1,5 @@
+"""Jobs that check rides for errors and abuse."""
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import audit, fraud

@@ -1,3 +1,5 @@
+"""Jobs on the health of the service."""
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside import steps

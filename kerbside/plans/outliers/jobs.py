@@ -1,3 +1,5 @@
+"""Jobs that find and explain unusual rides."""
+
 import logging
 
 from pyspark.sql import DataFrame, SparkSession

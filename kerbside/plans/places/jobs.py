@@ -1,3 +1,5 @@
+"""Jobs on where rides go."""
+
 import logging
 from datetime import UTC, datetime
 

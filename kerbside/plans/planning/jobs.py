@@ -1,3 +1,5 @@
+"""Jobs that set the log against the plan."""
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import planning

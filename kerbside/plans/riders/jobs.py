@@ -1,3 +1,5 @@
+"""Jobs on who rides, and how."""
+
 import logging
 from collections.abc import Sequence
 

@@ -1 +1 @@
-"""Streaming jobs, each run over all that has arrived. Run again on the same ``output_dir``, they resume."""
+"""Ingestion, live monitoring and late data."""
