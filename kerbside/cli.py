@@ -3,23 +3,26 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import fields, is_dataclass
 from datetime import UTC, date, datetime
 from types import NoneType, UnionType
-from typing import Any, Literal, get_args, get_origin, get_type_hints
+from typing import Any, Literal, get_args, get_origin
 
-from pyspark.sql import DataFrame
-
-from kerbside.plans.catalogue import all_jobs
+from kerbside.plans.catalogue import Job, all_jobs
 from kerbside.session import build_session
 from kerbside.sources.conversion import convert_json_to_avro
-from kerbside.sources.files import load_ride_files, snapshot_parquet
+from kerbside.sources.files import load_ride_files
 from kerbside.sources.topics import Topic, open_topic
 
 # Commands that work on loose files rather than on a data set.
 FILE_TOOLS = (convert_json_to_avro, load_ride_files)
 
 
+def _plain_doc(subject: object) -> str:
+    return inspect.getdoc(subject).replace("``", "")
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -46,37 +49,60 @@ def _argument_rules(kind: Any) -> dict[str, Any]:
     return {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _READERS.get(kind, kind)}
 
 
-def _describe(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    kinds = get_type_hints(job)
-    _, *parameters = inspect.signature(job).parameters.values()
-    for parameter in parameters:
-        rules = _argument_rules(kinds[parameter.name])
-        if parameter.default is parameter.empty:
-            parser.add_argument(parameter.name, **rules)
+def _parameters(job: Job) -> list[inspect.Parameter]:
+    """All but the session."""
+    return list(inspect.signature(job).parameters.values())[1:]
+
+
+def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
+    flag = "--" + name.replace("_", "-")
+    parser.add_argument(flag, default=default, help="default: %(default)s", **_argument_rules(kind))
+
+
+def _describe(parser: argparse.ArgumentParser, job: Job) -> None:
+    for parameter in _parameters(job):
+        name, kind, default = parameter.name, parameter.annotation, parameter.default
+        if default is parameter.empty:
+            parser.add_argument(name, **_argument_rules(kind))
+        elif is_dataclass(kind):
+            group = parser.add_argument_group(kind.__name__, _plain_doc(kind))
+            for field in fields(kind):
+                _add_option(group, field.name, field.type, getattr(default, field.name))
         else:
-            flag = "--" + parameter.name.replace("_", "-")
-            parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **rules)
-    parser.add_argument("--save", metavar="PATH", help="store the result as Parquet, replacing what is there")
+            _add_option(parser, name, kind, default)
+    parser.add_argument("--save", metavar="PATH", help="store the result as Parquet in a new folder")
     parser.add_argument("--show", metavar="ROWS", type=int, default=20, help="how many rows of the result to print")
     parser.set_defaults(job=job)
 
 
+def job_arguments(parsed: argparse.Namespace) -> dict[str, Any]:
+    """The keyword arguments for the chosen job, with the options of each dataclass put together again."""
+
+    def value(name: str, kind: Any) -> Any:
+        if is_dataclass(kind):
+            return kind(**{field.name: getattr(parsed, field.name) for field in fields(kind)})
+        return getattr(parsed, name)
+
+    return {parameter.name: value(parameter.name, parameter.annotation) for parameter in _parameters(parsed.job)}
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbside", description="Analytics jobs for ride-hailing event logs.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for job in (*all_jobs().values(), *FILE_TOOLS):
-        text = inspect.getdoc(job).replace("``", "")
+        text = _plain_doc(job)
         _describe(commands.add_parser(job.__name__, help=text.splitlines()[0], description=text), job)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    job, save_path, shown_rows = (arguments.pop(name) for name in ("job", "save", "show"))
+    parsed = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
-    result = job(build_session(), **arguments)
-    if save_path:
-        result = snapshot_parquet(result, save_path)
-    if shown_rows:
-        result.show(shown_rows, truncate=40)
+    spark = build_session()
+    result = parsed.job(spark, **job_arguments(parsed))
+    if parsed.save:
+        result.write.parquet(parsed.save)
+        result = spark.read.parquet(parsed.save)
+    if parsed.show:
+        result.show(parsed.show, truncate=40)

@@ -37,13 +37,17 @@ RIDE_FEATURES = (
     "hour",
     "day_of_week",
 )
-# Stands for a feature that a ride lacks.
+# Stands for a feature that a ride lacks. It is far from every real value, so incomplete rides tend to be flagged.
 MISSING = -100
+# The share of rides that a new model flags.
+CONTAMINATION = 0.01
 
 _FOLDER = "outlier_model"
 _DERIVED = ("traffic_code", "month", "day", "hour", "day_of_week")
 _INPUTS = ("timestamp", "traffic_level", *[name for name in RIDE_FEATURES if name not in _DERIVED])
 _SHOWN = ("ride_id", "user_id", "distance_km", "actual_duration_minutes", "total_fare")
+# What is kept of each event beside its flag, for a person to look at.
+EVENT_SUMMARY = ("event_id", "event_type", "timestamp", *_SHOWN)
 
 
 def _distinct_completions(events: DataFrame, *carried: str) -> DataFrame:
@@ -76,7 +80,9 @@ class OutlierModel:
     threshold: float = 1.0
 
     @classmethod
-    def fit(cls, events: DataFrame, contamination: float = 0.01, seed: int = 42) -> tuple["OutlierModel", DataFrame]:
+    def fit(
+        cls, events: DataFrame, contamination: float = CONTAMINATION, seed: int = 42
+    ) -> tuple["OutlierModel", DataFrame]:
         """Fit to the distinct completions, so that the share ``contamination`` is flagged. Also returns them scored."""
         completions = materialize(_distinct_completions(events, *_SHOWN))
         traffic = Codebook.fit(completions, "traffic_level")
@@ -120,11 +126,15 @@ class OutlierModel:
         """Add ``features``, ``path_length``, ``anomaly``, ``outlier_score`` and ``is_outlier``, also to a stream."""
         return self._measure(completions).withColumns(self._verdict())
 
+    def score_completions(self, events: DataFrame) -> DataFrame:
+        """The distinct completions, scored as :meth:`fit` returns them."""
+        return self.score(_distinct_completions(events, *_SHOWN))
+
     def score_events(self, events: DataFrame) -> DataFrame:
         """Every event with its ``outlier_score`` and ``is_outlier``; other steps than completions have no score."""
         others = events.where(~is_step(steps.COMPLETED)).withColumn("is_outlier", F.lit(False))
         scored = union_batches(self.score(events_of_type(events, steps.COMPLETED)), others)
-        return scored.select("event_id", "event_type", "timestamp", *_SHOWN, "outlier_score", "is_outlier")
+        return scored.select(*EVENT_SUMMARY, "outlier_score", "is_outlier")
 
     def explain(self, scored: DataFrame) -> DataFrame:
         """One row per flagged event and feature; with ``base_value``, its contributions add up to ``path_length``."""

@@ -97,10 +97,11 @@ class Lookup:
         """Join ``facts`` to the table. Set ``sift`` where they may well be the smaller side, as a micro-batch is."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
+        # Left to itself, Spark would go by the compressed size of the files and might broadcast the table after all.
+        rows = (sifted(self.rows, facts, self.keys) if sift else self.rows).hint("merge")
         if facts.isStreaming:
             # A stream cannot be counted beforehand, but its rate limit bounds each batch.
-            return facts.join(self.rows, self.keys, how)
-        rows = sifted(self.rows, facts, self.keys) if sift else self.rows
+            return facts.join(rows, self.keys, how)
         return salted_join(facts, rows, self.keys, how, [name for name in facts.columns if name == "timestamp"])
 
 

@@ -1,7 +1,8 @@
 """Row-by-row preparation: flattening, calendar fields, filters and cleaning. All of it works on streams too."""
 
 from collections.abc import Mapping, Sequence
-from datetime import UTC, date, datetime, time, timedelta
+from dataclasses import dataclass
+from datetime import UTC, date, datetime, time
 from functools import reduce
 from operator import or_
 
@@ -125,25 +126,30 @@ def filter_area(events: DataFrame, area: str, boxes: Mapping[str, Box] = AREAS)
     return events.where(conditions[area])
 
 
-def filter_rides(
-    events: DataFrame,
-    *,
-    first_day: date | None = None,
-    last_day: date | None = None,
-    powertrain: str | None = None,
-    traffic_level: str | None = None,
-    area: str | None = None,
-) -> DataFrame:
-    """Keep the rows that pass every given filter. Both days are included; ``Unknown`` matches a missing label."""
+@dataclass(frozen=True)
+class RideFilter:
+    """Conditions that a ride must all meet, each optional. Days are included; ``Unknown`` matches a missing label."""
+
+    first_day: date | None = None
+    last_day: date | None = None
+    powertrain: str | None = None
+    traffic_level: str | None = None
+    area: str | None = None
+
+
+ALL_RIDES = RideFilter()
+
+
+def filter_rides(events: DataFrame, wanted: RideFilter) -> DataFrame:
     # Conditions compare the stored columns themselves wherever possible, so that they reach the Parquet scan.
-    if first_day:
-        events = events.where(F.col("timestamp") >= datetime.combine(first_day, time.min, UTC))
-    if last_day:
-        events = events.where(F.col("timestamp") < datetime.combine(last_day + timedelta(days=1), time.min, UTC))
-    for column, wanted in (("powertrain", powertrain), ("traffic_level", traffic_level)):
-        if wanted is not None:
-            events = events.where((or_else(column, UNKNOWN) if wanted == UNKNOWN else F.col(column)) == wanted)
-    return filter_area(events, area) if area else events
+    if wanted.first_day:
+        events = events.where(F.col("timestamp") >= datetime.combine(wanted.first_day, time.min, UTC))
+    if wanted.last_day:
+        events = events.where(F.col("timestamp") <= datetime.combine(wanted.last_day, time.max, UTC))
+    for column, label in (("powertrain", wanted.powertrain), ("traffic_level", wanted.traffic_level)):
+        if label is not None:
+            events = events.where((or_else(column, UNKNOWN) if label == UNKNOWN else F.col(column)) == label)
+    return filter_area(events, wanted.area) if wanted.area else events
 
 
 def conform_columns(rows: DataFrame, wanted: StructType, defaults: Mapping = RIDE_DEFAULTS) -> DataFrame:

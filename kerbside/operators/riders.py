@@ -101,8 +101,11 @@ def user_measures(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id").agg(*_segment_measures())
 
 
-def user_ride_frequency(users: DataFrame, events: DataFrame) -> DataFrame:
-    """Add each listed user's distinct rides, mean completed trip, weekly ``frequency`` and ``SEGMENT_MEASURES``."""
+def user_ride_frequency(users: DataFrame, events: DataFrame, how: str = "left") -> DataFrame:
+    """Add each user's distinct rides, mean completed trip, weekly ``frequency`` and ``SEGMENT_MEASURES``.
+
+    With ``how`` set to ``full``, riders who are not among ``users`` are included.
+    """
 
     def completed_mean(field: str) -> Column:
         return mean_where(is_step(steps.COMPLETED), field)
@@ -121,7 +124,7 @@ def user_ride_frequency(users: DataFrame, events: DataFrame) -> DataFrame:
     has_completed = F.col("has_completed")
     means = {name: F.when(has_completed, F.col(name)).otherwise(0.0) for name in ("avg_distance", "avg_duration")}
     rates = {"total_rides": or_else("total_rides", 0), "frequency": ratio("total_rides", "weeks")}
-    return users.join(activity, "user_id", "left").withColumns(means | rates).drop("has_completed", "weeks")
+    return users.join(activity, "user_id", how).withColumns(means | rates).drop("has_completed", "weeks")
 
 
 def rule_segments(users: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Jobs on emissions. All but the export of driver factors also run without a driver table."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import carbon
-from kerbside.operators.prepare import SUBURBS, filter_rides
+from kerbside.operators.prepare import ALL_RIDES, SUBURBS, RideFilter, filter_rides
 from kerbside.scratch import materialize, output_folder
 from kerbside.sources.files import export_csv, export_json, write_report
 from kerbside.sources.tables import Tables
@@ -21,20 +22,31 @@ _REPORT_INPUTS = (
 )
 _EXPORTED = ("ride_id", "timestamp", "total_emissions", "vehicle_emissions_type", "traffic_level")
 
+# The rides that are exported unless others are asked for.
+STANDARD_EXPORT = RideFilter(
+    first_day=date(2025, 3, 8), last_day=date(2025, 4, 10), powertrain="Gas", traffic_level="MEDIUM", area=SUBURBS
+)
+
 
 def _emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return carbon.ride_emissions(tables.events(), tables.read_if_present("drivers_static"))
 
 
-def carbon_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every table behind the carbon dashboard, replacing the last report, and return the totals per area."""
-    emissions = materialize(_emissions(spark, data_dir).select(*_REPORT_INPUTS))
+def carbon_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rides: RideFilter = ALL_RIDES
+) -> DataFrame:
+    """Write every table behind the carbon dashboard, replacing the last report, and return the totals per area.
+
+    The tables cover the chosen ``rides``; only the list of filter choices always covers the whole log.
+    """
+    unfiltered = materialize(_emissions(spark, data_dir).select(*_REPORT_INPUTS))
+    emissions = filter_rides(unfiltered, rides)
     report = write_report(
         spark,
         output_folder(spark, output_dir, "carbon-report"),
         area_totals=lambda: carbon.area_totals(emissions),
-        filter_choices=lambda: carbon.filter_choices(emissions),
+        filter_choices=lambda: carbon.filter_choices(unfiltered),
         by_traffic_and_delay=lambda: carbon.emissions_by_traffic_delay(emissions),
         by_hour_of_day=lambda: carbon.emissions_by_hour_of_day(emissions),
         by_weekday=lambda: carbon.emissions_by_weekday(emissions),
@@ -97,20 +109,13 @@ def delay_emissions_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_filtered_emissions(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    first_day: date | None = date(2025, 3, 8),
-    last_day: date | None = date(2025, 4, 10),
-    powertrain: str | None = "Gas",
-    traffic_level: str | None = "MEDIUM",
-    area: str | None = SUBURBS,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rides: RideFilter = STANDARD_EXPORT
 ) -> DataFrame:
-    """Export the emissions of the rides that pass the filters as CSV. A filter set to ``None`` lets all rides pass."""
+    """Export the emissions of the chosen ``rides`` as CSV."""
     tables = Tables(spark, data_dir)
-    in_period = filter_rides(tables.events(), first_day=first_day, last_day=last_day)
-    rides = filter_rides(in_period, traffic_level=traffic_level, area=area)
-    chosen = filter_rides(carbon.ride_emissions(rides, tables.read_if_present("drivers_static")), powertrain=powertrain)
+    # All but the powertrain is known before the join.
+    candidates = filter_rides(tables.events(), replace(rides, powertrain=None))
+    chosen = filter_rides(carbon.ride_emissions(candidates, tables.read_if_present("drivers_static")), rides)
     path = f"{output_folder(spark, output_dir, 'emissions-export')}/emissions"
     return export_csv(chosen.withColumnRenamed("powertrain", "vehicle_emissions_type"), path, _EXPORTED)
 

@@ -6,6 +6,8 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+Job = Callable[..., DataFrame]
+
 SUBJECTS = (
     "operations",
     "drivers",
@@ -20,11 +22,11 @@ SUBJECTS = (
 )
 
 
-def jobs_of(subject: str) -> dict[str, Callable[..., DataFrame]]:
+def jobs_of(subject: str) -> dict[str, Job]:
     module = import_module(f"{__package__}.{subject}.jobs")
     functions = inspect.getmembers(module, inspect.isfunction)
     return {name: job for name, job in functions if job.__module__ == module.__name__ and not name.startswith("_")}
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs() -> dict[str, Job]:
     return {name: job for subject in SUBJECTS for name, job in jobs_of(subject).items()}

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, TimestampType
+from pyspark.sql.types import NumericType, StructField, StructType, TimestampType
 
 from kerbside import schemas
 from kerbside.operators.frames import named, union_batches

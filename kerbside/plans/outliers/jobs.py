@@ -51,21 +51,31 @@ def ride_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.ride_features(Tables(spark, data_dir).events())
 
 
-def train_ride_outlier_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and save an isolation forest on completed rides; return their scores, the strangest one percent flagged."""
-    model, scored = OutlierModel.fit(Tables(spark, data_dir).events())
+def train_ride_outlier_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, contamination: float = anomalies.CONTAMINATION
+) -> DataFrame:
+    """Fit and save an isolation forest on completed rides; return their scores, with the strangest ones flagged."""
+    model, scored = OutlierModel.fit(Tables(spark, data_dir).events(), contamination)
     model.save(spark, output_folder(spark, output_dir, "outlier-model"))
     log.info("Of %d completed rides, %d are flagged (%.2f%%)", *outliers.flagged_share(scored).first())
     return scored.select("event_id", "ride_id", "anomaly", "outlier_score", "is_outlier")
 
 
-def top_outlier_rides(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """List the most anomalous completed rides for review."""
-    _, scored = OutlierModel.fit(Tables(spark, data_dir).events())
+def _scored(spark: SparkSession, data_dir: str, model_dir: str | None) -> tuple[OutlierModel, DataFrame]:
+    events = Tables(spark, data_dir).events()
+    model = OutlierModel.find(spark, model_dir)
+    return (model, model.score_completions(events)) if model else OutlierModel.fit(events)
+
+
+def top_outlier_rides(spark: SparkSession, data_dir: str, model_dir: str | None = None, count: int = 10) -> DataFrame:
+    """List the most anomalous completed rides for review, by the model in ``model_dir`` or else a new one."""
+    _, scored = _scored(spark, data_dir, model_dir)
     return anomalies.top_outliers(scored, count)
 
 
-def explain_outlier_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each flagged ride by how much every feature shortened or lengthened its isolation."""
-    model, scored = OutlierModel.fit(Tables(spark, data_dir).events())
-    return model.explain(scored)
+def explain_outlier_rides(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, ride_id: str | None = None
+) -> DataFrame:
+    """Explain each flagged ride, or just one, by how much every feature shortened or lengthened its isolation."""
+    model, scored = _scored(spark, data_dir, model_dir)
+    return model.explain(scored if ride_id is None else scored.where(scored.ride_id == ride_id))

@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.ml import segments
-from kerbside.ml.anomalies import OutlierModel
+from kerbside.ml.anomalies import EVENT_SUMMARY, OutlierModel
 from kerbside.ml.segments import FeatureSpace, SegmentModel
 from kerbside.operators import outliers, people, riders
 from kerbside.operators.frames import union_batches
@@ -18,6 +19,9 @@ from kerbside.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+SegmentMethod = Literal["clusters", "rules"]
+OutlierMethod = Literal["forest", "fences"]
+
 _POPULATIONS = {"users": ("user_id", people.USER_COUNTERS), "drivers": ("driver_id", people.DRIVER_COUNTERS)}
 
 
@@ -122,31 +126,45 @@ def train_user_segments(spark: SparkSession, data_dir: str, output_dir: str | No
     return assigned.select("user_id", F.lit(k).alias("k"), "cluster", "distance")
 
 
+def _flagged_events(tables: Tables, method: OutlierMethod, model_dir: str | None) -> DataFrame:
+    events = tables.events()
+    if method == "fences":
+        return outliers.iqr_outliers(events).select(*EVENT_SUMMARY, *outliers.RIDE_FLAGS.values(), "is_outlier")
+    model = OutlierModel.find(tables.spark, model_dir) or OutlierModel.fit(events)[0]
+    return model.score_events(events)
+
+
+def _segmented_users(tables: Tables, method: SegmentMethod, model_dir: str | None, names: Sequence[str]) -> DataFrame:
+    if method == "rules":
+        activity = riders.user_ride_frequency(tables.read("users_static"), tables.events(), how="full")
+        return riders.rule_segments(activity).select("user_id", "segment")
+    profiles = _profiles(tables, "full")
+    model = SegmentModel.find(tables.spark, model_dir) or SegmentModel.fit(profiles)
+    return segments.name_segments(model.assign(profiles).select("user_id", "cluster"), names)
+
+
 def segment_and_outlier_report(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     model_dir: str | None = None,
     segment_names: Sequence[str] = segments.SEGMENT_NAMES,
+    segment_by: SegmentMethod = "clusters",
+    flag_by: OutlierMethod = "forest",
 ) -> DataFrame:
     """Write the segmentation dashboard's tables, replacing the last report; return each user's segment and outliers.
 
     Models that the training jobs saved in ``model_dir`` are used as they are; a missing one is fitted afresh.
+    Segmenting by ``rules`` and flagging by interquartile ``fences`` need no model.
     """
     tables = Tables(spark, data_dir)
     events = tables.events()
     folder = output_folder(spark, output_dir, "segment-report")
-
-    def score_events() -> DataFrame:
-        model = OutlierModel.find(spark, model_dir) or OutlierModel.fit(events)[0]
-        return snapshot_parquet(model.score_events(events), f"{folder}/scored_events")
-
-    def segment_users() -> DataFrame:
-        profiles = _profiles(tables, "full")
-        model = SegmentModel.find(spark, model_dir) or SegmentModel.fit(profiles)
-        return materialize(segments.name_segments(model.assign(profiles).select("user_id", "cluster"), segment_names))
-
-    scored, segmented = concurrently(spark, score_events, segment_users)
+    scored, segmented = concurrently(
+        spark,
+        lambda: snapshot_parquet(_flagged_events(tables, flag_by, model_dir), f"{folder}/scored_events"),
+        lambda: materialize(_segmented_users(tables, segment_by, model_dir, segment_names)),
+    )
     report = write_report(
         spark,
         folder,

@@ -1,9 +1,6 @@
-"""Streaming jobs.
+"""Streaming jobs. Each runs as its ``options`` say and returns the table that it keeps.
 
-Each works through what has arrived and returns its table. Run again on the same ``output_dir``, it resumes where it
-stopped. With ``every``, such as ``"20 seconds"``, it keeps running at that pace instead. A job that reads the ride
-topic takes it from ``topic``, by default the data set's ``ride_messages``. Every event counts, however late, unless
-``lateness_seconds`` sets a limit.
+Every event counts, however late, unless ``lateness_seconds`` sets a limit.
 """
 
 import logging
@@ -15,137 +12,109 @@ from pyspark.sql import functions as F
 from kerbside.functions import clock
 from kerbside.ml.anomalies import OutlierModel
 from kerbside.operators.riders import profile_coverage
-from kerbside.scratch import output_folder
 from kerbside.sources.files import snapshot_parquet
 from kerbside.sources.messages import Encoding, ride_events
 from kerbside.sources.tables import Tables
 from kerbside.sources.topics import Topic
 from kerbside.streaming import ingest, lateness, rides, vectors, windows
 from kerbside.streaming.consumer import start_consumer
+from kerbside.streaming.options import RUN_ONCE, StreamOptions
 from kerbside.streaming.replay import replay
-from kerbside.streaming.runtime import Destination
+from kerbside.streaming.runtime import sink_parquet
 
 log = logging.getLogger(__name__)
 
 
-def _destination(spark: SparkSession, output_dir: str | None, every: str | None) -> Destination:
-    return Destination(output_folder(spark, output_dir, "stream"), every=every)
-
-
-def _mirrored(spark: SparkSession, output_dir: str | None, mirror_dir: str | None, every: str | None) -> Destination:
-    folder = output_folder(spark, output_dir, "stream")
-    return Destination(folder, mirror_dir or f"{folder}/mirror", every)
-
-
-def _ride_messages(tables: Tables, topic: Topic | None) -> DataFrame:
-    return topic.stream(tables.spark) if topic else tables.stream("ride_messages")
-
-
 def _venue_feed(tables: Tables, topic: Topic | None, encoding: Encoding) -> tuple[DataFrame, Encoding | None]:
     """The venue stream and its encoding. The data set's ``venue_events`` are decoded already."""
     return (topic.stream(tables.spark), encoding) if topic else (tables.stream("venue_events"), None)
 
 
-def archive_raw_topic(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    topic: Topic | None = None,
-    every: str | None = None,
-) -> DataFrame:
+def archive_raw_topic(spark: SparkSession, data_dir: str, options: StreamOptions = RUN_ONCE) -> DataFrame:
     """Copy the undecoded ride topic to Parquet for later replay; return each archived value's size and checksum."""
-    messages = _ride_messages(Tables(spark, data_dir), topic)
-    archive = ingest.start_archive(messages, _destination(spark, output_dir, every)).wait().read("archive")
+    job = ingest.start_archive(options.messages(Tables(spark, data_dir)), options.destination(spark))
     fingerprint = F.octet_length("value").alias("value_bytes"), F.sha2("value", 256).alias("value_sha256")
-    return archive.select("message_id", "topic_partition", "enqueued_at", *fingerprint)
+    return job.wait().read("archive").select("message_id", "topic_partition", "enqueued_at", *fingerprint)
 
 
 def ingest_ride_topic(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    mirror_dir: str | None = None,
-    topic: Topic | None = None,
-    encoding: Encoding = "json",
-    every: str | None = None,
+    spark: SparkSession, data_dir: str, options: StreamOptions = RUN_ONCE, mirror_dir: str | None = None
 ) -> DataFrame:
     """Decode the ride topic into a flat, mirrored event log, and quarantine the messages that are not well-formed."""
-    messages = _ride_messages(Tables(spark, data_dir), topic)
-    job = ingest.start_ride_ingest(messages, _mirrored(spark, output_dir, mirror_dir, every), encoding=encoding)
+    messages = options.messages(Tables(spark, data_dir))
+    job = ingest.start_ride_ingest(messages, options.mirrored(spark, mirror_dir), encoding=options.encoding)
     return job.wait().read("rides")
 
 
 def ingest_venue_topic(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    mirror_dir: str | None = None,
-    topic: Topic | None = None,
-    encoding: Encoding = "json",
-    every: str | None = None,
+    spark: SparkSession, data_dir: str, options: StreamOptions = RUN_ONCE, mirror_dir: str | None = None
 ) -> DataFrame:
     """Flatten the venue topic, by default the data set's ``venue_events``, into a mirrored log."""
-    venues, venue_encoding = _venue_feed(Tables(spark, data_dir), topic, encoding)
-    job = ingest.start_venue_ingest(venues, _mirrored(spark, output_dir, mirror_dir, every), venue_encoding)
-    return job.wait().read("venues")
+    venues, encoding = _venue_feed(Tables(spark, data_dir), options.topic, options.encoding)
+    return ingest.start_venue_ingest(venues, options.mirrored(spark, mirror_dir), encoding).wait().read("venues")
 
 
-def enrich_ride_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
-) -> DataFrame:
+def enrich_ride_stream(spark: SparkSession, data_dir: str, options: StreamOptions = RUN_ONCE) -> DataFrame:
     """Add calendar fields to live ride events, and mark the rides that go to or leave a venue."""
     tables = Tables(spark, data_dir)
-    job = ingest.start_enrichment(tables.event_stream(), tables.venues_so_far, _destination(spark, output_dir, every))
+    job = ingest.start_enrichment(options.events(tables), tables.venues_so_far, options.destination(spark))
     added = ("month", "day", "hour", "day_of_week", "day_of_year", "is_weekend", "event_relation", "event_name")
     return job.wait().read("enriched").select("event_id", *added)
 
 
 def live_requested_rides(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, echo: bool = False, every: str | None = None
+    spark: SparkSession, data_dir: str, options: StreamOptions = RUN_ONCE, echo: bool = False
 ) -> DataFrame:
     """Keep incoming ride requests in the view ``requested_rides``, which can be queried while the stream runs."""
-    events = Tables(spark, data_dir).event_stream()
-    return ingest.start_live_requests(events, _destination(spark, output_dir, every), echo).wait().read("requests")
+    job = ingest.start_live_requests(options.events(Tables(spark, data_dir)), options.destination(spark), echo)
+    return job.wait().read("requests")
 
 
 def stream_consumer_job(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
+    options: StreamOptions = RUN_ONCE,
     mirror_dir: str | None = None,
-    ride_topic: Topic | None = None,
     venue_topic: Topic | None = None,
-    encoding: Encoding = "json",
-    every: str | None = None,
 ) -> DataFrame:
     """Run the whole consumer, from both topics to flat logs and enriched events; return the ten-second user vectors."""
     tables = Tables(spark, data_dir)
-    venues, venue_encoding = _venue_feed(tables, venue_topic, encoding)
+    venues, venue_encoding = _venue_feed(tables, venue_topic, options.encoding)
     job = start_consumer(
-        _ride_messages(tables, ride_topic),
+        options.messages(tables),
         venues,
         tables.read_if_present("users_static"),
-        _mirrored(spark, output_dir, mirror_dir, every),
-        ride_encoding=encoding,
+        options.mirrored(spark, mirror_dir),
+        ride_encoding=options.encoding,
         venue_encoding=venue_encoding,
     )
     return job.wait().read("user_vectors")
 
 
 def stream_vectors_with_late_drop(
-    spark: SparkSession, data_dir: str, lateness_seconds: int = windows.LATENESS_SECONDS, instalments: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    options: StreamOptions = RUN_ONCE,
+    lateness_seconds: int = windows.LATENESS_SECONDS,
+    instalments: int = 3,
 ) -> DataFrame:
-    """Replay the topic in order of arrival and emit each user vector once, giving up on events that come too late.
+    """Emit each ten-second user vector once, giving up on events that come more than ``lateness_seconds`` late.
 
     ``dropped_events``, the same in every row, is their number. An event is late if it trails the newest one of an
-    earlier instalment by more than ``lateness_seconds``, so more ``instalments`` come closer to a live run.
+    earlier batch. Without a live topic, the stored messages are replayed in order of arrival, in ``instalments``
+    batches.
     """
-    tables = Tables(spark, data_dir)
+    tables, destination = Tables(spark, data_dir), options.destination(spark)
     users = tables.read_or_empty("users_static")
-    query = partial(vectors.final_vectors, users=users, lateness_seconds=lateness_seconds)
-    emitted, dropped = replay(tables.read("ride_messages"), query, output_folder(spark, None, "replay"), instalments)
+    query = partial(vectors.final_vectors, users=users, lateness_seconds=lateness_seconds, encoding=options.encoding)
+    if options.topic:
+        job = sink_parquet(query(options.messages(tables)), destination, "user_vectors").wait()
+    else:
+        archive = tables.read("ride_messages")
+        job = replay(archive, query, destination.folder, "user_vectors", instalments, options.encoding)
+    dropped = job.dropped_rows()
     log.info("Dropped %d events that were more than %d seconds late", dropped, lateness_seconds)
-    return emitted.withColumn("dropped_events", F.lit(dropped).cast("long"))
+    return job.read("user_vectors").withColumn("dropped_events", F.lit(dropped).cast("long"))
 
 
 def backfill_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,133 +123,102 @@ def backfill_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.described_vectors(tables.events(), tables.read_or_empty("users_static"))
 
 
-def upsert_latest_user_vectors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
-) -> DataFrame:
+def upsert_latest_user_vectors(spark: SparkSession, data_dir: str, options: StreamOptions = RUN_ONCE) -> DataFrame:
     """Keep one current profile per rider as events arrive, then overwrite a consolidated snapshot of them."""
-    tables = Tables(spark, data_dir)
-    destination = _destination(spark, output_dir, every)
+    tables, destination = Tables(spark, data_dir), options.destination(spark)
     users = tables.read_or_empty("users_static")
-    job = vectors.start_user_profiles(tables.event_stream(), tables.venues_so_far(), users, destination)
+    job = vectors.start_user_profiles(options.events(tables), tables.venues_so_far(), users, destination)
     snapshot = snapshot_parquet(job.wait().read("profiles"), destination.path("consolidated"))
     log.info("%d profiles, %d of them without a known age", *profile_coverage(snapshot).first())
     return snapshot
 
 
 def score_new_rides(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    model_dir: str | None = None,
-    topic: Topic | None = None,
-    encoding: Encoding = "json",
-    every: str | None = None,
+    spark: SparkSession, data_dir: str, options: StreamOptions = RUN_ONCE, model_dir: str | None = None
 ) -> DataFrame:
     """Score the topic's completed rides with the saved outlier model, fitting one to the log only if none exists."""
-    tables = Tables(spark, data_dir)
-    destination = _destination(spark, output_dir, every)
+    tables, destination = Tables(spark, data_dir), options.destination(spark)
     model = OutlierModel.load_or_fit(spark, model_dir or destination.folder, tables.events)
-    return ingest.start_scoring(_ride_messages(tables, topic), model, destination, encoding).wait().read("scores")
+    return ingest.start_scoring(options.messages(tables), model, destination, options.encoding).wait().read("scores")
+
+
+def _monitor(
+    tables: Tables, options: StreamOptions, monitor: windows.Monitor, lateness_seconds: int | None
+) -> DataFrame:
+    job = monitor.start(options.events(tables), options.destination(tables.spark), lateness_seconds)
+    return job.wait().read("windows")
 
 
 def stream_request_completion_counts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    lateness_seconds: int | None = None,
-    every: str | None = None,
+    spark: SparkSession, data_dir: str, options: StreamOptions = RUN_ONCE, lateness_seconds: int | None = None
 ) -> DataFrame:
     """Monitor requests per hour and completions per minute."""
-    events, destination = Tables(spark, data_dir).event_stream(), _destination(spark, output_dir, every)
-    keys = ["metric", "window_start"]
-    job = windows.start_monitor(events, windows.request_completion_counts, keys, destination, lateness_seconds)
-    return job.wait().read("windows")
+    counts = windows.Monitor(windows.request_completion_counts, keys=["metric", "window_start"])
+    return _monitor(Tables(spark, data_dir), options, counts, lateness_seconds)
 
 
 def stream_five_minute_kpis(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    lateness_seconds: int | None = None,
-    every: str | None = None,
+    spark: SparkSession, data_dir: str, options: StreamOptions = RUN_ONCE, lateness_seconds: int | None = None
 ) -> DataFrame:
     """Monitor cancellations, trip duration, revenue, surge and ratings in five-minute windows."""
-    events, destination = Tables(spark, data_dir).event_stream(), _destination(spark, output_dir, every)
-    job = windows.start_monitor(events, windows.window_kpis, ["window_start"], destination, lateness_seconds)
-    return job.wait().read("windows")
+    return _monitor(Tables(spark, data_dir), options, windows.Monitor(windows.window_kpis), lateness_seconds)
 
 
 def stream_sliding_fare(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    lateness_seconds: int | None = None,
-    every: str | None = None,
+    spark: SparkSession, data_dir: str, options: StreamOptions = RUN_ONCE, lateness_seconds: int | None = None
 ) -> DataFrame:
     """Monitor the mean completed fare over five minutes, moving on every minute."""
-    events, destination = Tables(spark, data_dir).event_stream(), _destination(spark, output_dir, every)
-    job = windows.start_monitor(events, windows.sliding_fare, ["window_start"], destination, lateness_seconds)
-    return job.wait().read("windows")
+    return _monitor(Tables(spark, data_dir), options, windows.Monitor(windows.sliding_fare), lateness_seconds)
 
 
 def stream_approx_hourly_rides(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    lateness_seconds: int | None = None,
-    every: str | None = None,
+    spark: SparkSession, data_dir: str, options: StreamOptions = RUN_ONCE, lateness_seconds: int | None = None
 ) -> DataFrame:
     """Estimate the distinct requested rides and riders of each hour as events arrive."""
-    events, destination = Tables(spark, data_dir).event_stream(), _destination(spark, output_dir, every)
-    job = windows.start_monitor(events, windows.approx_hourly_rides, ["hour_start"], destination, lateness_seconds)
-    return job.wait().read("windows")
+    estimates = windows.Monitor(windows.approx_hourly_rides, keys=["hour_start"])
+    return _monitor(Tables(spark, data_dir), options, estimates, lateness_seconds)
 
 
 def stream_ride_sessions(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
+    options: StreamOptions = RUN_ONCE,
     gap_seconds: int = 2 * clock.MINUTE,
     lateness_seconds: int | None = None,
-    every: str | None = None,
 ) -> DataFrame:
     """Group each ride's live events into sessions, parted by more than two minutes of silence."""
-    events, destination = Tables(spark, data_dir).event_stream(), _destination(spark, output_dir, every)
+    events, destination = options.events(Tables(spark, data_dir)), options.destination(spark)
     return rides.start_sessions(events, "ride_id", gap_seconds, destination, lateness_seconds).wait().read("sessions")
 
 
 def stream_user_sessions(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
+    options: StreamOptions = RUN_ONCE,
     gap_seconds: int = 3 * clock.MINUTE,
     lateness_seconds: int | None = None,
-    every: str | None = None,
 ) -> DataFrame:
     """Group each user's live events into sessions, parted by more than three minutes of silence."""
-    events, destination = Tables(spark, data_dir).event_stream(), _destination(spark, output_dir, every)
+    events, destination = options.events(Tables(spark, data_dir)), options.destination(spark)
     return rides.start_sessions(events, "user_id", gap_seconds, destination, lateness_seconds).wait().read("sessions")
 
 
 def stream_response_times(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
+    options: StreamOptions = RUN_ONCE,
     within_seconds: int = rides.MATCH_SECONDS,
     lateness_seconds: int | None = None,
-    every: str | None = None,
 ) -> DataFrame:
     """Match a ride's steps as they arrive, in either order, to give live response and payment delays."""
-    events, destination = Tables(spark, data_dir).event_stream(), _destination(spark, output_dir, every)
+    events, destination = options.events(Tables(spark, data_dir)), options.destination(spark)
     job = rides.start_step_matching(events, destination, rides.LIVE_LEGS, within_seconds, lateness_seconds)
     return job.wait().read("delays")
 
 
-def stream_ride_status(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
-) -> DataFrame:
+def stream_ride_status(spark: SparkSession, data_dir: str, options: StreamOptions = RUN_ONCE) -> DataFrame:
     """Keep every ride's current status up to date, in whatever order its events arrive."""
-    job = rides.start_ride_status(Tables(spark, data_dir).event_stream(), _destination(spark, output_dir, every))
+    job = rides.start_ride_status(options.events(Tables(spark, data_dir)), options.destination(spark))
     return job.wait().read("status")
 
 

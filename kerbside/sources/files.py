@@ -24,6 +24,7 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "escape": '"',
     "lineSep": "\n",
+    "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

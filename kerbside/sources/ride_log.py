@@ -36,21 +36,21 @@ def _insert_missing(rows: DataFrame, path: str, key: str) -> None:
 
 @dataclass(frozen=True)
 class RideLog:
-    """``folder`` holds the ``events``, each with its ``origin``, and a ``quarantine``. For one writer at a time."""
+    """``folder`` holds the log ``rides``, with each event's ``origin``, and a quarantine. For one writer at a time."""
 
     spark: SparkSession
     folder: str
 
     def events(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/events")
+        return self.spark.read.parquet(f"{self.folder}/rides")
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/quarantine")
+        return self.spark.read.parquet(f"{self.folder}/rides_quarantine")
 
     def merge_events(self, events: DataFrame) -> None:
         """Add flat events, of which those with the same id are copies, with the origin ``log``."""
         once = _without_copies(events).withColumn("origin", F.lit("log"))
-        _insert_missing(once, f"{self.folder}/events", "event_id")
+        _insert_missing(once, f"{self.folder}/rides", "event_id")
 
     def merge_messages(self, messages: DataFrame, encoding: Encoding = "json") -> None:
         """Add the events in ``messages`` with the origin ``topic``, each as in its message with the smallest id."""
@@ -60,6 +60,6 @@ class RideLog:
         events = once.drop("message_id").withColumn("origin", F.lit("topic"))
         concurrently(
             self.spark,
-            lambda: _insert_missing(events, f"{self.folder}/events", "event_id"),
-            lambda: _insert_missing(rejected(decoded), f"{self.folder}/quarantine", "message_id"),
+            lambda: _insert_missing(events, f"{self.folder}/rides", "event_id"),
+            lambda: _insert_missing(rejected(decoded), f"{self.folder}/rides_quarantine", "message_id"),
         )

@@ -1,5 +1,10 @@
-"""A data set: one folder with a Parquet file or folder ``<table>.parquet`` for each table."""
+"""A data set: one folder with a Parquet file or folder ``<table>.parquet`` for each table.
 
+In place of ``ride_events`` and ``venue_events`` it may hold the flat logs ``rides`` and ``venues`` that the ingesting
+jobs write, so their output folder can be analysed as it is.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,17 +50,26 @@ class Tables:
         pattern = f"{paths.escape(self.folder)}/{{{table}.parquet}}"
         return reader.option("maxBytesPerTrigger", batch_bytes(self.spark)).parquet(pattern)
 
+    def _has_log(self, log: str) -> bool:
+        return paths.exists(self.spark, f"{self.folder}/{log}")
+
+    def _flat(self, table: str, log: str, flatten: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if self.has(table) or not self._has_log(log):
+            return flatten(self.read(table))
+        schema = flatten(self.read_or_empty(table)).schema
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{log}").select(*schema.names)
+
     def events(self) -> DataFrame:
         """The ride log with its 40 flat fields."""
-        return flatten_rides(self.read("ride_events"))
+        return self._flat("ride_events", "rides", flatten_rides)
 
     def event_stream(self) -> DataFrame:
         return flatten_rides(self.stream("ride_events"))
 
     def venues(self) -> DataFrame:
         """The venue events with their 16 flat fields."""
-        return flatten_venues(self.read("venue_events"))
+        return self._flat("venue_events", "venues", flatten_venues)
 
     def venues_so_far(self) -> DataFrame:
-        """Like :meth:`venues`, but empty while the table does not exist yet."""
-        return flatten_venues(self.read_or_empty("venue_events"))
+        """Like :meth:`venues`, but empty while there are none yet."""
+        return self.venues() if self._has_log("venues") else flatten_venues(self.read_or_empty("venue_events"))

@@ -7,7 +7,6 @@ instalments, in order of arrival.
 from collections.abc import Callable
 from datetime import UTC, datetime
 from itertools import pairwise
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,20 +16,13 @@ from kerbside.operators.frames import empty_frame, one_row
 from kerbside.operators.prepare import conform_columns
 from kerbside.sources.messages import Encoding, encode_messages
 from kerbside.sources.topics import FolderTopic
-from kerbside.streaming.runtime import Destination, sink_parquet
+from kerbside.streaming.runtime import Destination, StreamJob, sink_parquet
 
 _END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 # The files of an instalment are in no particular order, so it must not be cut into several batches.
 _ONE_BATCH_PER_RUN = {"maxBytesPerTrigger": str(2**62)}
 
 
-class Replay(NamedTuple):
-    """The rows that a query emitted, and the number of events that its watermark gave up on."""
-
-    rows: DataFrame
-    dropped_events: int
-
-
 def _by_arrival(archive: DataFrame, instalments: int) -> list[DataFrame]:
     """The archive in equal spans of arrival time."""
     arrival = F.col("enqueued_at")
@@ -55,10 +47,11 @@ def replay(
     archive: DataFrame,
     query: Callable[[DataFrame], DataFrame],
     folder: str,
+    table: str,
     instalments: int,
     encoding: Encoding = "json",
-) -> Replay:
-    """Run ``query``, a function of a stream of messages, to its end. The output goes to the new ``folder``."""
+) -> StreamJob:
+    """Run ``query``, a function of a stream of messages, to its end, writing ``table`` in the new ``folder``."""
     spark = archive.sparkSession
     destination = Destination(folder)
     topic = FolderTopic(destination.path("topic"), options=_ONE_BATCH_PER_RUN)
@@ -66,9 +59,8 @@ def replay(
     results = query(topic.stream(spark))
 
     *earlier, last = _by_arrival(archive.select(*schemas.MESSAGE.names), instalments)
-    dropped = 0
+    runs = StreamJob([], {})
     for instalment in (*earlier, last.unionByName(_end_marker(spark, encoding))):
         instalment.write.mode("append").parquet(topic.path)
-        job = sink_parquet(results, destination, "emitted").wait()
-        dropped += job.dropped_rows()
-    return Replay(job.read("emitted"), dropped)
+        runs += sink_parquet(results, destination, table).wait()
+    return runs

@@ -5,6 +5,7 @@ watermark and count every event however late. Given a lateness limit, they let o
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,15 +88,15 @@ def approx_hourly_rides(events: DataFrame) -> DataFrame:
     return hours.withColumnRenamed("window_start", "hour_start").drop("window_end")
 
 
-def start_monitor(
-    events: DataFrame,
-    aggregation: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    destination: Destination,
-    lateness_seconds: int | None = None,
-) -> StreamJob:
-    """Keep the table ``windows`` equal to an aggregation of the events, writing only the rows that a batch changes."""
-    aggregate = aggregation(events if lateness_seconds is None else watermarked(events, lateness_seconds))
-    stored = MergedTable(events.sparkSession, destination.path("windows"), aggregate.schema, latest_per(*keys))
-    query = destination.writer(aggregate, "windows").outputMode("update").foreachBatch(stored.write).start()
-    return StreamJob([query], {"windows": stored.read})
+class Monitor(NamedTuple):
+    """An aggregation of events by window, and the columns that identify a row of its result."""
+
+    aggregation: Callable[[DataFrame], DataFrame]
+    keys: Sequence[str] = ("window_start",)
+
+    def start(self, events: DataFrame, destination: Destination, lateness_seconds: int | None = None) -> StreamJob:
+        """Keep the table ``windows`` equal to the aggregate, writing only the rows that each batch changes."""
+        aggregate = self.aggregation(events if lateness_seconds is None else watermarked(events, lateness_seconds))
+        stored = MergedTable(events.sparkSession, destination.path("windows"), aggregate.schema, latest_per(*self.keys))
+        query = destination.writer(aggregate, "windows").outputMode("update").foreachBatch(stored.write).start()
+        return StreamJob([query], {"windows": stored.read})

@@ -12,7 +12,8 @@ from kerbside.operators.prepare import events_of_type
 from kerbside.plans.outliers import jobs
 from kerbside.plans.streams.jobs import score_new_rides
 from kerbside.sources.tables import Tables
-from tests.support.compare import as_mapping, as_tuples, as_values, assert_same_rows
+from kerbside.streaming.options import StreamOptions
+from tests.support.compare import as_mapping, as_tuples, as_values, assert_same_rows, only_row
 from tests.support.rows import add_file, event, message
 
 
@@ -69,11 +70,28 @@ def test_explanations_add_up_to_the_path_length(spark, sample_dir, scores):
             assert explained == pytest.approx(rows["hour"].path_length, abs=1e-9)
 
 
+def test_a_saved_model_finds_an_absurd_new_ride_and_says_why(spark, tmp_path):
+    measures = [name for name in RIDE_FEATURES if name.endswith(("_km", "_minutes"))]
+
+    def ride(ride_id, values):
+        return event(ride_id, steps.COMPLETED, **dict(zip(measures, map(int, values))))
+
+    usual = np.random.default_rng(0).normal(20, 4, size=(1000, len(measures)))
+    add_file(tmp_path / "old", "ride_events", *[ride("old", values) for values in usual])
+    add_file(tmp_path / "new", "ride_events", ride("plain", [20] * 4), ride("absurd", [999] * 4))
+    old, new, saved = (str(tmp_path / name) for name in ("old", "new", "model"))
+
+    jobs.train_ride_outlier_model(spark, old, saved)
+    assert as_values(jobs.top_outlier_rides(spark, new, saved), "ride_id") == ["absurd"]
+    explained = jobs.explain_outlier_rides(spark, new, saved, ride_id="absurd")
+    assert as_values(explained.where("contribution < 0"), "feature") == sorted(measures)
+
+
 def test_new_rides_are_scored_by_the_saved_model_alone(spark, tmp_path, scores, completions, model_dir):
     def arrive(*levels):
         sent = [message(event(str(level), steps.COMPLETED, traffic_level=level)) for level in levels]
         add_file(tmp_path, "ride_messages", *sent, message(event("other step", steps.PAID)), message("{"))
-        return score_new_rides(spark, str(tmp_path), str(tmp_path / "output"), model_dir)
+        return score_new_rides(spark, str(tmp_path), StreamOptions(str(tmp_path / "output")), model_dir)
 
     arrive("LOW")
     scored = arrive("LOW", "GRIDLOCK", None)

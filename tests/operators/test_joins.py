@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.operators import joins
-from kerbside.operators.skew import find_hot_keys
+from kerbside.operators.skew import find_hot_keys, with_serial
 from tests.support.compare import as_tuples, assert_same_rows
 from tests.support.rows import at, columns
 
@@ -31,6 +31,13 @@ def test_only_heavy_keys_are_hot(spark, facts, as_if_huge):
     assert not find_hot_keys(facts, ["id"])
 
 
+def test_serial_numbers_do_not_depend_on_the_order_in_which_a_task_receives_its_rows(spark, dimension):
+    def numbered(keys):
+        return as_tuples(with_serial(columns(spark, key=keys).coalesce(1), "serial").join(dimension, "key", "semi"))
+
+    assert numbered([2, 1, 2, 0]) == numbered([0, 2, 2, 1]) == [(0, 0), (1, 1), (2, 2), (2, 3)]
+
+
 def test_a_small_table_has_no_hot_keys(facts):
     assert not find_hot_keys(facts, ["key"])
 
@@ -60,12 +67,13 @@ def test_many_to_many_join_spreads_exact_copies(spark, as_if_huge, configure, re
     assert recorder.largest_shuffle_read() < ROWS / 3
 
 
-def test_broadcast_goes_by_measured_size_and_not_by_file_size(spark, tmp_path, configure):
+def test_broadcast_goes_by_measured_size_and_not_by_file_size(spark, tmp_path, configure, recorder):
     spark.range(2000).select("id", F.repeat(F.lit("x"), 1000).alias("text")).write.parquet(str(tmp_path / "table"))
     compressible = spark.read.parquet(str(tmp_path / "table"))
     configure("spark.sql.autoBroadcastJoinThreshold", "1MB")
-    assert not joins.fits_broadcast(compressible)
     assert joins.fits_broadcast(compressible.select("id"))
+    assert joins.lookup_join(spark.range(9), compressible, ["id"]).toArrow().num_rows == 9
+    assert not [step for step in recorder.plan_steps() if step.startswith("Broadcast")]
 
 
 def test_sifting_keeps_just_the_partners_of_a_small_batch(spark, dimension, configure):

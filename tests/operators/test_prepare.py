@@ -47,7 +47,7 @@ def test_filters_are_optional_and_include_both_days(spark):
     )
 
     def kept(**filters):
-        return as_values(prepare.filter_rides(rows, **filters), "id")
+        return as_values(prepare.filter_rides(rows, prepare.RideFilter(**filters)), "id")
 
     assert kept() == [1, 2, 3, 4]
     assert kept(first_day=date(2025, 3, 17), last_day=date(2025, 3, 17)) == [2, 3]

@@ -11,6 +11,7 @@ from kerbside.plans.catalogue import all_jobs
 from kerbside.plans.definitions import has_sql_definition, sql_definition
 from kerbside.plans.exports import jobs as exports
 from kerbside.plans.operations import jobs as operations
+from kerbside.plans.riders.jobs import segment_and_outlier_report
 from kerbside.sources.tables import Tables
 from tests.support.compare import as_mapping, as_values, assert_same_rows, run_sql
 from tests.support.rows import add_file, event
@@ -52,6 +53,21 @@ def test_a_refresh_replaces_every_table_of_a_report(spark, sample_dir, odd_dir,
         assert_same_rows(spark.read.parquet(str(tmp_path / table)), run_sql(sql_definition(job), odd_dir))
 
 
+def test_the_carbon_report_covers_the_chosen_rides_and_still_offers_every_choice(spark, sample_dir, tmp_path):
+    totals = carbon.carbon_report(spark, sample_dir, str(tmp_path), carbon.STANDARD_EXPORT)
+    chosen = run_sql(sql_definition("export_filtered_emissions"), sample_dir).num_rows
+    assert as_mapping(totals.where("rides > 0"), "area", "rides") == {"All Areas": chosen, "Suburbs": chosen}
+    assert {"Electric", "SEVERE"} < set(as_values(spark.read.parquet(str(tmp_path / "filter_choices")), "choice"))
+
+
+def test_the_segment_report_can_do_without_models(spark, odd_dir):
+    report = segment_and_outlier_report(spark, odd_dir, segment_by="rules", flag_by="fences")
+    assert_same_rows(report.drop("segment"), run_sql(sql_definition("user_outlier_rates"), odd_dir))
+    by_rule = run_sql(sql_definition("user_rule_segments"), odd_dir).select(["user_id", "segment"])
+    listed = report.join(Tables(spark, odd_dir).read("users_static"), "user_id")
+    assert_same_rows(listed.select("user_id", "segment"), by_rule)
+
+
 def test_emissions_are_estimated_without_a_driver_table(spark, tmp_path):
     add_file(tmp_path, "ride_events", event("r", steps.COMPLETED, driver_id="d", distance_km=10.0, vehicle_type="XL"))
     assert as_mapping(carbon.carbon_report(spark, str(tmp_path)), "area", "total_grams")["All Areas"] == 1800

@@ -34,7 +34,7 @@ def test_stored_values_and_then_the_earliest_message_win_however_often_merged(sp
 
 
 def test_a_merge_that_stopped_halfway_can_be_run_again(tmp_path, log, topic):
-    obstacle = tmp_path / "quarantine"
+    obstacle = tmp_path / "rides_quarantine"
     obstacle.write_text("in the way")
     with pytest.raises(Py4JJavaError):
         log.merge_messages(topic)

@@ -4,11 +4,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kerbside import steps
+from kerbside.plans.places.jobs import venue_direction
 from kerbside.plans.streams import jobs
 from kerbside.sources.messages import publish_events
 from kerbside.sources.tables import Tables
 from kerbside.sources.topics import FolderTopic
 from kerbside.streaming import ingest
+from kerbside.streaming.options import StreamOptions
 from kerbside.streaming.runtime import Destination, sink_console, sink_memory
 from tests.support.compare import as_mapping, as_tuples, as_values, assert_same_rows
 from tests.support.rows import add_file, event, frame, message, place, venue
@@ -21,7 +23,7 @@ def to_the_hall(ride_id):
 
 
 def test_each_message_lands_once_in_the_mirrored_log_or_in_the_quarantine(spark, odd_dir, tmp_path):
-    rides = jobs.ingest_ride_topic(spark, odd_dir, str(tmp_path / "main"), str(tmp_path / "mirror"))
+    rides = jobs.ingest_ride_topic(spark, odd_dir, StreamOptions(str(tmp_path / "main")), str(tmp_path / "mirror"))
     assert_same_rows(spark.read.parquet(str(tmp_path / "mirror" / "rides")).select(*rides.columns), rides)
     quarantine = spark.read.parquet(str(tmp_path / "main" / "rides_quarantine"))
     topic = Tables(spark, odd_dir).read("ride_messages")
@@ -31,37 +33,42 @@ def test_each_message_lands_once_in_the_mirrored_log_or_in_the_quarantine(spark,
 def test_a_failed_mirror_stops_all_streams_and_catches_up_later(spark, tmp_path):
     add_file(tmp_path, "ride_messages", message(to_the_hall("r")))
     add_file(tmp_path, "venue_events", venue("Gig", HALL))
-    folders = [str(tmp_path), str(tmp_path / "main"), str(tmp_path / "mirror")]
+    data_dir, main, mirror = (str(tmp_path / name) for name in ("", "main", "mirror"))
     obstacle = tmp_path / "mirror" / "rides"
     obstacle.parent.mkdir()
     obstacle.write_text("in the way")
     with pytest.raises(StreamingQueryException):
-        jobs.stream_consumer_job(spark, *folders, every="1 second")
+        jobs.stream_consumer_job(spark, data_dir, StreamOptions(main, every="1 second"), mirror)
     assert not spark.streams.active
 
     obstacle.unlink()
-    assert as_values(jobs.stream_consumer_job(spark, *folders), "total_rides") == [1]
+    assert as_values(jobs.stream_consumer_job(spark, data_dir, StreamOptions(main), mirror), "total_rides") == [1]
     for table in ("rides", "venues", "user_vectors"):
-        main, mirror = (spark.read.parquet(f"{folder}/{table}", recursiveFileLookup=True) for folder in folders[1:])
-        assert main.count() == 1
-        assert_same_rows(mirror, main)
+        copies = [spark.read.parquet(f"{folder}/{table}", recursiveFileLookup=True) for folder in (main, mirror)]
+        assert copies[0].count() == 1
+        assert_same_rows(*copies)
 
 
-def test_the_consumer_reads_avro_topics_and_runs_without_users(spark, tmp_path):
-    topics = {name: FolderTopic(str(tmp_path / name)) for name in ("ride_topic", "venue_topic")}
+def test_from_avro_topics_through_the_consumer_to_an_analysis_without_any_other_table(spark, tmp_path):
+    ride_topic, venue_topic = (FolderTopic(str(tmp_path / "topics" / name)) for name in ("rides", "venues"))
     rides, venues = frame(spark, "ride_events", to_the_hall("r")), frame(spark, "venue_events", venue("Gig", HALL))
-    publish_events(rides, venues, **topics, encoding="avro")
-    vectors = jobs.stream_consumer_job(spark, str(tmp_path), **topics, encoding="avro")
+    publish_events(rides, venues, ride_topic, venue_topic, "avro")
+    data_dir = str(tmp_path / "data")
+
+    options = StreamOptions(data_dir, ride_topic, "avro")
+    vectors = jobs.stream_consumer_job(spark, data_dir, options, venue_topic=venue_topic)
     assert as_tuples(vectors, "user_id", "avg_dropoff_latitude", "age") == [("u", 40.5, None)]
     assert as_tuples(spark.table("enriched_rides"), "event_relation", "event_name") == [("to_event", "Gig")]
     assert as_values(spark.table("venues_received"), "event_name") == ["Gig"]
+    assert as_values(jobs.stream_ride_status(spark, data_dir, options), "status") == ["pending"]
+    assert as_values(venue_direction(spark, data_dir), "event_direction") == ["coming"]
 
 
 def test_an_archive_replays_as_the_topic_it_copied(spark, odd_dir, tmp_path):
-    jobs.archive_raw_topic(spark, odd_dir, str(tmp_path))
+    archived = jobs.archive_raw_topic(spark, odd_dir, StreamOptions(str(tmp_path)))
     archive = FolderTopic(str(tmp_path / "archive"))
     assert_same_rows(archive.read(spark), Tables(spark, odd_dir).read("ride_messages"))
-    assert_same_rows(jobs.archive_raw_topic(spark, odd_dir, topic=archive), jobs.archive_raw_topic(spark, odd_dir))
+    assert_same_rows(jobs.archive_raw_topic(spark, odd_dir, StreamOptions(topic=archive)), archived)
 
 
 def test_venues_that_arrive_while_the_stream_runs_apply_to_later_rides(spark, tmp_path):

@@ -7,8 +7,10 @@ from kerbside import steps
 from kerbside.plans.streams import jobs
 from kerbside.sources.messages import ride_events
 from kerbside.sources.tables import Tables
+from kerbside.sources.topics import FolderTopic
 from kerbside.steps import ASSIGNED, COMPLETED, REQUESTED
 from kerbside.streaming import lateness, vectors
+from kerbside.streaming.options import StreamOptions
 from tests.support.compare import as_mapping, as_tuples, as_values, assert_same_rows
 from tests.support.rows import add_file, at, columns, event, message
 
@@ -67,6 +69,14 @@ def test_each_vector_is_emitted_once_without_the_events_beyond_the_limit(spark,
     assert set(as_tuples(emitted, "age", "dropped_events")) == {(30, 3)}
 
 
+def test_on_a_live_topic_the_newest_windows_stay_open(spark, tmp_path, as_if_huge):
+    for seconds in ([0, 100], [101], [1]):
+        add_file(tmp_path, "ride_messages", *[message(event("r", REQUESTED, second)) for second in seconds])
+    options = StreamOptions(topic=FolderTopic(str(tmp_path / "ride_messages.parquet")))
+    emitted = jobs.stream_vectors_with_late_drop(spark, str(tmp_path), options)
+    assert as_tuples(emitted, "window_start", "total_rides", "dropped_events") == [(at(0), 1, 1)]
+
+
 def test_with_a_generous_limit_the_emitted_vectors_are_those_of_the_whole_topic(spark, odd_dir):
     tables = Tables(spark, odd_dir)
     emitted = jobs.stream_vectors_with_late_drop(spark, odd_dir, lateness_seconds=YEAR, instalments=2)
@@ -76,7 +86,7 @@ def test_with_a_generous_limit_the_emitted_vectors_are_those_of_the_whole_topic(
 
 def run_after_each(job, spark, data_dir, *batches):
     for batch in batches:
-        result = job(spark, in_batches(data_dir, batch), str(data_dir / "output"), lateness_seconds=300)
+        result = job(spark, in_batches(data_dir, batch), StreamOptions(str(data_dir / "output")), lateness_seconds=300)
     return result
 
 

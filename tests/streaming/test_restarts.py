@@ -4,6 +4,7 @@ import pytest
 
 from kerbside.plans.definitions import sql_definition
 from kerbside.plans.streams import jobs
+from kerbside.streaming.options import StreamOptions
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.odd_data import odd_tables
 from tests.support.rows import add_file, write_data_set
@@ -34,7 +35,8 @@ def forget_first_commit(output_dir):
 def test_after_a_crash(spark, tmp_path, job):
     tables, streamed = odd_tables(seed=2), STREAMED[job]
     data_dir = write_data_set(tmp_path / "data", tables | {streamed: tables[streamed][::2]})
-    job(spark, data_dir, str(tmp_path / "output"))
+    options = StreamOptions(str(tmp_path / "output"))
+    job(spark, data_dir, options)
     forget_first_commit(tmp_path / "output")
     add_file(tmp_path / "data", streamed, *tables[streamed][1::2])
-    assert_same_rows(job(spark, data_dir, str(tmp_path / "output")), run_sql(sql_definition(job.__name__), data_dir))
+    assert_same_rows(job(spark, data_dir, options), run_sql(sql_definition(job.__name__), data_dir))

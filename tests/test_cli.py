@@ -1,11 +1,15 @@
 """The command line."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 import pytest
 
 from kerbside import cli, steps
+from kerbside.operators.prepare import RideFilter
+from kerbside.plans.carbon.jobs import STANDARD_EXPORT
 from kerbside.sources.topics import FolderTopic
+from kerbside.streaming.options import StreamOptions
 from tests.support.compare import as_values
 from tests.support.rows import add_file, event
 
@@ -13,17 +17,18 @@ from tests.support.rows import add_file, event
 @pytest.mark.parametrize(
     ("command", "expected"),
     [
-        (["export_filtered_emissions", "data", "--first-day", "2025-01-02"], {"first_day": date(2025, 1, 2)}),
-        (["export_filtered_emissions", "data", "--area", ""], {"area": None, "data_dir": "data"}),
+        (["carbon_report", "data", "--first-day", "2025-01-02"], {"rides": RideFilter(first_day=date(2025, 1, 2))}),
+        (["export_filtered_emissions", "data", "--area", ""], {"rides": replace(STANDARD_EXPORT, area=None)}),
         (["venue_timeline", "data", "--as-of", "2025-01-02 03:04"], {"as_of": datetime(2025, 1, 2, 3, 4, tzinfo=UTC)}),
         (["ride_zscore_outliers", "data", "--threshold", "2.5"], {"threshold": 2.5}),
-        (["live_requested_rides", "data", "--echo"], {"echo": True, "every": None}),
-        (["ingest_ride_topic", "data", "--topic", "t", "--encoding", "avro"], {"topic": FolderTopic("t")}),
+        (["live_requested_rides", "data", "--echo"], {"echo": True, "options": StreamOptions()}),
+        (["ingest_ride_topic", "data", "--topic", "t"], {"options": StreamOptions(topic=FolderTopic("t"))}),
+        (["segment_and_outlier_report", "data", "--flag-by", "fences"], {"flag_by": "fences", "data_dir": "data"}),
         (["load_ride_files", "a/*", "b", "--columns", "ride_id"], {"sources": ["a/*", "b"], "columns": ["ride_id"]}),
     ],
 )
 def test_options_are_read_by_the_types_of_the_jobs_parameters(command, expected):
-    arguments = vars(cli.build_parser().parse_args(command))
+    arguments = cli.job_arguments(cli.build_parser().parse_args(command))
     assert {name: arguments[name] for name in expected} == expected
 
 
