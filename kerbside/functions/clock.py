@@ -80,6 +80,10 @@ def whole_seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.unix_seconds(end) - F.unix_seconds(start)
 
 
+def fraction_of_second(time: ColumnOrName) -> Column:
+    return F.pmod(F.unix_micros(time), 1_000_000) / 1_000_000
+
+
 def parse_time(text: ColumnOrName) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss``, with a space or ``T`` in the middle, as UTC. Anything else is null."""
     text = as_column(text)

@@ -1,5 +1,6 @@
 """Points, boxes and great circles. Coordinates are degrees; a null coordinate gives a null result."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -73,3 +74,8 @@ def cartesian_km(point: Point) -> tuple[Column, Column, Column]:
     latitude, longitude = F.radians(point.latitude), F.radians(point.longitude)
     ring = EARTH_RADIUS_KM * F.cos(latitude)
     return ring * F.cos(longitude), ring * F.sin(longitude), EARTH_RADIUS_KM * F.sin(latitude)
+
+
+def chord_km(arc_km: Column) -> Column:
+    """The straight distance, through the Earth, between two points that lie ``arc_km`` apart on its surface."""
+    return 2 * EARTH_RADIUS_KM * F.sin(clip(arc_km / EARTH_RADIUS_KM, 0.0, math.pi) / 2)

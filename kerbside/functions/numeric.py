@@ -1,6 +1,6 @@
 """Arithmetic and aggregates that stay defined on empty, null and constant input."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -62,9 +62,18 @@ def share_where(condition: Column) -> Column:
     return ratio(F.count_if(condition), F.count("*"))
 
 
-def most_common(label: ColumnOrName) -> Column:
-    """Aggregate: the most frequent non-null label, the smallest on a tie. It keeps one counter per label."""
-    return F.mode(label, deterministic=True)
+def most_common(label: ColumnOrName, choices: Iterable | None = None) -> Column:
+    """Aggregate: the most frequent non-null label, the smallest on a tie.
+
+    Listing all possible labels as ``choices``, if they are few, replaces a map per group by plain counters. An
+    aggregation without any such map is compiled and needs no sort.
+    """
+    if not choices:
+        return F.mode(label, deterministic=True)
+    choices = sorted(choices)
+    counts = F.array(*[F.count_if(as_column(label) == choice) for choice in choices])
+    position = F.array_position(counts, F.nullif(F.array_max(counts), F.lit(0)))
+    return F.get(F.lit(choices), position.cast("int") - 1)
 
 
 def varies(value: ColumnOrName) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.numeric import or_else
+from kerbside.operators.frames import few_labels
 from kerbside.operators.joins import lookup_join
 from kerbside.operators.ordering import number_rows
 
@@ -23,8 +24,7 @@ class Codebook:
 
     def __init__(self, levels: DataFrame):
         self.levels = levels
-        first = [level for (level,) in levels.take(_MAX_INLINE_LEVELS + 1)]
-        self._inline = sorted(first) if len(first) <= _MAX_INLINE_LEVELS else None
+        self._inline = few_labels(levels, "level", _MAX_INLINE_LEVELS)
 
     @classmethod
     def fit(cls, rows: DataFrame, column: str) -> "Codebook":

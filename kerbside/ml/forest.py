@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.ml.vectors import FEATURES, as_matrix, draw_samples, sample_matrix
+from kerbside.ml.vectors import FEATURES, as_matrix, draw_samples, in_tasks_by, sample_matrix
 from kerbside.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -107,7 +107,7 @@ def fit_forest(points: DataFrame, key: str, trees: int = 100, sample_size: int =
         tree = _grow(sample_matrix(candidates, sample_size), max_depth, np.random.default_rng([seed, number]))
         return pa.Table.from_pylist([{"tree": number, **tree}])
 
-    samples = draw_samples(points, key, trees, sample_size, seed).groupBy("sample")
+    samples = in_tasks_by(draw_samples(points, key, trees, sample_size, seed), "sample", trees)
     grown = samples.applyInArrow(grow_tree, "tree long, feature array<long>, threshold array<double>, rows array<long>")
     table = grown.toArrow().sort_by("tree").drop_columns("tree")
     return Forest.from_lists(table.to_pydict() if len(table) else _ONE_EMPTY_TREE)

@@ -1,24 +1,27 @@
 """k-means for many values of k and many starts at once.
 
 Choosing k from 2 to 9 with ten starts each takes 80 fits. Run one after another, as MLlib would, each scans the data
-dozens of times. Here every start is first worked out on a bounded sample of its own, and then all of them take their
-Lloyd steps on the whole table together: one scan per step, returning a few sums per cluster.
+dozens of times. Here every start is first worked out on a small weighted summary of the points. One scan then compares
+all starts on the whole table, and the best for each k take their Lloyd steps on it together: one scan per step,
+returning a few sums per cluster.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.ml.vectors import FEATURES, as_matrix, draw_samples, sample_matrix
+from kerbside.ml.vectors import FEATURES, as_matrix, in_tasks_by, uniform_draw
 from kerbside.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# About this many points, at most, make up the summary on which the starts are worked out.
 SEEDING_SAMPLE = 8192
 MAX_STEPS = 300
 # A start has converged when moving the centres to their means would save less than this share of the inertia.
@@ -55,6 +58,9 @@ class Clustering:
         """By how much each cluster's cost would fall if its centre moved to its mean."""
         return self.sizes * ((self.means - self.centres) ** 2).sum(axis=1)
 
+    def inertia_about_means(self) -> float:
+        return self.inertia - float(self.possible_savings().sum())
+
     def has_converged(self) -> bool:
         return self.is_exact() or (self.sizes.all() and self.possible_savings().sum() <= TOLERANCE * self.inertia)
 
@@ -75,27 +81,30 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
 
 
-def _assign(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per cluster the totals of (1, squared distance, coordinates), and each point's squared distance."""
-    nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-    offsets = points - centres[nearest]
+def _assign(points: np.ndarray, centres: np.ndarray, weights: np.ndarray | float = 1.0) -> tuple[np.ndarray, ...]:
+    """Per cluster the weighted totals of (1, squared distance, coordinates), and each point's squared distance."""
+    nearest = ((centres**2).sum(axis=1) - points @ (2 * centres.T)).argmin(axis=1)
+    offsets = points - centres.take(nearest, axis=0)
     costs = np.einsum("ij,ij->i", offsets, offsets)
-    members = (nearest == np.arange(len(centres))[:, None]).astype(float)
+    members = (nearest == np.arange(len(centres))[:, None]) * weights
     return np.column_stack([members.sum(axis=1), members @ costs, members @ points]), costs
 
 
-def _first_centres(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007), followed by Lloyd steps on the sample."""
-    centres = points[random.integers(len(points), size=1)]
+def _first_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007), followed by Lloyd steps on the weighted points."""
+
+    def draw(count: int, odds: np.ndarray) -> np.ndarray:
+        return points[random.choice(len(points), size=count, p=odds / odds.sum() if odds.any() else None)]
+
+    centres = draw(1, weights)
     closest = _squared_distances(points, centres)[0]
     for _ in range(k - 1):
-        odds = closest / closest.sum() if closest.any() else None
-        trials = points[random.choice(len(points), size=2 + int(np.log(k)), p=odds)]
+        trials = draw(2 + int(np.log(k)), weights * closest)
         outcomes = np.minimum(closest, _squared_distances(points, trials))
-        best = outcomes.sum(axis=1).argmin()
+        best = (outcomes @ weights).argmin()
         centres, closest = np.vstack([centres, trials[best]]), outcomes[best]
     for _ in range(MAX_STEPS):
-        totals, costs = _assign(points, centres)
+        totals, costs = _assign(points, centres, weights)
         state = Clustering.from_totals(centres, totals)
         if state.has_converged():
             break
@@ -103,17 +112,29 @@ def _first_centres(points: np.ndarray, k: int, random: np.random.Generator) -> n
     return centres
 
 
-def _seed(points: DataFrame, key: str, ks: Sequence[int], starts: int, seed: int) -> list[np.ndarray]:
-    size = SEEDING_SAMPLE
+def _summary(points: DataFrame, key: str, seed: int) -> DataFrame:
+    """A lightweight coreset (Bachem, Lucic and Krause, 2018), as ``draw``, ``weight`` and ``features``.
 
-    def seed_start(candidates: pa.Table) -> pa.Table:
-        start, sample = candidates["sample"][0].as_py(), sample_matrix(candidates, size)
-        centres = [_first_centres(sample, k, np.random.default_rng([seed, start, k])).ravel() for k in ks]
+    A point's chance of being drawn grows with its squared distance from the origin, which is the mean of standardised
+    features. A uniform sample would miss the rare, far-off points that deserve a cluster of their own.
+    """
+    remoteness = F.aggregate(FEATURES, F.lit(0.0), lambda partial, value: partial + value * value)
+    count, total = points.agg(F.count("*"), F.sum(remoteness)).first()
+    chance = F.least(SEEDING_SAMPLE * (1 / max(count, 1) + remoteness / (total or 1.0)) / 2, F.lit(1.0))
+    draw = uniform_draw(key, F.lit(seed))
+    return points.where(draw < chance).select(draw.alias("draw"), (1 / chance).alias("weight"), FEATURES)
+
+
+def _seed(points: DataFrame, key: str, ks: Sequence[int], starts: int, seed: int) -> list[np.ndarray]:
+    def seed_start(summary: pa.Table) -> pa.Table:
+        summary = summary.sort_by("draw")
+        start, sample, weights = summary["start"][0].as_py(), as_matrix(summary[FEATURES]), summary["weight"].to_numpy()
+        centres = [_first_centres(sample, weights, k, np.random.default_rng([seed, start, k])).ravel() for k in ks]
         return pa.table({"k": list(ks), "start": [start] * len(ks), "centres": centres})
 
-    samples = draw_samples(points, key, starts, size, seed).groupBy("sample")
-    seeded = samples.applyInArrow(seed_start, "k long, start long, centres array<double>").collect()
-    return [np.reshape(centres, (k, -1)) for k, _, centres in sorted(seeded)]
+    copies = _summary(points, key, seed).withColumn("start", F.explode(F.lit(list(range(starts)))))
+    seeded = in_tasks_by(copies, "start", starts).applyInArrow(seed_start, "k long, start long, centres array<double>")
+    return [np.reshape(centres, (k, -1)) for k, _, centres in sorted(seeded.collect())]
 
 
 def _lloyd_pass(points: DataFrame, models: list[np.ndarray]) -> list[tuple[Clustering, np.ndarray]]:
@@ -158,18 +179,17 @@ def fit_kmeans(
     ``points`` has a unique ``key`` and ``features``, and should be materialized. A cluster stays empty only if there
     are fewer than k distinct points.
     """
-    finished = defaultdict(list)
+    best: dict[int, Clustering] = {}
     running = _seed(points, key, ks, starts, seed)
-    for steps_left in reversed(range(MAX_STEPS)):
+    for _ in range(MAX_STEPS):
         if not running:
             break
         results, running = _lloyd_pass(points, running), []
-        for state, worst_served in results:
-            if steps_left and not state.has_converged():
-                running.append(state.next_centres(worst_served))
-            else:
-                finished[len(state.centres)].append(state)
-    return {k: min(finished[k], key=lambda state: state.inertia) for k in sorted(finished)}
+        for k, rivals in groupby(results, key=lambda result: len(result[0].centres)):
+            best[k], worst_served = min(rivals, key=lambda result: result[0].inertia_about_means())
+            if not best[k].has_converged():
+                running.append(best[k].next_centres(worst_served))
+    return best
 
 
 def silhouettes(points: DataFrame, clusterings: Sequence[Clustering]) -> list[float]:

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kerbside.session import ship_with_tasks
@@ -24,26 +24,32 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _uniform(*inputs: Column | str) -> Column:
+def uniform_draw(*inputs: Column | str) -> Column:
+    """A number in [0, 1) that looks random but follows from ``inputs``, whatever the row order or partitioning."""
     return F.shiftrightunsigned(F.xxhash64(*inputs), 11) / float(2**53)
 
 
+def in_tasks_by(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a ``number`` below ``groups``. The groups are small but costly, so they are dealt evenly to tasks."""
+    tasks = min(groups, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartitionById(tasks, F.col(number)).groupBy(number)
+
+
 def draw_samples(points: DataFrame, key: str, samples: int, size: int, seed: int) -> DataFrame:
     """Candidates for several uniform samples, as ``sample``, ``draw`` and ``features``; see :func:`sample_matrix`.
 
-    Draws are hashes of the unique ``key``, so they do not depend on row order or partitioning. Rows first enter one
-    pool that is large enough for all samples, which keeps the full scan at a single hash per row.
+    Rows first enter one pool that is large enough for all samples, which keeps the full scan at a single hash of the
+    unique ``key`` per row.
     """
     rows = max(points.count(), 1)
     # The number of candidates is random. A margin of eight deviations means that no sample falls short in practice.
     candidates = size + 8 * math.isqrt(size) + 64
     pool = min(rows, samples * candidates)
     return (
-        points.where(_uniform(key, F.lit(seed)) < pool / rows)
+        points.where(uniform_draw(key, F.lit(seed)) < pool / rows)
         .withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
-        .select("sample", _uniform(key, F.lit(seed), "sample").alias("draw"), FEATURES)
+        .select("sample", uniform_draw(key, F.lit(seed), "sample").alias("draw"), FEATURES)
         .where(F.col("draw") < candidates / pool)
-        .repartitionById(min(samples, points.sparkSession.sparkContext.defaultParallelism), F.col("sample"))
     )
 
 

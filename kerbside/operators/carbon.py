@@ -13,7 +13,7 @@ from kerbside.functions.geo import Point
 from kerbside.functions.numeric import correlation, lookup, mean_where, or_else, total, varies
 from kerbside.functions.rides import UNKNOWN, powertrain_of
 from kerbside.operators.frames import hierarchy_totals, named, with_every_label
-from kerbside.operators.joins import lookup_join
+from kerbside.operators.joins import Lookup, lookup_join
 from kerbside.operators.ordering import sum_before
 from kerbside.operators.prepare import area_conditions, delay_buckets, events_of_type
 from kerbside.operators.quantiles import exact_quantiles
@@ -165,7 +165,7 @@ def emission_hotspots(emissions: DataFrame, cells_per_degree: int = 200) -> Data
     return located.groupBy(*cell).agg(*named(completions=F.count("*"), total_grams=F.sum("total_emissions")))
 
 
-def _session_of_each_period(rides: DataFrame, gap_seconds: int) -> DataFrame:
+def _session_of_each_period(rides: DataFrame, gap_seconds: int) -> Lookup:
     """Number the sessions without putting the rides in one order.
 
     A period is as long as the gap, so all of its rides share a session, and it opens a new one unless the period
@@ -176,7 +176,8 @@ def _session_of_each_period(rides: DataFrame, gap_seconds: int) -> DataFrame:
     opens = or_else(clock.seconds_between("previous_at", "first_at") > gap_seconds, True).cast("long")
     marked = materialize(periods.join(before, "period", "left").select("period", "first_at", opens.alias("opens")))
     counted = sum_before(marked, "opened", F.col("opens"), order=["period"], slice_by=clock.utc_date("first_at"))
-    return materialize(counted.select("period", (F.col("opened") + F.col("opens") - 1).alias("session_id")))
+    session_id = (F.col("opened") + F.col("opens") - 1).alias("session_id")
+    return Lookup.computed(counted.select("period", session_id), ["period"])
 
 
 def emission_sessions(emissions: DataFrame, gap_seconds: int = 5 * clock.MINUTE) -> DataFrame:
@@ -192,7 +193,7 @@ def emission_sessions(emissions: DataFrame, gap_seconds: int = 5 * clock.MINUTE)
         rides=F.count_distinct("ride_id"),
         total_grams=total("total_emissions"),
     )
-    numbered = lookup_join(rides, _session_of_each_period(rides, gap_seconds), ["period"])
+    numbered = _session_of_each_period(rides, gap_seconds).join(rides)
     sessions = materialize(numbered.groupBy("session_id").agg(*totals))
     (limit,) = exact_quantiles(sessions, {"grams": F.col("total_grams")}, [SPIKE_QUANTILE])["grams"]
     return sessions.withColumn("is_spike", F.col("total_grams") >= F.lit(limit))

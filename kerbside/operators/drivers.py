@@ -9,7 +9,7 @@ from kerbside.functions.numeric import or_else, share_where, total
 from kerbside.functions.rides import TIERS, is_cancellation, is_step, rating_tier
 from kerbside.operators.frames import named, with_every_label
 from kerbside.operators.joins import salted_join
-from kerbside.operators.lifecycle import RESPONSE, TRIP, Leg, summable
+from kerbside.operators.lifecycle import RESPONSE, TRIP, Leg, step_totals
 from kerbside.operators.prepare import events_of_type
 
 # Per tier, from the top: the lowest rating, the fewest rides and the highest cancellation rate that qualify.
@@ -37,17 +37,15 @@ def _mean_leg_seconds(events: DataFrame, *legs: Leg) -> DataFrame:
     name the driver then stands for all of its pairs, so the join never multiplies rows.
     """
     other_step = {leg: leg.from_step if leg.driver_step == leg.to_step else leg.to_step for leg in legs}
-    millis = summable(F.unix_millis("timestamp"))
-    counts = [F.count_if(is_step(step)).alias(f"{leg.name}_count") for leg, step in other_step.items()]
-    sums = [F.sum(F.when(is_step(step), millis)).alias(f"{leg.name}_millis") for leg, step in other_step.items()]
-    rides = events_of_type(events, *other_step.values()).groupBy("ride_id").agg(*counts, *sums)
+    rides = step_totals(events, sorted(set(other_step.values())))
     own = events_of_type(_with_driver(events), *[leg.driver_step for leg in legs])
 
     def mean_seconds(leg: Leg) -> Column:
-        pairs = F.when(is_step(leg.driver_step), F.col(f"{leg.name}_count"))
-        after_others = pairs * millis - F.col(f"{leg.name}_millis")
+        count, whole, fraction = (F.col(f"{other_step[leg]}_{part}") for part in ("count", "whole", "fraction"))
+        pairs = F.when(is_step(leg.driver_step), count)
+        after_others = pairs * clock.seconds_between("origin", "timestamp") - whole - fraction
         lengths = after_others if leg.driver_step == leg.to_step else -after_others
-        return F.try_divide(F.sum(lengths).cast("double") / 1000, F.sum(pairs)).alias(leg.name)
+        return F.try_divide(F.sum(lengths), F.sum(pairs)).alias(leg.name)
 
     paired = salted_join(own, rides, ["ride_id"], spread_by=["timestamp"])
     return paired.groupBy("driver_id").agg(*map(mean_seconds, legs))

@@ -27,6 +27,12 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def few_labels(rows: DataFrame, column: str, limit: int) -> list | None:
+    """The distinct non-null values of a column in rising order, or ``None`` if there are more than ``limit``."""
+    labels = [label for (label,) in rows.select(column).dropna().distinct().take(limit + 1)]
+    return sorted(labels) if len(labels) <= limit else None
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row.
 

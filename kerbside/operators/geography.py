@@ -1,19 +1,21 @@
 """Where rides go: trip geometry, city zones and the flows between them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside import steps
-from kerbside.functions.geo import Point, bearing, cartesian_km, haversine_km
+from kerbside.functions.geo import Point, bearing, cartesian_km, chord_km, haversine_km
 from kerbside.functions.numeric import or_else
 from kerbside.operators.frames import named, share_of_group
 from kerbside.operators.joins import Lookup
 from kerbside.operators.prepare import events_of_type
-from kerbside.scratch import materialize
 
 NO_ZONE = "none"
 
-_CUBE = ["_cube_x", "_cube_y", "_cube_z"]
+_AXES = ("x", "y", "z")
+_CUBES_PER_RADIUS = 2
 _SMALLEST_CUBE_KM = 0.1
 _MARGIN_KM = 0.001
 
@@ -30,34 +32,49 @@ def trip_geometry(events: DataFrame) -> DataFrame:
     )
 
 
+def _position(point: Point) -> Column:
+    return F.struct(*named(**dict(zip(_AXES, cartesian_km(point)))))
+
+
 def _zones_by_cube(zones: DataFrame, cube_km: float) -> Lookup:
-    """List each circle under the cubes of space that it can reach. Cubes have no seam at the date line or a pole."""
-    centre = Point(F.get("center", 0), F.get("center", 1))
-    extent = F.col("radius") + _MARGIN_KM
-    listed = zones.where(F.col("radius") >= 0)
-    for name, axis in zip(_CUBE, cartesian_km(centre)):
-        reached = F.sequence(F.floor((axis - extent) / cube_km), F.floor((axis + extent) / cube_km))
-        listed = listed.withColumn(name, F.explode(reached))
-    circle = F.struct("priority", "zone_key", "radius", *named(**centre._asdict()))
-    return Lookup(materialize(listed.groupBy(*_CUBE).agg(F.collect_list(circle).alias("_circles"))), _CUBE)
-
-
-def assign_zones(events: DataFrame, zones: DataFrame) -> DataFrame:
+    """List each zone under the cubes of space that it can reach, in order of precedence.
+
+    A circle on the globe is the part of its surface within a ball, so a point is tested without any trigonometry.
+    Cubes have no seam at the date line or a pole.
+    """
+    ball = named(centre=_position(Point(F.get("center", 0), F.get("center", 1))), chord=chord_km(F.col("radius")))
+    listed = zones.where(F.col("radius") >= 0).select(F.struct("priority", "zone_key", *ball).alias("zone"))
+    extent = F.col("zone.chord") + _MARGIN_KM
+    for axis in _AXES:
+        middle = F.col("zone.centre")[axis]
+        reached = F.sequence(F.floor((middle - extent) / cube_km), F.floor((middle + extent) / cube_km))
+        listed = listed.withColumn(axis, F.explode(reached))
+    by_cube = listed.groupBy(F.xxhash64(*_AXES).alias("_cube"))
+    return Lookup.computed(by_cube.agg(F.sort_array(F.collect_list("zone")).alias("_zones")), ["_cube"])
+
+
+def _first_zone(candidates: str, position: str) -> Column:
+    def contains(zone: Column) -> Column:
+        offsets = [F.col(position)[axis] - zone["centre"][axis] for axis in _AXES]
+        return F.sqrt(sum(offset * offset for offset in offsets)) <= zone["chord"]
+
+    return or_else(F.get(F.filter(candidates, contains), 0)["zone_key"], NO_ZONE)
+
+
+def assign_zones(events: DataFrame, zones: DataFrame, ends: Sequence[str] = ("pickup", "dropoff")) -> DataFrame:
     """Add ``pickup_zone`` and ``dropoff_zone``; ``none`` for a point that is unknown or in no zone.
 
     Zones are circles that may overlap. The lowest ``priority`` wins, then the smallest key, not the nearest centre.
     """
-    cube_km = max(zones.agg(F.max("radius")).first()[0] or 0.0, _SMALLEST_CUBE_KM)
+    cube_km = max((zones.agg(F.max("radius")).first()[0] or 0.0) / _CUBES_PER_RADIUS, _SMALLEST_CUBE_KM)
     index = _zones_by_cube(zones, cube_km)
-
-    def located(rows: DataFrame, end: str) -> DataFrame:
-        point = Point.named(end)
-        cube = {name: F.floor(axis / cube_km) for name, axis in zip(_CUBE, cartesian_km(point))}
-        around = F.filter("_circles", lambda circle: haversine_km(Point.of(circle), point) <= circle["radius"])
-        zone = or_else(F.array_min(around)["zone_key"], NO_ZONE)
-        return index.join(rows.withColumns(cube)).withColumn(f"{end}_zone", zone).drop(*_CUBE, "_circles")
-
-    return located(located(events, "pickup"), "dropoff")
+    positions = {f"{end}_zone": f"_{end}_position" for end in ends}
+    for end, (name, position) in zip(ends, positions.items()):
+        cube = F.xxhash64(*[F.floor(F.col(position)[axis] / cube_km) for axis in _AXES])
+        placed = events.withColumn(position, _position(Point.named(end))).withColumn("_cube", cube)
+        events = index.join(placed).drop("_cube").withColumnRenamed("_zones", name)
+    chosen = {name: _first_zone(name, position) for name, position in positions.items()}
+    return events.withColumns(chosen).drop(*positions.values())
 
 
 def zone_flows(events: DataFrame, zones: DataFrame) -> DataFrame:

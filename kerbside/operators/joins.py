@@ -2,15 +2,17 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from kerbside.functions import clock
 from kerbside.functions.numeric import or_else, total
 from kerbside.operators.skew import HotKeys, find_hot_keys, with_serial
+from kerbside.scratch import materialize
 from kerbside.session import concurrently
 
 _WORD_BYTES = 8
@@ -30,10 +32,15 @@ def _width(field: StructField) -> Column:
     return or_else(F.octet_length(F.col(field.name).cast("string")), 0) + _WORD_BYTES
 
 
+def _size(rows: DataFrame) -> Column:
+    """Aggregate: the uncompressed bytes of ``rows``."""
+    return total(sum(map(_width, rows.schema))).alias("bytes")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the measured, uncompressed size of ``rows`` is within the session's broadcast threshold."""
     limit = _broadcast_limit(rows.sparkSession)
-    return limit >= 0 and rows.agg(total(sum(map(_width, rows.schema)))).first()[0] <= limit
+    return limit >= 0 and rows.agg(_size(rows)).first()["bytes"] <= limit
 
 
 def _split(heavy: DataFrame, partners: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame]:
@@ -85,13 +92,25 @@ def sifted(table: DataFrame, probes: DataFrame, keys: Sequence[str]) -> DataFram
     return table.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else table
 
 
+@dataclass(frozen=True)
 class Lookup:
     """A table to look rows up in: broadcast if its measured size allows, and joined with salted hot keys if not."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.rows = rows
-        self.keys = list(keys)
-        self.is_small = fits_broadcast(rows)
+    rows: DataFrame
+    keys: list[str]
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """For ``rows`` that are cheap to read again, such as a few columns of a stored table."""
+        return cls(rows, list(keys), fits_broadcast(rows))
+
+    @classmethod
+    def computed(cls, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """For ``rows`` that take work to derive. They are computed once, and measured on the way."""
+        measured = Observation()
+        stored = materialize(rows.observe(measured, _size(rows)))
+        return cls(stored, list(keys), measured.get["bytes"] <= _broadcast_limit(rows.sparkSession))
 
     def join(self, facts: DataFrame, how: str = "left", sift: bool = False) -> DataFrame:
         """Join ``facts`` to the table. Set ``sift`` where they may well be the smaller side, as a micro-batch is."""
@@ -107,7 +126,7 @@ class Lookup:
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts`` to a table that may or may not be small; see :class:`Lookup`."""
-    return Lookup(dimension, keys).join(facts, how)
+    return Lookup.of(dimension, keys).join(facts, how)
 
 
 def spells_of_the_day(

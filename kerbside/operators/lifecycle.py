@@ -182,9 +182,23 @@ def pair_events(events: DataFrame, legs: Sequence[Leg] = (RESPONSE, TRIP, PAYMEN
     return pairs.select("leg", "ride_id", "from_event_id", "to_event_id", *measured)
 
 
-def summable(instants: Column) -> Column:
-    """Epoch offsets as decimals, whose sums stay exact where those of longs would overflow."""
-    return instants.cast("decimal(18,0)")
+def step_totals(events: DataFrame, event_types: Sequence[str]) -> DataFrame:
+    """Per ride and step, ``<step>_count`` and the sum of its times, as ``<step>_whole`` plus ``<step>_fraction``.
+
+    Times are seconds since ``origin``, the midnight before the ride. Days and seconds are added up separately, which
+    is as exact as a decimal sum, cannot overflow and takes half the time.
+    """
+    day = clock.period_number("timestamp", clock.DAY).cast("double")
+    second_of_day = F.pmod(F.unix_seconds("timestamp"), clock.DAY)
+    totals = {"origin": F.timestamp_seconds(F.min(day) * clock.DAY)}
+    for step in event_types:
+        days, seconds, fractions = (
+            F.sum(F.when(is_step(step), part)) for part in (day, second_of_day, clock.fraction_of_second("timestamp"))
+        )
+        count = F.count_if(is_step(step))
+        whole = (days - count * F.min(day)) * clock.DAY + seconds
+        totals |= {f"{step}_count": count, f"{step}_whole": whole, f"{step}_fraction": fractions}
+    return events_of_type(events, *event_types).groupBy("ride_id").agg(*named(**totals))
 
 
 def service_speed(events: DataFrame) -> DataFrame:
@@ -193,33 +207,28 @@ def service_speed(events: DataFrame) -> DataFrame:
     No pair is formed. With ``a`` openings and ``b`` closings, a ride has ``a * b`` pairs whose lengths add up to
     ``a * sum(closing times) - b * sum(opening times)``.
     """
-    units = {"millis": F.unix_millis("timestamp"), "seconds": F.unix_seconds("timestamp")}
-    used_steps = leg_steps([RESPONSE, TRIP, PAYMENT])
-    counts = [F.count_if(is_step(step)).alias(f"{step}_count") for step in used_steps]
-    sums = [
-        F.sum(F.when(is_step(step), summable(instant))).alias(f"{step}_{unit}")
-        for step in used_steps
-        for unit, instant in units.items()
-    ]
-    rides = events_of_type(events, *used_steps).groupBy("ride_id").agg(*counts, *sums)
+    rides = step_totals(events, leg_steps([RESPONSE, TRIP, PAYMENT]))
 
     def pairs(leg: Leg) -> Column:
         return total(F.col(f"{leg.from_step}_count") * F.col(f"{leg.to_step}_count"))
 
-    def mean_length(leg: Leg, unit: str) -> Column:
-        closing = F.col(f"{leg.from_step}_count") * F.col(f"{leg.to_step}_{unit}")
-        opening = F.col(f"{leg.to_step}_count") * F.col(f"{leg.from_step}_{unit}")
-        return F.try_divide(F.sum(closing - opening).cast("double"), pairs(leg))
+    def mean_part(leg: Leg, part: str) -> Column:
+        closing = F.col(f"{leg.from_step}_count") * F.col(f"{leg.to_step}_{part}")
+        opening = F.col(f"{leg.to_step}_count") * F.col(f"{leg.from_step}_{part}")
+        return F.try_divide(F.sum(closing - opening), pairs(leg))
+
+    def mean_seconds(leg: Leg) -> Column:
+        return mean_part(leg, "whole") + mean_part(leg, "fraction")
 
     return rides.agg(
         *named(
             response_pairs=pairs(RESPONSE),
-            avg_response_seconds=mean_length(RESPONSE, "millis") / 1000,
-            avg_response_whole_seconds=mean_length(RESPONSE, "seconds"),
+            avg_response_seconds=mean_seconds(RESPONSE),
+            avg_response_whole_seconds=mean_part(RESPONSE, "whole"),
             trip_pairs=pairs(TRIP),
-            avg_trip_minutes=mean_length(TRIP, "millis") / 60_000,
+            avg_trip_minutes=mean_seconds(TRIP) / clock.MINUTE,
             payment_pairs=pairs(PAYMENT),
-            avg_payment_whole_seconds=mean_length(PAYMENT, "seconds"),
+            avg_payment_whole_seconds=mean_part(PAYMENT, "whole"),
         )
     )
 

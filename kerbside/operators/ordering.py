@@ -31,8 +31,6 @@ def _running(aggregate: Callable[[Column], Column]) -> Callable[[Column, WindowS
 
 _SUM = _Fold(F.sum, _running(F.sum), lambda earlier, later: or_else(earlier, 0) + or_else(later, 0))
 _MAX = _Fold(F.max, _running(F.max), F.greatest)
-# For a value that rises with the order, the greatest earlier one is simply the one before.
-_RISING = _Fold(F.max, lambda value, window: F.lag(value).over(window), F.greatest)
 
 
 def _in_order(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -49,7 +47,7 @@ def _fold_slices(
 ) -> DataFrame:
     by_slice = [*keys, "_slice"]
     totals = sliced.groupBy(*by_slice).agg(fold.of_slice(value).alias("_total"))
-    carry = fold.of_earlier(F.col("_total"), _in_order(keys, ["_slice"]))
+    carry = _running(fold.of_slice)(F.col("_total"), _in_order(keys, ["_slice"]))
     return (
         sliced.withColumn(name, fold.of_earlier(value, _in_order(by_slice, order)))
         .join(totals.select(*by_slice, carry.alias("_carry")), by_slice)
@@ -119,7 +117,14 @@ def max_before(
 
 def with_previous(rows: DataFrame, columns: Sequence[str], *, order: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Add the struct ``previous`` with ``order`` and ``columns`` of the row just before; null for a key's first."""
-    return _fold_before(rows, "previous", F.struct(*order, *columns), _RISING, keys, order, None)
+    fields = [*order, *columns]
+
+    def row_before(_: Column, window: WindowSpec) -> Column:
+        # Field by field, since Spark would build a struct before the shuffle and so send everything twice.
+        return F.when(F.lag(F.lit(True)).over(window), F.struct(*[F.lag(f).over(window).alias(f) for f in fields]))
+
+    # The struct rises with the order, so across slices the row before is the greatest earlier one.
+    return _fold_before(rows, "previous", F.struct(*fields), _Fold(F.max, row_before, F.greatest), keys, order, None)
 
 
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -34,7 +34,7 @@ def _as_spells(rows: DataFrame, start: str = "event_start", end: str = "event_en
 
 def _with_calendar_factor(rows: DataFrame, factors: DataFrame, *points: tuple[Column, Column]) -> DataFrame:
     """Add ``calendar_factor``, the product of the factors at the given pairs of curve and slot."""
-    curves = Lookup(factors.select("curve", "slot", "factor"), ["curve", "slot"])
+    curves = Lookup.of(factors.select("curve", "slot", "factor"), ["curve", "slot"])
     rows = rows.withColumn("calendar_factor", F.lit(1.0))
     for curve, slot in points:
         found = curves.join(rows.withColumns({"curve": curve, "slot": slot}))

@@ -13,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.numeric import or_else
+
 # First pass: logarithmic bins, which need no knowledge of the range. Later passes: equal parts of one bin.
 _BINS_PER_DOUBLING = 32
 _BINS_PER_REFINEMENT = 4096
@@ -47,29 +49,34 @@ def _narrow(measure: str, bins: list[_Bin], offset: int) -> _Search:
     raise RuntimeError("The table changed while its quantiles were being computed.")
 
 
-def _histograms(rows: DataFrame, binned: Sequence[tuple[Column, Column]]) -> list[list[_Bin]]:
-    """In one pass, the non-empty bins for each pair of a value and its bin number; null numbers are left out."""
-    entries = F.array(*[F.struct(value.alias("value"), number.alias("bin")) for value, number in binned])
+def _histograms(values: DataFrame, measures: Sequence[str], bin_number: Column) -> list[list[_Bin]]:
+    """In one pass, the non-empty bins of each listed column of ``values``.
+
+    ``bin_number`` is worked out from ``value`` and from ``histogram``, its position in the list. Null leaves it out.
+    """
     counted = (
-        rows.select(F.posexplode(entries).alias("histogram", "entry"))
-        .where(F.col("entry.bin").isNotNull())
-        .groupBy("histogram", "entry.bin")
-        .agg(F.min("entry.value"), F.max("entry.value"), F.count("*"))
+        values.select(F.posexplode(F.array(*[f"`{name}`" for name in measures])).alias("histogram", "value"))
+        .withColumn("bin", bin_number)
+        .where(F.col("value").isNotNull() & F.col("bin").isNotNull())
+        .groupBy("histogram", "bin")
+        .agg(F.min("value"), F.max("value"), F.count("*"))
     )
     found = defaultdict(list)
     for histogram, _, low, high, size in counted.collect():
         found[histogram].append(_Bin(low, high, size))
-    return [found[histogram] for histogram in range(len(binned))]
+    return [found[histogram] for histogram in range(len(measures))]
 
 
-def _logarithmic_bin(value: Column) -> Column:
+def _logarithmic_bin() -> Column:
+    value = F.col("value")
     magnitude = F.floor((F.log2(F.abs(value)) + _EXPONENT_OFFSET) * _BINS_PER_DOUBLING)
-    return F.when(value == 0, 0).otherwise(F.signum(value).cast("long") * magnitude)
+    return or_else(F.signum(value) * magnitude, 0.0)
 
 
-def _linear_bin(value: Column, within: _Bin) -> Column:
-    fraction = (value - within.low) / (within.high - within.low)
-    return F.when(value.between(within.low, within.high), F.floor(fraction * _BINS_PER_REFINEMENT))
+def _linear_bin(ranges: Sequence[_Bin]) -> Column:
+    value, histogram = F.col("value"), F.col("histogram")
+    low, high = (F.get(F.lit(bounds), histogram) for bounds in ([r.low for r in ranges], [r.high for r in ranges]))
+    return F.when(value.between(low, high), F.floor((value - low) / (high - low) * _BINS_PER_REFINEMENT))
 
 
 def exact_quantiles(
@@ -80,8 +87,8 @@ def exact_quantiles(
     Nulls and NaNs are skipped, and a measure without values gives ``None``. ``rows`` is read more than once, so
     materialize it first if it is costly.
     """
-    values = {name: F.nanvl(measure.cast("double"), F.lit(None)) for name, measure in measures.items()}
-    coarse = dict(zip(values, _histograms(rows, [(value, _logarithmic_bin(value)) for value in values.values()])))
+    values = rows.select(*[F.nanvl(value.cast("double"), F.lit(None)).alias(name) for name, value in measures.items()])
+    coarse = dict(zip(measures, _histograms(values, list(measures), _logarithmic_bin())))
     last_rank = {name: sum(found.size for found in bins) - 1 for name, bins in coarse.items()}
 
     searches = {
@@ -93,8 +100,8 @@ def exact_quantiles(
     }
     while unresolved := {target: search for target, search in searches.items() if search.value() is None}:
         ranges = sorted({(search.measure, search.within) for search in unresolved.values()})
-        binned = [(values[name], _linear_bin(values[name], within)) for name, within in ranges]
-        finer = dict(zip(ranges, _histograms(rows, binned)))
+        names, bins = zip(*ranges)
+        finer = dict(zip(ranges, _histograms(values, names, _linear_bin(bins))))
         for target, (name, within, offset) in unresolved.items():
             searches[target] = _narrow(name, finer[name, within], offset)
 
@@ -105,4 +112,4 @@ def exact_quantiles(
         below, above = (searches[name, rank].value() for rank in (math.floor(position), math.ceil(position)))
         return below if below == above else below + (above - below) * (position - math.floor(position))
 
-    return {name: [interpolate(name, fraction) for fraction in fractions] for name in values}
+    return {name: [interpolate(name, fraction) for fraction in fractions] for name in measures}

@@ -13,9 +13,10 @@ from kerbside.functions import clock
 from kerbside.functions.numeric import mean_where, most_common, or_else, ratio, sample_variance, share_where
 from kerbside.functions.rides import has_step, is_step
 from kerbside.operators import venues as venue_ops
-from kerbside.operators.frames import named, with_totals
+from kerbside.operators.frames import few_labels, named, with_totals
 from kerbside.operators.joins import Lookup
 from kerbside.operators.prepare import clean_values
+from kerbside.session import concurrently
 
 NO_EVENT = "no_event"
 # Stands for any number that a profile lacks.
@@ -27,19 +28,18 @@ DEMOGRAPHICS = ("age", "gender", "signup_date")
 # The measures in which segments are compared, and the event fields that they are the mean of.
 SEGMENT_MEASURES = {"distance": "distance_km", "duration": "actual_duration_minutes", "fare": "total_fare"}
 
+_MAX_COUNTED_VENUE_TYPES = 16
+
 
 def _volume() -> list[Column]:
     return named(total_rides=F.count("*"), avg_distance_km=F.avg("distance_km"), max_distance_km=F.max("distance_km"))
 
 
-def _habits(day: Column, going: Column, leaving: Column, venue: Column) -> list[Column]:
+def _shares(going: Column, leaving: Column) -> list[Column]:
     return named(
-        most_common_hour=most_common(clock.utc_hour("timestamp")),
-        most_common_day_of_week=most_common(day),
         weekend_ride_ratio=share_where(clock.is_weekend("timestamp")),
         to_event_ratio=share_where(going),
         from_event_ratio=share_where(leaving),
-        most_common_event=or_else(most_common(venue), NO_EVENT),
     )
 
 
@@ -49,13 +49,21 @@ def user_features(events: DataFrame, venues: DataFrame) -> DataFrame:
     ``total_rides`` counts events; keep one step of each ride first to count rides.
     """
     going, leaving = (F.col("event_direction") == label for label in (venue_ops.COMING, venue_ops.LEAVING))
-    by_user = venue_ops.venue_direction(events, venues).groupBy("user_id")
-    return by_user.agg(
+    labelled, venue_types = concurrently(
+        events.sparkSession,
+        lambda: venue_ops.venue_direction(events, venues),
+        lambda: few_labels(venues, "event_type", _MAX_COUNTED_VENUE_TYPES),
+    )
+    timed = labelled.withColumns({"hour": clock.utc_hour("timestamp"), "weekday": clock.weekday("timestamp")})
+    return timed.groupBy("user_id").agg(
         *_volume(),
         *[F.avg(name).alias(f"avg_{name}") for name in COORDINATES],
-        *_habits(clock.weekday("timestamp"), going, leaving, F.col("venue_type")),
+        most_common("hour", range(24)).alias("most_common_hour"),
+        most_common("weekday", range(7)).alias("most_common_day_of_week"),
+        *_shares(going, leaving),
+        or_else(most_common("venue_type", venue_types), NO_EVENT).alias("most_common_event"),
         sample_variance("distance_km").alias("distance_variance"),
-        sample_variance(clock.utc_hour("timestamp")).alias("hour_variance"),
+        sample_variance("hour").alias("hour_variance"),
     )
 
 
@@ -64,11 +72,17 @@ def live_user_features(events: DataFrame, venues: DataFrame) -> DataFrame:
     going, leaving = (F.col("event_relation") == label for label in (venue_ops.TO_EVENT, venue_ops.FROM_EVENT))
     visited = F.when(going | leaving, F.col("event_name"))
     by_user = venue_ops.venue_relation(events, venues).groupBy("user_id")
-    return by_user.agg(*_volume(), *_habits(clock.day_of_week("timestamp"), going, leaving, visited))
+    return by_user.agg(
+        *_volume(),
+        most_common(clock.utc_hour("timestamp")).alias("most_common_hour"),
+        most_common(clock.day_of_week("timestamp")).alias("most_common_day_of_week"),
+        *_shares(going, leaving),
+        or_else(most_common(visited), NO_EVENT).alias("most_common_event"),
+    )
 
 
 def demographics_lookup(users: DataFrame) -> Lookup:
-    return Lookup(users.select("user_id", *DEMOGRAPHICS), ["user_id"])
+    return Lookup.of(users.select("user_id", *DEMOGRAPHICS), ["user_id"])
 
 
 def attach_demographics(rows: DataFrame, users: DataFrame) -> DataFrame:

@@ -14,10 +14,9 @@ from kerbside.functions import clock
 from kerbside.functions.geo import Point, Reach
 from kerbside.functions.numeric import or_else
 from kerbside.operators.frames import named
-from kerbside.operators.joins import Lookup, interval_join, lookup_join
+from kerbside.operators.joins import Lookup, interval_join
 from kerbside.operators.ordering import sum_before
 from kerbside.operators.prepare import events_of_type
-from kerbside.scratch import materialize
 
 TIME_COLUMNS = ("event_start", "event_end", "arrivals_start", "arrivals_end", "departures_start", "departures_end")
 
@@ -28,8 +27,6 @@ LONGITUDE_PER_KM = 0.00118
 COMING, LEAVING = "coming", "leaving"
 TO_EVENT, FROM_EVENT, UNRELATED = "to_event", "from_event", "none"
 
-_CELL = ["_cell_row", "_cell_column"]
-
 
 def surroundings(km: float) -> Reach:
     return Reach(LATITUDE_PER_KM * km, LONGITUDE_PER_KM * km)
@@ -38,49 +35,48 @@ def surroundings(km: float) -> Reach:
 NEARBY = surroundings(0.5)
 
 
-def _in_own_cell(rows: DataFrame, point: Point, reach: Reach) -> DataFrame:
-    return rows.withColumns({name: F.floor(value / (2 * half)) for name, value, half in zip(_CELL, point, reach)})
+def _cell(point: Point, reach: Reach) -> Column:
+    """The key of the cell that holds ``point``. Should two cells share a key, that only adds candidates."""
+    return F.xxhash64(*[F.floor(value / (2 * half)) for value, half in zip(point, reach)])
 
 
 def _in_cells_around(rows: DataFrame, point: Point, reach: Reach) -> DataFrame:
-    for name, value, half in zip(_CELL, point, reach):
+    """Each row once for every ``_cell`` that the surroundings of its ``point`` touch."""
+    axes = ("_row", "_column")
+    for name, value, half in zip(axes, point, reach):
         # A little over half a cell each way, so that rounding cannot lose a point that lies on the very edge.
         position = value / (2 * half)
         rows = rows.withColumn(name, F.explode(F.sequence(F.floor(position - 0.501), F.floor(position + 0.501))))
-    return rows
+    return rows.withColumn("_cell", F.xxhash64(*axes)).drop(*axes)
 
 
 def _holds_only(venue: Point, here: Point, there: Point, reach: Reach) -> Column:
     return reach.covers(here, venue) & ~reach.covers(there, venue)
 
 
-def _with_matches(
-    events: DataFrame, venues: DataFrame, reach: Reach, claim: Column, to_label: str, from_label: str
-) -> DataFrame:
-    """Add ``_matches``: a (``claim``, ``label``) for each place that holds one end of the ride but not the other.
-
-    ``claim`` is an aggregate that picks, among all events at one place, the only one that could win.
-    """
+def _with_claims(events: DataFrame, venues: DataFrame, reach: Reach, claim: Column, smallest_wins: bool) -> DataFrame:
+    """Add ``_to`` and ``_from``: the winning ``claim`` among the venues that hold only that end of the ride, if any."""
     venue = Point.named("venue")
-    places = venues.groupBy(*venue).agg(claim.alias("claim"))
-    entry = F.struct(*named(latitude=venue.latitude, longitude=venue.longitude), "claim")
-    cells = _in_cells_around(places, venue, reach).groupBy(*_CELL).agg(F.collect_list(entry).alias("_places"))
-    grid = Lookup(materialize(cells), _CELL)
+    # Of all the events at one place, only one can ever win.
+    places = venues.groupBy(*venue).agg((F.min if smallest_wins else F.max)(claim).alias("claim"))
+    entry = F.struct("claim", *named(**venue._asdict()))
+    winner_first = F.sort_array(F.collect_list(entry), asc=smallest_wins).alias("_places")
+    grid = Lookup.computed(_in_cells_around(places, venue, reach).groupBy("_cell").agg(winner_first), ["_cell"])
 
-    def matched(rows: DataFrame, name: str, here: Point, there: Point, label: str) -> DataFrame:
-        def is_only_here(place: Column) -> Column:
-            return _holds_only(Point.of(place), here, there, reach)
+    def winning_claim(nearby: str, here: Point, there: Point) -> Column:
+        return F.get(F.filter(nearby, lambda place: _holds_only(Point.of(place), here, there, reach)), 0)["claim"]
 
-        def as_match(place: Column) -> Column:
-            return F.struct(*named(claim=place["claim"], label=F.lit(label)))
+    pickup, dropoff = Point.named("pickup"), Point.named("dropoff")
+    ends = {"_to": (dropoff, pickup), "_from": (pickup, dropoff)}
+    for name, (here, _) in ends.items():
+        events = grid.join(events.withColumn("_cell", _cell(here, reach))).drop("_cell")
+        events = events.withColumnRenamed("_places", name)
+    # Spark does not compile array filters. Applied after both joins, they interrupt the compiled stage only once.
+    return events.withColumns({name: winning_claim(name, *points) for name, points in ends.items()})
 
-        claims = F.transform(F.filter("_places", is_only_here), as_match)
-        nearby = grid.join(_in_own_cell(rows, here, reach))
-        return nearby.withColumn(name, F.coalesce(claims, F.array())).drop(*_CELL, "_places")
 
-    pickup, dropoff = Point.named("pickup"), Point.named("dropoff")
-    both = matched(matched(events, "_to", dropoff, pickup, to_label), "_from", pickup, dropoff, from_label)
-    return both.withColumn("_matches", F.concat("_to", "_from")).drop("_to", "_from")
+def _labelled(claim: str, label: str) -> Column:
+    return F.when(F.col(claim).isNotNull(), F.struct(*named(claim=F.col(claim), label=F.lit(label))))
 
 
 def venue_relation(events: DataFrame, venues: DataFrame, reach: Reach = NEARBY) -> DataFrame:
@@ -89,14 +85,14 @@ def venue_relation(events: DataFrame, venues: DataFrame, reach: Reach = NEARBY)
     Both ends of the ride must be known, and time plays no role. The venue event that starts last wins, then the
     greatest name, then ``to_event``.
     """
-    claim = F.max(F.struct(clock.parse_time("event_start").alias("start"), "event_name"))
+    claim = F.struct(clock.parse_time("event_start").alias("start"), "event_name")
     located = Point.named("pickup").is_known() & Point.named("dropoff").is_known()
-    winner = F.when(located, F.array_max("_matches"))
+    winner = F.when(located, F.greatest(_labelled("_to", TO_EVENT), _labelled("_from", FROM_EVENT)))
     labels = {
         "event_relation": or_else(winner["label"], UNRELATED),
         "event_name": or_else(winner["claim"]["event_name"], UNRELATED),
     }
-    return _with_matches(events, venues, reach, claim, TO_EVENT, FROM_EVENT).withColumns(labels).drop("_matches")
+    return _with_claims(events, venues, reach, claim, smallest_wins=False).withColumns(labels).drop("_to", "_from")
 
 
 def venue_direction(events: DataFrame, venues: DataFrame, reach: Reach = NEARBY) -> DataFrame:
@@ -105,10 +101,10 @@ def venue_direction(events: DataFrame, venues: DataFrame, reach: Reach = NEARBY)
     An unknown end counts as elsewhere, and time plays no role. The venue event that starts first wins, then the
     smallest name and type, then ``coming``.
     """
-    claim = F.min(F.struct(clock.parse_time("event_start").alias("start"), "event_name", "event_type"))
-    winner = F.array_min("_matches")
+    claim = F.struct(clock.parse_time("event_start").alias("start"), "event_name", "event_type")
+    winner = F.least(_labelled("_to", COMING), _labelled("_from", LEAVING))
     labels = {"event_direction": winner["label"], "venue_type": winner["claim"]["event_type"]}
-    return _with_matches(events, venues, reach, claim, COMING, LEAVING).withColumns(labels).drop("_matches")
+    return _with_claims(events, venues, reach, claim, smallest_wins=True).withColumns(labels).drop("_to", "_from")
 
 
 def observed_rides(events: DataFrame, venues: DataFrame, reach: Reach = NEARBY) -> DataFrame:
@@ -128,9 +124,8 @@ def observed_rides(events: DataFrame, venues: DataFrame, reach: Reach = NEARBY)
     both_ways = F.array(trip("arrivals", dropoff, pickup), trip("departures", pickup, dropoff))
     trips = events_of_type(events, steps.REQUESTED).select("ride_id", "timestamp", F.inline(both_ways))
     here, there = Point.of(F.col("here")), Point.of(F.col("there"))
-    seen = interval_join(
-        _in_own_cell(trips, here, reach), "timestamp", _in_cells_around(spells, venue, reach), ["flow", *_CELL]
-    ).where(_holds_only(venue, here, there, reach))
+    trips, spells = trips.withColumn("_cell", _cell(here, reach)), _in_cells_around(spells, venue, reach)
+    seen = interval_join(trips, "timestamp", spells, ["flow", "_cell"]).where(_holds_only(venue, here, there, reach))
 
     counts = {f"observed_{flow}": F.count_if(F.col("flow") == flow) for flow in ("arrivals", "departures")}
     observed = seen.select(*key, "flow", "ride_id").distinct().groupBy(*key).agg(*named(**counts))
@@ -167,8 +162,8 @@ def venue_timeline(schedule: DataFrame) -> DataFrame:
     timed = schedule.withColumn("_second", or_else(F.unix_seconds("arrivals_start"), -(2**62)))
     day = F.floor(F.col("_second") / clock.DAY)
     earlier = sum_before(timed.groupBy("_second").count(), "earlier", F.col("count"), order=["_second"], slice_by=day)
-    ranks = materialize(earlier.select("_second", (F.col("earlier") + 1).cast("int").alias("timeline_rank")))
-    return lookup_join(timed, ranks, ["_second"]).drop("_second")
+    ranks = earlier.select("_second", (F.col("earlier") + 1).cast("int").alias("timeline_rank"))
+    return Lookup.computed(ranks, ["_second"]).join(timed).drop("_second")
 
 
 def venue_statistics(venues: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Records as JSON text, with instants as epoch milliseconds."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
 from kerbside.functions.numeric import or_else
-from kerbside.operators.frames import with_costly_column
+from kerbside.operators.frames import named, with_costly_column
 
 OK = "ok"
 NOT_JSON = "not_json"
@@ -14,6 +16,10 @@ WRONG_TYPE = "wrong_type"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark stops parsing after the first value and would overlook anything that follows it. Text is therefore parsed as an
+# array item with this token after it, which only ends up in second and last place if the text is exactly one value.
+_SEAL = secrets.token_hex(8)
+
 # The epoch milliseconds of the years 1 to 9999.
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
@@ -45,33 +51,26 @@ def encode_json(schema: StructType) -> Column:
     return F.to_json(F.struct(*to_wire(schema)))
 
 
-def _seal(text: Column) -> Column:
-    """A checksum to parse as a second array item after ``text``.
-
-    ``from_json`` stops after the first value and would overlook anything that follows it. The seal only ends up in
-    second and last place if ``text`` is exactly one value.
-    """
-    return F.xxhash64(text).cast("string")
-
-
-def _with_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
-    """Add the parsed ``text``; null unless it is exactly one object whose values fit the types of ``schema``."""
+def _parse_sealed(text: Column, schema: StructType) -> Column:
+    """Parse ``text`` with the seal after it, for :func:`_is_sole_object` to look at."""
     item = StructType([*schema, StructField("_seal", StringType())])
     envelope = StructType([StructField("items", ArrayType(item)), StructField("_error", StringType())])
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]}'))
-    parsed = F.from_json(sealed, envelope, _STRICT | {"columnNameOfCorruptRecord": "_error"})
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"_seal":"{_SEAL}"}}]}}'))
+    return F.from_json(F.try_validate_utf8(sealed), envelope, _STRICT | {"columnNameOfCorruptRecord": "_error"})
 
-    items, error = F.col(name)["items"], F.col(name)["_error"]
-    intact = (F.size(items) == 2) & (F.get(items, 1)["_seal"] == _seal(text))
-    unsealed = F.when(error.isNull() & intact & F.is_valid_utf8(text), F.get(items, 0))
-    return with_costly_column(with_costly_column(rows, name, parsed), name, unsealed)
+
+def _is_sole_object(parsed: Column) -> Column:
+    """Whether the text was exactly one object whose values fit the types of the schema."""
+    items = parsed["items"]
+    intact = (F.size(items) == 2) & F.get(items, 0).isNotNull() & (F.get(items, 1)["_seal"] == _SEAL)
+    return or_else(parsed["_error"].isNull() & intact, False)
 
 
 def with_array_items(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the JSON text of each item of ``text``; null unless that is exactly one array."""
-    sealed = F.concat(F.lit("["), text, F.lit(',["'), _seal(text), F.lit('"]]'))
+    sealed = F.concat(F.lit("["), text, F.lit(f',["{_SEAL}"]]'))
     parsed = with_costly_column(rows, name, F.from_json(sealed, "array<array<string>>", _STRICT))
-    intact = (F.size(name) == 2) & (F.get(name, 1) == F.array(_seal(text)))
+    intact = (F.size(name) == 2) & (F.get(name, 1) == F.lit([_SEAL]))
     return parsed.withColumn(name, F.when(intact, F.get(name, 0)))
 
 
@@ -80,26 +79,29 @@ def decode_json(rows: DataFrame, schema: StructType) -> DataFrame:
 
     The verdict is the first that applies of ``not_json``, ``missing_field`` (a required top-level field is absent or
     null), ``wrong_type`` (a number or record field holds something else) and ``ok``. Keys are case-sensitive and
-    unknown ones are ignored. Only the few values that fail are parsed a second time, to tell why.
+    unknown ones are ignored. Only the few values that fail are parsed a second time, to tell why; their fields must
+    not be relied on.
     """
     text = F.col("value").cast("string")
-    record, outline = F.col("_record"), F.col("_outline")
     required = [field.name for field in schema if not field.nullable]
     untyped = StructType([StructField(name, StringType()) for name in required])
-    parsed = _with_object(rows, "_record", text, wire_schema(schema))
-    parsed = _with_object(parsed, "_outline", F.when(record.isNull(), text), untyped)
+    is_typed, is_outlined = (_is_sole_object(F.col(name)) for name in ("_typed", "_outline"))
+    record, outline = (F.get(f"{name}.items", 0) for name in ("_typed", "_outline"))
+    parsed = with_costly_column(rows, "_typed", _parse_sealed(text, wire_schema(schema)))
+    parsed = with_costly_column(parsed, "_outline", _parse_sealed(F.when(~is_typed, text), untyped))
+
+    def first_absent(fields: Column) -> Column:
+        return F.coalesce(*[F.when(fields[name].isNull(), name) for name in required], F.lit(None).cast("string"))
 
-    is_object = record.isNotNull() | outline.isNotNull()
-    absent = [F.when(record[name].isNull() & outline[name].isNull(), name) for name in required]
-    first_missing = F.when(is_object, F.coalesce(*absent, F.lit(None).cast("string")))
-    well_typed = record.isNotNull()
+    first_missing = F.when(is_typed, first_absent(record)).when(is_outlined, first_absent(outline))
+    well_typed = is_typed
     for name in _instants(schema):
         well_typed &= or_else(record[name].between(*_MILLIS_RANGE), True)
     verdict = (
-        F.when(~is_object, NOT_JSON)
+        F.when(~is_typed & ~is_outlined, NOT_JSON)
         .when(first_missing.isNotNull(), MISSING_FIELD)
         .when(~well_typed, WRONG_TYPE)
         .otherwise(OK)
     )
-    judged = parsed.select(*rows.columns, verdict.alias("verdict"), first_missing.alias("first_missing"), "_record.*")
-    return from_wire(judged, schema)
+    judged = parsed.select(*rows.columns, *named(verdict=verdict, first_missing=first_missing, _record=record))
+    return from_wire(judged.select(*rows.columns, "verdict", "first_missing", "_record.*"), schema)

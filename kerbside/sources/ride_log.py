@@ -18,7 +18,7 @@ from kerbside.sources.messages import Encoding, accepted, rejected, triage
 def _without_copies(events: DataFrame) -> DataFrame:
     """One row per event. Few events have copies, so if their ids can be broadcast, only their rows are shuffled."""
     key = ["event_id"]
-    repeated = Lookup(materialize(events.groupBy(*key).count().where("count > 1").select(*key)), key)
+    repeated = Lookup.computed(events.groupBy(*key).count().where("count > 1").select(*key), key)
     if not repeated.is_small:
         # Copies share their time too. Naming it leaves each file in time order, which lets readers skip row groups.
         return first_per(events, ["timestamp", *key], key)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import clock
 from kerbside.operators.frames import named
-from kerbside.operators.joins import lookup_join
+from kerbside.operators.joins import Lookup
 from kerbside.operators.ordering import max_before
 from kerbside.scratch import materialize
 from kerbside.streaming.windows import LATENESS_SECONDS
@@ -19,7 +19,7 @@ def arrival_lags(arrivals: DataFrame, batch_seconds: int = BATCH_SECONDS) -> Dat
     batched = materialize(arrivals.select("enqueued_at", "timestamp", batch))
     newest = batched.groupBy("batch").agg(F.max("timestamp").alias("newest"))
     reached = max_before(newest, "reached", F.col("newest"), order=["batch"], slice_by=clock.utc_date("batch"))
-    compared = lookup_join(batched, materialize(reached.drop("newest")), ["batch"])
+    compared = Lookup.computed(reached.drop("newest"), ["batch"]).join(batched)
     lag = F.greatest(clock.seconds_between("timestamp", "reached"), F.lit(0.0))
     return compared.select("enqueued_at", lag.alias("lag_seconds"))
 

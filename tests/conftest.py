@@ -17,6 +17,8 @@ from tests.support.rows import write_data_set
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
+        # No test runs long enough to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         # Results must be in UTC whatever the session's zone, so the tests run in one that is off by 5 3/4 hours.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -62,3 +62,10 @@ def test_silhouettes_equal_those_from_all_pairs(spark):
     clusterings = list(kmeans.fit_kmeans(table, "id", [2, 3, 6], starts=2).values())
     expected = [from_pairs(nearest(points, clustering.centres)) for clustering in clusterings]
     assert kmeans.silhouettes(table, clusterings) == pytest.approx(expected)
+
+
+def test_one_far_off_point_among_very_many_gets_a_cluster_of_its_own(spark):
+    points = np.random.default_rng(3).normal(size=(30 * kmeans.SEEDING_SAMPLE, 2))
+    points[7] = 5000, 0
+    found = kmeans.fit_kmeans(as_points(spark, points), "id", [2], starts=2)[2].ordered_by(0)
+    assert list(found.sizes) == [len(points) - 1, 1]

@@ -76,6 +76,12 @@ def test_broadcast_goes_by_measured_size_and_not_by_file_size(spark, tmp_path, c
     assert not [step for step in recorder.plan_steps() if step.startswith("Broadcast")]
 
 
+def test_a_computed_lookup_is_measured_while_it_is_stored(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "8000b")
+    sizes = {rows: joins.Lookup.computed(spark.range(rows).distinct(), ["id"]).is_small for rows in (0, 1000, 1001)}
+    assert sizes == {0: True, 1000: True, 1001: False}
+
+
 def test_sifting_keeps_just_the_partners_of_a_small_batch(spark, dimension, configure):
     probes = columns(spark, key=[1, 1, 999])
     assert as_tuples(joins.sifted(dimension, probes, ["key"])) == [(1, 1), (1, 301)]
