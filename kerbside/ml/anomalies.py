@@ -163,3 +163,17 @@ def top_outliers(scored: DataFrame, count: int = 10) -> DataFrame:
     worst = scored.where("is_outlier").orderBy(*order).limit(count)
     rank = F.row_number().over(Window.orderBy(*order))
     return worst.select("event_id", rank.alias("outlier_rank"), *_SHOWN, "outlier_score")
+
+
+def outlier_causes(explained: DataFrame) -> DataFrame:
+    """Out of :meth:`OutlierModel.explain`, one row per ``feature`` that does most to isolate some flagged event.
+
+    It gives the number of those ``events``, of those ``without_value`` for the feature, and their mean contribution.
+    """
+    strongest = F.min(F.struct("contribution", "feature", "feature_value")).alias("cause")
+    causes = explained.groupBy("event_id").agg(strongest).select("cause.*")
+    return causes.groupBy("feature").agg(
+        F.count("*").alias("events"),
+        F.count_if(F.col("feature_value") == MISSING).alias("without_value"),
+        F.avg("contribution").alias("avg_contribution"),
+    )

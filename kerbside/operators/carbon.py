@@ -111,11 +111,16 @@ def filter_choices(emissions: DataFrame) -> DataFrame:
 
     One row per ``filter`` and ``choice``, in sorted order.
     """
-    labels = emissions.select("powertrain", or_else("traffic_level", UNKNOWN).alias("traffic_level"))
     day = clock.utc_date("timestamp")
-    days = emissions.agg(*named(first_day=F.min(day).cast("string"), last_day=F.max(day).cast("string")))
-    label_choices, day_choices = (part.unpivot([], part.columns, "filter", "choice") for part in (labels, days))
-    return label_choices.distinct().unionByName(day_choices.dropna()).orderBy("filter", "choice")
+    seen = emissions.groupBy("powertrain", or_else("traffic_level", UNKNOWN).alias("traffic_level")).agg(
+        *named(first_day=F.min(day), last_day=F.max(day))
+    )
+    as_text = [F.col(name).cast("string").alias(name) for name in seen.columns]
+    is_label = F.col("filter").isin("powertrain", "traffic_level")
+    # Each label stays a group of its own, while the dates of all combinations fall into one.
+    groups = seen.unpivot([], as_text, "filter", "choice").groupBy("filter", F.when(is_label, F.col("choice")))
+    choice = F.when(F.col("filter") == "last_day", F.max("choice")).otherwise(F.min("choice"))
+    return groups.agg(choice.alias("choice")).select("filter", "choice").orderBy("filter", "choice")
 
 
 def emissions_by_traffic_delay(emissions: DataFrame) -> DataFrame:

@@ -43,14 +43,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and rows.agg(_size(rows)).first()["bytes"] <= limit
 
 
-def _split(heavy: DataFrame, partners: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame]:
-    """Turn the ``salt`` of each row of ``heavy`` into one of its key's pieces, and copy the ``partners`` to all."""
+def _split(heavy: DataFrame, partners: DataFrame, pieces: Column, salt: str) -> tuple[DataFrame, DataFrame]:
+    """Turn the ``salt`` of each row of ``heavy`` into one of its key's ``pieces``, and copy the ``partners`` to all."""
     return (
-        heavy.withColumn(salt, F.pmod(salt, hot.pieces()).cast("int")),
-        partners.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.pieces() - 1))),
+        heavy.withColumn(salt, F.pmod(salt, pieces).cast("int")),
+        partners.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1))),
     )
 
 
+def _join_in_pieces(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str], pieces: Column
+) -> DataFrame:
+    left, right = _split(left.withColumn("_salt", F.hash(F.spark_partition_id(), *spread_by)), right, pieces, "_salt")
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -64,8 +71,7 @@ def salted_join(
         return left.join(right, list(keys), how)
     # Both sides must hash a key alike, and the hash depends on the type.
     right = right.withColumns({key: F.col(key).try_cast(left.schema[key].dataType) for key in keys})
-    left, right = _split(left.withColumn("_salt", F.hash(F.spark_partition_id(), *spread_by)), right, hot, "_salt")
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    return _join_in_pieces(left, right, keys, how, spread_by, hot.pieces())
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -74,10 +80,10 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     hot_left, hot_right = concurrently(left.sparkSession, *searches)
     salts = []
     if hot_left:
-        left, right = _split(with_serial(left, "_left_salt"), right, hot_left, "_left_salt")
+        left, right = _split(with_serial(left, "_left_salt"), right, hot_left.pieces(), "_left_salt")
         salts.append("_left_salt")
     if hot_right:
-        right, left = _split(with_serial(right, "_right_salt"), left, hot_right, "_right_salt")
+        right, left = _split(with_serial(right, "_right_salt"), left, hot_right.pieces(), "_right_salt")
         salts.append("_right_salt")
     return left.join(right, [*keys, *salts]).drop(*salts)
 
@@ -112,16 +118,19 @@ class Lookup:
         stored = materialize(rows.observe(measured, _size(rows)))
         return cls(stored, list(keys), measured.get["bytes"] <= _broadcast_limit(rows.sparkSession))
 
-    def join(self, facts: DataFrame, how: str = "left", sift: bool = False) -> DataFrame:
-        """Join ``facts`` to the table. Set ``sift`` where they may well be the smaller side, as a micro-batch is."""
+    def join(self, facts: DataFrame, how: str = "left", sift: bool = False, stream_pieces: int = 1) -> DataFrame:
+        """Join ``facts`` to the table. Set ``sift`` where they may well be the smaller side, as a micro-batch is.
+
+        A stream cannot be searched for hot keys beforehand, so each of its keys is cut into ``stream_pieces``.
+        """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         # Left to itself, Spark would go by the compressed size of the files and might broadcast the table after all.
         rows = (sifted(self.rows, facts, self.keys) if sift else self.rows).hint("merge")
+        spread_by = [name for name in facts.columns if name == "timestamp"]
         if facts.isStreaming:
-            # A stream cannot be counted beforehand, but its rate limit bounds each batch.
-            return facts.join(rows, self.keys, how)
-        return salted_join(facts, rows, self.keys, how, [name for name in facts.columns if name == "timestamp"])
+            return _join_in_pieces(facts, rows, self.keys, how, spread_by, F.lit(stream_pieces))
+        return salted_join(facts, rows, self.keys, how, spread_by)
 
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -4,11 +4,11 @@ A plain window sorts each key in a single task. Here a sequence that is too long
 slices: a window runs inside each slice, and a second one, over one row per slice, carries the result across them.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -144,9 +144,7 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     )
     slices = sorted(tagged.groupBy("_slice").agg(F.count("*"), F.min("_serial")).collect())
     first_numbers = accumulate((size for _, size, _ in slices), initial=1)
-    shifts = {
-        "_slice": pa.array([index for index, _, _ in slices], pa.int32()),
-        "_shift": pa.array([first - serial for first, (_, _, serial) in zip(first_numbers, slices)], pa.int64()),
-    }
-    shifted = tagged.join(rows.sparkSession.createDataFrame(pa.table(shifts)), "_slice")
-    return shifted.select((F.col("_serial") + F.col("_shift")).alias(name), *rows.columns)
+    shifts = {index: first - serial for first, (index, _, serial) in zip(first_numbers, slices)}
+    by_slice = json.dumps([shifts.get(index) for index in range(max(shifts, default=0) + 1)])
+    shift = F.get(F.from_json(F.lit(by_slice), "array<long>"), "_slice")
+    return tagged.select((F.col("_serial") + shift).alias(name), *rows.columns)

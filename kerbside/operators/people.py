@@ -24,13 +24,18 @@ def _deviation(column: str) -> Column:
     return F.sqrt(sample_variance(column))
 
 
+def ages_and_genders(**populations: DataFrame) -> DataFrame:
+    """The ``age`` and ``gender`` of everyone in the named tables of profiles, with that name as ``population``."""
+    labelled = [rows.select(F.lit(name).alias("population"), "gender", "age") for name, rows in populations.items()]
+    return union_batches(*labelled)
+
+
 def demographics(**populations: DataFrame) -> DataFrame:
     """Age statistics and share of each gender within each of the named tables of profiles, plus a total for each.
 
     People of unknown gender count only in the total. The median keeps one counter per distinct age.
     """
-    labelled = [rows.select(F.lit(name).alias("population"), "gender", "age") for name, rows in populations.items()]
-    profiles = union_batches(*labelled)
+    profiles = ages_and_genders(**populations)
     groups = profiles.groupingSets([["population", "gender"], ["population"]], "population", "gender").agg(
         *named(
             is_total=F.grouping("gender") == 1,

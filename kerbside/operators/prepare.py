@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
 from functools import reduce
-from operator import or_
+from operator import ge, le, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -127,25 +127,39 @@ def filter_area(events: DataFrame, area: str, boxes: Mapping[str, Box] = AREAS)
 
 
 @dataclass(frozen=True)
-class RideFilter:
-    """Conditions that a ride must all meet, each optional. Days are included; ``Unknown`` matches a missing label."""
+class Period:
+    """The days whose events count, the first and the last included. Either end may be left open."""
 
     first_day: date | None = None
     last_day: date | None = None
+
+
+@dataclass(frozen=True)
+class RideFilter(Period):
+    """Conditions that a ride must all meet, each optional. Days are included; ``Unknown`` matches a missing label."""
+
     powertrain: str | None = None
     traffic_level: str | None = None
     area: str | None = None
 
 
+ALL_TIME = Period()
 ALL_RIDES = RideFilter()
 
 
+def filter_period(events: DataFrame, period: Period) -> DataFrame:
+    """The events within ``period``. A log that is partitioned by ``event_date`` is read for those days only."""
+    is_dated = "event_date" in events.columns
+    for day, time_of_day, is_within in ((period.first_day, time.min, ge), (period.last_day, time.max, le)):
+        if day:
+            events = events.where(is_within(F.col("timestamp"), datetime.combine(day, time_of_day, UTC)))
+            events = events.where(is_within(F.col("event_date"), day)) if is_dated else events
+    return events
+
+
 def filter_rides(events: DataFrame, wanted: RideFilter) -> DataFrame:
     # Conditions compare the stored columns themselves wherever possible, so that they reach the Parquet scan.
-    if wanted.first_day:
-        events = events.where(F.col("timestamp") >= datetime.combine(wanted.first_day, time.min, UTC))
-    if wanted.last_day:
-        events = events.where(F.col("timestamp") <= datetime.combine(wanted.last_day, time.max, UTC))
+    events = filter_period(events, wanted)
     for column, label in (("powertrain", wanted.powertrain), ("traffic_level", wanted.traffic_level)):
         if label is not None:
             events = events.where((or_else(column, UNKNOWN) if label == UNKNOWN else F.col(column)) == label)

@@ -27,6 +27,10 @@ LONGITUDE_PER_KM = 0.00118
 COMING, LEAVING = "coming", "leaving"
 TO_EVENT, FROM_EVENT, UNRELATED = "to_event", "from_event", "none"
 
+# Should the grid be too large to broadcast, the live rides of a crowded cell go to this many tasks.
+_PIECES_PER_CELL = 64
+
+
 
 def surroundings(km: float) -> Reach:
     return Reach(LATITUDE_PER_KM * km, LONGITUDE_PER_KM * km)
@@ -69,8 +73,8 @@ def _with_claims(events: DataFrame, venues: DataFrame, reach: Reach, claim: Colu
     pickup, dropoff = Point.named("pickup"), Point.named("dropoff")
     ends = {"_to": (dropoff, pickup), "_from": (pickup, dropoff)}
     for name, (here, _) in ends.items():
-        events = grid.join(events.withColumn("_cell", _cell(here, reach))).drop("_cell")
-        events = events.withColumnRenamed("_places", name)
+        events = grid.join(events.withColumn("_cell", _cell(here, reach)), stream_pieces=_PIECES_PER_CELL)
+        events = events.drop("_cell").withColumnRenamed("_places", name)
     # Spark does not compile array filters. Applied after both joins, they interrupt the compiled stage only once.
     return events.withColumns({name: winning_claim(name, *points) for name, points in ends.items()})
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import carbon
-from kerbside.operators.prepare import ALL_RIDES, SUBURBS, RideFilter, filter_rides
+from kerbside.operators.prepare import ALL_RIDES, ALL_TIME, SUBURBS, Period, RideFilter, filter_rides
 from kerbside.scratch import materialize, output_folder
 from kerbside.sources.files import export_csv, export_json, write_report
 from kerbside.sources.tables import Tables
@@ -28,9 +28,9 @@ STANDARD_EXPORT = RideFilter(
 )
 
 
-def _emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _emissions(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return carbon.ride_emissions(tables.events(), tables.read_if_present("drivers_static"))
+    return carbon.ride_emissions(tables.events(period), tables.read_if_present("drivers_static"))
 
 
 def carbon_report(
@@ -55,10 +55,10 @@ def carbon_report(
     return report["area_totals"]
 
 
-def ride_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_emissions(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Compute each completed ride's grams of CO2 from its distance and its vehicle's powertrain."""
     columns = ("event_id", "ride_id", "driver_id", "distance_km", "powertrain", "grams_per_km", "total_emissions")
-    return _emissions(spark, data_dir).select(*columns)
+    return _emissions(spark, data_dir, period).select(*columns)
 
 
 def class_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,13 +108,18 @@ def delay_emissions_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return carbon.delay_regression(_emissions(spark, data_dir))
 
 
+def emission_filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what the emission filters can be set to: the first and last day, and each powertrain and traffic level."""
+    return carbon.filter_choices(_emissions(spark, data_dir))
+
+
 def export_filtered_emissions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rides: RideFilter = STANDARD_EXPORT
 ) -> DataFrame:
     """Export the emissions of the chosen ``rides`` as CSV."""
     tables = Tables(spark, data_dir)
     # All but the powertrain is known before the join.
-    candidates = filter_rides(tables.events(), replace(rides, powertrain=None))
+    candidates = filter_rides(tables.events(rides), replace(rides, powertrain=None))
     chosen = filter_rides(carbon.ride_emissions(candidates, tables.read_if_present("drivers_static")), rides)
     path = f"{output_folder(spark, output_dir, 'emissions-export')}/emissions"
     return export_csv(chosen.withColumnRenamed("powertrain", "vehicle_emissions_type"), path, _EXPORTED)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators import drivers, people
+from kerbside.operators import distributions, drivers, people
 from kerbside.sources.tables import Tables
 
 
@@ -32,8 +32,17 @@ def driver_rule_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.driver_rule_tiers(counters.select("driver_id", "rating", "no_of_rides", "cancellation_rate"))
 
 
+def _fleet(tables: Tables) -> DataFrame:
+    return people.entity_profiles(tables.read("drivers_static"), tables.read("drivers_dynamic"), "driver_id")
+
+
 def fleet_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the fleet down by vehicle class and powertrain, with ratings and earnings."""
-    tables = Tables(spark, data_dir)
-    fleet = people.entity_profiles(tables.read("drivers_static"), tables.read("drivers_dynamic"), "driver_id")
-    return people.fleet_mix(fleet)
+    return people.fleet_mix(_fleet(Tables(spark, data_dir)))
+
+
+def powertrain_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the quartiles, whiskers and outliers of drivers' ratings and earnings for each powertrain."""
+    fleet = _fleet(Tables(spark, data_dir))
+    measures = fleet.unpivot("vehicle_powertrain", ["rating", "money_earned"], "measure", "value")
+    return distributions.box_statistics(measures, ["vehicle_powertrain", "measure"], "value")

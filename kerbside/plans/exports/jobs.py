@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType, StructField, StructType, TimestampTyp
 
 from kerbside import schemas
 from kerbside.operators.frames import named, union_batches
+from kerbside.operators.prepare import ALL_TIME, Period
 from kerbside.scratch import output_folder
 from kerbside.session import concurrently
 from kerbside.sources import avro, messages
@@ -28,7 +29,7 @@ _DIGESTED = {
 
 def validate_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every raw message against the ride schema, and say why it fails."""
-    return messages.validate_ride_messages(Tables(spark, data_dir).read("ride_messages"))
+    return messages.validate_ride_messages(Tables(spark, data_dir, spread=True).read("ride_messages"))
 
 
 def merge_topic_into_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,7 +72,7 @@ def publish_events(
     venue_topic: Topic | None = None,
 ) -> DataFrame:
     """Send ride events and venue events as JSON to their topics, by default two folders; return what these hold."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, spread=True)
     folder = output_folder(spark, output_dir, "topics")
     topics = ride_topic or FolderTopic(f"{folder}/rides"), venue_topic or FolderTopic(f"{folder}/venues")
     messages.publish_events(tables.read("ride_events"), tables.read("venue_events"), *topics)
@@ -89,7 +90,7 @@ def avro_topic_round_trip(
 
     Avro cannot carry a row that breaks its schema, so those are kept in the data set ``quarantine`` instead.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, spread=True)
     folder = output_folder(spark, output_dir, "avro-topics")
     topics = ride_topic or FolderTopic(f"{folder}/rides"), venue_topic or FolderTopic(f"{folder}/venues")
     rides, venues = tables.read("ride_events"), tables.read("venue_events")
@@ -139,13 +140,15 @@ def export_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None
     return union_batches(*results[: len(DIMENSIONS)])
 
 
-def export_rides_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_rides_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = ALL_TIME
+) -> DataFrame:
     """Export the flat ride log and the flat venue events as CSV, replacing earlier exports; return the rides."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, spread=True)
     folder = output_folder(spark, output_dir, "csv-export")
     rides, _ = concurrently(
         spark,
-        lambda: export_csv(tables.events(), f"{folder}/rides"),
+        lambda: export_csv(tables.events(period), f"{folder}/rides"),
         lambda: export_csv(tables.venues(), f"{folder}/venues"),
     )
     return rides

@@ -5,15 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside import steps
 from kerbside.operators import drivers, lifecycle, operations
 from kerbside.operators.frames import side_by_side
-from kerbside.operators.prepare import calendar_labels
+from kerbside.operators.prepare import ALL_TIME, Period, calendar_labels
 from kerbside.scratch import output_folder
 from kerbside.sources.files import snapshot_parquet, write_report
 from kerbside.sources.tables import Tables
 
 
-def operations_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def operations_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = ALL_TIME
+) -> DataFrame:
     """Write every table behind the operations dashboard, replacing the last report, and return its indicators."""
-    events = Tables(spark, data_dir).events()
+    events = Tables(spark, data_dir).events(period)
     folder = output_folder(spark, output_dir, "operations-report")
     charts = write_report(
         spark,

@@ -8,6 +8,7 @@ from kerbside.ml import anomalies
 from kerbside.ml.anomalies import OutlierModel
 from kerbside.operators import outliers
 from kerbside.operators.outliers import RIDE_FLAGS
+from kerbside.operators.prepare import ALL_TIME, Period
 from kerbside.scratch import output_folder
 from kerbside.sources.tables import Tables
 
@@ -52,30 +53,46 @@ def ride_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_ride_outlier_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, contamination: float = anomalies.CONTAMINATION
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    contamination: float = anomalies.CONTAMINATION,
+    period: Period = ALL_TIME,
 ) -> DataFrame:
     """Fit and save an isolation forest on completed rides; return their scores, with the strangest ones flagged."""
-    model, scored = OutlierModel.fit(Tables(spark, data_dir).events(), contamination)
+    model, scored = OutlierModel.fit(Tables(spark, data_dir).events(period), contamination)
     model.save(spark, output_folder(spark, output_dir, "outlier-model"))
     log.info("Of %d completed rides, %d are flagged (%.2f%%)", *outliers.flagged_share(scored).first())
     return scored.select("event_id", "ride_id", "anomaly", "outlier_score", "is_outlier")
 
 
-def _scored(spark: SparkSession, data_dir: str, model_dir: str | None) -> tuple[OutlierModel, DataFrame]:
-    events = Tables(spark, data_dir).events()
-    model = OutlierModel.find(spark, model_dir)
+def _scored(events: DataFrame, model_dir: str | None) -> tuple[OutlierModel, DataFrame]:
+    model = OutlierModel.find(events.sparkSession, model_dir)
     return (model, model.score_completions(events)) if model else OutlierModel.fit(events)
 
 
-def top_outlier_rides(spark: SparkSession, data_dir: str, model_dir: str | None = None, count: int = 10) -> DataFrame:
+def top_outlier_rides(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, count: int = 10, period: Period = ALL_TIME
+) -> DataFrame:
     """List the most anomalous completed rides for review, by the model in ``model_dir`` or else a new one."""
-    _, scored = _scored(spark, data_dir, model_dir)
+    _, scored = _scored(Tables(spark, data_dir).events(period), model_dir)
     return anomalies.top_outliers(scored, count)
 
 
 def explain_outlier_rides(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, ride_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    ride_id: str | None = None,
+    period: Period = ALL_TIME,
 ) -> DataFrame:
     """Explain each flagged ride, or just one, by how much every feature shortened or lengthened its isolation."""
-    model, scored = _scored(spark, data_dir, model_dir)
+    model, scored = _scored(Tables(spark, data_dir).events(period), model_dir)
     return model.explain(scored if ride_id is None else scored.where(scored.ride_id == ride_id))
+
+
+def outlier_causes(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, period: Period = ALL_TIME
+) -> DataFrame:
+    """Show which features get rides flagged, and how often that is merely because their value is missing."""
+    return anomalies.outlier_causes(explain_outlier_rides(spark, data_dir, model_dir, period=period))

@@ -1,8 +1,5 @@
-WITH everyone AS (
-    SELECT 'users' AS population, user_id AS id, gender, age FROM users_static SEMI JOIN users_dynamic USING (user_id)
-    UNION ALL
-    SELECT 'drivers', driver_id, gender, age FROM drivers_static SEMI JOIN drivers_dynamic USING (driver_id)
-), members AS (
+-- uses: everyone
+WITH members AS (
     SELECT population, false AS is_total, gender, id, age FROM everyone WHERE gender IS NOT NULL
     UNION ALL
     SELECT population, true, 'All', id, age

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.ml import segments
 from kerbside.ml.anomalies import EVENT_SUMMARY, OutlierModel
 from kerbside.ml.segments import FeatureSpace, SegmentModel
-from kerbside.operators import outliers, people, riders
+from kerbside.operators import distributions, outliers, people, riders
 from kerbside.operators.frames import union_batches
 from kerbside.scratch import materialize, output_folder
 from kerbside.session import concurrently
@@ -22,12 +22,14 @@ log = logging.getLogger(__name__)
 SegmentMethod = Literal["clusters", "rules"]
 OutlierMethod = Literal["forest", "fences"]
 
-_POPULATIONS = {"users": ("user_id", people.USER_COUNTERS), "drivers": ("driver_id", people.DRIVER_COUNTERS)}
+_COUNTERS = {"users": people.USER_COUNTERS, "drivers": people.DRIVER_COUNTERS}
 
 
-def _population(tables: Tables, name: str) -> DataFrame:
-    key, _ = _POPULATIONS[name]
-    return people.entity_profiles(tables.read(f"{name}_static"), tables.read(f"{name}_dynamic"), key)
+def _populations(tables: Tables) -> dict[str, DataFrame]:
+    return {
+        name: people.entity_profiles(tables.read(f"{name}_static"), tables.read(f"{name}_dynamic"), key)
+        for name, key in (("users", "user_id"), ("drivers", "driver_id"))
+    }
 
 
 def _profiles(tables: Tables, how: str) -> DataFrame:
@@ -52,16 +54,26 @@ def population_summary(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def demographics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the age statistics and gender shares of users and of drivers."""
-    tables = Tables(spark, data_dir)
-    return people.demographics(**{name: _population(tables, name) for name in _POPULATIONS})
+    return people.demographics(**_populations(Tables(spark, data_dir)))
+
+
+def age_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
+    """Trace the smoothed age distributions of users and of drivers, to be plotted against each other."""
+    everyone = people.ages_and_genders(**_populations(Tables(spark, data_dir)))
+    return distributions.density(everyone, ["population"], "age", points)
+
+
+def age_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the quartiles, whiskers and outliers of age for each gender, among users and among drivers."""
+    everyone = people.ages_and_genders(**_populations(Tables(spark, data_dir)))
+    return distributions.box_statistics(everyone, ["population", "gender"], "age")
 
 
 def age_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate age with each lifetime counter, for users and for drivers."""
-    tables = Tables(spark, data_dir)
     both = [
-        people.age_correlations(_population(tables, name), counters).select(F.lit(name).alias("population"), "*")
-        for name, (_, counters) in _POPULATIONS.items()
+        people.age_correlations(profiles, _COUNTERS[name]).select(F.lit(name).alias("population"), "*")
+        for name, profiles in _populations(Tables(spark, data_dir)).items()
     ]
     return union_batches(*both)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import clock
 from kerbside.ml.anomalies import OutlierModel
+from kerbside.operators.prepare import ALL_TIME, Period
 from kerbside.operators.riders import profile_coverage
 from kerbside.sources.files import snapshot_parquet
 from kerbside.sources.messages import Encoding, ride_events
@@ -18,6 +19,7 @@ from kerbside.sources.tables import Tables
 from kerbside.sources.topics import Topic
 from kerbside.streaming import ingest, lateness, rides, vectors, windows
 from kerbside.streaming.consumer import start_consumer
+from kerbside.streaming.emissions import start_emission_totals
 from kerbside.streaming.options import RUN_ONCE, StreamOptions
 from kerbside.streaming.replay import replay
 from kerbside.streaming.runtime import sink_parquet
@@ -41,7 +43,7 @@ def ingest_ride_topic(
     spark: SparkSession, data_dir: str, options: StreamOptions = RUN_ONCE, mirror_dir: str | None = None
 ) -> DataFrame:
     """Decode the ride topic into a flat, mirrored event log, and quarantine the messages that are not well-formed."""
-    messages = options.messages(Tables(spark, data_dir))
+    messages = options.messages(Tables(spark, data_dir, spread=True))
     job = ingest.start_ride_ingest(messages, options.mirrored(spark, mirror_dir), encoding=options.encoding)
     return job.wait().read("rides")
 
@@ -56,7 +58,7 @@ def ingest_venue_topic(
 
 def enrich_ride_stream(spark: SparkSession, data_dir: str, options: StreamOptions = RUN_ONCE) -> DataFrame:
     """Add calendar fields to live ride events, and mark the rides that go to or leave a venue."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, spread=True)
     job = ingest.start_enrichment(options.events(tables), tables.venues_so_far, options.destination(spark))
     added = ("month", "day", "hour", "day_of_week", "day_of_year", "is_weekend", "event_relation", "event_name")
     return job.wait().read("enriched").select("event_id", *added)
@@ -78,7 +80,7 @@ def stream_consumer_job(
     venue_topic: Topic | None = None,
 ) -> DataFrame:
     """Run the whole consumer, from both topics to flat logs and enriched events; return the ten-second user vectors."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, spread=True)
     venues, venue_encoding = _venue_feed(tables, venue_topic, options.encoding)
     job = start_consumer(
         options.messages(tables),
@@ -100,14 +102,14 @@ def stream_vectors_with_late_drop(
 ) -> DataFrame:
     """Emit each ten-second user vector once, giving up on events that come more than ``lateness_seconds`` late.
 
-    ``dropped_events``, the same in every row, is their number. An event is late if it trails the newest one of an
-    earlier batch. Without a live topic, the stored messages are replayed in order of arrival, in ``instalments``
-    batches.
+    ``dropped_events``, the same in every row, is their number in this run. An event is late if it trails the newest
+    one of an earlier batch. Without a live topic, the stored messages are replayed in order of arrival, in
+    ``instalments`` batches.
     """
     tables, destination = Tables(spark, data_dir), options.destination(spark)
     users = tables.read_or_empty("users_static")
     query = partial(vectors.final_vectors, users=users, lateness_seconds=lateness_seconds, encoding=options.encoding)
-    if options.topic:
+    if options.topic or options.read_only:
         job = sink_parquet(query(options.messages(tables)), destination, "user_vectors").wait()
     else:
         archive = tables.read("ride_messages")
@@ -117,10 +119,10 @@ def stream_vectors_with_late_drop(
     return job.read("user_vectors").withColumn("dropped_events", F.lit(dropped).cast("long"))
 
 
-def backfill_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_user_vectors(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Compute the consumer's ten-second user vectors for the stored log, in one batch."""
     tables = Tables(spark, data_dir)
-    return vectors.described_vectors(tables.events(), tables.read_or_empty("users_static"))
+    return vectors.described_vectors(tables.events(period), tables.read_or_empty("users_static"))
 
 
 def upsert_latest_user_vectors(spark: SparkSession, data_dir: str, options: StreamOptions = RUN_ONCE) -> DataFrame:
@@ -128,9 +130,11 @@ def upsert_latest_user_vectors(spark: SparkSession, data_dir: str, options: Stre
     tables, destination = Tables(spark, data_dir), options.destination(spark)
     users = tables.read_or_empty("users_static")
     job = vectors.start_user_profiles(options.events(tables), tables.venues_so_far(), users, destination)
-    snapshot = snapshot_parquet(job.wait().read("profiles"), destination.path("consolidated"))
-    log.info("%d profiles, %d of them without a known age", *profile_coverage(snapshot).first())
-    return snapshot
+    profiles = job.wait().read("profiles")
+    if not options.read_only:
+        profiles = snapshot_parquet(profiles, destination.path("consolidated"))
+    log.info("%d profiles, %d of them without a known age", *profile_coverage(profiles).first())
+    return profiles
 
 
 def score_new_rides(
@@ -179,6 +183,13 @@ def stream_approx_hourly_rides(
     return _monitor(Tables(spark, data_dir), options, estimates, lateness_seconds)
 
 
+def stream_hourly_emissions(spark: SparkSession, data_dir: str, options: StreamOptions = RUN_ONCE) -> DataFrame:
+    """Monitor each hour's CO2 emissions by powertrain as rides are completed."""
+    tables = Tables(spark, data_dir)
+    drivers = partial(tables.read_if_present, "drivers_static")
+    return start_emission_totals(options.events(tables), drivers, options.destination(spark)).wait().read("emissions")
+
+
 def stream_ride_sessions(
     spark: SparkSession,
     data_dir: str,

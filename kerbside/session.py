@@ -1,8 +1,9 @@
 """Building a Spark session, and the few session-level services that jobs share."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -30,6 +31,8 @@ RUNTIME_SETTINGS = {
 BATCH_BYTES_SETTING = "spark.kerbside.maxBytesPerBatch"
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings; without ``master``, the launcher's choice applies."""
@@ -46,7 +49,18 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS_SETTING))
+
+
+@contextmanager
+def fewer_shuffle_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the session's shuffle partitions for a moment. A stream that starts meanwhile keeps the lower number."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set(_PARTITIONS_SETTING, min(usual, limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, usual)
 
 
 def batch_bytes(spark: SparkSession) -> int:

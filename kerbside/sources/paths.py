@@ -23,3 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     file_system, location = _resolve(spark, pattern)
     return bool(file_system.globStatus(location))
+
+
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in the file at ``path``; ``None`` if there is a folder or nothing."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    status = file_system.getFileStatus(location)
+    return status.getLen() if status.isFile() else None

@@ -8,20 +8,30 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kerbside import schemas
 from kerbside.operators.frames import empty_frame
-from kerbside.operators.prepare import flatten_rides, flatten_venues
+from kerbside.operators.prepare import ALL_TIME, Period, filter_period, flatten_rides, flatten_venues
 from kerbside.session import batch_bytes, tune
 from kerbside.sources import paths
 
+# A file of this size per core has enough row groups to keep all cores busy.
+_AMPLE_BYTES_PER_CORE = 4 * 2**20
+_MIN_BYTES_PER_TASK = 2**18
+
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables in ``folder``, under their declared schemas. Opening them also applies :func:`session.tune`."""
+    """The tables in ``folder``, under their declared schemas. Opening them also applies :func:`session.tune`.
+
+    A job that does much work on each row should set ``spread``: a table that is one small file, and so would be read
+    by just a task or two, is then dealt out to all cores. Larger tables are never shuffled for this.
+    """
 
     spark: SparkSession
     folder: str
+    spread: bool = False
 
     def __post_init__(self) -> None:
         tune(self.spark)
@@ -32,8 +42,19 @@ class Tables:
     def has(self, table: str) -> bool:
         return paths.exists(self.spark, self.path(table))
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[table]).parquet(self.path(table))
+    def _scan(self, path: str, schema: StructType, period: Period) -> DataFrame:
+        return filter_period(self.spark.read.schema(schema).parquet(path), period).select(*schema.names)
+
+    def _dealt_out(self, rows: DataFrame, table: str) -> DataFrame:
+        size = self.spread and paths.file_size(self.spark, self.path(table))
+        cores = self.spark.sparkContext.defaultParallelism
+        if not size or not 2 * _MIN_BYTES_PER_TASK <= size < cores * _AMPLE_BYTES_PER_CORE:
+            return rows
+        return rows.repartition(min(cores, size // _MIN_BYTES_PER_TASK))
+
+    def read(self, table: str, period: Period = ALL_TIME) -> DataFrame:
+        """The table as it is stored. Only ``ride_events`` can be limited to a ``period``."""
+        return self._dealt_out(self._scan(self.path(table), schemas.TABLES[table], period), table)
 
     def read_if_present(self, table: str) -> DataFrame | None:
         return self.read(table) if self.has(table) else None
@@ -45,30 +66,30 @@ class Tables:
         """The table as a stream of its files, present and future."""
         if not self.has(table):
             raise FileNotFoundError(f"There is no table at {self.path(table)}.")
-        reader = self.spark.readStream.schema(schemas.TABLES[table])
+        options = {"maxBytesPerTrigger": batch_bytes(self.spark), "recursiveFileLookup": True}
         # A file stream accepts only folders and patterns; a pattern with one choice also covers a single file.
         pattern = f"{paths.escape(self.folder)}/{{{table}.parquet}}"
-        return reader.option("maxBytesPerTrigger", batch_bytes(self.spark)).parquet(pattern)
+        rows = self.spark.readStream.schema(schemas.TABLES[table]).options(**options).parquet(pattern)
+        return self._dealt_out(rows, table)
 
     def _has_log(self, log: str) -> bool:
         return paths.exists(self.spark, f"{self.folder}/{log}")
 
-    def _flat(self, table: str, log: str, flatten: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _flat(self, table: str, log: str, flatten: Callable[[DataFrame], DataFrame], period: Period) -> DataFrame:
         if self.has(table) or not self._has_log(log):
-            return flatten(self.read(table))
-        schema = flatten(self.read_or_empty(table)).schema
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{log}").select(*schema.names)
+            return flatten(self.read(table, period))
+        return self._scan(f"{self.folder}/{log}", flatten(self.read_or_empty(table)).schema, period)
 
-    def events(self) -> DataFrame:
+    def events(self, period: Period = ALL_TIME) -> DataFrame:
         """The ride log with its 40 flat fields."""
-        return self._flat("ride_events", "rides", flatten_rides)
+        return self._flat("ride_events", "rides", flatten_rides, period)
 
     def event_stream(self) -> DataFrame:
         return flatten_rides(self.stream("ride_events"))
 
     def venues(self) -> DataFrame:
         """The venue events with their 16 flat fields."""
-        return self._flat("venue_events", "venues", flatten_venues)
+        return self._flat("venue_events", "venues", flatten_venues, ALL_TIME)
 
     def venues_so_far(self) -> DataFrame:
         """Like :meth:`venues`, but empty while there are none yet."""

@@ -14,11 +14,9 @@ from kerbside.operators.prepare import events_of_type, flatten_rides, flatten_ve
 from kerbside.operators.venues import venue_relation
 from kerbside.session import concurrently
 from kerbside.sources.messages import Encoding, accepted, rejected, ride_events, triage
-from kerbside.streaming.runtime import Destination, StreamJob, cached, sink_parquet
+from kerbside.streaming.runtime import BatchWriter, Destination, StreamJob, cached, sink_batches, sink_parquet
 from kerbside.streaming.tables import BatchLog
 
-BatchWriter = Callable[[DataFrame, int], None]
-
 _QUARANTINE = StructType([*schemas.MESSAGE, StructField("verdict", StringType())])
 
 
@@ -47,7 +45,7 @@ def _start_decoding(
             outputs = [partial(write, records, batch_id) for write in writers]
             concurrently(batch.sparkSession, *outputs, partial(quarantine.write, rejected(decoded), batch_id))
 
-    return StreamJob([destination.writer(messages, name).foreachBatch(land).start()], {table: quarantine.read})
+    return StreamJob(destination.start(name, messages.writeStream.foreachBatch(land)), {table: quarantine.read})
 
 
 def flat_message_schema(spark: SparkSession) -> StructType:
@@ -78,10 +76,9 @@ def start_venue_ingest(venues: DataFrame, destination: Destination, encoding: En
     spark = venues.sparkSession
     schema = flatten_venues(empty_frame(spark, schemas.VENUE_EVENT)).schema
     log = BatchLog(spark, destination.path("venues"), schema, destination.mirrors("venues"), view="venues_received")
-    if encoding:
-        job = _start_decoding(venues, schemas.VENUE_EVENT, encoding, flatten_venues, destination, "venues", [log.write])
-    else:
-        job = StreamJob([destination.writer(flatten_venues(venues), "venues").foreachBatch(log.write).start()], {})
+    if not encoding:
+        return sink_batches(flatten_venues(venues), destination, "venues", log.write, log.read)
+    job = _start_decoding(venues, schemas.VENUE_EVENT, encoding, flatten_venues, destination, "venues", [log.write])
     return job + StreamJob([], {"venues": log.read})
 
 
@@ -106,8 +103,7 @@ class EnrichedRides:
 def start_enrichment(events: DataFrame, known_venues: Callable[[], DataFrame], destination: Destination) -> StreamJob:
     """Keep the table ``enriched``; see :class:`EnrichedRides`."""
     enriched = EnrichedRides(events.sparkSession, destination, events.schema, known_venues)
-    query = destination.writer(events, "enriched").foreachBatch(enriched.write).start()
-    return StreamJob([query], {"enriched": enriched.log.read})
+    return sink_batches(events, destination, "enriched", enriched.write, enriched.log.read)
 
 
 def start_live_requests(events: DataFrame, destination: Destination, echo: bool = False) -> StreamJob:
@@ -119,8 +115,7 @@ def start_live_requests(events: DataFrame, destination: Destination, echo: bool
         if echo:
             batch.show()
 
-    query = destination.writer(events_of_type(events, steps.REQUESTED), "requests").foreachBatch(land).start()
-    return StreamJob([query], {"requests": log.read})
+    return sink_batches(events_of_type(events, steps.REQUESTED), destination, "requests", land, log.read)
 
 
 def start_scoring(

@@ -17,12 +17,14 @@ class StreamOptions:
 
     Run again on the same ``output_dir``, it resumes where it stopped. With a ``topic`` it reads messages in the given
     ``encoding`` from there instead. With ``every``, such as ``"20 seconds"``, it keeps running at that pace.
+    With ``read_only`` it starts no stream and shows its table as it stands, even while another process keeps it.
     """
 
     output_dir: str | None = None
     topic: Topic | None = None
     encoding: Encoding = "json"
     every: str | None = None
+    read_only: bool = False
 
     def messages(self, tables: Tables) -> DataFrame:
         """The stream of raw ride messages."""
@@ -33,7 +35,7 @@ class StreamOptions:
         return ride_events(self.messages(tables), encoding=self.encoding) if self.topic else tables.event_stream()
 
     def destination(self, spark: SparkSession) -> Destination:
-        return Destination(output_folder(spark, self.output_dir, "stream"), every=self.every)
+        return Destination(output_folder(spark, self.output_dir, "stream"), every=self.every, read_only=self.read_only)
 
     def mirrored(self, spark: SparkSession, mirror_dir: str | None) -> Destination:
         """A destination with a mirror, by default in a folder of its own."""

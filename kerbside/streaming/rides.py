@@ -19,7 +19,7 @@ from kerbside.operators.lifecycle import PAYMENT, RESPONSE, Leg, join_leg_ends,
 from kerbside.operators.prepare import events_of_type
 from kerbside.operators.series import merge_sessions
 from kerbside.session import concurrently
-from kerbside.streaming.runtime import Destination, StreamJob, cached, sink_parquet
+from kerbside.streaming.runtime import Destination, StreamJob, cached, sink_batches, sink_parquet
 from kerbside.streaming.tables import BatchLog, MergedTable
 from kerbside.streaming.windows import watermarked
 
@@ -45,7 +45,7 @@ def start_ride_status(events: DataFrame, destination: Destination) -> StreamJob:
         publish_counts()
 
     publish_counts()
-    return StreamJob([destination.writer(steps, "status").foreachBatch(update).start()], {"status": status})
+    return sink_batches(steps, destination, "status", update, status)
 
 
 def closed_sessions(events: DataFrame, key: str, gap_seconds: int, lateness_seconds: int) -> DataFrame:
@@ -78,7 +78,7 @@ def start_sessions(
         bounds = named(session_start=F.col("first_at"), session_end=clock.shifted("last_at", gap_seconds))
         return stored.read().select(key, *bounds, "event_count")
 
-    return StreamJob([destination.writer(spans, "sessions").foreachBatch(update).start()], {"sessions": sessions})
+    return sink_batches(spans, destination, "sessions", update, sessions)
 
 
 def _delays(pairs: DataFrame) -> DataFrame:
@@ -142,4 +142,4 @@ def start_step_matching(
             pairs = join_leg_ends(*ends, within_seconds).where("from_is_new OR to_is_new")
             concurrently(spark, partial(delays.write, _delays(pairs), batch_id), partial(seen.write, new, batch_id))
 
-    return StreamJob([destination.writer(steps, "delays").foreachBatch(match).start()], {"delays": delays.read})
+    return sink_batches(steps, destination, "delays", match, delays.read)

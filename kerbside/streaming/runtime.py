@@ -1,14 +1,21 @@
 """Starting, awaiting and stopping streaming queries."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import chain
 from typing import Self
+from uuid import UUID
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_POLL_SECONDS = 1
+log = logging.getLogger(__name__)
+
+_POLL_SECONDS = 5
+
+BatchWriter = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -16,12 +23,14 @@ class Destination:
     """Where and how often a job writes.
 
     ``folder`` holds its tables and checkpoints, and ``mirror`` a second copy of its main tables. With ``every``, such
-    as ``"20 seconds"``, the job runs until stopped; without, it works through what has arrived and ends.
+    as ``"20 seconds"``, the job runs until stopped; without, it works through what has arrived and ends. With
+    ``read_only`` no query is started, which is the way to read the tables while another process keeps them.
     """
 
     folder: str
     mirror: str | None = None
     every: str | None = None
+    read_only: bool = False
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
@@ -29,9 +38,12 @@ class Destination:
     def mirrors(self, table: str) -> list[str]:
         return [f"{self.mirror}/{table}"] if self.mirror else []
 
-    def writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
-        writer = stream.writeStream.option("checkpointLocation", self.path(f"checkpoints/{name}"))
-        return writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
+    def start(self, name: str, writer: DataStreamWriter) -> list[StreamingQuery]:
+        """Start ``writer``, or resume it from its checkpoint ``name``. Returns the queries that now run."""
+        if self.read_only:
+            return []
+        paced = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
+        return [paced.option("checkpointLocation", self.path(f"checkpoints/{name}")).start()]
 
 
 @dataclass(frozen=True)
@@ -40,9 +52,10 @@ class StreamJob:
 
     queries: list[StreamingQuery]
     tables: Mapping[str, Callable[[], DataFrame]]
+    drops: dict[tuple[UUID, int], int] = field(default_factory=dict)
 
     def __add__(self, other: "StreamJob") -> "StreamJob":
-        return StreamJob(self.queries + other.queries, {**self.tables, **other.tables})
+        return StreamJob(self.queries + other.queries, {**self.tables, **other.tables}, self.drops | other.drops)
 
     def __enter__(self) -> Self:
         return self
@@ -54,10 +67,17 @@ class StreamJob:
         """The table as it stands now."""
         return self.tables[table]()
 
+    def _note_drops(self) -> None:
+        """Log what each new batch gave up on. Spark itself remembers only the last hundred batches."""
+        for progress in chain.from_iterable(query.recentProgress for query in self.queries):
+            dropped = sum(step.numRowsDroppedByWatermark for step in progress.stateOperators)
+            if dropped and (progress.id, progress.batchId) not in self.drops:
+                self.drops[progress.id, progress.batchId] = dropped
+                log.warning("Batch %d dropped %d rows that came too late", progress.batchId, dropped)
+
     def dropped_rows(self) -> int:
-        """How many rows a watermark gave up on, in the batches that Spark still remembers (by default a hundred)."""
-        batches = [progress for query in self.queries for progress in query.recentProgress]
-        return sum(step.numRowsDroppedByWatermark for progress in batches for step in progress.stateOperators)
+        """How many rows a watermark has given up on while this job was awaited."""
+        return sum(self.drops.values())
 
     def stop(self) -> None:
         for query in self.queries:
@@ -74,6 +94,7 @@ class StreamJob:
             running = self.queries
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+                self._note_drops()
         return self
 
 
@@ -87,19 +108,32 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def sink_batches(
+    stream: DataFrame,
+    destination: Destination,
+    table: str,
+    write: BatchWriter,
+    read: Callable[[], DataFrame],
+    mode: str = "append",
+) -> StreamJob:
+    """Keep ``table`` by handing each micro-batch and its id to ``write``, which must be safe to repeat."""
+    return StreamJob(destination.start(table, stream.writeStream.outputMode(mode).foreachBatch(write)), {table: read})
+
+
 def sink_parquet(stream: DataFrame, destination: Destination, table: str, *partition_by: str) -> StreamJob:
     """Append to a Parquet table with Spark's own exactly-once file sink."""
     path = destination.path(table)
-    query = destination.writer(stream, table).format("parquet").partitionBy(*partition_by).start(path)
-    return StreamJob([query], {table: lambda: stream.sparkSession.read.schema(stream.schema).parquet(path)})
+    writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
+    stored = stream.sparkSession.read.schema(stream.schema)
+    return StreamJob(destination.start(table, writer), {table: lambda: stored.parquet(path)})
 
 
 def sink_console(stream: DataFrame, destination: Destination, mode: str = "append") -> StreamJob:
     """Print the first rows of each micro-batch."""
-    return StreamJob([destination.writer(stream, "console").format("console").outputMode(mode).start()], {})
+    return StreamJob(destination.start("console", stream.writeStream.format("console").outputMode(mode)), {})
 
 
 def sink_memory(summary: DataFrame, destination: Destination, view: str) -> StreamJob:
     """Keep a small streaming aggregate in memory, queryable by name. Raw events belong in a ``BatchLog`` instead."""
-    query = destination.writer(summary, view).format("memory").queryName(view).outputMode("complete").start()
-    return StreamJob([query], {view: lambda: summary.sparkSession.table(view)})
+    writer = summary.writeStream.format("memory").queryName(view).outputMode("complete")
+    return StreamJob(destination.start(view, writer), {view: lambda: summary.sparkSession.table(view)})

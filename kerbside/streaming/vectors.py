@@ -15,7 +15,7 @@ from kerbside.operators.riders import (
     live_user_features,
 )
 from kerbside.sources.messages import Encoding, ride_events
-from kerbside.streaming.runtime import Destination, StreamJob, cached
+from kerbside.streaming.runtime import Destination, StreamJob, cached, sink_batches
 from kerbside.streaming.tables import BATCH_ID, MergedTable, latest_per
 from kerbside.streaming.windows import LATENESS_SECONDS, watermarked, window_bounds
 
@@ -135,5 +135,4 @@ def start_user_profiles(events: DataFrame, venues: DataFrame, users: DataFrame,
         with cached(batch) as changed:
             profiles.write(people.join(changed, sift=True), batch_id)
 
-    query = destination.writer(features, "profiles").outputMode("update").foreachBatch(upsert).start()
-    return StreamJob([query], {"profiles": profiles.read})
+    return sink_batches(features, destination, "profiles", upsert, profiles.read, mode="update")

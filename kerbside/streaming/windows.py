@@ -15,13 +15,16 @@ from kerbside.functions.numeric import mean_where
 from kerbside.functions.rides import is_step
 from kerbside.operators.frames import named
 from kerbside.operators.prepare import events_of_type
-from kerbside.streaming.runtime import Destination, StreamJob
+from kerbside.session import fewer_shuffle_partitions
+from kerbside.streaming.runtime import Destination, StreamJob, sink_batches
 from kerbside.streaming.tables import MergedTable, latest_per
 
 LATENESS_SECONDS = 20
 
 # Sketches with 2 ** 14 registers are off by less than one percent, and exact for small counts.
 _SKETCH_BITS = 14
+# Every partition of the state writes a file in every batch, however few windows it holds.
+_STATE_PARTITIONS = 8
 
 
 def watermarked(events: DataFrame, lateness_seconds: int = LATENESS_SECONDS, time: str = "timestamp") -> DataFrame:
@@ -98,5 +101,5 @@ class Monitor(NamedTuple):
         """Keep the table ``windows`` equal to the aggregate, writing only the rows that each batch changes."""
         aggregate = self.aggregation(events if lateness_seconds is None else watermarked(events, lateness_seconds))
         stored = MergedTable(events.sparkSession, destination.path("windows"), aggregate.schema, latest_per(*self.keys))
-        query = destination.writer(aggregate, "windows").outputMode("update").foreachBatch(stored.write).start()
-        return StreamJob([query], {"windows": stored.read})
+        with fewer_shuffle_partitions(events.sparkSession, _STATE_PARTITIONS):
+            return sink_batches(aggregate, destination, "windows", stored.write, stored.read, mode="update")

@@ -13,7 +13,7 @@ from kerbside.plans.outliers import jobs
 from kerbside.plans.streams.jobs import score_new_rides
 from kerbside.sources.tables import Tables
 from kerbside.streaming.options import StreamOptions
-from tests.support.compare import as_mapping, as_tuples, as_values, assert_same_rows, only_row
+from tests.support.compare import as_mapping, as_tuples, as_values, assert_same_rows
 from tests.support.rows import add_file, event, message
 
 
@@ -70,6 +70,16 @@ def test_explanations_add_up_to_the_path_length(spark, sample_dir, scores):
             assert explained == pytest.approx(rows["hour"].path_length, abs=1e-9)
 
 
+def test_each_flagged_ride_counts_for_the_feature_that_isolates_it_most(spark, sample_dir, scores, model_dir):
+    explained = jobs.explain_outlier_rides(spark, sample_dir, model_dir).toPandas()
+    strongest = explained.loc[explained.groupby("event_id").contribution.idxmin()]
+    expected = [
+        (feature, len(rows), (rows.feature_value == MISSING).sum(), pytest.approx(rows.contribution.mean()))
+        for feature, rows in strongest.groupby("feature")
+    ]
+    assert as_tuples(jobs.outlier_causes(spark, sample_dir, model_dir)) == expected
+
+
 def test_a_saved_model_finds_an_absurd_new_ride_and_says_why(spark, tmp_path):
     measures = [name for name in RIDE_FEATURES if name.endswith(("_km", "_minutes"))]
 

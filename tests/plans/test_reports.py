@@ -37,8 +37,9 @@ REPORTS = {
             "by_hour_of_day": "emissions_by_hour_of_day",
             "by_weekday": "emissions_by_weekday",
             "hotspots": "emission_hotspots",
+            "filter_choices": "emission_filter_choices",
         },
-        ["filter_choices"],
+        [],
     ),
 }
 

@@ -11,6 +11,7 @@ from kerbside.sources.tables import Tables
 from kerbside.sources.topics import FolderTopic
 from kerbside.streaming import ingest
 from kerbside.streaming.options import StreamOptions
+from kerbside.streaming.rides import start_ride_status
 from kerbside.streaming.runtime import Destination, sink_console, sink_memory
 from tests.support.compare import as_mapping, as_tuples, as_values, assert_same_rows
 from tests.support.rows import add_file, event, frame, message, place, venue
@@ -101,3 +102,25 @@ def test_small_results_can_go_to_memory_and_to_the_console(spark, tmp_path):
     printed = sink_console(events.select("ride_id"), destination)
     assert as_tuples((counted + printed).wait().read("events_per_ride")) == [("r", 2)]
     assert printed.queries[0].lastProgress.sink.numOutputRows == 2
+
+
+def test_a_table_can_be_read_while_another_job_keeps_it(spark, tmp_path):
+    add_file(tmp_path, "ride_events", event("r", steps.REQUESTED))
+    data_dir, output_dir = str(tmp_path), str(tmp_path / "output")
+    live = Destination(output_dir, every="100 milliseconds")
+    with start_ride_status(Tables(spark, data_dir).event_stream(), live) as job:
+        job.catch_up()
+        add_file(tmp_path, "ride_events", event("r", steps.COMPLETED))
+        job.catch_up()
+        status = jobs.stream_ride_status(spark, data_dir, StreamOptions(output_dir, read_only=True))
+        assert as_values(status, "status") == ["completed"]
+        assert job.queries[0].isActive
+
+
+def test_a_change_of_vehicle_applies_to_the_emissions_of_later_rides(spark, tmp_path):
+    options = StreamOptions(str(tmp_path / "output"))
+    for known_driver in ("someone else", "d"):
+        add_file(tmp_path, "drivers_static", {"driver_id": known_driver, "vehicle": "Van (Electric)"})
+        add_file(tmp_path, "ride_events", event("r", steps.COMPLETED, driver_id="d", distance_km=10.0))
+        emissions = jobs.stream_hourly_emissions(spark, str(tmp_path), options)
+    assert as_mapping(emissions, "powertrain", "total_grams") == {"Unknown": 1800, "Electric": 1240}

@@ -17,6 +17,7 @@ STREAMED = {
     jobs.ingest_venue_topic: "venue_events",
     jobs.upsert_latest_user_vectors: "ride_events",
     jobs.stream_five_minute_kpis: "ride_events",
+    jobs.stream_hourly_emissions: "ride_events",
     jobs.stream_user_sessions: "ride_events",
     jobs.stream_response_times: "ride_events",
     jobs.stream_ride_status: "ride_events",
@@ -40,3 +41,10 @@ def test_after_a_crash(spark, tmp_path, job):
     forget_first_commit(tmp_path / "output")
     add_file(tmp_path / "data", streamed, *tables[streamed][1::2])
     assert_same_rows(job(spark, data_dir, options), run_sql(sql_definition(job.__name__), data_dir))
+
+
+def test_a_monitor_keeps_its_few_windows_in_few_partitions(spark, odd_dir, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 4000)
+    jobs.stream_sliding_fare(spark, odd_dir, StreamOptions(str(tmp_path)))
+    assert len(list(tmp_path.glob("checkpoints/windows/state/0/[0-9]*"))) == 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4000"

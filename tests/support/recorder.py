@@ -1,6 +1,7 @@
 """What Spark actually ran, read from its event log. This also shows the work that a job does before it returns."""
 
 import json
+from collections import defaultdict
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -37,7 +38,18 @@ class Recorder:
         plans = [event["physicalPlanDescription"] for event in self._events("SQLExecutionStart")]
         return [line.lstrip(" :+-*()0123456789") for plan in plans for line in plan.splitlines()]
 
+    def _shuffle_reads(self) -> list[list[int]]:
+        """For each stage, the rows that each of its tasks received from a shuffle."""
+        stages = defaultdict(list)
+        for task in self._events("SparkListenerTaskEnd"):
+            if "Task Metrics" in task:
+                stages[task["Stage ID"]].append(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+        return list(stages.values())
+
     def largest_shuffle_read(self) -> int:
         """The most rows that any one task received from a shuffle."""
-        metrics = [task["Task Metrics"] for task in self._events("SparkListenerTaskEnd") if "Task Metrics" in task]
-        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in metrics)
+        return max(map(max, self._shuffle_reads()))
+
+    def lopsided_stages(self, share: float, min_rows: int) -> list[list[int]]:
+        """The stages in which one task received more than ``min_rows`` and more than ``share`` of the rows."""
+        return [reads for reads in self._shuffle_reads() if max(reads) > max(min_rows, share * sum(reads))]
