@@ -76,16 +76,20 @@ class Clustering:
         return Clustering(self.centres[order], self.sizes[order], self.means[order], self.costs[order])
 
 
+def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """One row per centre. Computed from differences, so that equal points get bit-equal results."""
-    return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
+    return np.stack([_squared_lengths(points - centre) for centre in centres])
 
 
 def _assign(points: np.ndarray, centres: np.ndarray, weights: np.ndarray | float = 1.0) -> tuple[np.ndarray, ...]:
     """Per cluster the weighted totals of (1, squared distance, coordinates), and each point's squared distance."""
     nearest = ((centres**2).sum(axis=1) - points @ (2 * centres.T)).argmin(axis=1)
-    offsets = points - centres.take(nearest, axis=0)
-    costs = np.einsum("ij,ij->i", offsets, offsets)
+    offsets = centres.take(nearest, axis=0)
+    costs = _squared_lengths(np.subtract(offsets, points, out=offsets))
     members = (nearest == np.arange(len(centres))[:, None]) * weights
     return np.column_stack([members.sum(axis=1), members @ costs, members @ points]), costs
 

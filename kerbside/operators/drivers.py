@@ -9,7 +9,7 @@ from kerbside.functions.numeric import or_else, share_where, total
 from kerbside.functions.rides import TIERS, is_cancellation, is_step, rating_tier
 from kerbside.operators.frames import named, with_every_label
 from kerbside.operators.joins import salted_join
-from kerbside.operators.lifecycle import RESPONSE, TRIP, Leg, step_totals
+from kerbside.operators.lifecycle import RESPONSE, TRIP, mean_leg_seconds, ride_progress, step_time
 from kerbside.operators.prepare import events_of_type
 
 # Per tier, from the top: the lowest rating, the fewest rides and the highest cancellation rate that qualify.
@@ -30,43 +30,37 @@ def driver_rating_tiers(events: DataFrame, *periods: Column) -> DataFrame:
     return means.withColumn("tier", rating_tier("avg_rating"))
 
 
-def _mean_leg_seconds(events: DataFrame, *legs: Leg) -> DataFrame:
-    """Per driver, a column named after each leg with its mean length over all pairs of a ride's events.
+def _leg_times(events: DataFrame, rides: DataFrame) -> DataFrame:
+    """Each driver's mean response and trip time over all pairs of a ride's events.
 
-    The step that does not name the driver is reduced to a count and a sum of times per ride. Each event that does
-    name the driver then stands for all of its pairs, so the join never multiplies rows.
+    An assignment or start meets just one row that sums up its ride's other steps, so the join never multiplies rows.
     """
-    other_step = {leg: leg.from_step if leg.driver_step == leg.to_step else leg.to_step for leg in legs}
-    rides = step_totals(events, sorted(set(other_step.values())))
-    own = events_of_type(_with_driver(events), *[leg.driver_step for leg in legs])
-
-    def mean_seconds(leg: Leg) -> Column:
-        count, whole, fraction = (F.col(f"{other_step[leg]}_{part}") for part in ("count", "whole", "fraction"))
-        pairs = F.when(is_step(leg.driver_step), count)
-        after_others = pairs * clock.seconds_between("origin", "timestamp") - whole - fraction
-        lengths = after_others if leg.driver_step == leg.to_step else -after_others
-        return F.try_divide(F.sum(lengths), F.sum(pairs)).alias(leg.name)
+    own_steps = RESPONSE.driver_step, TRIP.driver_step
+    own = events_of_type(_with_driver(events), *own_steps)
+    other_ends = rides.select("ride_id", RESPONSE.from_step, TRIP.to_step)
+    paired = salted_join(own, other_ends, ["ride_id"], spread_by=["timestamp"]).select("*", *map(step_time, own_steps))
+    return paired.groupBy("driver_id").agg(
+        mean_leg_seconds(RESPONSE).alias("avg_response_seconds"),
+        (mean_leg_seconds(TRIP) / clock.MINUTE).alias("avg_trip_minutes"),
+    )
 
-    paired = salted_join(own, rides, ["ride_id"], spread_by=["timestamp"])
-    return paired.groupBy("driver_id").agg(*map(mean_seconds, legs))
 
+def driver_scorecard(events: DataFrame, rides: DataFrame | None = None) -> DataFrame:
+    """Each rated driver's tier, response time, completed rides and trip length; null with nothing to measure.
 
-def driver_scorecard(events: DataFrame) -> DataFrame:
-    """Each rated driver's tier, response time, completed rides and trip length; null with nothing to measure."""
-    completions = events_of_type(_with_driver(events), steps.COMPLETED)
-    completed = completions.groupBy("driver_id").agg(F.count_distinct("ride_id").alias("completed_rides"))
+    Pass the log's :func:`lifecycle.ride_progress` as ``rides`` if it is at hand, to save a shuffle.
+    """
+    if rides is None:
+        rides = ride_progress(events_of_type(events, RESPONSE.from_step, TRIP.to_step))
+    rating, completes = F.col("user_to_driver_rating"), is_step(steps.COMPLETED)
+    completed_rides = F.nullif(F.count_distinct(F.when(completes, F.col("ride_id"))), F.lit(0))
     return (
-        driver_rating_tiers(events)
-        .join(completed, "driver_id", "left")
-        .join(_mean_leg_seconds(events, RESPONSE, TRIP), "driver_id", "left")
-        .select(
-            "driver_id",
-            "avg_rating",
-            "tier",
-            F.col(RESPONSE.name).alias("avg_response_seconds"),
-            "completed_rides",
-            (F.col(TRIP.name) / clock.MINUTE).alias("avg_trip_minutes"),
-        )
+        _with_driver(events.where(completes | rating.isNotNull()))
+        .groupBy("driver_id")
+        .agg(*named(avg_rating=F.avg(rating), tier=rating_tier(F.avg(rating)), completed_rides=completed_rides))
+        .where(F.col("avg_rating").isNotNull())
+        .join(_leg_times(events, rides), "driver_id", "left")
+        .select("driver_id", "avg_rating", "tier", "avg_response_seconds", "completed_rides", "avg_trip_minutes")
     )
 
 

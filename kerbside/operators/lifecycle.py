@@ -1,6 +1,7 @@
 """From events to rides: step times, status, and the time from one step to another."""
 
 from collections.abc import Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -63,11 +64,14 @@ def ride_facts(events: DataFrame) -> DataFrame:
     return by_ride.agg(F.count_distinct("event_id").alias("event_count")).join(by_ride.agg(*facts), "ride_id")
 
 
+def _milestone_flags() -> list[Column]:
+    return [has_step(*event_types).alias(name) for name, event_types in MILESTONES.items()]
+
+
 def ride_milestones(events: DataFrame) -> DataFrame:
     """One row per ride: a flag for each of the ``MILESTONES`` and the times of its first and last event."""
-    flags = {name: has_step(*event_types) for name, event_types in MILESTONES.items()}
-    times = {"first_event_at": F.min("timestamp"), "last_event_at": F.max("timestamp")}
-    return events.groupBy("ride_id").agg(*named(**flags, **times))
+    times = named(first_event_at=F.min("timestamp"), last_event_at=F.max("timestamp"))
+    return events.groupBy("ride_id").agg(*_milestone_flags(), *times)
 
 
 def merge_milestones(milestones: DataFrame) -> DataFrame:
@@ -92,11 +96,43 @@ def _is_open() -> Column:
     return ~F.col("completed") & ~F.col("cancelled")
 
 
-def ride_status_counts(events: DataFrame) -> DataFrame:
-    """One row of distinct rides by state. Pending rides are all requested ones that have not ended, active or not."""
-    telling = events_of_type(events, *sorted({step for event_types in MILESTONES.values() for step in event_types}))
+def step_times(step: str) -> Column:
+    """Aggregate: a struct, named after the step, with the ``count`` of its events and the sum of their times.
+
+    That sum is ``whole`` plus ``fraction`` seconds since ``origin``, the midnight before the group's events. Days and
+    seconds are added up separately, which keeps every digit, cannot overflow and is faster than decimal arithmetic.
+    """
+    day = clock.period_number("timestamp", clock.DAY).cast("double")
+    parts = day, F.pmod(F.unix_seconds("timestamp"), clock.DAY), clock.fraction_of_second("timestamp")
+    is_this_step, first_day = is_step(step), F.min(day)
+    count, (days, seconds, fraction) = F.count_if(is_this_step), (F.sum(F.when(is_this_step, part)) for part in parts)
+    whole = (days - count * first_day) * clock.DAY + seconds
+    return F.struct(*named(count=count, origin=first_day * clock.DAY, whole=whole, fraction=fraction)).alias(step)
+
+
+def step_time(step: str) -> Column:
+    """What :func:`step_times` would give for one event on its own; null for an event of another step."""
+    time = named(origin=F.unix_seconds("timestamp"), whole=F.lit(0), fraction=clock.fraction_of_second("timestamp"))
+    return F.when(is_step(step), F.struct(F.lit(1).alias("count"), *time)).alias(step)
+
+
+def ride_progress(events: DataFrame) -> DataFrame:
+    """One row per ride: a flag for each of the ``MILESTONES``, and the :func:`step_times` that its legs need.
+
+    This one shuffle serves status counts, service speed and scorecards. Spark leaves out the columns that go unused.
+    """
+    timed = leg_steps([RESPONSE, TRIP, PAYMENT])
+    telling = events_of_type(events, *sorted({*timed, *chain.from_iterable(MILESTONES.values())}))
+    return telling.groupBy("ride_id").agg(*_milestone_flags(), *map(step_times, timed))
+
+
+def ride_status_counts(rides: DataFrame) -> DataFrame:
+    """One row of distinct rides by state, out of :func:`ride_milestones` or :func:`ride_progress`.
+
+    Pending rides are all requested ones that have not ended, active or not.
+    """
     requested = F.col("requested")
-    return ride_milestones(telling).agg(
+    return rides.agg(
         *named(
             requested=F.count_if(requested),
             pending=F.count_if(requested & _is_open()),
@@ -111,7 +147,8 @@ def ride_status_counts(events: DataFrame) -> DataFrame:
 
 def cancellation_rate(events: DataFrame) -> DataFrame:
     """One row: the fraction of requested rides that a user or driver cancelled."""
-    return ride_status_counts(events_of_type(events, steps.REQUESTED, *steps.CANCELED)).select("cancellation_rate")
+    rides = ride_milestones(events_of_type(events, steps.REQUESTED, *steps.CANCELED))
+    return ride_status_counts(rides).select("cancellation_rate")
 
 
 def terminal_rides(events: DataFrame, terminal_steps: Sequence[str] = steps.TERMINAL) -> DataFrame:
@@ -182,53 +219,34 @@ def pair_events(events: DataFrame, legs: Sequence[Leg] = (RESPONSE, TRIP, PAYMEN
     return pairs.select("leg", "ride_id", "from_event_id", "to_event_id", *measured)
 
 
-def step_totals(events: DataFrame, event_types: Sequence[str]) -> DataFrame:
-    """Per ride and step, ``<step>_count`` and the sum of its times, as ``<step>_whole`` plus ``<step>_fraction``.
-
-    Times are seconds since ``origin``, the midnight before the ride. Days and seconds are added up separately, which
-    is as exact as a decimal sum, cannot overflow and takes half the time.
-    """
-    day = clock.period_number("timestamp", clock.DAY).cast("double")
-    second_of_day = F.pmod(F.unix_seconds("timestamp"), clock.DAY)
-    totals = {"origin": F.timestamp_seconds(F.min(day) * clock.DAY)}
-    for step in event_types:
-        days, seconds, fractions = (
-            F.sum(F.when(is_step(step), part)) for part in (day, second_of_day, clock.fraction_of_second("timestamp"))
-        )
-        count = F.count_if(is_step(step))
-        whole = (days - count * F.min(day)) * clock.DAY + seconds
-        totals |= {f"{step}_count": count, f"{step}_whole": whole, f"{step}_fraction": fractions}
-    return events_of_type(events, *event_types).groupBy("ride_id").agg(*named(**totals))
+def _pairs(leg: Leg) -> Column:
+    return F.col(leg.from_step)["count"] * F.col(leg.to_step)["count"]
 
 
-def service_speed(events: DataFrame) -> DataFrame:
-    """One row: the mean length of each leg over all of its :func:`pair_events`.
+def mean_leg_seconds(leg: Leg, whole_only: bool = False) -> Column:
+    """Aggregate: a leg's mean length over all pairs of a ride's events, from the :func:`step_times` of its two steps.
 
     No pair is formed. With ``a`` openings and ``b`` closings, a ride has ``a * b`` pairs whose lengths add up to
-    ``a * sum(closing times) - b * sum(opening times)``.
+    ``a * sum(closing times) - b * sum(opening times)``. With ``whole_only``, each time is cut down to its second.
     """
-    rides = step_totals(events, leg_steps([RESPONSE, TRIP, PAYMENT]))
-
-    def pairs(leg: Leg) -> Column:
-        return total(F.col(f"{leg.from_step}_count") * F.col(f"{leg.to_step}_count"))
-
-    def mean_part(leg: Leg, part: str) -> Column:
-        closing = F.col(f"{leg.from_step}_count") * F.col(f"{leg.to_step}_{part}")
-        opening = F.col(f"{leg.to_step}_count") * F.col(f"{leg.from_step}_{part}")
-        return F.try_divide(F.sum(closing - opening), pairs(leg))
+    opening, closing = F.col(leg.from_step), F.col(leg.to_step)
+    lengths = _pairs(leg) * (closing["origin"] - opening["origin"])
+    for part in ["whole"] if whole_only else ["whole", "fraction"]:
+        lengths += opening["count"] * closing[part] - closing["count"] * opening[part]
+    return F.try_divide(F.sum(lengths), F.sum(_pairs(leg)))
 
-    def mean_seconds(leg: Leg) -> Column:
-        return mean_part(leg, "whole") + mean_part(leg, "fraction")
 
+def service_speed(rides: DataFrame) -> DataFrame:
+    """One row out of :func:`ride_progress`: the mean length of each leg over all of its :func:`pair_events`."""
     return rides.agg(
         *named(
-            response_pairs=pairs(RESPONSE),
-            avg_response_seconds=mean_seconds(RESPONSE),
-            avg_response_whole_seconds=mean_part(RESPONSE, "whole"),
-            trip_pairs=pairs(TRIP),
-            avg_trip_minutes=mean_seconds(TRIP) / clock.MINUTE,
-            payment_pairs=pairs(PAYMENT),
-            avg_payment_whole_seconds=mean_part(PAYMENT, "whole"),
+            response_pairs=total(_pairs(RESPONSE)),
+            avg_response_seconds=mean_leg_seconds(RESPONSE),
+            avg_response_whole_seconds=mean_leg_seconds(RESPONSE, whole_only=True),
+            trip_pairs=total(_pairs(TRIP)),
+            avg_trip_minutes=mean_leg_seconds(TRIP) / clock.MINUTE,
+            payment_pairs=total(_pairs(PAYMENT)),
+            avg_payment_whole_seconds=mean_leg_seconds(PAYMENT, whole_only=True),
         )
     )
 

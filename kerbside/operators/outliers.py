@@ -20,6 +20,9 @@ RIDE_FLAGS = {
 }
 FENCE_FACTOR = 1.5
 
+# A single task merges the quantile sketches of all others, so their number must not grow with the table.
+_MAX_SKETCHES = 10_000
+
 
 class Fences(NamedTuple):
     """A column's quartiles and the bounds beyond which a value is an outlier; all ``None`` without values."""
@@ -50,7 +53,7 @@ def approximate_fences(
     rows: DataFrame, columns: Sequence[str], factor: float = FENCE_FACTOR, rank_error: float = 0.0005
 ) -> dict[str, Fences]:
     """Fences from a single pass. Each quartile's rank is off by at most the fraction ``rank_error`` of the values."""
-    quartiles = rows.approxQuantile(list(columns), [0.25, 0.75], rank_error)
+    quartiles = rows.select(*columns).coalesce(_MAX_SKETCHES).approxQuantile(list(columns), [0.25, 0.75], rank_error)
     return {name: Fences.around(found, factor) for name, found in zip(columns, quartiles)}
 
 

@@ -32,12 +32,21 @@ def validate_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.validate_ride_messages(Tables(spark, data_dir, spread=True).read("ride_messages"))
 
 
-def merge_topic_into_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the stored events and then the topic's messages into a log that holds every event exactly once."""
+def merge_topic_into_log(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: Topic | None = None,
+    encoding: messages.Encoding = "json",
+) -> DataFrame:
+    """Merge the ride topic's messages into a log that holds every event exactly once.
+
+    The first run on an ``output_dir`` starts the log from the data set's stored events. Later runs only add messages.
+    """
     tables = Tables(spark, data_dir)
     log = RideLog(spark, output_folder(spark, output_dir, "ride-log"))
-    log.merge_events(tables.events())
-    log.merge_messages(tables.read("ride_messages"))
+    log.start_from(tables.events)
+    log.merge_messages(topic.read(spark) if topic else tables.read("ride_messages"), encoding)
     return log.events()
 
 

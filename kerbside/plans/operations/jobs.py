@@ -6,7 +6,7 @@ from kerbside import steps
 from kerbside.operators import drivers, lifecycle, operations
 from kerbside.operators.frames import side_by_side
 from kerbside.operators.prepare import ALL_TIME, Period, calendar_labels
-from kerbside.scratch import output_folder
+from kerbside.scratch import materialize, output_folder
 from kerbside.sources.files import snapshot_parquet, write_report
 from kerbside.sources.tables import Tables
 
@@ -17,14 +17,15 @@ def operations_report(
     """Write every table behind the operations dashboard, replacing the last report, and return its indicators."""
     events = Tables(spark, data_dir).events(period)
     folder = output_folder(spark, output_dir, "operations-report")
+    rides = materialize(lifecycle.ride_progress(events))
     charts = write_report(
         spark,
         folder,
-        ride_status_counts=lambda: lifecycle.ride_status_counts(events),
+        ride_status_counts=lambda: lifecycle.ride_status_counts(rides),
         hourly_requests=lambda: operations.hourly_requests(events),
         request_profile=lambda: operations.request_peaks(events),
-        driver_tiers=lambda: drivers.tier_summary(drivers.driver_scorecard(events)),
-        service_speed=lambda: lifecycle.service_speed(events),
+        driver_tiers=lambda: drivers.tier_summary(drivers.driver_scorecard(events, rides)),
+        service_speed=lambda: lifecycle.service_speed(rides),
         rolling_efficiency=lambda: operations.rolling_efficiency(events),
     )
     kpis = operations.operations_kpis(events, charts["ride_status_counts"])
@@ -46,7 +47,7 @@ def ride_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def ride_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the pending, active, completed and cancelled rides, with the acceptance and cancellation rates."""
-    return lifecycle.ride_status_counts(Tables(spark, data_dir).events())
+    return lifecycle.ride_status_counts(lifecycle.ride_milestones(Tables(spark, data_dir).events()))
 
 
 def open_rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def ride_step_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the mean time to assign a driver, to finish a trip and to be paid."""
-    return lifecycle.service_speed(Tables(spark, data_dir).events())
+    return lifecycle.service_speed(lifecycle.ride_progress(Tables(spark, data_dir).events()))
 
 
 def satisfaction_score(spark: SparkSession, data_dir: str) -> DataFrame:

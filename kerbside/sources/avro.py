@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.avro.functions import from_avro, to_avro
@@ -126,13 +125,7 @@ def read_avro(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def _has_avro_functions(spark: SparkSession) -> bool:
-    try:
-        spark.range(1).select(to_avro(F.col("id")))
-    except AnalysisException as error:
-        if error.getCondition() != "AVRO_NOT_LOADED_SQL_FUNCTIONS_UNUSABLE":
-            raise
-        return False
-    return True
+    return spark._jvm.org.apache.spark.util.Utils.classIsLoadable("org.apache.spark.sql.avro.AvroDataToCatalyst")
 
 
 def encode_avro(spark: SparkSession, schema: StructType) -> Column:

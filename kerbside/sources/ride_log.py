@@ -1,5 +1,6 @@
 """The stored ride log: a Parquet table of flat events that holds each ``event_id`` exactly once."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,11 @@ class RideLog:
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/rides_quarantine")
 
+    def start_from(self, events: Callable[[], DataFrame]) -> None:
+        """Fill a new log with ``events``. Once that has succeeded they are not read again, however often this runs."""
+        if not paths.exists(self.spark, f"{self.folder}/rides/_SUCCESS"):
+            self.merge_events(events())
+
     def merge_events(self, events: DataFrame) -> None:
         """Add flat events, of which those with the same id are copies, with the origin ``log``."""
         once = _without_copies(events).withColumn("origin", F.lit("log"))

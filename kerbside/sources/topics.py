@@ -18,6 +18,7 @@ from kerbside.sources import paths
 
 _OFFSET_BITS = 48
 _USUAL_MESSAGE_BYTES = 1024
+_MESSAGES_PER_TASK = 2**16
 
 
 class Topic(ABC):
@@ -48,13 +49,16 @@ class KafkaTopic(Topic):
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read_options(self, spark: SparkSession) -> dict[str, str]:
-        """From the earliest message on, in bounded batches, and on every core even if the topic has few partitions."""
+        """From the earliest message on, in bounded batches.
+
+        A backlog is split over all cores even if the topic has few partitions, while a quiet batch writes few files.
+        """
         defaults = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": str(max(batch_bytes(spark) // _USUAL_MESSAGE_BYTES, 1)),
-            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
         }
         return defaults | dict(self.options)
 

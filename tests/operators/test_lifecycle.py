@@ -26,7 +26,7 @@ def log(spark):
 
 
 def test_status_counts_are_of_distinct_rides(log):
-    assert only_row(lifecycle.ride_status_counts(log)) == {
+    assert only_row(lifecycle.ride_status_counts(lifecycle.ride_milestones(log))) == {
         "requested": 5,
         "pending": 2,
         "active": 1,
@@ -103,7 +103,7 @@ def test_repeated_steps_multiply_the_pairs(retried):
 
 
 def test_service_speed_is_the_mean_over_those_pairs(retried):
-    assert only_row(lifecycle.service_speed(retried)) == {
+    assert only_row(lifecycle.service_speed(lifecycle.ride_progress(retried))) == {
         "response_pairs": 4,
         "avg_response_seconds": 14.5,
         "avg_response_whole_seconds": 15,
@@ -117,7 +117,7 @@ def test_service_speed_is_the_mean_over_those_pairs(retried):
 def test_service_speed_does_not_list_the_pairs_of_a_flooded_ride(spark):
     pair = flat_events(spark, event("r", REQUESTED, 0), event("r", ASSIGNED, 7.125))
     flooded = pair.selectExpr("*", "explode(sequence(1, 200000)) AS copy")
-    speed = only_row(lifecycle.service_speed(flooded))
+    speed = only_row(lifecycle.service_speed(lifecycle.ride_progress(flooded)))
     assert (speed["response_pairs"], speed["avg_response_seconds"]) == (200_000**2, 7.125)
 
 

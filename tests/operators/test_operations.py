@@ -55,7 +55,7 @@ def test_satisfaction_weighs_its_three_components(log):
 
 
 def test_the_headline_satisfaction_uses_only_explicit_ratings(log):
-    kpis = only_row(operations.operations_kpis(log, lifecycle.ride_status_counts(log)))
+    kpis = only_row(operations.operations_kpis(log, lifecycle.ride_status_counts(lifecycle.ride_progress(log))))
     assert (kpis["acceptance_pct"], kpis["cancellation_pct"], kpis["satisfaction_pct"]) == (20, 40, 40 + 24 + 6)
 
 

@@ -4,9 +4,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from kerbside import steps
+from kerbside.plans.exports.jobs import merge_topic_into_log
 from kerbside.sources.ride_log import RideLog
 from tests.support.compare import as_tuples
-from tests.support.rows import event, flat_events, frame, message
+from tests.support.rows import add_file, event, flat_events, frame, message
 
 STORED, FRESH = event("stored", steps.PAID, total_fare=1.0), event("fresh", "TIP_ADDED", total_fare=2.0)
 MERGED = [("fresh", 2, "topic"), ("stored", 1, "log")]
@@ -42,3 +43,13 @@ def test_a_merge_that_stopped_halfway_can_be_run_again(tmp_path, log, topic):
     log.merge_messages(topic)
     assert as_tuples(log.events(), "ride_id", "total_fare", "origin") == MERGED
     assert log.quarantine().count() == 1
+
+
+def test_later_runs_add_new_messages_without_reading_the_stored_events_again(spark, tmp_path):
+    first, later, output_dir = (tmp_path / name for name in ("first", "later", "log"))
+    add_file(first, "ride_events", STORED)
+    add_file(first, "ride_messages")
+    add_file(later, "ride_messages", message(FRESH))
+    merge_topic_into_log(spark, str(first), str(output_dir))
+    merged = merge_topic_into_log(spark, str(later), str(output_dir))
+    assert as_tuples(merged, "ride_id", "total_fare", "origin") == MERGED

@@ -38,14 +38,20 @@ class Recorder:
         plans = [event["physicalPlanDescription"] for event in self._events("SQLExecutionStart")]
         return [line.lstrip(" :+-*()0123456789") for plan in plans for line in plan.splitlines()]
 
+    def _tasks(self) -> list[dict]:
+        return [task for task in self._events("SparkListenerTaskEnd") if "Task Metrics" in task]
+
     def _shuffle_reads(self) -> list[list[int]]:
         """For each stage, the rows that each of its tasks received from a shuffle."""
         stages = defaultdict(list)
-        for task in self._events("SparkListenerTaskEnd"):
-            if "Task Metrics" in task:
-                stages[task["Stage ID"]].append(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+        for task in self._tasks():
+            stages[task["Stage ID"]].append(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
         return list(stages.values())
 
+    def shuffled_rows(self) -> int:
+        """How many rows all tasks together wrote to shuffles."""
+        return sum(task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for task in self._tasks())
+
     def largest_shuffle_read(self) -> int:
         """The most rows that any one task received from a shuffle."""
         return max(map(max, self._shuffle_reads()))
