@@ -13,10 +13,11 @@ from kerbside.plans.catalogue import Job, all_jobs
 from kerbside.session import build_session
 from kerbside.sources.conversion import convert_json_to_avro
 from kerbside.sources.files import load_ride_files
+from kerbside.sources.importing import import_data_set
 from kerbside.sources.topics import Topic, open_topic
 
 # Commands that work on loose files rather than on a data set.
-FILE_TOOLS = (convert_json_to_avro, load_ride_files)
+FILE_TOOLS = (import_data_set, convert_json_to_avro, load_ride_files)
 
 
 def _plain_doc(subject: object) -> str:

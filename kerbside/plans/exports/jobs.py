@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType, StructField, StructType, TimestampTyp
 from kerbside import schemas
 from kerbside.operators.frames import named, union_batches
 from kerbside.operators.prepare import ALL_TIME, Period
+from kerbside.schemas import DIMENSIONS
 from kerbside.scratch import output_folder
 from kerbside.session import concurrently
 from kerbside.sources import avro, messages
@@ -18,8 +19,6 @@ from kerbside.sources.ride_log import RideLog
 from kerbside.sources.tables import Tables
 from kerbside.sources.topics import FolderTopic, Topic
 
-DIMENSIONS = ("users_static", "users_dynamic", "drivers_static", "drivers_dynamic")
-
 # For each topic, its schema and the fields that give a record's identity, kind, time and place.
 _DIGESTED = {
     "rides": (schemas.RIDE_EVENT, ("event_id", "event_type", "timestamp", "pickup_location")),

@@ -197,3 +197,5 @@ TABLES = {
     "calendar_factors": CALENDAR_FACTOR,
     "holidays": HOLIDAY,
 }
+# The tables that describe people. The first column of each is the person's id.
+DIMENSIONS = ("users_static", "users_dynamic", "drivers_static", "drivers_dynamic")

@@ -95,9 +95,17 @@ def save_schema(spark: SparkSession, avro: dict, path: str) -> None:
     one_row(spark, value=F.lit(json.dumps(avro, indent=2))).write.mode("overwrite").text(path)
 
 
-def load_schema(spark: SparkSession, path: str) -> dict:
-    """Read an Avro schema file."""
-    return json.loads(spark.read.text(path, wholetext=True).first()[0])
+def load_schema(spark: SparkSession, path: str, record: str | None = None) -> dict:
+    """Read an Avro schema file. Where it holds several schemas, one after another, ``record`` names the wanted one."""
+    text, found = spark.read.text(path, wholetext=True).first()[0], {}
+    while text := text.lstrip():
+        schema, end = json.JSONDecoder().raw_decode(text)
+        found[schema["name"]], text = schema, text[end:]
+    if record is None and len(found) == 1:
+        (record,) = found
+    if record not in found:
+        raise ValueError(f"Choose one of the records in {path}: {', '.join(found)}.")
+    return found[record]
 
 
 def fits(schema: StructType, prefix: str = "") -> Column:

@@ -29,12 +29,15 @@ def export_avro(rows: DataFrame, schema: StructType, name: str, path: str, quara
     return avro.read_avro(spark, path, schema)
 
 
-def convert_json_to_avro(spark: SparkSession, input_path: str, schema_path: str, output_dir: str) -> DataFrame:
+def convert_json_to_avro(
+    spark: SparkSession, input_path: str, schema_path: str, output_dir: str, record: str | None = None
+) -> DataFrame:
     """Convert files of JSON arrays to containers under the Avro schema in ``schema_path``; return them as stored.
 
     ``output_dir`` receives ``records``, and a ``quarantine`` with the text of every other item and the reason.
+    ``record`` chooses among several schemas in one file.
     """
-    target = avro.load_schema(spark, schema_path)
+    target = avro.load_schema(spark, schema_path, record)
     schema = avro.declared_schema(target)
     verdict = F.when(F.col("verdict") != OK, F.col("verdict")).when(avro.fits(schema), OK).otherwise(OFF_SCHEMA)
     accepted = F.col("verdict") == OK

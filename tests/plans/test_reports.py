@@ -12,6 +12,7 @@ from kerbside.plans.definitions import has_sql_definition, sql_definition
 from kerbside.plans.exports import jobs as exports
 from kerbside.plans.operations import jobs as operations
 from kerbside.plans.riders.jobs import segment_and_outlier_report
+from kerbside.schemas import DIMENSIONS
 from kerbside.sources.tables import Tables
 from tests.support.compare import as_mapping, as_values, assert_same_rows, run_sql
 from tests.support.rows import add_file, event
@@ -79,7 +80,7 @@ def test_exported_dimensions_account_for_every_row_even_when_run_twice(spark, od
     for _ in range(2):
         fields = exports.export_dimensions(spark, odd_dir, str(tmp_path))
     tables = Tables(spark, odd_dir)
-    for name in exports.DIMENSIONS:
+    for name in DIMENSIONS:
         source = tables.read(name)
         key = source.columns[0]
         records = [json.loads(line) for part in tmp_path.glob(f"json/{name}/*.json") for line in part.open("rb")]

@@ -23,10 +23,15 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def _comparable(column: pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
+    if pa.types.is_list(column.type):
+        return pa.array(map(repr, column.to_pylist()), pa.string())
+    return column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
+
+
 def _canonical(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    columns = [c.cast(pa.timestamp("us")) if pa.types.is_timestamp(c.type) else c for c in table.columns]
-    table = pa.table(columns, names=table.column_names)
+    table = pa.table(list(map(_comparable, table.columns)), names=table.column_names)
     while any(pa.types.is_struct(kind) for kind in table.schema.types):
         table = table.flatten()
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
