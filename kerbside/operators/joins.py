@@ -11,9 +11,9 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from kerbside.functions import clock
 from kerbside.functions.numeric import or_else, total
-from kerbside.operators.skew import HotKeys, find_hot_keys, with_serial
+from kerbside.operators.skew import find_hot_keys, with_serial
 from kerbside.scratch import materialize
-from kerbside.session import concurrently
+from kerbside.session import concurrently, shuffle_partitions
 
 _WORD_BYTES = 8
 
@@ -76,7 +76,7 @@ def salted_join(
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of narrow tables in which a key may be hot on either side. If on both, its pieces form a grid."""
-    searches = [partial(find_hot_keys, side, keys) for side in (left, right)]
+    searches = [partial(find_hot_keys, side, keys, multiplying=True) for side in (left, right)]
     hot_left, hot_right = concurrently(left.sparkSession, *searches)
     salts = []
     if hot_left:
@@ -85,6 +85,9 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     if hot_right:
         right, left = _split(with_serial(right, "_right_salt"), left, hot_right.pieces(), "_right_salt")
         salts.append("_right_salt")
+    if salts:
+        # Spark goes by the size of a join's input, and would otherwise merge the small pieces into one task again.
+        left, right = (side.repartition(shuffle_partitions(side.sparkSession), *keys, *salts) for side in (left, right))
     return left.join(right, [*keys, *salts]).drop(*salts)
 
 

@@ -128,7 +128,10 @@ def filter_area(events: DataFrame, area: str, boxes: Mapping[str, Box] = AREAS)
 
 @dataclass(frozen=True)
 class Period:
-    """The days whose events count, the first and the last included. Either end may be left open."""
+    """The days whose events count, the first and the last included. Either end may be left open.
+
+    Of a ride that crosses an end, only the events inside are seen.
+    """
 
     first_day: date | None = None
     last_day: date | None = None

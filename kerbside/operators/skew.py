@@ -14,6 +14,7 @@ from kerbside.session import shuffle_partitions
 MIN_HOT_ROWS_SETTING = "spark.kerbside.minHotRows"
 MIN_HOT_ROWS = 20_000
 
+_MIN_MULTIPLYING_ROWS = 500
 _BUCKETS_PER_PARTITION = 64
 _MAX_BUCKETS = 1 << 16
 # Pieces are dealt to partitions by hash, so they must be small for several in one partition to do no harm.
@@ -42,11 +43,13 @@ class HotKeys:
         return F.when(self.is_hot(), lookup(_bucket(self.keys, self.buckets), self.pieces_by_bucket)).otherwise(1)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], multiplying: bool = False) -> HotKeys:
     """Find the keys that would fill more than half of an average shuffle partition on their own.
 
-    Rows are counted per hash bucket rather than per key. That reads only the key columns, shuffles next to nothing
-    and bounds what is collected. The few light keys that share a bucket with a heavy one are split along with it.
+    Rows are counted per hash bucket rather than per key. That reads only the key columns, shuffles little and bounds
+    what is collected. The few light keys that share a bucket with a heavy one are split along with it.
+
+    Before a join that is ``multiplying`` rows, far fewer of them can swamp a task, so any key that stands out is hot.
     """
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
@@ -54,7 +57,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     sizes = dict(rows.groupBy(_bucket(keys, buckets)).count().collect())
     row_count = sum(sizes.values())
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
-    limit = max(row_count / (2 * partitions), 4 * row_count / buckets, min_rows)
+    tolerable = min(_MIN_MULTIPLYING_ROWS, min_rows) if multiplying else max(row_count / (2 * partitions), min_rows)
+    limit = max(tolerable, 4 * row_count / buckets)
     pieces = {bucket: math.ceil(_PIECES_PER_LIMIT * size / limit) for bucket, size in sizes.items() if size > limit}
     return HotKeys(tuple(keys), buckets, pieces)
 

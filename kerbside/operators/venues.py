@@ -31,7 +31,6 @@ TO_EVENT, FROM_EVENT, UNRELATED = "to_event", "from_event", "none"
 _PIECES_PER_CELL = 64
 
 
-
 def surroundings(km: float) -> Reach:
     return Reach(LATITUDE_PER_KM * km, LONGITUDE_PER_KM * km)
 

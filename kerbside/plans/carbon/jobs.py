@@ -28,9 +28,9 @@ STANDARD_EXPORT = RideFilter(
 )
 
 
-def _emissions(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
-    tables = Tables(spark, data_dir)
-    return carbon.ride_emissions(tables.events(period), tables.read_if_present("drivers_static"))
+def _emissions(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    tables = Tables(spark, data_dir, period)
+    return carbon.ride_emissions(tables.events(), tables.read_if_present("drivers_static"))
 
 
 def carbon_report(
@@ -38,9 +38,9 @@ def carbon_report(
 ) -> DataFrame:
     """Write every table behind the carbon dashboard, replacing the last report, and return the totals per area.
 
-    The tables cover the chosen ``rides``; only the list of filter choices always covers the whole log.
+    The tables cover the chosen ``rides``; the list of filter choices covers all rides on the chosen days.
     """
-    unfiltered = materialize(_emissions(spark, data_dir).select(*_REPORT_INPUTS))
+    unfiltered = materialize(_emissions(spark, data_dir, rides).select(*_REPORT_INPUTS))
     emissions = filter_rides(unfiltered, rides)
     report = write_report(
         spark,
@@ -61,65 +61,67 @@ def ride_emissions(spark: SparkSession, data_dir: str, period: Period = ALL_TIME
     return _emissions(spark, data_dir, period).select(*columns)
 
 
-def class_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_emissions(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Estimate kilograms of CO2 on every event from the vehicle's class and registered powertrain."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period)
     estimated = carbon.class_emissions(tables.events(), tables.read_if_present("drivers_static"))
     return estimated.select("event_id", "vehicle_type", "powertrain", "emissions_kg")
 
 
-def emissions_by_traffic_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def emissions_by_traffic_delay(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Tabulate mean ride emissions by delay band and traffic level."""
-    return carbon.emissions_by_traffic_delay(_emissions(spark, data_dir))
+    return carbon.emissions_by_traffic_delay(_emissions(spark, data_dir, period))
 
 
-def emissions_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def emissions_by_hour_of_day(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Show the mean emissions of a ride for each hour of the day."""
-    return carbon.emissions_by_hour_of_day(_emissions(spark, data_dir))
+    return carbon.emissions_by_hour_of_day(_emissions(spark, data_dir, period))
 
 
-def hourly_emissions_per_ride(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_emissions_per_ride(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Build the hourly series of emissions per ride, empty hours included."""
-    return carbon.hourly_emissions_per_ride(_emissions(spark, data_dir))
+    return carbon.hourly_emissions_per_ride(_emissions(spark, data_dir, period))
 
 
-def emissions_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def emissions_by_weekday(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Show the total and the mean daily emissions of each weekday."""
-    return carbon.emissions_by_weekday(_emissions(spark, data_dir))
+    return carbon.emissions_by_weekday(_emissions(spark, data_dir, period))
 
 
-def emission_hotspots(spark: SparkSession, data_dir: str, cells_per_degree: int = 200) -> DataFrame:
+def emission_hotspots(
+    spark: SparkSession, data_dir: str, cells_per_degree: int = 200, period: Period = ALL_TIME
+) -> DataFrame:
     """Total the emissions per map cell of the pickup, for a heat map."""
-    return carbon.emission_hotspots(_emissions(spark, data_dir), cells_per_degree)
+    return carbon.emission_hotspots(_emissions(spark, data_dir, period), cells_per_degree)
 
 
-def emission_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def emission_sessions(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Split the city's completions into sessions of activity, and flag those whose emissions spike."""
-    return carbon.emission_sessions(_emissions(spark, data_dir))
+    return carbon.emission_sessions(_emissions(spark, data_dir, period))
 
 
-def emission_vehicle_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def emission_vehicle_totals(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Total the emissions by vehicle class and powertrain, with subtotals, for a treemap."""
-    return carbon.vehicle_totals(_emissions(spark, data_dir))
+    return carbon.vehicle_totals(_emissions(spark, data_dir, period))
 
 
-def delay_emissions_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_emissions_regression(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Measure how a ride's emissions move with its traffic delay."""
-    return carbon.delay_regression(_emissions(spark, data_dir))
+    return carbon.delay_regression(_emissions(spark, data_dir, period))
 
 
-def emission_filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+def emission_filter_choices(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """List what the emission filters can be set to: the first and last day, and each powertrain and traffic level."""
-    return carbon.filter_choices(_emissions(spark, data_dir))
+    return carbon.filter_choices(_emissions(spark, data_dir, period))
 
 
 def export_filtered_emissions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rides: RideFilter = STANDARD_EXPORT
 ) -> DataFrame:
     """Export the emissions of the chosen ``rides`` as CSV."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, rides)
     # All but the powertrain is known before the join.
-    candidates = filter_rides(tables.events(rides), replace(rides, powertrain=None))
+    candidates = filter_rides(tables.events(), replace(rides, powertrain=None))
     chosen = filter_rides(carbon.ride_emissions(candidates, tables.read_if_present("drivers_static")), rides)
     path = f"{output_folder(spark, output_dir, 'emissions-export')}/emissions"
     return export_csv(chosen.withColumnRenamed("powertrain", "vehicle_emissions_type"), path, _EXPORTED)

@@ -3,27 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import distributions, drivers, people
+from kerbside.operators.prepare import ALL_TIME, Period
 from kerbside.sources.tables import Tables
 
 
-def driver_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_scorecard(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Give each rated driver a tier, with their response time, completed rides and trip length."""
-    return drivers.driver_scorecard(Tables(spark, data_dir).events())
+    return drivers.driver_scorecard(Tables(spark, data_dir, period).events())
 
 
-def driver_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_tier_summary(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Compare Gold, Silver and Bronze drivers by their number and their scorecards."""
-    return drivers.tier_summary(driver_scorecard(spark, data_dir))
+    return drivers.tier_summary(driver_scorecard(spark, data_dir, period))
 
 
-def weekly_tier_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_tier_change(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Count the drivers in each rating tier week by week, with the change since the week before."""
-    return drivers.weekly_tier_change(Tables(spark, data_dir).events())
+    return drivers.weekly_tier_change(Tables(spark, data_dir, period).events())
 
 
-def driver_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_activity(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Derive each driver's activity, rating, takings and cancellation share from the log alone."""
-    return drivers.driver_activity(Tables(spark, data_dir).events())
+    return drivers.driver_activity(Tables(spark, data_dir, period).events())
 
 
 def driver_rule_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,11 +152,11 @@ def export_rides_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = ALL_TIME
 ) -> DataFrame:
     """Export the flat ride log and the flat venue events as CSV, replacing earlier exports; return the rides."""
-    tables = Tables(spark, data_dir, spread=True)
+    tables = Tables(spark, data_dir, period, spread=True)
     folder = output_folder(spark, output_dir, "csv-export")
     rides, _ = concurrently(
         spark,
-        lambda: export_csv(tables.events(period), f"{folder}/rides"),
+        lambda: export_csv(tables.events(), f"{folder}/rides"),
         lambda: export_csv(tables.venues(), f"{folder}/venues"),
     )
     return rides

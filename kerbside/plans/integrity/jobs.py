@@ -3,45 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import audit, fraud
+from kerbside.operators.prepare import ALL_TIME, Period
 from kerbside.sources.tables import Tables
 
 
-def fare_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def fare_audit(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Recompute each completed ride's fare from the tariff, and flag the charges that differ."""
-    return audit.fare_audit(Tables(spark, data_dir).events())
+    return audit.fare_audit(Tables(spark, data_dir, period).events())
 
 
-def rating_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_residuals(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Set each rating against the one that lateness, traffic, surge and its driver's record predict."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period)
     return audit.rating_residuals(tables.events(), tables.read("drivers_dynamic"))
 
 
-def lifecycle_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def lifecycle_violations(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Find unknown event types, rides that do not open with a request, and steps out of order."""
-    return audit.lifecycle_violations(Tables(spark, data_dir).events())
+    return audit.lifecycle_violations(Tables(spark, data_dir, period).events())
 
 
-def circular_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+def circular_rides(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Find completed rides that end where they began and still carry a high surge."""
-    return fraud.circular_rides(Tables(spark, data_dir).events())
+    return fraud.circular_rides(Tables(spark, data_dir, period).events())
 
 
-def colluding_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def colluding_pairs(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Find users and drivers who are repeatedly matched at once and rate each other perfectly."""
-    return fraud.colluding_pairs(Tables(spark, data_dir).events())
+    return fraud.colluding_pairs(Tables(spark, data_dir, period).events())
 
 
-def impossible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def impossible_trips(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Find completed rides requested before, or within three minutes after, the same user's previous one ended."""
-    return fraud.impossible_trips(Tables(spark, data_dir).events())
+    return fraud.impossible_trips(Tables(spark, data_dir, period).events())
 
 
-def fake_surge_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def fake_surge_bursts(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Find bursts of requests from one spot that their user cancels, as if to drive up the surge."""
-    return fraud.fake_surge_bursts(Tables(spark, data_dir).events())
+    return fraud.fake_surge_bursts(Tables(spark, data_dir, period).events())
 
 
-def rating_manipulation(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_manipulation(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Find users whose rides mostly end with both sides giving the same extreme rating."""
-    return fraud.rating_manipulation(Tables(spark, data_dir).events())
+    return fraud.rating_manipulation(Tables(spark, data_dir, period).events())

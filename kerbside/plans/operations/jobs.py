@@ -15,7 +15,7 @@ def operations_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = ALL_TIME
 ) -> DataFrame:
     """Write every table behind the operations dashboard, replacing the last report, and return its indicators."""
-    events = Tables(spark, data_dir).events(period)
+    events = Tables(spark, data_dir, period).events()
     folder = output_folder(spark, output_dir, "operations-report")
     rides = materialize(lifecycle.ride_progress(events))
     charts = write_report(
@@ -39,68 +39,70 @@ def operations_report(
     return headlines["indicators"]
 
 
-def ride_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ride_facts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = ALL_TIME
+) -> DataFrame:
     """Store one row per ride with its people, step times, fare and ratings, replacing an earlier table."""
-    facts = lifecycle.ride_facts(Tables(spark, data_dir).events())
+    facts = lifecycle.ride_facts(Tables(spark, data_dir, period).events())
     return snapshot_parquet(facts, f"{output_folder(spark, output_dir, 'ride-facts')}/ride_facts")
 
 
-def ride_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_status_counts(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Count the pending, active, completed and cancelled rides, with the acceptance and cancellation rates."""
-    return lifecycle.ride_status_counts(lifecycle.ride_milestones(Tables(spark, data_dir).events()))
+    return lifecycle.ride_status_counts(lifecycle.ride_milestones(Tables(spark, data_dir, period).events()))
 
 
-def open_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_rides(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """List the rides that were requested or started and have not ended."""
-    return lifecycle.open_rides(Tables(spark, data_dir).events())
+    return lifecycle.open_rides(Tables(spark, data_dir, period).events())
 
 
-def terminal_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+def terminal_rides(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """List the rides that were completed, or cancelled by their user or driver."""
-    return lifecycle.terminal_rides(Tables(spark, data_dir).events())
+    return lifecycle.terminal_rides(Tables(spark, data_dir, period).events())
 
 
-def cancelled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancelled_requests(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """List the requested rides that their user or driver cancelled: those behind the cancellation rate."""
-    return lifecycle.requested_and(Tables(spark, data_dir).events(), steps.CANCELED)
+    return lifecycle.requested_and(Tables(spark, data_dir, period).events(), steps.CANCELED)
 
 
-def ride_step_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_step_pairs(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """List each ride's response, trip and payment times, one row per pair of events."""
-    return lifecycle.pair_events(Tables(spark, data_dir).events())
+    return lifecycle.pair_events(Tables(spark, data_dir, period).events())
 
 
-def service_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_speed(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Measure the mean time to assign a driver, to finish a trip and to be paid."""
-    return lifecycle.service_speed(lifecycle.ride_progress(Tables(spark, data_dir).events()))
+    return lifecycle.service_speed(lifecycle.ride_progress(Tables(spark, data_dir, period).events()))
 
 
-def satisfaction_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def satisfaction_score(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Weigh ratings, punctuality and cancellations into one score, showing each component."""
-    return operations.satisfaction_score(Tables(spark, data_dir).events())
+    return operations.satisfaction_score(Tables(spark, data_dir, period).events())
 
 
-def ride_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_metrics(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Sum up the log in eleven figures: volumes, rates, ratings, duration, distance and wait."""
-    return operations.ride_metrics(Tables(spark, data_dir).events())
+    return operations.ride_metrics(Tables(spark, data_dir, period).events())
 
 
-def rolling_efficiency(spark: SparkSession, data_dir: str, minutes: int = 15) -> DataFrame:
+def rolling_efficiency(spark: SparkSession, data_dir: str, minutes: int = 15, period: Period = ALL_TIME) -> DataFrame:
     """Track actual against estimated trip duration, minute by minute and as a rolling index."""
-    return operations.rolling_efficiency(Tables(spark, data_dir).events(), minutes)
+    return operations.rolling_efficiency(Tables(spark, data_dir, period).events(), minutes)
 
 
-def ordered_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordered_event_log(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Number all events in time order, overall and within their ride, and add calendar labels."""
-    events = Tables(spark, data_dir).events().select("event_id", "ride_id", "timestamp")
+    events = Tables(spark, data_dir, period).events().select("event_id", "ride_id", "timestamp")
     return calendar_labels(lifecycle.ordered_events(events))
 
 
-def hourly_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_requests(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Build the hourly series of ride requests, empty hours included."""
-    return operations.hourly_requests(Tables(spark, data_dir).events())
+    return operations.hourly_requests(Tables(spark, data_dir, period).events())
 
 
-def request_peaks(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+def request_peaks(spark: SparkSession, data_dir: str, top: int = 3, period: Period = ALL_TIME) -> DataFrame:
     """Profile requests by hour of day and by weekday, and rank the busiest of each."""
-    return operations.request_peaks(Tables(spark, data_dir).events(), top)
+    return operations.request_peaks(Tables(spark, data_dir, period).events(), top)

@@ -15,41 +15,43 @@ from kerbside.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 
-def ride_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_iqr_outliers(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Flag the events whose distance, duration or fare lies outside the interquartile fences."""
-    flagged = outliers.iqr_outliers(Tables(spark, data_dir).events())
+    flagged = outliers.iqr_outliers(Tables(spark, data_dir, period).events())
     return flagged.select("event_id", *RIDE_FLAGS.values(), "is_outlier")
 
 
-def outlier_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_share(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Report the exact fences of distance, duration and fare, and the percentage of events outside each."""
-    events = Tables(spark, data_dir).events()
+    events = Tables(spark, data_dir, period).events()
     summary = outliers.fence_summary(events, outliers.exact_fences(events, list(RIDE_FLAGS)))
     return summary.select("metric", "lower_bound", "upper_bound", "outliers", "outlier_pct", "overall_pct")
 
 
-def approx_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_outlier_bounds(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Estimate the quartiles and fences of distance, duration and fare in one pass, and count the values outside."""
-    events = Tables(spark, data_dir).events()
+    events = Tables(spark, data_dir, period).events()
     summary = outliers.fence_summary(events, outliers.approximate_fences(events, list(RIDE_FLAGS)))
     return summary.select("metric", "value_count", "q1", "q3", "lower_bound", "upper_bound", "outliers")
 
 
-def ride_zscore_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+def ride_zscore_outliers(
+    spark: SparkSession, data_dir: str, threshold: float = 3.0, period: Period = ALL_TIME
+) -> DataFrame:
     """List the distances, durations and fares that lie more than ``threshold`` deviations from their mean."""
-    found = outliers.zscore_outliers(Tables(spark, data_dir).events(), list(RIDE_FLAGS), threshold)
+    found = outliers.zscore_outliers(Tables(spark, data_dir, period).events(), list(RIDE_FLAGS), threshold)
     return found.select("event_id", "metric", "metric_value", "zscore")
 
 
-def user_outlier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_outlier_rates(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Give each user the number and percentage of their events that lie outside the interquartile fences."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period)
     return outliers.user_outlier_rates(outliers.iqr_outliers(tables.events()), tables.read("users_static"))
 
 
-def ride_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def ride_features(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """List the fourteen numeric features of completed rides that the outlier model works on."""
-    return anomalies.ride_features(Tables(spark, data_dir).events())
+    return anomalies.ride_features(Tables(spark, data_dir, period).events())
 
 
 def train_ride_outlier_model(
@@ -60,7 +62,7 @@ def train_ride_outlier_model(
     period: Period = ALL_TIME,
 ) -> DataFrame:
     """Fit and save an isolation forest on completed rides; return their scores, with the strangest ones flagged."""
-    model, scored = OutlierModel.fit(Tables(spark, data_dir).events(period), contamination)
+    model, scored = OutlierModel.fit(Tables(spark, data_dir, period).events(), contamination)
     model.save(spark, output_folder(spark, output_dir, "outlier-model"))
     log.info("Of %d completed rides, %d are flagged (%.2f%%)", *outliers.flagged_share(scored).first())
     return scored.select("event_id", "ride_id", "anomaly", "outlier_score", "is_outlier")
@@ -75,7 +77,7 @@ def top_outlier_rides(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, count: int = 10, period: Period = ALL_TIME
 ) -> DataFrame:
     """List the most anomalous completed rides for review, by the model in ``model_dir`` or else a new one."""
-    _, scored = _scored(Tables(spark, data_dir).events(period), model_dir)
+    _, scored = _scored(Tables(spark, data_dir, period).events(), model_dir)
     return anomalies.top_outliers(scored, count)
 
 
@@ -87,7 +89,7 @@ def explain_outlier_rides(
     period: Period = ALL_TIME,
 ) -> DataFrame:
     """Explain each flagged ride, or just one, by how much every feature shortened or lengthened its isolation."""
-    model, scored = _scored(Tables(spark, data_dir).events(period), model_dir)
+    model, scored = _scored(Tables(spark, data_dir, period).events(), model_dir)
     return model.explain(scored if ride_id is None else scored.where(scored.ride_id == ride_id))
 
 

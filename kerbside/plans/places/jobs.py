@@ -6,14 +6,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import geography, venues
+from kerbside.operators.prepare import ALL_TIME, Period
 from kerbside.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 
-def venue_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+def venue_direction(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Label each event as coming to or leaving a venue, with the kind of venue event."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period)
     return venues.venue_direction(tables.events(), tables.venues()).select("event_id", "event_direction", "venue_type")
 
 
@@ -42,19 +43,19 @@ def venue_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return venues.venue_statistics(Tables(spark, data_dir).venues())
 
 
-def venue_observed_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+def venue_observed_rides(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Set each venue event's planned rides against the requests seen there while people arrive and depart."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period)
     return venues.observed_rides(tables.events(), tables.venues()).withColumnRenamed("event_name", "name")
 
 
-def trip_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_geometry(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Give every event its straight-line trip length, the vehicle's distance from the pickup and the direction."""
-    measured = geography.trip_geometry(Tables(spark, data_dir).events())
+    measured = geography.trip_geometry(Tables(spark, data_dir, period).events())
     return measured.select("event_id", "trip_km", "approach_km", "bearing")
 
 
-def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_flows(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Count the requested rides between each pair of city zones."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period)
     return geography.zone_flows(tables.events(), tables.read("city_zones"))

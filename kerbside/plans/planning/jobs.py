@@ -3,30 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import planning
+from kerbside.operators.prepare import ALL_TIME, Period
 from kerbside.sources.tables import Tables
 
 
-def disruption_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def disruption_impact(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Show the requests and cancellations during each weather spell and outage."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period)
     return planning.disruption_impact(tables.events(), tables.read("disruptions"))
 
 
-def expected_surge(spark: SparkSession, data_dir: str, base_demand: int | None = None) -> DataFrame:
+def expected_surge(
+    spark: SparkSession, data_dir: str, base_demand: int | None = None, period: Period = ALL_TIME
+) -> DataFrame:
     """Set each hour's charged surge against the one that demand and free drivers imply."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period)
     return planning.expected_surge(tables.events(), tables.read("drivers_static"), base_demand)
 
 
-def demand_vs_baseline(spark: SparkSession, data_dir: str, base_demand: int | None = None) -> DataFrame:
+def demand_vs_baseline(
+    spark: SparkSession, data_dir: str, base_demand: int | None = None, period: Period = ALL_TIME
+) -> DataFrame:
     """Set each hour's requests against the demand expected from calendar curves, holidays and weather."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period)
     factors, holidays, disruptions = map(tables.read, ("calendar_factors", "holidays", "disruptions"))
     return planning.demand_vs_baseline(tables.events(), factors, holidays, disruptions, base_demand)
 
 
-def duration_vs_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_vs_traffic(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Set each ride's duration against the one expected from distance, traffic curves, weather and venue events."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period)
     factors, disruptions = tables.read("calendar_factors"), tables.read("disruptions")
     return planning.duration_vs_traffic(tables.events(), factors, disruptions, tables.venues())

@@ -12,6 +12,7 @@ from kerbside.ml.anomalies import EVENT_SUMMARY, OutlierModel
 from kerbside.ml.segments import FeatureSpace, SegmentModel
 from kerbside.operators import distributions, outliers, people, riders
 from kerbside.operators.frames import union_batches
+from kerbside.operators.prepare import ALL_TIME, Period
 from kerbside.scratch import materialize, output_folder
 from kerbside.session import concurrently
 from kerbside.sources.files import export_json, snapshot_parquet, write_report
@@ -38,9 +39,11 @@ def _profiles(tables: Tables, how: str) -> DataFrame:
     return materialize(riders.merge_profiles(features, tables.read("users_static"), how))
 
 
-def population_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def population_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = ALL_TIME
+) -> DataFrame:
     """Describe the data set in one JSON record: its people, their lifetime averages and its event volume."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period)
     summary = people.population_summary(
         users=tables.read("users_static"),
         user_counters=tables.read("users_dynamic"),
@@ -78,15 +81,17 @@ def age_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_batches(*both)
 
 
-def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_features(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Describe each rider by fifteen features of distance, place, time and venue visits."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period)
     return riders.user_features(tables.events(), tables.venues())
 
 
-def user_profile_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def user_profile_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = ALL_TIME
+) -> DataFrame:
     """Replace the stored profiles: one for everyone who rode or is listed, with -1 for missing numbers."""
-    profiles = _profiles(Tables(spark, data_dir), "full")
+    profiles = _profiles(Tables(spark, data_dir, period), "full")
     log.info("%d profiles, %d of them without a known age", *riders.profile_coverage(profiles).first())
     return snapshot_parquet(riders.fill_missing(profiles), f"{output_folder(spark, output_dir, 'profiles')}/profiles")
 
@@ -95,38 +100,40 @@ def _rule_segmented(tables: Tables) -> DataFrame:
     return riders.rule_segments(riders.user_ride_frequency(tables.read("users_static"), tables.events()))
 
 
-def user_rule_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_rule_segments(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Measure how often and how far each listed user rides, and assign a customer segment by rule."""
-    segmented = _rule_segmented(Tables(spark, data_dir))
+    segmented = _rule_segmented(Tables(spark, data_dir, period))
     return segmented.select("user_id", "total_rides", "avg_distance", "avg_duration", "frequency", "segment")
 
 
-def segment_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_deviation(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Size each rule-based segment, and show how far its distance, duration and fare lie from the average user's."""
-    return riders.segment_deviation(_rule_segmented(Tables(spark, data_dir)))
+    return riders.segment_deviation(_rule_segmented(Tables(spark, data_dir, period)))
 
 
-def scaled_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaled_user_features(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """List the eighteen coded, filled and standardised features that riders are clustered on."""
-    profiles = _profiles(Tables(spark, data_dir), "inner")
+    profiles = _profiles(Tables(spark, data_dir, period), "inner")
     return segments.feature_table(FeatureSpace.fit(profiles).points(profiles))
 
 
-def select_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_cluster_count(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Compare inertia and silhouette for two to nine rider clusters, and mark the best number."""
-    return segments.select_model(_profiles(Tables(spark, data_dir), "inner")).scores
+    return segments.select_model(_profiles(Tables(spark, data_dir, period), "inner")).scores
 
 
-def cluster_centroids(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+def cluster_centroids(spark: SparkSession, data_dir: str, k: int = 4, period: Period = ALL_TIME) -> DataFrame:
     """Cluster the riders, and describe each cluster by its size and its centre in original units."""
-    profiles = _profiles(Tables(spark, data_dir), "inner")
+    profiles = _profiles(Tables(spark, data_dir, period), "inner")
     return segments.cluster_centroids(SegmentModel.fit(profiles, k).assign(profiles))
 
 
-def train_user_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_user_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = ALL_TIME
+) -> DataFrame:
     """Choose the number of clusters and save the model, its scores and its centres; return each rider's cluster."""
     folder = output_folder(spark, output_dir, "user-segments")
-    profiles = _profiles(Tables(spark, data_dir), "inner")
+    profiles = _profiles(Tables(spark, data_dir, period), "inner")
     k, model, scores = segments.select_model(profiles)
     assigned = materialize(model.assign(profiles))
     concurrently(
@@ -163,13 +170,14 @@ def segment_and_outlier_report(
     segment_names: Sequence[str] = segments.SEGMENT_NAMES,
     segment_by: SegmentMethod = "clusters",
     flag_by: OutlierMethod = "forest",
+    period: Period = ALL_TIME,
 ) -> DataFrame:
     """Write the segmentation dashboard's tables, replacing the last report; return each user's segment and outliers.
 
     Models that the training jobs saved in ``model_dir`` are used as they are; a missing one is fitted afresh.
     Segmenting by ``rules`` and flagging by interquartile ``fences`` need no model.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period)
     events = tables.events()
     folder = output_folder(spark, output_dir, "segment-report")
     scored, segmented = concurrently(

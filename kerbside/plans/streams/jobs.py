@@ -121,8 +121,8 @@ def stream_vectors_with_late_drop(
 
 def backfill_user_vectors(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Compute the consumer's ten-second user vectors for the stored log, in one batch."""
-    tables = Tables(spark, data_dir)
-    return vectors.described_vectors(tables.events(period), tables.read_or_empty("users_static"))
+    tables = Tables(spark, data_dir, period)
+    return vectors.described_vectors(tables.events(), tables.read_or_empty("users_static"))
 
 
 def upsert_latest_user_vectors(spark: SparkSession, data_dir: str, options: StreamOptions = RUN_ONCE) -> DataFrame:

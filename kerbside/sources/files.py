@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -31,6 +32,7 @@ CSV_OPTIONS = {
 # CSV with line breaks inside values cannot be split for reading, so no file may grow very large.
 _CSV_ROWS_PER_FILE = 1_000_000
 
+# Each extension's source and options, from the format whose columns are cheapest to find out to the dearest.
 _FORMATS = {
     "parquet": ("parquet", {"mergeSchema": "true"}),
     "avro": (avro.FILE_FORMAT, {}),
@@ -96,14 +98,20 @@ class Scan(NamedTuple):
     skipped_files: DataFrame
 
 
-def _columns_present(spark: SparkSession, path: str, extension: str, wanted: StructType) -> set[str]:
-    present = set(_reader(spark, extension).load(path).columns)
-    unseen = [name for name in wanted.names if name not in present]
-    if extension == "avro" and unseen:
+def _columns_absent(spark: SparkSession, path: str, extension: str, wanted: StructType) -> StructType:
+    """The part of ``wanted`` that none of the files of this format has."""
+    if extension == "json":
+        # Finding the keys takes a full parse. Most often a search of the text shows that none can be among the wanted.
+        hints = [F.col("value").contains(hint) for hint in ("\\u00", *[f'"{name}"' for name in wanted.names])]
+        if not spark.read.text(path, pathGlobFilter="*.json").where(reduce(or_, hints)).count():
+            return wanted
+    present = _reader(spark, extension).load(path).columns
+    absent = [field for field in wanted if field.name not in present]
+    if extension == "avro" and absent:
         # Spark takes the schema from a single Avro file; the others may hold more.
-        counts = read_files(spark, path, extension, wanted).agg(*map(F.count, unseen)).first()
-        present |= {name for name, count in zip(unseen, counts) if count}
-    return present
+        counts = read_files(spark, path, extension, wanted).agg(*[F.count(field.name) for field in absent]).first()
+        absent = [field for field, count in zip(absent, counts) if not count]
+    return StructType(absent)
 
 
 def scan_files(
@@ -127,10 +135,11 @@ def scan_files(
     if skipped := files_by_format.pop(None, 0):
         log.warning("Skipped %d files of unknown format in %s", skipped, path)
 
-    formats = sorted(files_by_format)
-    present = set().union(*concurrently(spark, *[partial(_columns_present, spark, path, f, wanted) for f in formats]))
+    formats, absent = [name for name in _FORMATS if name in files_by_format], wanted
+    for name in formats:
+        absent = _columns_absent(spark, path, name, absent) if absent.names else absent
     parts = [read_files(spark, path, name, wanted).withColumn("source_format", F.lit(name)) for name in formats]
-    found = union_batches(empty_frame(spark, labelled), *parts).drop(*set(wanted.names) - present)
+    found = union_batches(empty_frame(spark, labelled), *parts).drop(*absent.names)
     rows = conform_columns(found, wanted, defaults).select(*labelled.names)
     return Scan(rows, listing.where(F.col("format").isNull()).select("path"))
 

@@ -25,10 +25,11 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The bytes in the file at ``path``; ``None`` if there is a folder or nothing."""
+def row_group_sizes(spark: SparkSession, path: str, at_most: int) -> list[int] | None:
+    """The rows in each row group of a Parquet file; ``None`` if it has more than ``at_most``, or is no single file."""
     file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
+    if not file_system.isFile(location):
         return None
-    status = file_system.getFileStatus(location)
-    return status.getLen() if status.isFile() else None
+    footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(file_system.getConf(), location)
+    groups = footer.getBlocks()
+    return [group.getRowCount() for group in groups] if len(groups) <= at_most else None

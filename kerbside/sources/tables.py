@@ -16,21 +16,22 @@ from kerbside.operators.prepare import ALL_TIME, Period, filter_period, flatten_
 from kerbside.session import batch_bytes, tune
 from kerbside.sources import paths
 
-# A file of this size per core has enough row groups to keep all cores busy.
-_AMPLE_BYTES_PER_CORE = 4 * 2**20
-_MIN_BYTES_PER_TASK = 2**18
+# Spreading a table costs a shuffle, so it must put several times as many cores to work, each on enough rows.
+_MIN_SPREAD_GAIN = 4
+_MIN_ROWS_PER_TASK = 4000
 
 
 @dataclass(frozen=True)
 class Tables:
     """The tables in ``folder``, under their declared schemas. Opening them also applies :func:`session.tune`.
 
-    A job that does much work on each row should set ``spread``: a table that is one small file, and so would be read
-    by just a task or two, is then dealt out to all cores. Larger tables are never shuffled for this.
+    Of the stored ride log, only the events within ``period`` are read. A job that does much work on each row should
+    set ``spread``: a table that is a single file of too few row groups to keep the cores busy is then dealt out.
     """
 
     spark: SparkSession
     folder: str
+    period: Period = ALL_TIME
     spread: bool = False
 
     def __post_init__(self) -> None:
@@ -42,19 +43,20 @@ class Tables:
     def has(self, table: str) -> bool:
         return paths.exists(self.spark, self.path(table))
 
-    def _scan(self, path: str, schema: StructType, period: Period) -> DataFrame:
-        return filter_period(self.spark.read.schema(schema).parquet(path), period).select(*schema.names)
+    def _scan(self, table: str, path: str, schema: StructType) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(path)
+        return (filter_period(rows, self.period) if table == "ride_events" else rows).select(*schema.names)
 
     def _dealt_out(self, rows: DataFrame, table: str) -> DataFrame:
-        size = self.spread and paths.file_size(self.spark, self.path(table))
         cores = self.spark.sparkContext.defaultParallelism
-        if not size or not 2 * _MIN_BYTES_PER_TASK <= size < cores * _AMPLE_BYTES_PER_CORE:
+        groups = self.spread and paths.row_group_sizes(self.spark, self.path(table), cores // _MIN_SPREAD_GAIN)
+        if not groups:
             return rows
-        return rows.repartition(min(cores, size // _MIN_BYTES_PER_TASK))
+        tasks = min(cores, sum(groups) // _MIN_ROWS_PER_TASK)
+        return rows.repartition(tasks) if tasks > len(groups) else rows
 
-    def read(self, table: str, period: Period = ALL_TIME) -> DataFrame:
-        """The table as it is stored. Only ``ride_events`` can be limited to a ``period``."""
-        return self._dealt_out(self._scan(self.path(table), schemas.TABLES[table], period), table)
+    def read(self, table: str) -> DataFrame:
+        return self._dealt_out(self._scan(table, self.path(table), schemas.TABLES[table]), table)
 
     def read_if_present(self, table: str) -> DataFrame | None:
         return self.read(table) if self.has(table) else None
@@ -75,21 +77,21 @@ class Tables:
     def _has_log(self, log: str) -> bool:
         return paths.exists(self.spark, f"{self.folder}/{log}")
 
-    def _flat(self, table: str, log: str, flatten: Callable[[DataFrame], DataFrame], period: Period) -> DataFrame:
+    def _flat(self, table: str, log: str, flatten: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if self.has(table) or not self._has_log(log):
-            return flatten(self.read(table, period))
-        return self._scan(f"{self.folder}/{log}", flatten(self.read_or_empty(table)).schema, period)
+            return flatten(self.read(table))
+        return self._scan(table, f"{self.folder}/{log}", flatten(self.read_or_empty(table)).schema)
 
-    def events(self, period: Period = ALL_TIME) -> DataFrame:
+    def events(self) -> DataFrame:
         """The ride log with its 40 flat fields."""
-        return self._flat("ride_events", "rides", flatten_rides, period)
+        return self._flat("ride_events", "rides", flatten_rides)
 
     def event_stream(self) -> DataFrame:
         return flatten_rides(self.stream("ride_events"))
 
     def venues(self) -> DataFrame:
         """The venue events with their 16 flat fields."""
-        return self._flat("venue_events", "venues", flatten_venues, ALL_TIME)
+        return self._flat("venue_events", "venues", flatten_venues)
 
     def venues_so_far(self) -> DataFrame:
         """Like :meth:`venues`, but empty while there are none yet."""

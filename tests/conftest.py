@@ -25,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings | Recorder.settings(tmp_path_factory.mktemp("event-log")))
+    session = build_session("local[8]", settings | Recorder.settings(tmp_path_factory.mktemp("event-log")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

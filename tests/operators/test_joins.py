@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.operators import joins
 from kerbside.operators.skew import find_hot_keys, with_serial
-from tests.support.compare import as_tuples, assert_same_rows
+from tests.support.compare import as_tuples, as_values, assert_same_rows
 from tests.support.rows import at, columns
 
 ROWS = 12_000
@@ -67,6 +67,15 @@ def test_many_to_many_join_spreads_exact_copies(spark, as_if_huge, configure, re
     assert recorder.largest_shuffle_read() < ROWS / 3
 
 
+def test_many_to_many_join_spreads_the_pairs_of_a_key_that_is_light_on_both_sides(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    side = spark.range(40_000, numPartitions=4).select(F.greatest(F.col("id") - 1000, F.lit(0)).alias("key"))
+    pairs = joins.many_to_many_join(side, side, ["key"])
+    per_task = as_values(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 1001**2 + 38_999
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_broadcast_goes_by_measured_size_and_not_by_file_size(spark, tmp_path, configure, recorder):
     spark.range(2000).select("id", F.repeat(F.lit("x"), 1000).alias("text")).write.parquet(str(tmp_path / "table"))
     compressible = spark.read.parquet(str(tmp_path / "table"))

@@ -6,6 +6,7 @@ import logging
 import pytest
 
 from kerbside import steps
+from kerbside.operators.prepare import Period
 from kerbside.plans.carbon import jobs as carbon
 from kerbside.plans.catalogue import all_jobs
 from kerbside.plans.definitions import has_sql_definition, sql_definition
@@ -15,7 +16,8 @@ from kerbside.plans.riders.jobs import segment_and_outlier_report
 from kerbside.schemas import DIMENSIONS
 from kerbside.sources.tables import Tables
 from tests.support.compare import as_mapping, as_values, assert_same_rows, run_sql
-from tests.support.rows import add_file, event
+from tests.support.odd_data import odd_tables
+from tests.support.rows import MONDAY, add_file, event, write_data_set
 
 # For each report, its tables that equal the result of a job, and its other tables.
 REPORTS = {
@@ -128,3 +130,11 @@ def test_each_row_travels_as_avro_or_is_quarantined(spark, odd_dir, tmp_path):
 @pytest.mark.parametrize("name", [name for name in all_jobs() if not has_sql_definition(name)])
 def test_jobs_without_sql_run_on_empty_tables(spark, empty_dir, name):
     assert len(all_jobs()[name](spark, empty_dir).collect()) == (3 if name == "approx_outlier_bounds" else 0)
+
+
+@pytest.mark.parametrize("name", ["ride_status_counts", "emissions_by_weekday", "driver_tier_summary", "user_features"])
+def test_a_job_for_a_period_equals_the_job_on_those_days_alone(spark, odd_dir, tmp_path, name):
+    tables, day = odd_tables(), MONDAY.date()
+    that_day = [row for row in tables["ride_events"] if row["timestamp"].date() == day]
+    expected = run_sql(sql_definition(name), write_data_set(tmp_path, tables | {"ride_events": that_day}))
+    assert_same_rows(all_jobs()[name](spark, odd_dir, period=Period(day, day)), expected)

@@ -28,7 +28,7 @@ EVENTS = [event(ride_id, steps.REQUESTED, second) for ride_id, second in SECONDS
 )
 def test_a_period_includes_its_first_and_last_day(spark, tmp_path, period, expected):
     add_file(tmp_path, "ride_events", *EVENTS)
-    assert as_values(Tables(spark, str(tmp_path)).events(period), "ride_id") == expected
+    assert as_values(Tables(spark, str(tmp_path), period).events(), "ride_id") == expected
 
 
 def test_the_days_outside_a_period_are_not_opened(spark, tmp_path):
@@ -37,7 +37,7 @@ def test_the_days_outside_a_period_are_not_opened(spark, tmp_path):
     (monday,) = tmp_path.glob(f"rides/event_date={MONDAY.date()}/*/*.parquet")
     # Deliberately corrupted for the test, so that reading it would fail.
     monday.write_text("not Parquet")
-    assert as_values(Tables(spark, str(tmp_path)).events(Period(TUESDAY, TUESDAY)), "ride_id") == ["first", "last"]
+    assert as_values(Tables(spark, str(tmp_path), Period(TUESDAY, TUESDAY)).events(), "ride_id") == ["first", "last"]
 
 
 def test_a_partitioned_table_has_just_its_declared_columns(spark, tmp_path):
@@ -49,9 +49,9 @@ def test_a_partitioned_table_has_just_its_declared_columns(spark, tmp_path):
     assert_same_rows(jobs.live_requested_rides(spark, str(tmp_path)), tables.events())
 
 
-def test_only_a_small_single_file_is_spread(spark, sample_dir, odd_dir):
+def test_only_a_single_file_with_large_row_groups_is_spread(spark, sample_dir, odd_dir):
     def busy_tasks(data_dir, table, spread):
-        rows = Tables(spark, data_dir, spread).read(table)
+        rows = Tables(spark, data_dir, spread=spread).read(table)
         return len(set(as_values(rows.selectExpr("spark_partition_id() AS task"), "task")))
 
     assert busy_tasks(sample_dir, "ride_events", spread=True) > busy_tasks(sample_dir, "ride_events", spread=False)
