@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.numeric import or_else
-from kerbside.operators.frames import few_labels
+from kerbside.operators.frames import few_labels, one_row
 from kerbside.operators.joins import lookup_join
 from kerbside.operators.ordering import number_rows
 
@@ -23,8 +23,10 @@ class Codebook:
     """
 
     def __init__(self, levels: DataFrame):
-        self.levels = levels
-        self._inline = few_labels(levels, "level", _MAX_INLINE_LEVELS)
+        few = few_labels(levels, "level", _MAX_INLINE_LEVELS)
+        self._inline = None if few is None else F.lit(few).cast("array<string>")
+        # Saving known levels should not scan the training rows for them again.
+        self.levels = levels if few is None else one_row(levels.sparkSession, level=F.explode(self._inline))
 
     @classmethod
     def fit(cls, rows: DataFrame, column: str) -> "Codebook":
@@ -37,8 +39,7 @@ class Codebook:
     def encode(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Put the code of ``column`` into ``name``. A null label stays null."""
         if self._inline is not None:
-            position = F.nullif(F.array_position(F.lit(self._inline).cast("array<string>"), F.col(column)), F.lit(0))
-            size = len(self._inline)
+            position, size = F.nullif(F.array_position(self._inline, F.col(column)), F.lit(0)), F.size(self._inline)
         else:
             numbered = number_rows(self.levels.toDF("_level"), "_position", ["_level"])
             rows = lookup_join(rows.withColumn("_level", F.col(column)), numbered, ["_level"])

@@ -1,7 +1,5 @@
 """Where rides go: trip geometry, city zones and the flows between them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from kerbside.operators.prepare import events_of_type
 
 NO_ZONE = "none"
 
+_ENDS = ("pickup", "dropoff")
 _AXES = ("x", "y", "z")
 _CUBES_PER_RADIUS = 2
 _SMALLEST_CUBE_KM = 0.1
@@ -53,28 +52,26 @@ def _zones_by_cube(zones: DataFrame, cube_km: float) -> Lookup:
     return Lookup.computed(by_cube.agg(F.sort_array(F.collect_list("zone")).alias("_zones")), ["_cube"])
 
 
-def _first_zone(candidates: str, position: str) -> Column:
+def _first_zone(end: str) -> Column:
     def contains(zone: Column) -> Column:
-        offsets = [F.col(position)[axis] - zone["centre"][axis] for axis in _AXES]
+        offsets = [F.col(f"_{end}_position")[axis] - zone["centre"][axis] for axis in _AXES]
         return F.sqrt(sum(offset * offset for offset in offsets)) <= zone["chord"]
 
-    return or_else(F.get(F.filter(candidates, contains), 0)["zone_key"], NO_ZONE)
+    return or_else(F.get(F.filter(f"_{end}_zones", contains), 0)["zone_key"], NO_ZONE).alias(f"{end}_zone")
 
 
-def assign_zones(events: DataFrame, zones: DataFrame, ends: Sequence[str] = ("pickup", "dropoff")) -> DataFrame:
+def assign_zones(events: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``pickup_zone`` and ``dropoff_zone``; ``none`` for a point that is unknown or in no zone.
 
     Zones are circles that may overlap. The lowest ``priority`` wins, then the smallest key, not the nearest centre.
     """
     cube_km = max((zones.agg(F.max("radius")).first()[0] or 0.0) / _CUBES_PER_RADIUS, _SMALLEST_CUBE_KM)
-    index = _zones_by_cube(zones, cube_km)
-    positions = {f"{end}_zone": f"_{end}_position" for end in ends}
-    for end, (name, position) in zip(ends, positions.items()):
-        cube = F.xxhash64(*[F.floor(F.col(position)[axis] / cube_km) for axis in _AXES])
-        placed = events.withColumn(position, _position(Point.named(end))).withColumn("_cube", cube)
-        events = index.join(placed).drop("_cube").withColumnRenamed("_zones", name)
-    chosen = {name: _first_zone(name, position) for name, position in positions.items()}
-    return events.withColumns(chosen).drop(*positions.values())
+    index, placed = _zones_by_cube(zones, cube_km), events
+    for end in _ENDS:
+        cube = F.xxhash64(*[F.floor(F.col(f"_{end}_position")[axis] / cube_km) for axis in _AXES])
+        placed = placed.withColumn(f"_{end}_position", _position(Point.named(end))).withColumn("_cube", cube)
+        placed = index.join(placed).withColumnRenamed("_zones", f"_{end}_zones")
+    return placed.select(*events.columns, *map(_first_zone, _ENDS))
 
 
 def zone_flows(events: DataFrame, zones: DataFrame) -> DataFrame:

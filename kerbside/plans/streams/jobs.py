@@ -85,7 +85,7 @@ def stream_consumer_job(
     job = start_consumer(
         options.messages(tables),
         venues,
-        tables.read_if_present("users_static"),
+        partial(tables.read_or_empty, "users_static"),
         options.mirrored(spark, mirror_dir),
         ride_encoding=options.encoding,
         venue_encoding=venue_encoding,
@@ -104,7 +104,7 @@ def stream_vectors_with_late_drop(
 
     ``dropped_events``, the same in every row, is their number in this run. An event is late if it trails the newest
     one of an earlier batch. Without a live topic, the stored messages are replayed in order of arrival, in
-    ``instalments`` batches.
+    ``instalments`` batches; a replay cannot be resumed, and needs a new ``output_dir``.
     """
     tables, destination = Tables(spark, data_dir), options.destination(spark)
     users = tables.read_or_empty("users_static")
@@ -128,7 +128,7 @@ def backfill_user_vectors(spark: SparkSession, data_dir: str, period: Period = A
 def upsert_latest_user_vectors(spark: SparkSession, data_dir: str, options: StreamOptions = RUN_ONCE) -> DataFrame:
     """Keep one current profile per rider as events arrive, then overwrite a consolidated snapshot of them."""
     tables, destination = Tables(spark, data_dir), options.destination(spark)
-    users = tables.read_or_empty("users_static")
+    users = partial(tables.read_or_empty, "users_static")
     job = vectors.start_user_profiles(options.events(tables), tables.venues_so_far(), users, destination)
     profiles = job.wait().read("profiles")
     if not options.read_only:

@@ -1,9 +1,9 @@
 """The whole consumer: from the ride and venue topics to flat logs, enriched events and user vectors."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from kerbside import schemas
-from kerbside.operators.frames import empty_frame
 from kerbside.sources.messages import Encoding
 from kerbside.streaming.ingest import EnrichedRides, flat_message_schema, start_ride_ingest, start_venue_ingest
 from kerbside.streaming.runtime import Destination, StreamJob
@@ -13,14 +13,14 @@ from kerbside.streaming.vectors import UserVectors
 def start_consumer(
     ride_messages: DataFrame,
     venues: DataFrame,
-    users: DataFrame | None,
+    known_users: Callable[[], DataFrame],
     destination: Destination,
     ride_encoding: Encoding = "json",
     venue_encoding: Encoding | None = None,
 ) -> StreamJob:
     """Keep ``rides``, ``venues`` and ``user_vectors``, all mirrored, as well as ``enriched`` and the quarantines.
 
-    Each topic is read and decoded once, however many tables it feeds. Without ``users`` the demographics are null.
+    Each topic is read and decoded once, however many tables it feeds. ``known_users`` gives the demographics.
     ``venues`` is a stream of nested events or, if ``venue_encoding`` is given, of topic messages.
     """
     spark = ride_messages.sparkSession
@@ -28,7 +28,7 @@ def start_consumer(
     try:
         events = flat_message_schema(spark)
         enriched = EnrichedRides(spark, destination, events, venue_job.tables["venues"])
-        vectors = UserVectors(empty_frame(spark, schemas.USER_STATIC) if users is None else users, destination, events)
+        vectors = UserVectors(spark, destination, events, known_users)
         # The first rides should already see the venues that are waiting on their topic.
         venue_job.catch_up()
         ride_job = start_ride_ingest(ride_messages, destination, enriched.write, vectors.write, encoding=ride_encoding)

@@ -26,6 +26,10 @@ class StreamOptions:
     every: str | None = None
     read_only: bool = False
 
+    def __post_init__(self) -> None:
+        if self.read_only and not self.output_dir:
+            raise ValueError("read_only needs the output_dir of the job whose table is to be read.")
+
     def messages(self, tables: Tables) -> DataFrame:
         """The stream of raw ride messages."""
         return self.topic.stream(tables.spark) if self.topic else tables.stream("ride_messages")

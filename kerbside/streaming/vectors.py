@@ -1,6 +1,8 @@
 """What each rider is doing: a vector per ten-second window, and one current profile. Repeats count again."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +16,7 @@ from kerbside.operators.riders import (
     demographics_lookup,
     live_user_features,
 )
+from kerbside.schemas import USER_STATIC
 from kerbside.sources.messages import Encoding, ride_events
 from kerbside.streaming.runtime import Destination, StreamJob, cached, sink_batches
 from kerbside.streaming.tables import BATCH_ID, MergedTable, latest_per
@@ -86,23 +89,31 @@ def merge_vectors(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*_KEYS).agg(*named(**measures))
 
 
-def _with_demographic_fields(schema: StructType, users: DataFrame) -> StructType:
-    return StructType([*schema, *users.select(*DEMOGRAPHICS).schema])
+def _with_demographic_fields(schema: StructType) -> StructType:
+    return StructType([*schema, *[USER_STATIC.toNullable()[name] for name in DEMOGRAPHICS]])
+
+
+def _write_described(changes: DataFrame, users: DataFrame, table: MergedTable, batch_id: int) -> None:
+    with cached(changes) as changed:
+        table.write(demographics_lookup(users).join(changed, sift=True), batch_id)
 
 
 class UserVectors:
-    """The mirrored table of window vectors with demographics. A late event corrects its window; no state is kept."""
+    """The mirrored table of window vectors with demographics. A late event corrects its window; no state is kept.
 
-    def __init__(self, users: DataFrame, destination: Destination, events: StructType):
-        spark = users.sparkSession
-        schema = _with_demographic_fields(window_vectors(empty_frame(spark, events)).schema, users)
+    ``known_users`` is asked anew for each batch, so people who sign up meanwhile need no restart.
+    """
+
+    def __init__(
+        self, spark: SparkSession, destination: Destination, events: StructType, known_users: Callable[[], DataFrame]
+    ):
+        schema = _with_demographic_fields(window_vectors(empty_frame(spark, events)).schema)
         path, mirrors = destination.path("user_vectors"), destination.mirrors("user_vectors")
         self.table = MergedTable(spark, path, schema, merge_vectors, mirrors)
-        self.users = demographics_lookup(users)
+        self.known_users = known_users
 
     def write(self, events: DataFrame, batch_id: int) -> None:
-        with cached(window_vectors(events)) as vectors:
-            self.table.write(self.users.join(vectors, sift=True), batch_id)
+        _write_described(window_vectors(events), self.known_users(), self.table, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*VECTOR_COLUMNS)
@@ -124,15 +135,18 @@ def final_vectors(
     return described_vectors(needed.dropDuplicates(["message_id", "timestamp"]), users)
 
 
-def start_user_profiles(events: DataFrame, venues: DataFrame, users: DataFrame, destination: Destination) -> StreamJob:
-    """Keep one current row per rider in ``profiles``. The state is one row of running aggregates per rider."""
+def start_user_profiles(
+    events: DataFrame, venues: DataFrame, known_users: Callable[[], DataFrame], destination: Destination
+) -> StreamJob:
+    """Keep one current row per rider in ``profiles``. The state is one row of running aggregates per rider.
+
+    ``venues`` are read once, at the start. A rider's demographics are looked up whenever their row changes.
+    """
     features = live_user_features(events, venues)
-    schema = _with_demographic_fields(features.schema, users)
+    schema = _with_demographic_fields(features.schema)
     profiles = MergedTable(events.sparkSession, destination.path("profiles"), schema, latest_per("user_id"))
-    people = demographics_lookup(users)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changed:
-            profiles.write(people.join(changed, sift=True), batch_id)
+        _write_described(batch, known_users(), profiles, batch_id)
 
     return sink_batches(features, destination, "profiles", upsert, profiles.read, mode="update")

@@ -10,11 +10,12 @@ from kerbside.sources.messages import publish_events
 from kerbside.sources.tables import Tables
 from kerbside.sources.topics import FolderTopic
 from kerbside.streaming import ingest
+from kerbside.streaming.consumer import start_consumer
 from kerbside.streaming.options import StreamOptions
 from kerbside.streaming.rides import start_ride_status
 from kerbside.streaming.runtime import Destination, sink_console, sink_memory
 from tests.support.compare import as_mapping, as_tuples, as_values, assert_same_rows
-from tests.support.rows import add_file, event, frame, message, place, venue
+from tests.support.rows import add_file, at, event, frame, message, place, venue
 
 HALL = (40.5, -3.5)
 
@@ -124,3 +125,16 @@ def test_a_change_of_vehicle_applies_to_the_emissions_of_later_rides(spark, tmp_
         add_file(tmp_path, "ride_events", event("r", steps.COMPLETED, driver_id="d", distance_km=10.0))
         emissions = jobs.stream_hourly_emissions(spark, str(tmp_path), options)
     assert as_mapping(emissions, "powertrain", "total_grams") == {"Unknown": 1800, "Electric": 1240}
+
+
+def test_someone_who_signs_up_while_the_consumer_runs_is_described_from_then_on(spark, tmp_path):
+    add_file(tmp_path, "ride_messages", message(event("r", steps.REQUESTED)))
+    add_file(tmp_path, "venue_events")
+    tables, live = Tables(spark, str(tmp_path)), Destination(str(tmp_path / "output"), every="100 milliseconds")
+    streams = tables.stream("ride_messages"), tables.stream("venue_events")
+    with start_consumer(*streams, lambda: tables.read_or_empty("users_static"), live) as job:
+        job.catch_up()
+        add_file(tmp_path, "users_static", {"user_id": "u", "age": 30})
+        add_file(tmp_path, "ride_messages", message(event("r", steps.STARTED, 60)))
+        job.catch_up()
+        assert as_mapping(job.read("user_vectors"), "window_start", "age") == {at(0): None, at(60): 30}

@@ -44,3 +44,8 @@ def test_a_result_is_saved_and_shown(spark, tmp_path, capsys, monkeypatch):
     cli.main(["open_rides", str(tmp_path), "--save", str(tmp_path / "result")])
     assert "unfinished" in capsys.readouterr().out
     assert as_values(spark.read.parquet(str(tmp_path / "result")), "ride_id") == ["unfinished"]
+
+
+def test_reading_a_streams_table_needs_its_folder():
+    with pytest.raises(ValueError, match="output_dir"):
+        cli.job_arguments(cli.build_parser().parse_args(["stream_ride_status", "data", "--read-only"]))
