@@ -1,33 +1,33 @@
 """k-means for many values of k and many starts at once.
 
 Choosing k from 2 to 9 with ten starts each takes 80 fits. Run one after another, as MLlib would, each scans the data
-dozens of times. Here every start is first worked out on a small weighted summary of the points. One scan then compares
-all starts on the whole table, and the best for each k take their Lloyd steps on it together: one scan per step,
-returning a few sums per cluster.
+dozens of times. Here all fits share each scan, both while they are seeded and for every Lloyd step, and a scan returns
+only a few sums per cluster. Every start runs on all points until it has converged; only then are the starts compared.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.ml.vectors import FEATURES, as_matrix, in_tasks_by, uniform_draw
+from kerbside.ml.vectors import FEATURES, as_matrix
 from kerbside.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# About this many points, at most, make up the summary on which the starts are worked out.
-SEEDING_SAMPLE = 8192
+# After a first point, k-means|| draws from all points this often, each time this many candidates per wanted centre.
+SEEDING_PASSES, OVERSAMPLING = 2, 6
 MAX_STEPS = 300
 # A start has converged when moving the centres to their means would save less than this share of the inertia.
 TOLERANCE = 1e-5
 # The squared distance that rounding alone can put between equal points and their mean.
 _ROUNDING_COST = 1e-18
+# A centre that keeps its direction moves this many times the way to its mean. Below 2, that still lowers the inertia.
+_LONG_STRIDE = 1.9
 
 
 @dataclass(frozen=True)
@@ -58,15 +58,14 @@ class Clustering:
         """By how much each cluster's cost would fall if its centre moved to its mean."""
         return self.sizes * ((self.means - self.centres) ** 2).sum(axis=1)
 
-    def inertia_about_means(self) -> float:
-        return self.inertia - float(self.possible_savings().sum())
-
     def has_converged(self) -> bool:
         return self.is_exact() or (self.sizes.all() and self.possible_savings().sum() <= TOLERANCE * self.inertia)
 
-    def next_centres(self, worst_served: np.ndarray) -> np.ndarray:
-        """The means, except that one empty cluster moves to the point that is farthest from its centre."""
-        centres = self.means.copy()
+    def next_centres(self, worst_served: np.ndarray, previous: np.ndarray) -> np.ndarray:
+        """The means, or beyond them. One empty cluster moves to the point that is farthest from its centre."""
+        moves = self.means - self.centres
+        is_drifting = (moves * (self.centres - previous)).sum(axis=1, keepdims=True) > 0
+        centres = np.where(is_drifting, self.centres + _LONG_STRIDE * moves, self.means)
         centres[np.flatnonzero(self.sizes == 0)[:1]] = worst_served
         return centres
 
@@ -112,33 +111,57 @@ def _first_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.r
         state = Clustering.from_totals(centres, totals)
         if state.has_converged():
             break
-        centres = state.next_centres(points[costs.argmax()])
+        centres = state.next_centres(points[costs.argmax()], centres)
     return centres
 
 
-def _summary(points: DataFrame, key: str, seed: int) -> DataFrame:
-    """A lightweight coreset (Bachem, Lucic and Krause, 2018), as ``draw``, ``weight`` and ``features``.
+def _scrambled(hashes: np.ndarray, salt: int) -> np.ndarray:
+    """Fresh random bits from each point's hash, so that no draw depends on row order or partitioning (SplitMix64)."""
+    bits = hashes.view(np.uint64) + np.uint64((salt + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits = (bits ^ bits >> shift) * np.uint64(factor)
+    return bits ^ bits >> 31
 
-    A point's chance of being drawn grows with its squared distance from the origin, which is the mean of standardised
-    features. A uniform sample would miss the rare, far-off points that deserve a cluster of their own.
-    """
-    remoteness = F.aggregate(FEATURES, F.lit(0.0), lambda partial, value: partial + value * value)
-    count, total = points.agg(F.count("*"), F.sum(remoteness)).first()
-    chance = F.least(SEEDING_SAMPLE * (1 / max(count, 1) + remoteness / (total or 1.0)) / 2, F.lit(1.0))
-    draw = uniform_draw(key, F.lit(seed))
-    return points.where(draw < chance).select(draw.alias("draw"), (1 / chance).alias("weight"), FEATURES)
 
+def _draw_more(points: DataFrame, luck: Column, drawn: list[list], count: int) -> list[list]:
+    """Add up to ``count`` points to those ``drawn`` for each start, with odds by their squared distance to them.
 
-def _seed(points: DataFrame, key: str, ks: Sequence[int], starts: int, seed: int) -> list[np.ndarray]:
-    def seed_start(summary: pa.Table) -> pa.Table:
-        summary = summary.sort_by("draw")
-        start, sample, weights = summary["start"][0].as_py(), as_matrix(summary[FEATURES]), summary["weight"].to_numpy()
-        centres = [_first_centres(sample, weights, k, np.random.default_rng([seed, start, k])).ravel() for k in ks]
-        return pa.table({"k": list(ks), "start": [start] * len(ks), "centres": centres})
+    Every point enters one of ``count`` races, with an exponential time divided by its odds. The winners are drawn.
+    """
 
-    copies = _summary(points, key, seed).withColumn("start", F.explode(F.lit(list(range(starts)))))
-    seeded = in_tasks_by(copies, "start", starts).applyInArrow(seed_start, "k long, start long, centres array<double>")
-    return [np.reshape(centres, (k, -1)) for k, _, centres in sorted(seeded.collect())]
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            matrix = as_matrix(batch[FEATURES])
+            for start, known in enumerate(drawn):
+                odds = _assign(matrix, np.array(known))[1] if known else np.ones(len(matrix))
+                runners = np.flatnonzero(odds)
+                bits = _scrambled(batch["luck"].to_numpy()[runners], start)
+                times = -np.log(((bits >> 32) + 0.5) / 2**32) / odds[runners]
+                by_time = np.argsort(times)
+                races, firsts = np.unique((bits[by_time] % count).astype(np.int64), return_index=True)
+                winners = by_time[firsts]
+                columns = np.full(len(races), start), races, times[winners], batch[FEATURES].take(runners[winners])
+                yield pa.record_batch(list(columns), ["start", "race", "time", FEATURES])
+
+    runners = points.select(luck.alias("luck"), FEATURES)
+    finishes = runners.mapInArrow(race, f"start long, race long, time double, {FEATURES} array<double>")
+    winners = sorted(finishes.groupBy("start", "race").agg(F.min(F.struct("time", FEATURES))[FEATURES]).collect())
+    return [known + [point for owner, _, point in winners if owner == start] for start, known in enumerate(drawn)]
+
+
+def seed_centres(points: DataFrame, key: str, ks: Sequence[int], starts: int, seed: int) -> list[np.ndarray]:
+    """The first centres of every k and start, by k-means|| (Bahmani et al., 2012) over all points."""
+    drawn = [[] for _ in range(starts)]
+    for number, count in enumerate([1] + [OVERSAMPLING * max(ks)] * SEEDING_PASSES):
+        drawn = _draw_more(points, F.xxhash64(key, F.lit(seed), F.lit(number)), drawn, count)
+        if not any(drawn):
+            return []
+    cells = [clustering.ordered_by(0) for clustering, _ in _lloyd_pass(points, list(map(np.array, drawn)))]
+    return [
+        _first_centres(cell.means, cell.sizes, k, np.random.default_rng([seed, start, k]))
+        for k in ks
+        for start, cell in enumerate(cells)
+    ]
 
 
 def _lloyd_pass(points: DataFrame, models: list[np.ndarray]) -> list[tuple[Clustering, np.ndarray]]:
@@ -175,25 +198,33 @@ def _lloyd_pass(points: DataFrame, models: list[np.ndarray]) -> list[tuple[Clust
     return [(Clustering.from_totals(centres, np.array(totals[m])), worst[m]) for m, centres in enumerate(models)]
 
 
+def converge(points: DataFrame, starts: Sequence[np.ndarray]) -> list[Clustering]:
+    """Take Lloyd steps from each set of centres until it has converged. All that still move share each scan."""
+    results: dict[int, Clustering] = {}
+    running = dict(enumerate(starts))
+    for _ in range(MAX_STEPS):
+        if not running:
+            break
+        stepped, running = zip(running, _lloyd_pass(points, list(running.values()))), {}
+        for number, (state, worst_served) in stepped:
+            if not state.has_converged():
+                running[number] = state.next_centres(worst_served, results.get(number, state).centres)
+            results[number] = state
+    return list(results.values())
+
+
 def fit_kmeans(
     points: DataFrame, key: str, ks: Sequence[int], starts: int = 10, seed: int = 42
 ) -> dict[int, Clustering]:
-    """For each k, the best of ``starts`` clusterings of all ``points``; nothing if there are none.
+    """For each k, the best of ``starts`` converged clusterings of all ``points``; nothing if there are none.
 
     ``points`` has a unique ``key`` and ``features``, and should be materialized. A cluster stays empty only if there
     are fewer than k distinct points.
     """
-    best: dict[int, Clustering] = {}
-    running = _seed(points, key, ks, starts, seed)
-    for _ in range(MAX_STEPS):
-        if not running:
-            break
-        results, running = _lloyd_pass(points, running), []
-        for k, rivals in groupby(results, key=lambda result: len(result[0].centres)):
-            best[k], worst_served = min(rivals, key=lambda result: result[0].inertia_about_means())
-            if not best[k].has_converged():
-                running.append(best[k].next_centres(worst_served))
-    return best
+    rivals = defaultdict(list)
+    for clustering in converge(points, seed_centres(points, key, ks, starts, seed)):
+        rivals[len(clustering.centres)].append(clustering)
+    return {k: min(clusterings, key=lambda clustering: clustering.inertia) for k, clusterings in rivals.items()}
 
 
 def silhouettes(points: DataFrame, clusterings: Sequence[Clustering]) -> list[float]:

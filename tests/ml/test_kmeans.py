@@ -28,7 +28,7 @@ def test_planted_clusters_are_found_and_place_unseen_points(spark):
 
 
 def test_centres_end_as_the_means_of_all_points_and_not_of_a_sample(spark):
-    points = np.random.default_rng(1).normal(size=(3 * kmeans.SEEDING_SAMPLE, 3))
+    points = np.random.default_rng(1).normal(size=(25_000, 3))
     found = kmeans.fit_kmeans(as_points(spark, points), "id", [4], starts=2)[4]
     labels = nearest(points, found.centres)
     means = np.array([points[labels == cluster].mean(axis=0) for cluster in range(4)])
@@ -37,8 +37,22 @@ def test_centres_end_as_the_means_of_all_points_and_not_of_a_sample(spark):
     assert (nearest(points, means) == labels).mean() > 0.99
 
 
-def test_a_lone_point_that_the_samples_miss_still_gets_its_cluster(spark):
-    points = np.zeros((20 * kmeans.SEEDING_SAMPLE, 1))
+def test_the_result_is_the_best_of_ten_starts_that_all_converged_on_all_points(spark):
+    random = np.random.default_rng(4)
+    points = random.normal(size=(16, 8))[random.integers(16, size=21_000)] * 1.5 + random.normal(size=(21_000, 8))
+    table = as_points(spark, points)
+    rivals = kmeans.converge(table, kmeans.seed_centres(table, "id", [5], starts=10, seed=42))
+    for rival in rivals:
+        labels = nearest(points, rival.centres)
+        means = np.array([points[labels == cluster].mean(axis=0) for cluster in range(5)])
+        assert rival.inertia == pytest.approx(((points - means[labels]) ** 2).sum(), rel=2 * kmeans.TOLERANCE)
+    inertias = sorted(rival.inertia for rival in rivals)
+    assert len(inertias) == 10 and inertias[-1] > 1.001 * inertias[0]
+    assert kmeans.fit_kmeans(table.repartition(3), "id", [5])[5].inertia == pytest.approx(inertias[0])
+
+
+def test_a_lone_point_among_copies_gets_its_cluster(spark):
+    points = np.zeros((165_000, 1))
     points[:3, 0] = 1, 2, 3
     found = kmeans.fit_kmeans(as_points(spark, points), "id", [4, 5], starts=1)
     assert [list(found[k].ordered_by(0).means.ravel()) for k in (4, 5)] == [[0, 1, 2, 3]] * 2
@@ -65,7 +79,7 @@ def test_silhouettes_equal_those_from_all_pairs(spark):
 
 
 def test_one_far_off_point_among_very_many_gets_a_cluster_of_its_own(spark):
-    points = np.random.default_rng(3).normal(size=(30 * kmeans.SEEDING_SAMPLE, 2))
+    points = np.random.default_rng(3).normal(size=(250_000, 2))
     points[7] = 5000, 0
     found = kmeans.fit_kmeans(as_points(spark, points), "id", [2], starts=2)[2].ordered_by(0)
     assert list(found.sizes) == [len(points) - 1, 1]
