@@ -22,6 +22,7 @@ ship_with_tasks(__name__)
 
 # What a path asks of a feature that it does not split on: lower bound, upper bound and share.
 _ANYTHING = (-np.inf, np.inf, 1.0)
+_LEAVES_AT_A_TIME = 16
 
 
 def _leaves(forest: Forest, tree: int, node: int, conditions: dict) -> Iterator[tuple[int, int, dict]]:
@@ -49,19 +50,37 @@ class Explainer:
         self._quadrature = list(zip((roots + 1) / 2, weights / 2))
         self.base_value = float(self._length @ self._share.prod(axis=0))
 
-    def explain(self, point: np.ndarray) -> np.ndarray:
-        values = point[self._feature]
-        gain = ((values > self._low) & (values <= self._high)) - self._share
+    def _table(self, leaves: slice) -> np.ndarray:
+        """For each leaf and each pattern of met conditions, what the leaf adds to the features on its path."""
+        width = len(self._share)
+        share = self._share[:, leaves, None]
+        gain = (np.arange(2**width) >> np.arange(width)[:, None, None] & 1) - share
         integral = np.zeros_like(gain)
         for t, weight in self._quadrature:
-            factors = self._share + t * gain
-            integral += weight * self._length * factors.prod(axis=0) / factors
-        return np.bincount(self._feature.ravel(), (gain * integral).ravel(), minlength=len(point))
+            factors = share + t * gain
+            integral += weight * factors.prod(axis=0) / factors
+        return (gain * integral * self._length[leaves, None]).reshape(width, -1)
+
+    def explain(self, points: np.ndarray) -> np.ndarray:
+        """The Shapley values of one point, or of each row of a matrix. A point only looks up its pattern per leaf."""
+        columns = np.ascontiguousarray(np.atleast_2d(points).T)
+        totals = np.zeros_like(columns)
+        for start in range(0, len(self._length), _LEAVES_AT_A_TIME):
+            leaves = slice(start, start + _LEAVES_AT_A_TIME)
+            features, patterns = self._feature[:, leaves], np.uint16(0)
+            for slot, (asked, low, high) in enumerate(zip(features, self._low[:, leaves], self._high[:, leaves])):
+                values = columns[asked]
+                patterns = patterns | ((values > low[:, None]) & (values <= high[:, None])) * np.uint16(1 << slot)
+            entries = (np.arange(len(patterns))[:, None] << len(features)) + patterns
+            for asked, terms in zip(features, self._table(leaves)):
+                totals += np.eye(len(columns))[:, asked] @ terms.take(entries)
+        return totals.T.reshape(np.shape(points))
 
     def contributions(self) -> Column:
         """The Shapley value of each element of ``features``; negative ones make the point more anomalous."""
 
         def explain_all(vectors: pa.Array) -> pa.Array:
-            return pa.array([self.explain(point) for point in as_matrix(vectors)])
+            values = self.explain(as_matrix(vectors))
+            return pa.FixedSizeListArray.from_arrays(values.ravel(), values.shape[1]).cast(pa.list_(pa.float64()))
 
         return F.arrow_udf(explain_all, "array<double>")(FEATURES)

@@ -88,6 +88,13 @@ def test_contributions_equal_shapley_values_over_all_subsets(cloud, forest):
         assert explainer.explain(point)[CONSTANT] == 0
 
 
+def test_a_batch_is_explained_like_its_points_and_adds_up_to_their_path_lengths(cloud, forest):
+    explainer = Explainer(forest)
+    together = explainer.explain(cloud[:300])
+    assert together[7] == pytest.approx(explainer.explain(cloud[7]))
+    assert explainer.base_value + together.sum(axis=1) == pytest.approx(forest.path_lengths(cloud[:300]))
+
+
 @pytest.mark.parametrize("rows", [1, 50])
 def test_identical_points_are_no_anomalies(spark, rows):
     points = as_points(spark, np.ones((rows, 2)))
