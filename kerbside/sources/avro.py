@@ -1,6 +1,8 @@
 """Avro: schemas, container files and the headerless messages that travel on a topic."""
 
 import json
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,7 @@ from pyspark.sql.types import (
 
 from kerbside.operators.frames import one_row, with_costly_column
 from kerbside.schemas import SYMBOLS
-from kerbside.sources import avro_fallback
-from kerbside.sources.json_records import OK, from_wire, to_wire, wire_schema
+from kerbside.sources.json_records import OK
 
 # The file format ships with Spark itself; only its short name needs the optional Avro package.
 FILE_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -132,26 +133,34 @@ def read_avro(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.format(FILE_FORMAT).schema(schema).load(path)
 
 
-def _has_avro_functions(spark: SparkSession) -> bool:
+def stored_columns(spark: SparkSession, files: Iterable[str]) -> Iterator[list[str]]:
+    """The top-level fields of each container file. Only headers are read; Spark itself looks at just one file's."""
+    jvm, settings = spark._jvm.org.apache, spark._jsparkSession.sessionState().newHadoopConf()
+    location, source, container = jvm.hadoop.fs.Path, jvm.avro.mapred.FsInput, jvm.avro.file.DataFileReader
+    records = jvm.avro.generic.GenericDatumReader()
+    for file in files:
+        with closing(container(source(location(file), settings), records)) as reader:
+            yield [field["name"] for field in json.loads(reader.getMetaString("avro.schema"))["fields"]]
+
+
+def has_avro_functions(spark: SparkSession) -> bool:
     return spark._jvm.org.apache.spark.util.Utils.classIsLoadable("org.apache.spark.sql.avro.AvroDataToCatalyst")
 
 
+def _message_schema(spark: SparkSession, schema: StructType) -> str:
+    if not has_avro_functions(spark):
+        package = f"org.apache.spark:spark-avro_2.13:{spark.version}"
+        raise RuntimeError(f"Avro messages need Spark's Avro package. Start the session with --packages {package}.")
+    return json.dumps(avro_schema(schema))
+
+
 def encode_avro(spark: SparkSession, schema: StructType) -> Column:
     """The columns of ``schema`` as one headerless Avro message. The row must fit the schema."""
-    avro = avro_schema(schema)
-    if _has_avro_functions(spark):
-        return to_avro(F.struct(*schema.names), json.dumps(avro))
-    return avro_fallback.encoder(avro)(F.struct(*to_wire(schema)))
+    return to_avro(F.struct(*schema.names), _message_schema(spark, schema))
 
 
 def decode_avro(rows: DataFrame, schema: StructType) -> DataFrame:
     """Add the fields of the headerless Avro message in ``value``, and a ``verdict``: ``ok`` or ``not_avro``."""
-    avro = avro_schema(schema)
-    native = _has_avro_functions(rows.sparkSession)
-    if native:
-        record = from_avro("value", json.dumps(avro), {"mode": "PERMISSIVE"})
-    else:
-        record = avro_fallback.decoder(avro, wire_schema(schema))("value")
+    record = from_avro("value", _message_schema(rows.sparkSession, schema), {"mode": "PERMISSIVE"})
     decoded = with_costly_column(rows, "_record", record).select(*rows.columns, "_record.*")
-    decoded = decoded if native else from_wire(decoded, schema)
     return decoded.withColumn("verdict", F.when(fits(schema), OK).otherwise(NOT_AVRO))

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from kerbside.operators.skew import MIN_HOT_ROWS_SETTING
 from kerbside.scratch import SHARED_FOLDER_SETTING
 from kerbside.session import BATCH_BYTES_SETTING, build_session
+from kerbside.sources.avro import has_avro_functions
 from tests.support.odd_data import odd_tables
 from tests.support.recorder import Recorder
 from tests.support.rows import write_data_set
@@ -56,6 +57,12 @@ def as_if_huge(configure: Callable[[str, object], None]) -> None:
     configure(BATCH_BYTES_SETTING, 1)
 
 
+@pytest.fixture
+def avro_package(spark: SparkSession) -> None:
+    if not has_avro_functions(spark):
+        pytest.skip("Avro messages need the spark-avro package.")
+
+
 @pytest.fixture
 def recorder(spark: SparkSession) -> Recorder:
     return Recorder(spark)
@@ -63,6 +70,8 @@ def recorder(spark: SparkSession) -> Recorder:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample data.")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -120,7 +120,7 @@ def test_publishing_sends_and_counts_one_message_per_row(spark, odd_dir, caplog)
     assert f"Sent {len(rides)} ride messages" in caplog.text
 
 
-def test_each_row_travels_as_avro_or_is_quarantined(spark, odd_dir, tmp_path):
+def test_each_row_travels_as_avro_or_is_quarantined(spark, avro_package, odd_dir, tmp_path):
     received = exports.avro_topic_round_trip(spark, odd_dir, str(tmp_path)).drop("value_bytes")
     set_aside = run_sql(PUBLISHED, tmp_path / "quarantine")
     assert set_aside.num_rows > 0
@@ -128,7 +128,9 @@ def test_each_row_travels_as_avro_or_is_quarantined(spark, odd_dir, tmp_path):
 
 
 @pytest.mark.parametrize("name", [name for name in all_jobs() if not has_sql_definition(name)])
-def test_jobs_without_sql_run_on_empty_tables(spark, empty_dir, name):
+def test_jobs_without_sql_run_on_empty_tables(spark, request, empty_dir, name):
+    if "avro" in name:
+        request.getfixturevalue("avro_package")
     assert len(all_jobs()[name](spark, empty_dir).collect()) == (3 if name == "approx_outlier_bounds" else 0)
 
 

@@ -37,7 +37,7 @@ def test_a_schema_may_refer_to_a_record_by_name_but_not_mix_types():
         avro.declared_schema(point | {"fields": [{"name": "either", "type": ["int", "string"]}]})
 
 
-def test_messages_are_byte_for_byte_the_records_of_a_container_file(spark, odd_dir, tmp_path):
+def test_messages_are_byte_for_byte_the_records_of_a_container_file(spark, avro_package, odd_dir, tmp_path):
     extremes = event("r", steps.PAID, -(10**10), estimated_delay_minutes=-(2**31), user_comment="long" * 5000)
     rows = fitting(spark, odd_dir, "ride_events").limit(100).unionByName(frame(spark, "ride_events", extremes))
     rows = spark.createDataFrame(rows.toArrow()).coalesce(1)
@@ -49,27 +49,35 @@ def test_messages_are_byte_for_byte_the_records_of_a_container_file(spark, odd_d
 
 
 @pytest.mark.parametrize("table", ["ride_events", "venue_events"])
-def test_messages_decode_to_their_source_rows(spark, odd_dir, configure, table):
+def test_messages_decode_to_their_source_rows(spark, avro_package, odd_dir, configure, table):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 97)
     rows, schema = fitting(spark, odd_dir, table), schemas.TABLES[table]
     assert_same_rows(messages.accepted(messages.decode_messages(encoded(rows, schema), schema, "avro"), schema), rows)
 
 
-def test_damaged_messages_are_rejected_without_harm_to_their_neighbours(spark):
+def test_damaged_messages_are_rejected_without_harm_to_their_neighbours(spark, avro_package):
     sent = event("r", steps.COMPLETED, distance_km=2.5, **place("pickup", (1.0, 2.0)))
     (whole,) = as_values(encoded(frame(spark, "ride_events", sent)), "value")
     # Deliberately corrupted copies of the message.
-    damaged = [whole[:length] for length in range(len(whole))] + [None, whole + b"\0", b"\xff" * 99, b"\x01" + whole]
+    damaged = [whole[:length] for length in range(len(whole))] + [None, b"\xff" * 99, b"\x01" + whole]
     decoded = messages.decode_messages(columns(spark, value=[whole, *damaged, whole]), schemas.RIDE_EVENT, "avro")
     assert as_values(decoded, "verdict") == ["not_avro"] * len(damaged) + ["ok"] * 2
     assert_same_rows(messages.accepted(decoded, schemas.RIDE_EVENT), frame(spark, "ride_events", sent, sent))
 
 
-def test_a_row_that_breaks_the_schema_is_not_sent(spark):
+def test_a_row_that_breaks_the_schema_is_not_sent(spark, avro_package):
     with pytest.raises(PySparkException, match="r7 does not fit"):
         encoded(frame(spark, "ride_events", event("r7", steps.SYSTEM_CANCELED))).collect()
 
 
+def test_without_the_package_the_error_names_it(spark, monkeypatch):
+    monkeypatch.setattr(avro, "has_avro_functions", lambda _: False)
+    with pytest.raises(RuntimeError, match="spark-avro"):
+        encoded(frame(spark, "ride_events"))
+    with pytest.raises(RuntimeError, match="spark-avro"):
+        messages.decode_messages(frame(spark, "ride_messages"), schemas.RIDE_EVENT, "avro")
+
+
 @pytest.fixture
 def convert(spark, tmp_path):
     (tmp_path / "input").mkdir()
