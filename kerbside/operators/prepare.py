@@ -1,6 +1,6 @@
 """Row-by-row preparation: flattening, calendar fields, filters and cleaning. All of it works on streams too."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
 from functools import reduce
@@ -8,7 +8,7 @@ from operator import ge, le, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, FloatType, StructType, TimestampType
 
 from kerbside import schemas
 from kerbside.functions import clock
@@ -41,17 +41,22 @@ RIDE_DEFAULTS = {
 }
 
 
-def _flatten(nested: DataFrame, schema: StructType, renames: Mapping[str, str]) -> DataFrame:
-    """One column per leaf of ``schema``, floats widened to doubles, after any columns outside the schema."""
-    columns = [f"`{name}`" for name in nested.columns if name not in schema.names]
+def leaves(schema: StructType) -> Iterator[tuple[str, str, DataType]]:
+    """The path, the flat name and the type of every field of ``schema`` that is no record."""
     for field in schema:
         if isinstance(field.dataType, StructType):
             prefix = field.name.removesuffix("location") if field.name.endswith("_location") else ""
-            leaves = [(f"{field.name}.{leaf.name}", prefix + leaf.name, leaf.dataType) for leaf in field.dataType]
+            yield from ((f"{field.name}.{leaf.name}", prefix + leaf.name, leaf.dataType) for leaf in field.dataType)
         else:
-            leaves = [(field.name, renames.get(field.name, field.name), field.dataType)]
-        for source, name, kind in leaves:
-            columns.append(f"CAST({source} AS DOUBLE) AS {name}" if kind == FloatType() else f"{source} AS {name}")
+            yield field.name, field.name, field.dataType
+
+
+def _flatten(nested: DataFrame, schema: StructType, renames: Mapping[str, str]) -> DataFrame:
+    """One column per leaf of ``schema``, floats widened to doubles, after any columns outside the schema."""
+    columns = [f"`{name}`" for name in nested.columns if name not in schema.names]
+    for source, name, kind in leaves(schema):
+        value = f"CAST({source} AS DOUBLE)" if kind == FloatType() else source
+        columns.append(f"{value} AS {renames.get(source, name)}")
     return nested.selectExpr(*columns)
 
 
@@ -150,12 +155,12 @@ ALL_TIME = Period()
 ALL_RIDES = RideFilter()
 
 
-def filter_period(events: DataFrame, period: Period) -> DataFrame:
+def filter_period(events: DataFrame, period: Period, instant: str = "timestamp") -> DataFrame:
     """The events within ``period``. A log that is partitioned by ``event_date`` is read for those days only."""
     is_dated = "event_date" in events.columns
     for day, time_of_day, is_within in ((period.first_day, time.min, ge), (period.last_day, time.max, le)):
         if day:
-            events = events.where(is_within(F.col("timestamp"), datetime.combine(day, time_of_day, UTC)))
+            events = events.where(is_within(F.col(instant), datetime.combine(day, time_of_day, UTC)))
             events = events.where(is_within(F.col("event_date"), day)) if is_dated else events
     return events
 

@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 from kerbside.scratch import materialize
 from kerbside.session import concurrently
 from kerbside.sources import avro
-from kerbside.sources.files import json_array_items, snapshot_parquet
+from kerbside.sources.files import snapshot_parquet
+from kerbside.sources.json_arrays import json_array_items
 from kerbside.sources.json_records import OK, decode_json
 
 OFF_SCHEMA = "off_schema"

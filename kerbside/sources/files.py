@@ -1,21 +1,21 @@
 """Files in and out: Parquet snapshots, CSV, JSON and folders of mixed formats. Every writer replaces earlier output."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
-from operator import or_
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from kerbside.operators.frames import empty_frame, union_batches
-from kerbside.operators.prepare import RIDE_DEFAULTS, conform_columns, flatten_rides
+from kerbside.operators.frames import empty_frame, union_batches, with_costly_column
+from kerbside.operators.prepare import RIDE_DEFAULTS, conform_columns, flatten_rides, leaves
 from kerbside.schemas import RIDE_EVENT
 from kerbside.session import concurrently
 from kerbside.sources import avro, paths
-from kerbside.sources.json_records import from_wire, to_wire, wire_schema, with_array_items
+from kerbside.sources.json_arrays import json_array_items
+from kerbside.sources.json_records import from_wire, to_wire, wire_schema
 
 log = logging.getLogger(__name__)
 
@@ -32,12 +32,9 @@ CSV_OPTIONS = {
 # CSV with line breaks inside values cannot be split for reading, so no file may grow very large.
 _CSV_ROWS_PER_FILE = 1_000_000
 
-# Each extension's source and options, from the format whose columns are cheapest to find out to the dearest.
-_FORMATS = {
-    "parquet": ("parquet", {"mergeSchema": "true"}),
-    "avro": (avro.FILE_FORMAT, {}),
-    "json": ("json", {"multiLine": "true", "mode": "FAILFAST"}),
-}
+# The known extensions, from the format that is cheapest to read to the dearest.
+FORMATS = ("parquet", "avro", "json")
+_SOURCES = {"parquet": "parquet", "avro": avro.FILE_FORMAT}
 
 
 def snapshot_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -73,81 +70,98 @@ def export_json(rows: DataFrame, path: str) -> DataFrame:
     return from_wire(rows.sparkSession.read.schema(wire_schema(rows.schema)).json(path, mode="FAILFAST"), rows.schema)
 
 
-def _reader(spark: SparkSession, extension: str) -> DataFrameReader:
-    source, options = _FORMATS[extension]
-    return spark.read.format(source).options(**options, pathGlobFilter=f"*.{extension}")
+def _parse_items(items: DataFrame, schema: StructType) -> DataFrame:
+    record = F.from_json("value", wire_schema(schema), {"mode": "FAILFAST"})
+    return from_wire(with_costly_column(items, "_record", record).select("_record.*"), schema)
 
 
-def read_files(spark: SparkSession, path: str, extension: str, schema: StructType) -> DataFrame:
+def read_files(spark: SparkSession, path: str, extension: str, schema: StructType, **options: str) -> DataFrame:
     """Read the ``parquet``, ``avro`` or ``json`` (one array each) files at ``path``. Columns are matched by name."""
     if extension == "json":
-        return from_wire(_reader(spark, extension).schema(wire_schema(schema)).load(path), schema)
-    return _reader(spark, extension).schema(schema).load(path)
-
-
-def json_array_items(spark: SparkSession, path: str) -> DataFrame:
-    """The text of each item, as ``value``, of files that hold one JSON array each. Any other file fails the job."""
-    files = spark.read.text(path, wholetext=True).select("value", "_metadata.file_path")
-    refusal = F.raise_error(F.concat("file_path", F.lit(" does not hold exactly one JSON array")))
-    items = F.explode(F.coalesce("items", refusal))
-    return with_array_items(files, "items", F.col("value")).select(items.alias("value"))
+        return _parse_items(json_array_items(spark, path, **options), schema)
+    return spark.read.format(_SOURCES[extension]).options(**options).schema(schema).load(path)
 
 
 class Scan(NamedTuple):
+    """The loaded rows, the files that were skipped, and which source they are from, if any had files."""
+
     rows: DataFrame
     skipped_files: DataFrame
-
-
-def _columns_absent(spark: SparkSession, path: str, extension: str, wanted: StructType) -> StructType:
-    """The part of ``wanted`` that none of the files of this format has."""
-    if extension == "json":
-        # Finding the keys takes a full parse. Most often a search of the text shows that none can be among the wanted.
-        hints = [F.col("value").contains(hint) for hint in ("\\u00", *[f'"{name}"' for name in wanted.names])]
-        if not spark.read.text(path, pathGlobFilter="*.json").where(reduce(or_, hints)).count():
-            return wanted
-    present = _reader(spark, extension).load(path).columns
-    absent = [field for field in wanted if field.name not in present]
-    if extension == "avro" and absent:
-        # Spark takes the schema from a single Avro file; the others may hold more.
-        counts = read_files(spark, path, extension, wanted).agg(*[F.count(field.name) for field in absent]).first()
-        absent = [field for field, count in zip(absent, counts) if not count]
-    return StructType(absent)
+    source: str | None = None
+
+
+def _open_format(
+    listing: DataFrame, path: str, extension: str, schema: StructType
+) -> tuple[DataFrame, Iterator[Sequence[str]]]:
+    """The rows of one format's files, and the columns that those files have, which are looked for only on demand."""
+    spark, only = listing.sparkSession, {"pathGlobFilter": f"*.{extension}"}
+    items = json_array_items(spark, path, **only) if extension == "json" else None
+
+    def columns() -> Iterator[Sequence[str]]:
+        if extension == "parquet":
+            yield spark.read.parquet(path, mergeSchema=True, **only).columns
+        elif extension == "avro":
+            files = listing.where(F.col("format") == extension).toLocalIterator()
+            yield from avro.stored_columns(spark, (file.path for file in files))
+        else:
+            keys = items.select(F.explode(F.json_object_keys("value")).alias("key"))
+            yield [key for (key,) in keys.where(F.col("key").isin(schema.names)).distinct().collect()]
+
+    rows = read_files(spark, path, extension, schema, **only) if items is None else _parse_items(items, schema)
+    return rows, columns()
+
+
+def _load(listing: DataFrame, path: str, formats: Sequence[str], wanted: StructType, nested: StructType) -> DataFrame:
+    """Each wanted column from its flat or its nested place. Those that no file has in either are left out."""
+    places = {name: source for source, name, _ in leaves(nested) if "." in source and name in wanted.names}
+    records = [field for field in nested if isinstance(field.dataType, StructType)]
+    stored, absent, parts = StructType([*wanted, *records]).toNullable(), set(wanted.names), []
+    for extension in formats:
+        rows, columns = _open_format(listing, path, extension, stored)
+        parts.append(rows.select(*stored.names, F.lit(extension).alias("source_format")))
+        while absent and (present := next(columns, None)) is not None:
+            # Nested files may leave out a record that is always null, so none of their fields counts as absent.
+            absent -= {*present, *(places if any(record.name in present for record in records) else ())}
+    flat = union_batches(*parts).withColumns({name: F.coalesce(name, source) for name, source in places.items()})
+    return flat.select(*wanted.names, "source_format").drop(*absent)
 
 
 def scan_files(
-    spark: SparkSession, sources: Sequence[str], wanted: StructType, defaults: Mapping = RIDE_DEFAULTS
+    spark: SparkSession,
+    sources: Sequence[str],
+    wanted: StructType,
+    defaults: Mapping = RIDE_DEFAULTS,
+    nested: StructType | None = None,
 ) -> Scan:
-    """Load the first of ``sources`` (files, folders or wildcards) that exists; an empty table if none does.
+    """Load the first of ``sources`` (files, folders or wildcards) that has data files; an empty table if none does.
 
     The extension tells each file's format, which is added as ``source_format``; files with another extension are
-    skipped and listed. A wanted column is null for the files that lack it, and takes its default if all do.
+    skipped and listed. Files in the ``nested`` shape are flattened. A wanted column is null for the files that lack
+    it, and takes its default if all do; a column of nothing but nulls is not lacking.
     """
     labelled = StructType([*wanted, StructField("source_format", StringType())])
-    path = next((source for source in sources if paths.matches_any(spark, source)), None)
-    if path is None:
-        log.warning("None of the sources exists: %s", ", ".join(sources))
-        return Scan(empty_frame(spark, labelled), empty_frame(spark, StructType([StructField("path", StringType())])))
-
     extension = F.substring_index("path", ".", -1)
-    known = F.when(extension.isin(*_FORMATS), extension).alias("format")
-    listing = spark.read.format("binaryFile").load(path).select("path", known)
-    files_by_format = dict(listing.groupBy("format").count().collect())
-    if skipped := files_by_format.pop(None, 0):
-        log.warning("Skipped %d files of unknown format in %s", skipped, path)
-
-    formats, absent = [name for name in _FORMATS if name in files_by_format], wanted
-    for name in formats:
-        absent = _columns_absent(spark, path, name, absent) if absent.names else absent
-    parts = [read_files(spark, path, name, wanted).withColumn("source_format", F.lit(name)) for name in formats]
-    found = union_batches(empty_frame(spark, labelled), *parts).drop(*absent.names)
-    rows = conform_columns(found, wanted, defaults).select(*labelled.names)
-    return Scan(rows, listing.where(F.col("format").isNull()).select("path"))
+    known = F.when(extension.isin(*FORMATS), extension).alias("format")
+    for path in (source for source in sources if paths.matches_any(spark, source)):
+        listing = spark.read.format("binaryFile").load(path).select("path", known)
+        files_by_format = dict(listing.groupBy("format").count().collect())
+        if skipped := files_by_format.pop(None, 0):
+            log.warning("Skipped %d files of unknown format in %s", skipped, path)
+        if formats := [name for name in FORMATS if name in files_by_format]:
+            rows = conform_columns(_load(listing, path, formats, wanted, nested or StructType()), wanted, defaults)
+            return Scan(rows.select(*labelled.names), listing.where(F.col("format").isNull()).select("path"), path)
+    log.warning("None of the sources has files: %s", ", ".join(sources))
+    return Scan(empty_frame(spark, labelled), empty_frame(spark, StructType([StructField("path", StringType())])))
+
+
+def scan_ride_files(spark: SparkSession, sources: Sequence[str], columns: Sequence[str] = ()) -> Scan:
+    flat = flatten_rides(empty_frame(spark, RIDE_EVENT))
+    return scan_files(spark, sources, flat.select(*columns or flat.columns).schema, nested=RIDE_EVENT)
 
 
 def load_ride_files(spark: SparkSession, sources: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
-    """Load flat ride events from the first of ``sources`` that exists, be its files Parquet, Avro, JSON or a mix.
+    """Load ride events from the first of ``sources`` that has files, be they Parquet, Avro or JSON, flat or nested.
 
     ``columns`` chooses among the forty flat fields; one that no file has takes its default.
     """
-    flat = flatten_rides(empty_frame(spark, RIDE_EVENT))
-    return scan_files(spark, sources, flat.select(*columns or flat.columns).schema).rows
+    return scan_ride_files(spark, sources, columns).rows

@@ -14,7 +14,7 @@ from kerbside.operators.prepare import conform_columns
 from kerbside.scratch import materialize
 from kerbside.session import concurrently
 from kerbside.sources import avro, paths
-from kerbside.sources.files import json_array_items
+from kerbside.sources.json_arrays import json_array_items
 from kerbside.sources.json_records import OK
 from kerbside.sources.messages import accepted, triage
 from kerbside.sources.tables import Tables

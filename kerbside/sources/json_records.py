@@ -66,14 +66,6 @@ def _is_sole_object(parsed: Column) -> Column:
     return or_else(parsed["_error"].isNull() & intact, False)
 
 
-def with_array_items(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the JSON text of each item of ``text``; null unless that is exactly one array."""
-    sealed = F.concat(F.lit("["), text, F.lit(f',["{_SEAL}"]]'))
-    parsed = with_costly_column(rows, name, F.from_json(sealed, "array<array<string>>", _STRICT))
-    intact = (F.size(name) == 2) & (F.get(name, 1) == F.lit([_SEAL]))
-    return parsed.withColumn(name, F.when(intact, F.get(name, 0)))
-
-
 def decode_json(rows: DataFrame, schema: StructType) -> DataFrame:
     """Add the fields of the JSON object in ``value``, a ``verdict`` on it and, if that is the fault, ``first_missing``.
 

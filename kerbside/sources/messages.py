@@ -5,7 +5,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from kerbside import schemas, steps
 from kerbside.functions.rides import is_step
@@ -23,6 +23,9 @@ UNKNOWN_EVENT_TYPE = "unknown_event_type"
 # The kinds of venue event that go on the venue topic.
 PUBLISHED_VENUE_TYPES = ("concert", "sports")
 
+# A message that was set aside, and why.
+QUARANTINE = StructType([*schemas.MESSAGE, StructField("verdict", StringType())])
+
 _DECODERS = {"json": decode_json, "avro": decode_avro}
 
 

@@ -1,6 +1,7 @@
 """Looking at paths through Hadoop's file systems, so that any URI that Spark can read works here too."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,23 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def version(spark: SparkSession, uri: str) -> tuple[int, int]:
+    """When a file of ``DataFrame.inputFiles`` was last written, and its size."""
+    file_system, location = _resolve(spark, unquote(uri))
+    status = file_system.getFileStatus(location)
+    return status.getModificationTime(), status.getLen()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.create(location).close()
+
+
 def row_group_sizes(spark: SparkSession, path: str, at_most: int) -> list[int] | None:
     """The rows in each row group of a Parquet file; ``None`` if it has more than ``at_most``, or is no single file."""
     file_system, location = _resolve(spark, path)

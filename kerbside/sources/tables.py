@@ -1,7 +1,8 @@
 """A data set: one folder with a Parquet file or folder ``<table>.parquet`` for each table.
 
-In place of ``ride_events`` and ``venue_events`` it may hold the flat logs ``rides`` and ``venues`` that the ingesting
-jobs write, so their output folder can be analysed as it is.
+Where that is missing, ``<table>.avro`` or else ``<table>.json`` is read. In place of ``ride_events`` and
+``venue_events`` it may also hold the flat logs ``rides`` and ``venues`` that the ingesting jobs write, so their output
+folder can be analysed as it is.
 """
 
 from collections.abc import Callable
@@ -13,8 +14,10 @@ from pyspark.sql.types import StructType
 from kerbside import schemas
 from kerbside.operators.frames import empty_frame
 from kerbside.operators.prepare import ALL_TIME, Period, filter_period, flatten_rides, flatten_venues
-from kerbside.session import batch_bytes, tune
+from kerbside.session import tune
 from kerbside.sources import paths
+from kerbside.sources.files import FORMATS, read_files
+from kerbside.sources.topics import file_stream_options
 
 # Spreading a table costs a shuffle, so it must put several times as many cores to work, each on enough rows.
 _MIN_SPREAD_GAIN = 4
@@ -37,14 +40,17 @@ class Tables:
     def __post_init__(self) -> None:
         tune(self.spark)
 
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    def path(self, table: str, extension: str = "parquet") -> str:
+        return f"{self.folder}/{table}.{extension}"
+
+    def _format(self, table: str) -> str | None:
+        return next((extension for extension in FORMATS if paths.exists(self.spark, self.path(table, extension))), None)
 
     def has(self, table: str) -> bool:
-        return paths.exists(self.spark, self.path(table))
+        return self._format(table) is not None
 
-    def _scan(self, table: str, path: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(path)
+    def _scan(self, table: str, path: str, schema: StructType, extension: str = "parquet") -> DataFrame:
+        rows = read_files(self.spark, path, extension, schema)
         return (filter_period(rows, self.period) if table == "ride_events" else rows).select(*schema.names)
 
     def _dealt_out(self, rows: DataFrame, table: str) -> DataFrame:
@@ -56,7 +62,9 @@ class Tables:
         return rows.repartition(tasks) if tasks > len(groups) else rows
 
     def read(self, table: str) -> DataFrame:
-        return self._dealt_out(self._scan(table, self.path(table), schemas.TABLES[table]), table)
+        extension = self._format(table) or "parquet"
+        rows = self._scan(table, self.path(table, extension), schemas.TABLES[table], extension)
+        return self._dealt_out(rows, table) if extension == "parquet" else rows
 
     def read_if_present(self, table: str) -> DataFrame | None:
         return self.read(table) if self.has(table) else None
@@ -64,11 +72,11 @@ class Tables:
     def read_or_empty(self, table: str) -> DataFrame:
         return self.read(table) if self.has(table) else empty_frame(self.spark, schemas.TABLES[table])
 
-    def stream(self, table: str) -> DataFrame:
-        """The table as a stream of its files, present and future."""
-        if not self.has(table):
+    def stream(self, table: str, whole_backlog: bool = False) -> DataFrame:
+        """A Parquet table as a stream of its files, present and future; see :meth:`topics.Topic.stream`."""
+        if self._format(table) != "parquet":
             raise FileNotFoundError(f"There is no table at {self.path(table)}.")
-        options = {"maxBytesPerTrigger": batch_bytes(self.spark), "recursiveFileLookup": True}
+        options = file_stream_options(self.spark, whole_backlog) | {"recursiveFileLookup": "true"}
         # A file stream accepts only folders and patterns; a pattern with one choice also covers a single file.
         pattern = f"{paths.escape(self.folder)}/{{{table}.parquet}}"
         rows = self.spark.readStream.schema(schemas.TABLES[table]).options(**options).parquet(pattern)
@@ -77,21 +85,34 @@ class Tables:
     def _has_log(self, log: str) -> bool:
         return paths.exists(self.spark, f"{self.folder}/{log}")
 
-    def _flat(self, table: str, log: str, flatten: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        if self.has(table) or not self._has_log(log):
-            return flatten(self.read(table))
-        return self._scan(table, f"{self.folder}/{log}", flatten(self.read_or_empty(table)).schema)
+    def _log(self, table: str, log: str, flatten: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        nothing = flatten(empty_frame(self.spark, schemas.TABLES[table]))
+        return self._scan(table, f"{self.folder}/{log}", nothing.schema) if self._has_log(log) else nothing
+
+    def ride_log(self) -> DataFrame:
+        """The flat ride events that were ingested into this folder so far."""
+        return self._log("ride_events", "rides", flatten_rides)
+
+    def venue_log(self) -> DataFrame:
+        return self._log("venue_events", "venues", flatten_venues)
+
+    def _has_only_log(self, table: str, log: str) -> bool:
+        return self._has_log(log) and not self.has(table)
 
     def events(self) -> DataFrame:
         """The ride log with its 40 flat fields."""
-        return self._flat("ride_events", "rides", flatten_rides)
+        if self._has_only_log("ride_events", "rides"):
+            return self.ride_log()
+        return flatten_rides(self.read("ride_events"))
 
     def event_stream(self) -> DataFrame:
         return flatten_rides(self.stream("ride_events"))
 
     def venues(self) -> DataFrame:
         """The venue events with their 16 flat fields."""
-        return self._flat("venue_events", "venues", flatten_venues)
+        if self._has_only_log("venue_events", "venues"):
+            return self.venue_log()
+        return flatten_venues(self.read("venue_events"))
 
     def venues_so_far(self) -> DataFrame:
         """Like :meth:`venues`, but empty while there are none yet."""

@@ -21,10 +21,17 @@ _USUAL_MESSAGE_BYTES = 1024
 _MESSAGES_PER_TASK = 2**16
 
 
+def file_stream_options(spark: SparkSession, whole_backlog: bool) -> dict[str, str]:
+    return {} if whole_backlog else {"maxBytesPerTrigger": str(batch_bytes(spark))}
+
+
 class Topic(ABC):
     @abstractmethod
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream, from the earliest on."""
+    def stream(self, spark: SparkSession, whole_backlog: bool = False) -> DataFrame:
+        """The messages as a stream, from the earliest on.
+
+        Micro-batches are sized to fit the cluster's memory, unless each is to take the ``whole_backlog``.
+        """
 
     @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
@@ -75,8 +82,11 @@ class KafkaTopic(Topic):
             "value",
         )
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return self.as_messages(spark.readStream.format("kafka").options(**self.read_options(spark)).load())
+    def stream(self, spark: SparkSession, whole_backlog: bool = False) -> DataFrame:
+        options = self.read_options(spark)
+        if whole_backlog:
+            del options["maxOffsetsPerTrigger"]
+        return self.as_messages(spark.readStream.format("kafka").options(**options).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.as_messages(spark.read.format("kafka").options(**self.read_options(spark)).load())
@@ -93,8 +103,8 @@ class FolderTopic(Topic):
     partitions: int = 4
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(schemas.MESSAGE).option("maxBytesPerTrigger", batch_bytes(spark))
+    def stream(self, spark: SparkSession, whole_backlog: bool = False) -> DataFrame:
+        reader = spark.readStream.schema(schemas.MESSAGE).options(**file_stream_options(spark, whole_backlog))
         return reader.options(**self.options).parquet(self.path).select(*schemas.MESSAGE.names)
 
     def read(self, spark: SparkSession) -> DataFrame:

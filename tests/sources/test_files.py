@@ -6,10 +6,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from kerbside import steps
 from kerbside.sources import avro, files
 from kerbside.sources.tables import Tables
 from tests.support.compare import as_tuples, as_values, assert_same_rows
-from tests.support.rows import at, columns
+from tests.support.rows import at, columns, event, flat_events, frame, json_record, place
 
 PUNCTUATION = ["#", '"', '""', '\\"', "\\", ",", "\n", "\r", "\t", "\0"]
 TEXTS = [*PUNCTUATION, " a ", "a\r\nb", "null", "\\N", "\ufeffé", "x" * 99_999]
@@ -59,6 +60,26 @@ def test_a_column_takes_its_default_only_if_no_file_has_it(spark, mixed):
     ]
 
 
+def test_a_column_of_nothing_but_nulls_in_one_avro_file_stays_null(spark, tmp_path):
+    bare = columns(spark, event_id=["a"])
+    for rows in (bare, bare.selectExpr("event_id", "CAST(NULL AS STRING) AS traffic_level"), bare):
+        rows.write.format(avro.FILE_FORMAT).mode("append").save(str(tmp_path))
+    loaded = files.load_ride_files(spark, [str(tmp_path)], ["traffic_level", "dropoff_latitude"])
+    assert as_tuples(loaded) == [(None, 40, "avro")] * 3
+
+
+@pytest.mark.parametrize("extension", files.FORMATS)
+def test_nested_files_keep_their_values_as_loose_files_and_as_a_table(spark, tmp_path, extension):
+    events = [event("r", steps.COMPLETED, distance_km=2.3, **place("pickup", (1.5, None))), event("bare", "TIP_ADDED")]
+    nested, path = frame(spark, "ride_events", *events), tmp_path / f"ride_events.{extension}"
+    if extension == "json":
+        path.write_text(json.dumps([{key: value for key, value in json_record(e).items() if value} for e in events]))
+    else:
+        nested.write.format(avro.FILE_FORMAT if extension == "avro" else extension).save(str(path))
+    assert_same_rows(files.load_ride_files(spark, [str(path)]).drop("source_format"), flat_events(spark, *events))
+    assert_same_rows(Tables(spark, str(tmp_path)).events(), flat_events(spark, *events))
+
+
 def test_unknown_extensions_are_skipped_and_reported(spark, mixed, caplog):
     scan = files.scan_files(spark, [str(mixed)], columns(spark, event_id=["e"]).schema)
     assert [path.rpartition("/")[2] for path in as_values(scan.skipped_files, "path")] == ["notes.txt"]
