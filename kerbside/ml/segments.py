@@ -1,6 +1,6 @@
 """Grouping riders by k-means. ``profiles`` is the result of :func:`riders.merge_profiles`, best materialized."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -117,9 +117,13 @@ class SegmentModel:
         store.save_model(spark, f"{model_dir}/{_FOLDER}", parameters, **levels)
 
     def assign(self, profiles: DataFrame) -> DataFrame:
-        """Each user's features in their own units, nearest ``cluster`` and ``distance`` to it in scaled units."""
+        """Each user's features in their own units, nearest ``cluster``, and two distances in scaled units.
+
+        ``distance`` is to the cluster's centre, and ``distance_to_mean`` to the mean of the users in training.
+        """
+        length = F.sqrt(F.aggregate(FEATURES, F.lit(0.0), lambda squares, value: squares + value * value))
         placed = self.space.points(profiles).withColumn("nearest", nearest_centre(self.centres))
-        return placed.select("user_id", *USER_FEATURES, "nearest.*")
+        return placed.select("user_id", *USER_FEATURES, "nearest.*", length.alias("distance_to_mean"))
 
 
 class Selection(NamedTuple):
@@ -157,6 +161,14 @@ def select_model(
     return Selection(best, SegmentModel.of(space, fitted.get(best)), table)
 
 
+def load_or_fit(spark: SparkSession, model_dir: str, profiles: Callable[[], DataFrame]) -> SegmentModel:
+    """The model as saved in ``model_dir``. If there is none, one is first selected for ``profiles`` and saved."""
+    if (saved := SegmentModel.find(spark, model_dir)) is not None:
+        return saved
+    select_model(profiles()).model.save(spark, model_dir)
+    return SegmentModel.find(spark, model_dir)
+
+
 def cluster_centroids(assigned: DataFrame) -> DataFrame:
     """Per cluster and feature, the cluster's ``user_count`` and its ``centre`` in the feature's own units."""
     means = [F.avg(name).alias(name) for name in USER_FEATURES]

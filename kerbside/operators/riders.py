@@ -29,6 +29,7 @@ DEMOGRAPHICS = ("age", "gender", "signup_date")
 SEGMENT_MEASURES = {"distance": "distance_km", "duration": "actual_duration_minutes", "fare": "total_fare"}
 
 _MAX_COUNTED_VENUE_TYPES = 16
+_SLOTS = {"hour": range(24), "day": range(1, 8)}
 
 
 def _volume() -> list[Column]:
@@ -67,18 +68,46 @@ def user_features(events: DataFrame, venues: DataFrame) -> DataFrame:
     )
 
 
-def live_user_features(events: DataFrame, venues: DataFrame) -> DataFrame:
-    """The features of the live profile, from a stream or a table. Venues go by name, weekdays from 1 for Sunday."""
+def user_tallies(related: DataFrame) -> DataFrame:
+    """Counts of events with their venue relation, per user and venue ``visited``, that add up over batches."""
     going, leaving = (F.col("event_relation") == label for label in (venue_ops.TO_EVENT, venue_ops.FROM_EVENT))
-    visited = F.when(going | leaving, F.col("event_name"))
-    by_user = venue_ops.venue_relation(events, venues).groupBy("user_id")
-    return by_user.agg(
-        *_volume(),
-        most_common(clock.utc_hour("timestamp")).alias("most_common_hour"),
-        most_common(clock.day_of_week("timestamp")).alias("most_common_day_of_week"),
-        *_shares(going, leaving),
-        or_else(most_common(visited), NO_EVENT).alias("most_common_event"),
+    slots = {"hour": clock.utc_hour("timestamp"), "day": clock.day_of_week("timestamp")}
+    visited = F.when(going | leaving, F.col("event_name")).alias("visited")
+    by_venue = related.withColumns(slots).groupBy("user_id", visited)
+    return by_venue.agg(
+        *named(rides=F.count("*"), going=F.count_if(going), leaving=F.count_if(leaving)),
+        *named(km=F.sum("distance_km"), measured=F.count("distance_km"), max_km=F.max("distance_km")),
+        *[F.count_if(F.col(unit) == slot).alias(f"{unit}_{slot}") for unit, every in _SLOTS.items() for slot in every],
+    )
+
+
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    slots = [f"{unit}_{slot}" for unit, every in _SLOTS.items() for slot in every]
+    sums = [F.sum(name).alias(name) for name in ("rides", "going", "leaving", "km", "measured", *slots)]
+    return tallies.groupBy("user_id", "visited").agg(*sums, F.max("max_km").alias("max_km"))
+
+
+def tallied_features(tallies: DataFrame) -> DataFrame:
+    """The features of the live profile, from merged tallies. Venues go by name, weekdays from 1 for Sunday."""
+
+    def busiest(unit: str) -> Column:
+        counts = F.array(*[F.sum(f"{unit}_{slot}") for slot in _SLOTS[unit]])
+        return (F.array_position(counts, F.array_max(counts)) - 1 + _SLOTS[unit].start).cast("int")
+
+    rides = F.sum("rides")
+    favourite = F.min(F.when(F.col("visited").isNotNull(), F.struct(-F.col("rides"), "visited")))["visited"]
+    features = named(
+        total_rides=rides,
+        avg_distance_km=F.try_divide(F.sum("km"), F.sum("measured")),
+        max_distance_km=F.max("max_km"),
+        most_common_hour=busiest("hour"),
+        most_common_day_of_week=busiest("day"),
+        weekend_ride_ratio=(F.sum("day_1") + F.sum("day_7")) / rides,
+        to_event_ratio=F.sum("going") / rides,
+        from_event_ratio=F.sum("leaving") / rides,
+        most_common_event=or_else(favourite, NO_EVENT),
     )
+    return tallies.groupBy("user_id").agg(*features)
 
 
 def demographics_lookup(users: DataFrame) -> Lookup:

@@ -4,6 +4,7 @@ Rides meet venues on a grid. Each venue is listed under the few cells that its s
 compared only with the venues near its two ends, by equi-joins that keep no state and therefore also run on streams.
 """
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from kerbside.functions.geo import Point, Reach
 from kerbside.functions.numeric import or_else
 from kerbside.operators.frames import named
 from kerbside.operators.joins import Lookup, interval_join
-from kerbside.operators.ordering import sum_before
+from kerbside.operators.ordering import first_per, sum_before
 from kerbside.operators.prepare import events_of_type
 
 TIME_COLUMNS = ("event_start", "event_end", "arrivals_start", "arrivals_end", "departures_start", "departures_end")
@@ -57,14 +58,18 @@ def _holds_only(venue: Point, here: Point, there: Point, reach: Reach) -> Column
     return reach.covers(here, venue) & ~reach.covers(there, venue)
 
 
-def _with_claims(events: DataFrame, venues: DataFrame, reach: Reach, claim: Column, smallest_wins: bool) -> DataFrame:
-    """Add ``_to`` and ``_from``: the winning ``claim`` among the venues that hold only that end of the ride, if any."""
+def _claim_grid(venues: DataFrame, reach: Reach, claim: Column, smallest_wins: bool) -> Lookup:
+    """For each cell, the places that reach into it, each with its winning ``claim`` and the best of them first."""
     venue = Point.named("venue")
     # Of all the events at one place, only one can ever win.
     places = venues.groupBy(*venue).agg((F.min if smallest_wins else F.max)(claim).alias("claim"))
     entry = F.struct("claim", *named(**venue._asdict()))
     winner_first = F.sort_array(F.collect_list(entry), asc=smallest_wins).alias("_places")
-    grid = Lookup.computed(_in_cells_around(places, venue, reach).groupBy("_cell").agg(winner_first), ["_cell"])
+    return Lookup.computed(_in_cells_around(places, venue, reach).groupBy("_cell").agg(winner_first), ["_cell"])
+
+
+def _with_claims(events: DataFrame, grid: Lookup, reach: Reach) -> DataFrame:
+    """Add ``_to`` and ``_from``: the winning claim among the venues that hold only that end of the ride, if any."""
 
     def winning_claim(nearby: str, here: Point, there: Point) -> Column:
         return F.get(F.filter(nearby, lambda place: _holds_only(Point.of(place), here, there, reach)), 0)["claim"]
@@ -88,6 +93,11 @@ def venue_relation(events: DataFrame, venues: DataFrame, reach: Reach = NEARBY)
     Both ends of the ride must be known, and time plays no role. The venue event that starts last wins, then the
     greatest name, then ``to_event``.
     """
+    return events.transform(relation_labeller(venues, reach))
+
+
+def relation_labeller(venues: DataFrame, reach: Reach = NEARBY) -> Callable[[DataFrame], DataFrame]:
+    """:func:`venue_relation` with the venues prepared once, for any number of batches."""
     claim = F.struct(clock.parse_time("event_start").alias("start"), "event_name")
     located = Point.named("pickup").is_known() & Point.named("dropoff").is_known()
     winner = F.when(located, F.greatest(_labelled("_to", TO_EVENT), _labelled("_from", FROM_EVENT)))
@@ -95,7 +105,8 @@ def venue_relation(events: DataFrame, venues: DataFrame, reach: Reach = NEARBY)
         "event_relation": or_else(winner["label"], UNRELATED),
         "event_name": or_else(winner["claim"]["event_name"], UNRELATED),
     }
-    return _with_claims(events, venues, reach, claim, smallest_wins=False).withColumns(labels).drop("_to", "_from")
+    grid = _claim_grid(venues, reach, claim, smallest_wins=False)
+    return lambda events: _with_claims(events, grid, reach).withColumns(labels).drop("_to", "_from")
 
 
 def venue_direction(events: DataFrame, venues: DataFrame, reach: Reach = NEARBY) -> DataFrame:
@@ -107,7 +118,8 @@ def venue_direction(events: DataFrame, venues: DataFrame, reach: Reach = NEARBY)
     claim = F.struct(clock.parse_time("event_start").alias("start"), "event_name", "event_type")
     winner = F.least(_labelled("_to", COMING), _labelled("_from", LEAVING))
     labels = {"event_direction": winner["label"], "venue_type": winner["claim"]["event_type"]}
-    return _with_claims(events, venues, reach, claim, smallest_wins=True).withColumns(labels).drop("_to", "_from")
+    grid = _claim_grid(venues, reach, claim, smallest_wins=True)
+    return _with_claims(events, grid, reach).withColumns(labels).drop("_to", "_from")
 
 
 def observed_rides(events: DataFrame, venues: DataFrame, reach: Reach = NEARBY) -> DataFrame:
@@ -184,7 +196,7 @@ def venue_statistics(venues: DataFrame) -> DataFrame:
 
 
 def distinct_venues(venues: DataFrame) -> DataFrame:
-    """One row per name, type and place, with how often it is listed and its earliest readable start."""
-    return venues.groupBy("event_name", "event_type", "venue_latitude", "venue_longitude").agg(
-        *named(listings=F.count("*"), first_start=F.min(clock.parse_time("event_start")))
-    )
+    """The earliest row of each name, type and place. An unreadable start is first; other fields break ties."""
+    key = ["event_name", "event_type", "venue_latitude", "venue_longitude"]
+    timed = venues.withColumn("_start", clock.parse_time("event_start"))
+    return first_per(timed, key, ["_start", *venues.drop(*key).columns]).drop("_start")

@@ -15,7 +15,8 @@ log = logging.getLogger(__name__)
 def venue_direction(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
     """Label each event as coming to or leaving a venue, with the kind of venue event."""
     tables = Tables(spark, data_dir, period)
-    return venues.venue_direction(tables.events(), tables.venues()).select("event_id", "event_direction", "venue_type")
+    labelled = venues.venue_direction(tables.events(), venues.distinct_venues(tables.venues()))
+    return labelled.select("event_id", "event_direction", "venue_type")
 
 
 def venue_timeline(

@@ -4,25 +4,27 @@ Every event counts, however late, unless ``lateness_seconds`` sets a limit.
 """
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions import clock
+from kerbside.ml import segments
 from kerbside.ml.anomalies import OutlierModel
+from kerbside.operators import riders
 from kerbside.operators.prepare import ALL_TIME, Period
-from kerbside.operators.riders import profile_coverage
-from kerbside.sources.files import snapshot_parquet
+from kerbside.scratch import materialize
+from kerbside.session import concurrently
 from kerbside.sources.messages import Encoding, ride_events
 from kerbside.sources.tables import Tables
 from kerbside.sources.topics import Topic
 from kerbside.streaming import ingest, lateness, rides, vectors, windows
 from kerbside.streaming.consumer import start_consumer
 from kerbside.streaming.emissions import start_emission_totals
+from kerbside.streaming.final_vectors import start_final_vectors
 from kerbside.streaming.options import RUN_ONCE, StreamOptions
-from kerbside.streaming.replay import replay
-from kerbside.streaming.runtime import sink_parquet
 
 log = logging.getLogger(__name__)
 
@@ -98,25 +100,22 @@ def stream_vectors_with_late_drop(
     data_dir: str,
     options: StreamOptions = RUN_ONCE,
     lateness_seconds: int = windows.LATENESS_SECONDS,
-    instalments: int = 3,
 ) -> DataFrame:
     """Emit each ten-second user vector once, giving up on events that come more than ``lateness_seconds`` late.
 
-    ``dropped_events``, the same in every row, is their number in this run. An event is late if it trails the newest
-    one of an earlier batch. Without a live topic, the stored messages are replayed in order of arrival, in
-    ``instalments`` batches; a replay cannot be resumed, and needs a new ``output_dir``.
+    An event is late as in ``late_event_report``: if it trails the newest one that arrived in an earlier ten seconds.
+    Such events are kept in ``dropped``, and ``dropped_events``, the same in every row, is their number over all runs.
+    Without a live topic nothing more is expected, so the newest windows, which are still open, are returned too.
     """
-    tables, destination = Tables(spark, data_dir), options.destination(spark)
-    users = tables.read_or_empty("users_static")
-    query = partial(vectors.final_vectors, users=users, lateness_seconds=lateness_seconds, encoding=options.encoding)
-    if options.topic or options.read_only:
-        job = sink_parquet(query(options.messages(tables)), destination, "user_vectors").wait()
-    else:
-        archive = tables.read("ride_messages")
-        job = replay(archive, query, destination.folder, "user_vectors", instalments, options.encoding)
-    dropped = job.dropped_rows()
+    tables = Tables(spark, data_dir, spread=True)
+    messages = options.messages(tables, whole_backlog=True)
+    events = ride_events(messages, "message_id", "enqueued_at", encoding=options.encoding)
+    users = partial(tables.read_or_empty, "users_static")
+    job = start_final_vectors(events, users, options.destination(spark), lateness_seconds).wait()
+    dropped, emitted = job.read("dropped").count(), job.read("user_vectors")
     log.info("Dropped %d events that were more than %d seconds late", dropped, lateness_seconds)
-    return job.read("user_vectors").withColumn("dropped_events", F.lit(dropped).cast("long"))
+    shown = emitted if options.topic else emitted.union(job.read("open_vectors"))
+    return shown.withColumn("dropped_events", F.lit(dropped).cast("long"))
 
 
 def backfill_user_vectors(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:
@@ -125,16 +124,48 @@ def backfill_user_vectors(spark: SparkSession, data_dir: str, period: Period = A
     return vectors.described_vectors(tables.events(), tables.read_or_empty("users_static"))
 
 
-def upsert_latest_user_vectors(spark: SparkSession, data_dir: str, options: StreamOptions = RUN_ONCE) -> DataFrame:
-    """Keep one current profile per rider as events arrive, then overwrite a consolidated snapshot of them."""
+def upsert_latest_user_vectors(
+    spark: SparkSession, data_dir: str, options: StreamOptions = RUN_ONCE, snapshot_seconds: int = clock.MINUTE
+) -> DataFrame:
+    """Keep one current profile per rider as events arrive, and a consolidated snapshot of them.
+
+    The snapshot is overwritten at the end, and about every ``snapshot_seconds`` while the stream keeps running.
+    """
     tables, destination = Tables(spark, data_dir), options.destination(spark)
-    users = partial(tables.read_or_empty, "users_static")
-    job = vectors.start_user_profiles(options.events(tables), tables.venues_so_far(), users, destination)
+    events, users = options.events(tables), partial(tables.read_or_empty, "users_static")
+    job = vectors.start_user_profiles(events, tables.venues_so_far, users, destination, snapshot_seconds)
     profiles = job.wait().read("profiles")
-    if not options.read_only:
-        profiles = snapshot_parquet(profiles, destination.path("consolidated"))
-    log.info("%d profiles, %d of them without a known age", *profile_coverage(profiles).first())
-    return profiles
+    return profiles if options.read_only else vectors.consolidate(profiles, destination)
+
+
+def segment_streamed_riders(
+    spark: SparkSession,
+    data_dir: str,
+    options: StreamOptions = RUN_ONCE,
+    model_dir: str | None = None,
+    venue_topic: Topic | None = None,
+) -> DataFrame:
+    """Bring the consumer up to date, and place the riders in its stored output in the saved segments.
+
+    Codes, scaling and centres are those of the model in ``model_dir``, by default the output folder; only if there is
+    none is one fitted to the stored log. ``distance_to_mean`` tells how unlike the riders it learnt from someone is.
+    """
+    options = replace(options, output_dir=options.destination(spark).folder)
+    history, consumed = Tables(spark, data_dir), Tables(spark, options.output_dir)
+
+    def known_riders() -> DataFrame:
+        features = riders.user_features(history.events(), history.venues())
+        return materialize(riders.merge_profiles(features, history.read("users_static"), "inner"))
+
+    model, stored_vectors = concurrently(
+        spark,
+        lambda: segments.load_or_fit(spark, model_dir or options.output_dir, known_riders),
+        lambda: stream_consumer_job(spark, data_dir, options, venue_topic=venue_topic),
+    )
+    seen = materialize(vectors.vector_totals(stored_vectors))
+    features = riders.user_features(consumed.ride_log(), consumed.venue_log())
+    placed = model.assign(riders.merge_profiles(features, seen, "inner")).withColumn("k", F.lit(len(model.centres)))
+    return seen.join(placed.select("user_id", "k", "cluster", "distance", "distance_to_mean"), "user_id")
 
 
 def score_new_rides(
@@ -149,7 +180,10 @@ def score_new_rides(
 def _monitor(
     tables: Tables, options: StreamOptions, monitor: windows.Monitor, lateness_seconds: int | None
 ) -> DataFrame:
-    job = monitor.start(options.events(tables), options.destination(tables.spark), lateness_seconds)
+    def open_events(session: SparkSession) -> DataFrame:
+        return options.events(replace(tables, spark=session))
+
+    job = monitor.start(tables.spark, open_events, options.destination(tables.spark), lateness_seconds)
     return job.wait().read("windows")
 
 

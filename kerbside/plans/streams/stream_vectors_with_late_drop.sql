@@ -1,13 +1,8 @@
 -- uses: topic_events
-WITH arrivals AS (
-    SELECT min(epoch_us(enqueued_at)) AS first_us, max(epoch_us(enqueued_at)) + 1 - first_us AS span FROM ride_messages
-), instalments AS (
-    SELECT *, len([cut FOR cut IN [1, 2] IF epoch_us(enqueued_at) >= first_us + span * cut // 3]) AS instalment
-    FROM topic_events, arrivals
-), judged AS (
+WITH judged AS (
     SELECT *, coalesce("timestamp" < max("timestamp") OVER earlier - INTERVAL 20 SECOND, false) AS is_late
-    FROM instalments
-    WINDOW earlier AS (ORDER BY instalment RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
+    FROM topic_events
+    WINDOW earlier AS (ORDER BY time_bucket(INTERVAL 10 SECOND, enqueued_at) RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
 )
 SELECT
     user_id, window_start, window_start + INTERVAL 10 SECOND AS window_end, count(*) AS total_rides,

@@ -1,9 +1,8 @@
 """Building a Spark session, and the few session-level services that jobs share."""
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -25,6 +24,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Unlike the default, this encoding has the statistics by which a time filter skips row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Each task merges its own events into sessions first, so that a hot key shrinks before it is shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # How much stored input one micro-batch may take. By default that follows the size of the cluster.
@@ -52,15 +53,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_PARTITIONS_SETTING))
 
 
-@contextmanager
-def fewer_shuffle_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Lower the session's shuffle partitions for a moment. A stream that starts meanwhile keeps the lower number."""
-    usual = shuffle_partitions(spark)
-    spark.conf.set(_PARTITIONS_SETTING, min(usual, limit))
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS_SETTING, usual)
+def with_fewer_partitions(spark: SparkSession, limit: int) -> SparkSession:
+    """A session like ``spark`` with at most ``limit`` shuffle partitions. Other work on ``spark`` is not affected."""
+    narrow = spark.newSession()
+    for key, value in spark.conf.getAll.items() - narrow.conf.getAll.items():
+        narrow.conf.set(key, value)
+    narrow.conf.set(_PARTITIONS_SETTING, min(shuffle_partitions(spark), limit))
+    return narrow
 
 
 def batch_bytes(spark: SparkSession) -> int:

@@ -11,14 +11,12 @@ from kerbside.functions import clock
 from kerbside.ml.anomalies import OutlierModel, feature_value
 from kerbside.operators.frames import empty_frame
 from kerbside.operators.prepare import events_of_type, flatten_rides, flatten_venues, time_parts, weekend_flag
-from kerbside.operators.venues import venue_relation
+from kerbside.operators.venues import relation_labeller
 from kerbside.session import concurrently
-from kerbside.sources.messages import Encoding, accepted, rejected, ride_events, triage
-from kerbside.streaming.runtime import BatchWriter, Destination, StreamJob, cached, sink_batches, sink_parquet
+from kerbside.sources.messages import QUARANTINE, Encoding, accepted, rejected, ride_events, triage
+from kerbside.streaming.runtime import BatchWriter, Destination, Reused, StreamJob, cached, sink_batches, sink_parquet
 from kerbside.streaming.tables import BatchLog
 
-_QUARANTINE = StructType([*schemas.MESSAGE, StructField("verdict", StringType())])
-
 
 def start_archive(messages: DataFrame, destination: Destination) -> StreamJob:
     """Copy a topic byte for byte into ``archive``, by day of arrival. A ``FolderTopic`` on it replays the messages."""
@@ -37,7 +35,7 @@ def _start_decoding(
 ) -> StreamJob:
     """Decode each batch once, hand its flat records to all ``writers`` and keep the rest in ``<name>_quarantine``."""
     table = f"{name}_quarantine"
-    quarantine = BatchLog(messages.sparkSession, destination.path(table), _QUARANTINE)
+    quarantine = BatchLog(messages.sparkSession, destination.path(table), QUARANTINE, dated_by="enqueued_at")
 
     def land(batch: DataFrame, batch_id: int) -> None:
         with cached(triage(batch, schema, encoding)) as decoded:
@@ -93,11 +91,11 @@ class EnrichedRides:
     ):
         timed = weekend_flag(time_parts(empty_frame(spark, events))).schema
         schema = StructType([*timed, *[StructField(name, StringType()) for name in ("event_relation", "event_name")]])
-        self.log = BatchLog(spark, destination.path("enriched"), schema, view="enriched_rides")
-        self.known_venues = known_venues
+        self.log = BatchLog(spark, destination.path("enriched"), schema, dated_by="timestamp", view="enriched_rides")
+        self.labeller = Reused(known_venues, relation_labeller)
 
     def write(self, events: DataFrame, batch_id: int) -> None:
-        self.log.write(venue_relation(weekend_flag(time_parts(events)), self.known_venues()), batch_id)
+        self.log.write(weekend_flag(time_parts(events)).transform(self.labeller.get()), batch_id)
 
 
 def start_enrichment(events: DataFrame, known_venues: Callable[[], DataFrame], destination: Destination) -> StreamJob:
@@ -107,13 +105,15 @@ def start_enrichment(events: DataFrame, known_venues: Callable[[], DataFrame], d
 
 
 def start_live_requests(events: DataFrame, destination: Destination, echo: bool = False) -> StreamJob:
-    """Keep the table ``requests``, queryable as ``requested_rides``. With ``echo``, print the first new rows."""
-    log = BatchLog(events.sparkSession, destination.path("requests"), events.schema, view="requested_rides")
+    """Keep the table ``requests``, queryable as ``requested_rides``. With ``echo``, print each new row as JSON."""
+    path = destination.path("requests")
+    log = BatchLog(events.sparkSession, path, events.schema, dated_by="timestamp", view="requested_rides")
 
     def land(batch: DataFrame, batch_id: int) -> None:
         log.write(batch, batch_id)
         if echo:
-            batch.show()
+            for (line,) in batch.selectExpr("to_json(struct(*))").toLocalIterator():
+                print(line)
 
     return sink_batches(events_of_type(events, steps.REQUESTED), destination, "requests", land, log.read)
 

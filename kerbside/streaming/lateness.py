@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import clock
+from kerbside.functions.numeric import or_else
 from kerbside.operators.frames import named
 from kerbside.operators.joins import Lookup
 from kerbside.operators.ordering import max_before
@@ -13,15 +14,23 @@ from kerbside.streaming.windows import LATENESS_SECONDS
 BATCH_SECONDS = 10
 
 
+def newest_per_batch(batched: DataFrame) -> DataFrame:
+    return batched.groupBy("batch").agg(F.max("timestamp").alias("newest"))
+
+
+def with_lag(batched: DataFrame, newest: DataFrame) -> DataFrame:
+    """Add ``lag_seconds``: how far a ``timestamp`` trails the ``newest`` of earlier batches. A null batch is first."""
+    day = or_else(clock.period_number("batch", clock.DAY), -(2**62))
+    reached = max_before(newest, "reached", F.col("newest"), order=["batch"], slice_by=day)
+    lag = F.greatest(clock.seconds_between("timestamp", "reached"), F.lit(0.0))
+    return Lookup.computed(reached.drop("newest"), ["batch"]).join(batched).withColumn("lag_seconds", lag)
+
+
 def arrival_lags(arrivals: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
-    """Each ``enqueued_at`` with ``lag_seconds``: how far its ``timestamp`` trails the newest of earlier batches."""
+    """Each ``enqueued_at`` with its lag, where a batch is what arrived within the same ``batch_seconds``."""
     batch = clock.period_start("enqueued_at", batch_seconds).alias("batch")
     batched = materialize(arrivals.select("enqueued_at", "timestamp", batch))
-    newest = batched.groupBy("batch").agg(F.max("timestamp").alias("newest"))
-    reached = max_before(newest, "reached", F.col("newest"), order=["batch"], slice_by=clock.utc_date("batch"))
-    compared = Lookup.computed(reached.drop("newest"), ["batch"]).join(batched)
-    lag = F.greatest(clock.seconds_between("timestamp", "reached"), F.lit(0.0))
-    return compared.select("enqueued_at", lag.alias("lag_seconds"))
+    return with_lag(batched, newest_per_batch(batched)).select("enqueued_at", "lag_seconds")
 
 
 def late_event_report(

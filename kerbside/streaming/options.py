@@ -30,9 +30,11 @@ class StreamOptions:
         if self.read_only and not self.output_dir:
             raise ValueError("read_only needs the output_dir of the job whose table is to be read.")
 
-    def messages(self, tables: Tables) -> DataFrame:
+    def messages(self, tables: Tables, whole_backlog: bool = False) -> DataFrame:
         """The stream of raw ride messages."""
-        return self.topic.stream(tables.spark) if self.topic else tables.stream("ride_messages")
+        if self.topic:
+            return self.topic.stream(tables.spark, whole_backlog)
+        return tables.stream("ride_messages", whole_backlog)
 
     def events(self, tables: Tables) -> DataFrame:
         """The stream of flat ride events."""
@@ -42,9 +44,9 @@ class StreamOptions:
         return Destination(output_folder(spark, self.output_dir, "stream"), every=self.every, read_only=self.read_only)
 
     def mirrored(self, spark: SparkSession, mirror_dir: str | None) -> Destination:
-        """A destination with a mirror, by default in a folder of its own."""
+        """A destination with a mirror, by default the folder ``<output_dir>-mirror`` beside it."""
         destination = self.destination(spark)
-        return replace(destination, mirror=mirror_dir or destination.path("mirror"))
+        return replace(destination, mirror=mirror_dir or f"{destination.folder}-mirror")
 
 
 RUN_ONCE = StreamOptions()

@@ -26,6 +26,8 @@ from kerbside.streaming.windows import watermarked
 LIVE_LEGS = (RESPONSE, PAYMENT)
 MATCH_SECONDS = 2 * clock.HOUR
 
+_GRID_SIDE = 4
+
 
 def start_ride_status(events: DataFrame, destination: Destination) -> StreamJob:
     """Keep every ride's ``status``; the number of rides per status is queryable as ``rides_by_status``."""
@@ -89,15 +91,21 @@ def _delays(pairs: DataFrame) -> DataFrame:
 def live_step_pairs(
     events: DataFrame, lateness_seconds: int, legs: Sequence[Leg] = LIVE_LEGS, within_seconds: int = MATCH_SECONDS
 ) -> DataFrame:
-    """A stream of matched steps from a stream-stream join, whose state the watermark and the time bound limit."""
-    openings, closings = (
-        watermarked(leg_ends(events, legs, side), lateness_seconds, f"{side}_time").alias(f"{side}_side")
-        for side in ("from", "to")
-    )
-    matches = F.expr(
-        "from_side.leg = to_side.leg AND from_side.ride_id = to_side.ride_id"
-        f" AND to_time >= from_time AND to_time <= from_time + INTERVAL {within_seconds} SECONDS"
-    )
+    """A stream of matched steps from a stream-stream join, whose state the watermark and the time bound limit.
+
+    A stream cannot be searched for hot rides beforehand, so every ride is joined on a small grid: an opening lies in
+    one row and all columns, a closing in one column and all rows.
+    """
+
+    def on_grid(side: str, own: str, other: str) -> DataFrame:
+        place = F.pmod(F.hash(F.spark_partition_id(), f"{side}_event_id"), _GRID_SIDE)
+        ends = leg_ends(events, legs, side).withColumn(own, place)
+        copies = ends.withColumn(other, F.explode(F.lit(list(range(_GRID_SIDE)))))
+        return watermarked(copies, lateness_seconds, f"{side}_time").alias(f"{side}_side")
+
+    openings, closings = on_grid("from", "grid_row", "grid_column"), on_grid("to", "grid_column", "grid_row")
+    same = " AND ".join(f"from_side.{key} = to_side.{key}" for key in ("leg", "ride_id", "grid_row", "grid_column"))
+    matches = F.expr(f"{same} AND to_time >= from_time AND to_time <= from_time + INTERVAL {within_seconds} SECONDS")
     return _delays(openings.join(closings, matches).select("from_side.*", "to_event_id", "to_time"))
 
 

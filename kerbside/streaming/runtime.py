@@ -5,17 +5,20 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import chain
-from typing import Self
+from typing import Generic, Self, TypeVar
 from uuid import UUID
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kerbside.sources import paths
+
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 5
 
 BatchWriter = Callable[[DataFrame, int], None]
+Built = TypeVar("Built")
 
 
 @dataclass(frozen=True)
@@ -75,10 +78,6 @@ class StreamJob:
                 self.drops[progress.id, progress.batchId] = dropped
                 log.warning("Batch %d dropped %d rows that came too late", progress.batchId, dropped)
 
-    def dropped_rows(self) -> int:
-        """How many rows a watermark has given up on while this job was awaited."""
-        return sum(self.drops.values())
-
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
@@ -98,6 +97,21 @@ class StreamJob:
         return self
 
 
+class Reused(Generic[Built]):
+    """What every batch needs of a stored table, built anew only when the table's files have changed."""
+
+    def __init__(self, source: Callable[[], DataFrame], build: Callable[[DataFrame], Built]):
+        self._source, self._build = source, build
+        self._version, self._built = None, None
+
+    def get(self) -> Built:
+        rows = self._source()
+        files = {file: paths.version(rows.sparkSession, file) for file in rows.inputFiles()}
+        if not files or files != self._version:
+            self._built, self._version = self._build(rows), files
+        return self._built
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Compute a micro-batch once and keep it at hand while several outputs are made from it, possibly side by side."""

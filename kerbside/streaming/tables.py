@@ -4,6 +4,7 @@ Spark repeats the last micro-batch after a failure. Both kinds of table file eac
 replaces the first attempt, in the table and in each of its mirrors. A failed write fails the batch.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -20,6 +21,8 @@ from kerbside.sources import paths
 
 BATCH_ID = "batch_id"
 
+_WHOLE_FOLDER = {"partitionOverwriteMode": "static"}
+
 
 def _with_batch_id(schema: StructType) -> StructType:
     return StructType([*schema, StructField(BATCH_ID, LongType())])
@@ -27,7 +30,11 @@ def _with_batch_id(schema: StructType) -> StructType:
 
 @dataclass
 class BatchLog:
-    """An append-only table, partitioned by the date of ``dated_by`` if given, and queryable as ``view`` if given."""
+    """An append-only table, partitioned by the date of ``dated_by`` if given, and queryable as ``view`` if given.
+
+    Every ``quiet_batches`` batches, the days that none of them touched are compacted, if they have at least
+    ``min_folders`` folders. A reader that meets a day while it is being replaced has to try again.
+    """
 
     spark: SparkSession
     path: str
@@ -35,6 +42,8 @@ class BatchLog:
     mirrors: Sequence[str] = ()
     dated_by: str | None = None
     view: str | None = None
+    quiet_batches: int = 64
+    min_folders: int = 8
     _view_follows_files: bool = field(default=False, init=False)
 
     def __post_init__(self) -> None:
@@ -54,12 +63,35 @@ class BatchLog:
         else:
             empty_frame(self.spark, self.schema).createOrReplaceTempView(self.view)
 
+    def _closed_days(self, path: str, batch_id: int) -> list[str]:
+        batches = defaultdict(list)
+        for folder in paths.matching(self.spark, f"{paths.escape(path)}/event_date=*/{BATCH_ID}=*"):
+            day, _, batch = folder.rpartition(f"/{BATCH_ID}=")
+            batches[day].append(int(batch))
+        quiet_since = batch_id - self.quiet_batches
+        return [day for day, ids in batches.items() if len(ids) >= self.min_folders and max(ids) < quiet_since]
+
+    def _compact(self, path: str, batch_id: int) -> None:
+        """Copy the closed days aside, then replace each by one folder. A repeat of the batch resumes from the copy."""
+        copy, stored = f"{path}-compaction", self.spark.read.schema(self.schema)
+        if not paths.exists(self.spark, marker := f"{copy}/_COPIED_FOR_{batch_id}"):
+            if not (days := self._closed_days(path, batch_id)):
+                return
+            closed = self.spark.read.schema(self.schema).option("basePath", path).parquet(*days).drop(BATCH_ID)
+            closed.write.options(**_WHOLE_FOLDER).parquet(copy, "overwrite", "event_date")
+            paths.touch(self.spark, marker)
+        for day in paths.matching(self.spark, f"{paths.escape(copy)}/event_date=*"):
+            merged = stored.parquet(day).hint("rebalance").withColumn(BATCH_ID, F.lit(batch_id - 1))
+            merged.write.options(**_WHOLE_FOLDER).parquet(f"{path}/{day.rpartition('/')[2]}", "overwrite", BATCH_ID)
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         dates = {"event_date": clock.utc_date(self.dated_by)} if self.dated_by else {}
         partitions = dates | {BATCH_ID: F.lit(batch_id)}
         filed = rows.select(*self.schema.names).withColumns(partitions)
 
         def write_to(path: str) -> None:
+            if self.dated_by and batch_id and batch_id % self.quiet_batches == 0:
+                self._compact(path, batch_id)
             writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(*partitions).parquet(path)
 
@@ -103,7 +135,6 @@ class MergedTable:
     path: str
     schema: StructType
     merge: Callable[[DataFrame], DataFrame]
-    mirrors: Sequence[str] = ()
     fan_in: int = 16
 
     @staticmethod
@@ -128,12 +159,8 @@ class MergedTable:
 
     def _store(self, rows: DataFrame, part: str, batch_id: int) -> None:
         stamped = rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias(BATCH_ID))
-
-        def write_to(path: str) -> None:
-            writer = stamped.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{path}/{part}")
-
-        concurrently(rows.sparkSession, *[partial(write_to, path) for path in (self.path, *self.mirrors)])
+        writer = stamped.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{part}")
 
     def _merged(self, parts: Sequence[str]) -> DataFrame:
         if not parts:

@@ -1,6 +1,9 @@
 """What each rider is doing: a vector per ten-second window, and one current profile. Repeats count again."""
 
+import logging
+import time
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,24 +11,27 @@ from pyspark.sql.types import StructType
 
 from kerbside.functions import clock
 from kerbside.functions.numeric import or_else, sample_variance
+from kerbside.operators import riders
 from kerbside.operators.frames import empty_frame, named
-from kerbside.operators.riders import (
-    COORDINATES,
-    DEMOGRAPHICS,
-    attach_demographics,
-    demographics_lookup,
-    live_user_features,
-)
+from kerbside.operators.prepare import Period, filter_period
+from kerbside.operators.riders import COORDINATES, DEMOGRAPHICS
+from kerbside.operators.venues import relation_labeller
 from kerbside.schemas import USER_STATIC
-from kerbside.sources.messages import Encoding, ride_events
-from kerbside.streaming.runtime import Destination, StreamJob, cached, sink_batches
-from kerbside.streaming.tables import BATCH_ID, MergedTable, latest_per
-from kerbside.streaming.windows import LATENESS_SECONDS, watermarked, window_bounds
+from kerbside.session import concurrently
+from kerbside.sources import paths
+from kerbside.sources.files import snapshot_parquet
+from kerbside.streaming.runtime import Destination, Reused, StreamJob, cached, sink_batches
+from kerbside.streaming.tables import BATCH_ID, MergedTable
+from kerbside.streaming.windows import window_bounds
+
+log = logging.getLogger(__name__)
 
-VECTOR_WINDOW = "10 seconds"
+VECTOR_SECONDS = 10
+VECTOR_WINDOW = f"{VECTOR_SECONDS} seconds"
 
 _KEYS = ("user_id", "window_start", "window_end")
 _AVERAGED = ("distance_km", *COORDINATES)
+VECTOR_INPUTS = ("user_id", "timestamp", *_AVERAGED)
 VECTOR_COLUMNS = (
     *_KEYS,
     "total_rides",
@@ -86,67 +92,97 @@ def merge_vectors(parts: DataFrame) -> DataFrame:
         **{f"count_{name}": F.sum(f"count_{name}") for name in _AVERAGED},
         **{name: F.max_by(name, BATCH_ID) for name in DEMOGRAPHICS},
     }
-    return parts.groupBy(*_KEYS).agg(*named(**measures))
-
-
-def _with_demographic_fields(schema: StructType) -> StructType:
-    return StructType([*schema, *[USER_STATIC.toNullable()[name] for name in DEMOGRAPHICS]])
-
-
-def _write_described(changes: DataFrame, users: DataFrame, table: MergedTable, batch_id: int) -> None:
-    with cached(changes) as changed:
-        table.write(demographics_lookup(users).join(changed, sift=True), batch_id)
+    # In time order, a large merged part lets the reader of a few days skip most of its row groups.
+    return parts.groupBy(*_KEYS).agg(*named(**measures)).sortWithinPartitions("window_start")
 
 
 class UserVectors:
-    """The mirrored table of window vectors with demographics. A late event corrects its window; no state is kept.
+    """The mirrored table ``user_vectors``: plain Parquet, by date, with one row per user and window.
 
-    ``known_users`` is asked anew for each batch, so people who sign up meanwhile need no restart.
+    A late event corrects its window; no state is kept. Each batch's share is filed in ``user_vector_parts``, and the
+    days that it touches are published anew from there, so a batch that is repeated changes nothing. ``known_users`` is
+    asked for each batch, so people who sign up meanwhile need no restart.
     """
 
     def __init__(
         self, spark: SparkSession, destination: Destination, events: StructType, known_users: Callable[[], DataFrame]
     ):
-        schema = _with_demographic_fields(window_vectors(empty_frame(spark, events)).schema)
-        path, mirrors = destination.path("user_vectors"), destination.mirrors("user_vectors")
-        self.table = MergedTable(spark, path, schema, merge_vectors, mirrors)
-        self.known_users = known_users
+        personal = [USER_STATIC.toNullable()[name] for name in DEMOGRAPHICS]
+        schema = StructType([*window_vectors(empty_frame(spark, events)).schema, *personal])
+        self.spark, self.schema = spark, StructType([schema[name] for name in VECTOR_COLUMNS])
+        self.folders = [destination.path("user_vectors"), *destination.mirrors("user_vectors")]
+        self.parts = MergedTable(spark, destination.path("user_vector_parts"), schema, merge_vectors)
+        self.users = Reused(known_users, riders.demographics_lookup)
 
     def write(self, events: DataFrame, batch_id: int) -> None:
-        _write_described(window_vectors(events), self.known_users(), self.table, batch_id)
+        day = clock.utc_date("window_start")
+        with cached(window_vectors(events)) as changed:
+            _, days = concurrently(
+                events.sparkSession,
+                lambda: self.parts.write(self.users.get().join(changed, sift=True), batch_id),
+                lambda: changed.agg(F.collect_set(day)).first()[0],
+            )
+        if not days:
+            return
+        touched = filter_period(self.parts.read(), Period(min(days), max(days)), "window_start").where(day.isin(days))
+        dated = touched.select(*VECTOR_COLUMNS, day.alias("event_date")).hint("rebalance", "event_date")
+
+        def publish(folder: str) -> None:
+            dated.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", "event_date")
+
+        concurrently(events.sparkSession, *[partial(publish, folder) for folder in self.folders])
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*VECTOR_COLUMNS)
+        if not paths.exists(self.spark, self.folders[0]):
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.folders[0]).select(*VECTOR_COLUMNS)
 
 
 def described_vectors(events: DataFrame, users: DataFrame) -> DataFrame:
     """The ``VECTOR_COLUMNS`` of a table or a watermarked stream of events."""
-    return attach_demographics(window_vectors(events), users).select(*VECTOR_COLUMNS)
+    return riders.attach_demographics(window_vectors(events), users).select(*VECTOR_COLUMNS)
+
 
+def vector_totals(vectors: DataFrame) -> DataFrame:
+    """Per user: their ``vector_rows``, their ``total_rides``, and their demographics as of their latest window."""
+    latest = F.max_by(F.struct(*DEMOGRAPHICS), "window_start")
+    totals = named(vector_rows=F.count("*"), total_rides=F.sum("total_rides"), latest=latest)
+    return vectors.groupBy("user_id").agg(*totals).select("user_id", "vector_rows", "total_rides", "latest.*")
 
-def final_vectors(
-    messages: DataFrame, users: DataFrame, lateness_seconds: int = LATENESS_SECONDS, encoding: Encoding = "json"
-) -> DataFrame:
-    """A stream that emits each vector once, when the watermark passes its window, and gives up on later events."""
-    events = watermarked(ride_events(messages, "message_id", encoding=encoding), lateness_seconds)
-    # Besides guarding against a message being read twice, this step applies the limit to each event's own time and
-    # counts the late ones singly. The aggregation would count them only after combining them.
-    needed = events.select("message_id", "user_id", "timestamp", *_AVERAGED)
-    return described_vectors(needed.dropDuplicates(["message_id", "timestamp"]), users)
+
+def consolidate(profiles: DataFrame, destination: Destination) -> DataFrame:
+    """Overwrite the plain Parquet snapshot ``consolidated``, report on it and return it."""
+    stored = snapshot_parquet(profiles, destination.path("consolidated"))
+    log.info("%d profiles, %d of them without a known age", *riders.profile_coverage(stored).first())
+    return stored
 
 
 def start_user_profiles(
-    events: DataFrame, venues: DataFrame, known_users: Callable[[], DataFrame], destination: Destination
+    events: DataFrame,
+    known_venues: Callable[[], DataFrame],
+    known_users: Callable[[], DataFrame],
+    destination: Destination,
+    snapshot_seconds: int = clock.MINUTE,
 ) -> StreamJob:
-    """Keep one current row per rider in ``profiles``. The state is one row of running aggregates per rider.
+    """Keep one current row per rider in ``profiles``. Each batch adds its counts, so no state is kept.
 
-    ``venues`` are read once, at the start. A rider's demographics are looked up whenever their row changes.
+    Venues that arrive later apply to later rides, and demographics are those at the time of reading. A stream that
+    keeps running will :func:`consolidate` after its first batch, and then after the next once ``snapshot_seconds``
+    have passed.
     """
-    features = live_user_features(events, venues)
-    schema = _with_demographic_fields(features.schema)
-    profiles = MergedTable(events.sparkSession, destination.path("profiles"), schema, latest_per("user_id"))
+    spark, labeller, due = events.sparkSession, Reused(known_venues, relation_labeller), time.monotonic()
+    unrelated = dict.fromkeys(("event_relation", "event_name"), F.lit(""))
+    schema = riders.user_tallies(empty_frame(spark, events.schema).withColumns(unrelated)).schema
+    tallies = MergedTable(spark, destination.path("profile_parts"), schema, riders.merge_tallies)
+
+    def profiles() -> DataFrame:
+        return riders.attach_demographics(riders.tallied_features(tallies.read()), known_users())
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _write_described(batch, known_users(), profiles, batch_id)
+        nonlocal due
+        tallies.write(riders.user_tallies(batch.transform(labeller.get())), batch_id)
+        if destination.every and time.monotonic() >= due:
+            consolidate(profiles(), destination)
+            due = time.monotonic() + snapshot_seconds
 
-    return sink_batches(features, destination, "profiles", upsert, profiles.read, mode="update")
+    return sink_batches(events.select(*VECTOR_INPUTS), destination, "profiles", upsert, profiles)

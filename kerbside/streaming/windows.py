@@ -7,7 +7,7 @@ watermark and count every event however late. Given a lateness limit, they let o
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import steps
@@ -15,7 +15,7 @@ from kerbside.functions.numeric import mean_where
 from kerbside.functions.rides import is_step
 from kerbside.operators.frames import named
 from kerbside.operators.prepare import events_of_type
-from kerbside.session import fewer_shuffle_partitions
+from kerbside.session import with_fewer_partitions
 from kerbside.streaming.runtime import Destination, StreamJob, sink_batches
 from kerbside.streaming.tables import MergedTable, latest_per
 
@@ -97,9 +97,15 @@ class Monitor(NamedTuple):
     aggregation: Callable[[DataFrame], DataFrame]
     keys: Sequence[str] = ("window_start",)
 
-    def start(self, events: DataFrame, destination: Destination, lateness_seconds: int | None = None) -> StreamJob:
+    def start(
+        self,
+        spark: SparkSession,
+        open_events: Callable[[SparkSession], DataFrame],
+        destination: Destination,
+        lateness_seconds: int | None = None,
+    ) -> StreamJob:
         """Keep the table ``windows`` equal to the aggregate, writing only the rows that each batch changes."""
+        events = open_events(with_fewer_partitions(spark, _STATE_PARTITIONS))
         aggregate = self.aggregation(events if lateness_seconds is None else watermarked(events, lateness_seconds))
-        stored = MergedTable(events.sparkSession, destination.path("windows"), aggregate.schema, latest_per(*self.keys))
-        with fewer_shuffle_partitions(events.sparkSession, _STATE_PARTITIONS):
-            return sink_batches(aggregate, destination, "windows", stored.write, stored.read, mode="update")
+        stored = MergedTable(spark, destination.path("windows"), aggregate.schema, latest_per(*self.keys))
+        return sink_batches(aggregate, destination, "windows", stored.write, stored.read, mode="update")

@@ -97,8 +97,9 @@ def test_the_timeline_shares_ranks_and_marks_what_is_on(spark):
 
 def test_a_venue_that_is_listed_again_is_still_one_venue(spark):
     listed = flat_venues(spark, venue("Gig", HALL), venue("Gig", HALL, event_start="?"), venue("Gig", ELSEWHERE))
-    found = as_tuples(venues.distinct_venues(listed), "venue_latitude", "listings", "first_start")
-    assert found == [(HALL[0], 2, at(hours=20)), (ELSEWHERE[0], 1, at(hours=20))]
+    found = as_tuples(venues.distinct_venues(listed), "venue_latitude", "event_start")
+    assert found == [(HALL[0], "?"), (ELSEWHERE[0], time_text(hours=20))]
+    assert venues.distinct_venues(listed).columns == listed.columns
 
 
 def test_zones_equal_a_search_of_all_circles_even_at_the_date_line_and_a_pole(spark):

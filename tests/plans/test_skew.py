@@ -13,11 +13,27 @@ def lopsided_dir(tmp_path_factory):
     return write_data_set(tmp_path_factory.mktemp("lopsided"), lopsided_tables(), files=8)
 
 
-@pytest.mark.parametrize("name", all_jobs())
-def test_no_task_receives_a_heavy_group_whole(spark, lopsided_dir, configure, recorder, name):
+@pytest.fixture
+def lopsided_stages(spark, lopsided_dir, configure, recorder):
     configure("spark.sql.shuffle.partitions", 16)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure(MIN_HOT_ROWS_SETTING, 100)
-    all_jobs()[name](spark, lopsided_dir).write.format("noop").mode("overwrite").save()
-    assert not recorder.lopsided_stages(share=0.22, min_rows=RIDES_PER_QUARTER - 1)
+
+    def run(name, **options):
+        all_jobs()[name](spark, lopsided_dir, **options).write.format("noop").mode("overwrite").save()
+        return recorder.lopsided_stages(share=0.22, min_rows=RIDES_PER_QUARTER - 1)
+
+    return run
+
+
+@pytest.mark.parametrize("name", all_jobs())
+def test_no_task_receives_a_heavy_group_whole(request, lopsided_stages, name):
+    if "avro" in name:
+        request.getfixturevalue("avro_package")
+    assert not lopsided_stages(name)
+
+
+@pytest.mark.parametrize("name", ["stream_ride_sessions", "stream_user_sessions", "stream_response_times"])
+def test_nor_does_one_with_a_lateness_limit(lopsided_stages, name):
+    assert not lopsided_stages(name, lateness_seconds=300)

@@ -51,13 +51,16 @@ def test_a_failed_mirror_stops_all_streams_and_catches_up_later(spark, tmp_path)
         assert_same_rows(*copies)
 
 
-def test_from_avro_topics_through_the_consumer_to_an_analysis_without_any_other_table(spark, tmp_path):
+@pytest.mark.parametrize("encoding", ["json", "avro"])
+def test_from_topics_through_the_consumer_to_an_analysis_without_any_other_table(spark, request, tmp_path, encoding):
+    if encoding == "avro":
+        request.getfixturevalue("avro_package")
     ride_topic, venue_topic = (FolderTopic(str(tmp_path / "topics" / name)) for name in ("rides", "venues"))
     rides, venues = frame(spark, "ride_events", to_the_hall("r")), frame(spark, "venue_events", venue("Gig", HALL))
-    publish_events(rides, venues, ride_topic, venue_topic, "avro")
+    publish_events(rides, venues, ride_topic, venue_topic, encoding)
     data_dir = str(tmp_path / "data")
 
-    options = StreamOptions(data_dir, ride_topic, "avro")
+    options = StreamOptions(data_dir, ride_topic, encoding)
     vectors = jobs.stream_consumer_job(spark, data_dir, options, venue_topic=venue_topic)
     assert as_tuples(vectors, "user_id", "avg_dropoff_latitude", "age") == [("u", 40.5, None)]
     assert as_tuples(spark.table("enriched_rides"), "event_relation", "event_name") == [("to_event", "Gig")]
@@ -93,7 +96,10 @@ def test_requests_can_be_queried_and_watched_while_the_stream_runs(spark, tmp_pa
             add_file(tmp_path, "ride_events", to_the_hall(arrived[-1]))
             job.catch_up()
             assert as_values(spark.sql("SELECT ride_id FROM requested_rides"), "ride_id") == arrived
-    assert "second" in capsys.readouterr().out
+        add_file(tmp_path, "ride_events", *[to_the_hall("crowd")] * 30)
+        job.catch_up()
+    printed = capsys.readouterr().out
+    assert "second" in printed and printed.count("crowd") == 30
 
 
 def test_small_results_can_go_to_memory_and_to_the_console(spark, tmp_path):

@@ -1,9 +1,13 @@
 """Events that come late: counted by the jobs without a limit, and dropped and reported by those with one."""
 
+from itertools import pairwise
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from kerbside import steps
+from kerbside.plans.definitions import sql_definition
 from kerbside.plans.streams import jobs
 from kerbside.sources.messages import ride_events
 from kerbside.sources.tables import Tables
@@ -11,10 +15,11 @@ from kerbside.sources.topics import FolderTopic
 from kerbside.steps import ASSIGNED, COMPLETED, REQUESTED
 from kerbside.streaming import lateness, vectors
 from kerbside.streaming.options import StreamOptions
-from tests.support.compare import as_mapping, as_tuples, as_values, assert_same_rows
+from tests.support.compare import as_mapping, as_tuples, as_values, assert_same_rows, run_sql
 from tests.support.rows import add_file, at, columns, event, message
 
 YEAR = 365 * 86_400
+LAST_ARRIVALS = [(0, 0), (100, 10), (1, 19), (2, 20)]
 
 
 def in_batches(data_dir, *batches):
@@ -60,26 +65,48 @@ def test_lag_is_measured_against_earlier_batches_only(spark):
 
 
 def test_each_vector_is_emitted_once_without_the_events_beyond_the_limit(spark, tmp_path):
-    arrivals = {0: [0, 5, 105], 1: [1, 1, 84.999, 85, 101]}
+    arrivals = {0: [0, 5, 105], 10: [1, 1, 84.999, 85, 101]}
     sent = [message(event("r", REQUESTED, second), enqueued) for enqueued in arrivals for second in arrivals[enqueued]]
     add_file(tmp_path, "ride_messages", *sent, message("{"))
     add_file(tmp_path, "users_static", {"user_id": "u", "age": 30})
-    emitted = jobs.stream_vectors_with_late_drop(spark, str(tmp_path), instalments=2)
+    emitted = jobs.stream_vectors_with_late_drop(spark, str(tmp_path))
     assert as_mapping(emitted, "window_start", "total_rides") == {at(0): 2, at(80): 1, at(100): 2}
     assert set(as_tuples(emitted, "age", "dropped_events")) == {(30, 3)}
 
 
 def test_on_a_live_topic_the_newest_windows_stay_open(spark, tmp_path, as_if_huge):
-    for seconds in ([0, 100], [101], [1]):
-        add_file(tmp_path, "ride_messages", *[message(event("r", REQUESTED, second)) for second in seconds])
+    for enqueued, seconds in {0: [0, 100], 10: [101], 20: [1]}.items():
+        add_file(tmp_path, "ride_messages", *[message(event("r", REQUESTED, second), enqueued) for second in seconds])
     options = StreamOptions(topic=FolderTopic(str(tmp_path / "ride_messages.parquet")))
     emitted = jobs.stream_vectors_with_late_drop(spark, str(tmp_path), options)
     assert as_tuples(emitted, "window_start", "total_rides", "dropped_events") == [(at(0), 1, 1)]
 
 
+def test_what_is_dropped_is_what_the_report_calls_late(spark, sample_dir):
+    emitted = jobs.stream_vectors_with_late_drop(spark, sample_dir)
+    kept, dropped = emitted.agg(F.sum("total_rides"), F.max("dropped_events")).first()
+    messages, late = jobs.late_event_report(spark, sample_dir).agg(F.sum("messages"), F.sum("late_messages")).first()
+    assert 0 < dropped == late and kept + dropped == messages
+
+
+def test_neither_batches_nor_restarts_nor_crashes_change_what_is_dropped(spark, sample_dir, tmp_path):
+    topic = pq.read_table(f"{sample_dir}/ride_messages.parquet").sort_by("enqueued_at").to_pylist()
+    # The third of these comes in a later run than the second, but in the same ten seconds, and so is not late.
+    topic += [message(event("r", REQUESTED, YEAR + second), YEAR + enqueued) for second, enqueued in LAST_ARRIVALS]
+    options = StreamOptions(str(tmp_path / "output"))
+    add_file(tmp_path, "users_static")
+    for run, (start, stop) in enumerate(pairwise([0, 900, len(topic) - 2, len(topic)])):
+        add_file(tmp_path, "ride_messages", *topic[start:stop])
+        if run == 2:
+            for name in ("1", ".1.crc"):
+                (tmp_path / "output/checkpoints/user_vectors/commits" / name).unlink()
+        emitted = jobs.stream_vectors_with_late_drop(spark, str(tmp_path), options)
+        assert_same_rows(emitted, run_sql(sql_definition("stream_vectors_with_late_drop"), tmp_path))
+
+
 def test_with_a_generous_limit_the_emitted_vectors_are_those_of_the_whole_topic(spark, odd_dir):
     tables = Tables(spark, odd_dir)
-    emitted = jobs.stream_vectors_with_late_drop(spark, odd_dir, lateness_seconds=YEAR, instalments=2)
+    emitted = jobs.stream_vectors_with_late_drop(spark, odd_dir, lateness_seconds=YEAR)
     expected = vectors.described_vectors(ride_events(tables.read("ride_messages")), tables.read("users_static"))
     assert_same_rows(emitted, expected.withColumn("dropped_events", F.lit(0).cast("long")))
 

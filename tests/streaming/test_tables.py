@@ -25,6 +25,21 @@ def test_a_log_replaces_a_repeated_batch_in_its_mirror_too(spark, tmp_path):
     assert as_values(log.read_earlier([date(2025, 3, 17), date(2025, 3, 20)], batch_id=2), "id") == [1]
 
 
+def test_closed_days_are_compacted_even_if_that_is_interrupted(spark, tmp_path):
+    batches = [columns(spark, time=[at(days=day)], id=[number]) for number, day in enumerate([0, 0, 0, 1, 1, 1, 1])]
+    main, mirror = tmp_path / "main", tmp_path / "mirror"
+    log = BatchLog(spark, str(main), batches[0].schema, [str(mirror)], "time", quiet_batches=3, min_folders=2)
+    for batch_id, rows in enumerate(batches):
+        log.write(rows, batch_id)
+    # As a crash while the day was being replaced would leave it. Spark then repeats the batch.
+    (compacted,) = main.glob("event_date=2025-03-17/*/*.parquet")
+    compacted.unlink()
+    log.write(batches[6], 6)
+    for folder in (main, mirror):
+        assert as_values(spark.read.parquet(str(folder)), "id") == list(range(7))
+        assert [len(list(day.glob("batch_id=*"))) for day in sorted(folder.glob("event_date=*"))] == [1, 4]
+
+
 def test_a_merged_table_counts_each_batch_once_while_its_parts_are_combined(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), columns(spark, key=["k"], value=[0]).schema, summed, fan_in=2)
     assert table.read().isEmpty()

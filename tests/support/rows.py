@@ -1,6 +1,8 @@
 """Building small tables by hand. Events and venues are written flat; a field that is not given is null."""
 
 import json
+import os
+import time
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from itertools import count
@@ -18,6 +20,7 @@ from kerbside.operators.prepare import flatten_rides, flatten_venues
 MONDAY = datetime(2025, 3, 17, tzinfo=UTC)
 
 _serial = count(1)
+_STARTED_NS = time.time_ns()
 
 
 def at(seconds: float = 0, **more: float) -> datetime:
@@ -104,9 +107,12 @@ def add_file(data_dir: Path, table: str, *rows: Mapping) -> None:
     """Let rows arrive in a table of a data set, as one more file."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    name = f"part-{next(_serial):07}.parquet"
+    number = next(_serial)
+    name = f"part-{number:07}.parquet"
     # Streams ignore hidden files, so none sees this one half written.
     pq.write_table(arrow_table(table, rows), folder / f".{name}")
+    # Streams take files in the order of their modification times, which could tie or swap if left to the clock.
+    os.utime(folder / f".{name}", ns=(_STARTED_NS + number * 10**6,) * 2)
     (folder / f".{name}").rename(folder / name)
 
 
