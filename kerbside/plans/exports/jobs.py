@@ -18,6 +18,7 @@ from kerbside.sources.files import export_csv, export_json, snapshot_parquet
 from kerbside.sources.ride_log import RideLog
 from kerbside.sources.tables import Tables
 from kerbside.sources.topics import FolderTopic, Topic
+from kerbside.streaming.options import StreamOptions
 
 # For each topic, its schema and the fields that give a record's identity, kind, time and place.
 _DIGESTED = {
@@ -40,12 +41,13 @@ def merge_topic_into_log(
 ) -> DataFrame:
     """Merge the ride topic's messages into a log that holds every event exactly once.
 
-    The first run on an ``output_dir`` starts the log from the data set's stored events. Later runs only add messages.
+    The first run on an ``output_dir`` starts the log from the data set's stored events. Later runs read only the
+    messages that have arrived since.
     """
     tables = Tables(spark, data_dir)
     log = RideLog(spark, output_folder(spark, output_dir, "ride-log"))
     log.start_from(tables.events)
-    log.merge_messages(topic.read(spark) if topic else tables.read("ride_messages"), encoding)
+    log.catch_up(StreamOptions(topic=topic).messages(tables, whole_backlog=True), encoding)
     return log.events()
 
 
@@ -96,7 +98,8 @@ def avro_topic_round_trip(
 ) -> DataFrame:
     """Publish ride and venue events as headerless Avro messages and decode them again, one row per message.
 
-    Avro cannot carry a row that breaks its schema, so those are kept in the data set ``quarantine`` instead.
+    Avro cannot carry a row that breaks its schema, so those are kept in the data set ``quarantine`` instead. The
+    session needs Spark's ``spark-avro`` package.
     """
     tables = Tables(spark, data_dir, spread=True)
     folder = output_folder(spark, output_dir, "avro-topics")

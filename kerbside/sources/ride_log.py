@@ -1,4 +1,4 @@
-"""The stored ride log: a Parquet table of flat events that holds each ``event_id`` exactly once."""
+"""The stored ride log: a Parquet table of flat events, by date, that holds each ``event_id`` exactly once."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -7,32 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside import schemas
-from kerbside.operators.joins import Lookup, sifted
+from kerbside.functions import clock
+from kerbside.operators.frames import empty_frame
+from kerbside.operators.joins import sifted
 from kerbside.operators.ordering import first_per
 from kerbside.operators.prepare import flatten_rides
 from kerbside.scratch import materialize
 from kerbside.session import concurrently
 from kerbside.sources import paths
-from kerbside.sources.messages import Encoding, accepted, rejected, triage
+from kerbside.sources.messages import QUARANTINE, Encoding, accepted, rejected, triage
 
 
-def _without_copies(events: DataFrame) -> DataFrame:
-    """One row per event. Few events have copies, so if their ids can be broadcast, only their rows are shuffled."""
-    key = ["event_id"]
-    repeated = Lookup.computed(events.groupBy(*key).count().where("count > 1").select(*key), key)
-    if not repeated.is_small:
-        # Copies share their time too. Naming it leaves each file in time order, which lets readers skip row groups.
-        return first_per(events, ["timestamp", *key], key)
-    return repeated.join(events, "left_anti").unionByName(first_per(repeated.join(events, "left_semi"), key, key))
-
-
-def _insert_missing(rows: DataFrame, path: str, key: str) -> None:
+def _insert_missing(rows: DataFrame, path: str, key: str, dated_by: str) -> None:
     """Append those ``rows``, unique in ``key``, that the table lacks. An interrupted run can simply be repeated."""
     spark = rows.sparkSession
     if paths.exists(spark, path):
         stored = spark.read.schema(rows.schema).parquet(path).select(key)
         rows = rows.join(sifted(stored, rows, [key]), key, "left_anti")
-    rows.write.mode("append").parquet(path)
+    # Rebalancing gives each day a few files of even size, and the order within them lets readers skip row groups.
+    by_day = rows.withColumn("event_date", clock.utc_date(dated_by)).hint("rebalance", "event_date")
+    by_day.sortWithinPartitions("event_date", dated_by).write.mode("append").partitionBy("event_date").parquet(path)
 
 
 @dataclass(frozen=True)
@@ -43,10 +37,11 @@ class RideLog:
     folder: str
 
     def events(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/rides")
+        schema = flatten_rides(empty_frame(self.spark, schemas.RIDE_EVENT)).withColumn("origin", F.lit("")).schema
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/rides").select(*schema.names)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/rides_quarantine")
+        return self.spark.read.schema(QUARANTINE).parquet(f"{self.folder}/rides_quarantine").select(*QUARANTINE.names)
 
     def start_from(self, events: Callable[[], DataFrame]) -> None:
         """Fill a new log with ``events``. Once that has succeeded they are not read again, however often this runs."""
@@ -55,8 +50,8 @@ class RideLog:
 
     def merge_events(self, events: DataFrame) -> None:
         """Add flat events, of which those with the same id are copies, with the origin ``log``."""
-        once = _without_copies(events).withColumn("origin", F.lit("log"))
-        _insert_missing(once, f"{self.folder}/rides", "event_id")
+        once = first_per(events, ["event_id"], ["timestamp"]).withColumn("origin", F.lit("log"))
+        _insert_missing(once, f"{self.folder}/rides", "event_id", "timestamp")
 
     def merge_messages(self, messages: DataFrame, encoding: Encoding = "json") -> None:
         """Add the events in ``messages`` with the origin ``topic``, each as in its message with the smallest id."""
@@ -66,6 +61,12 @@ class RideLog:
         events = once.drop("message_id").withColumn("origin", F.lit("topic"))
         concurrently(
             self.spark,
-            lambda: _insert_missing(events, f"{self.folder}/rides", "event_id"),
-            lambda: _insert_missing(rejected(decoded), f"{self.folder}/rides_quarantine", "message_id"),
+            lambda: _insert_missing(events, f"{self.folder}/rides", "event_id", "timestamp"),
+            lambda: _insert_missing(rejected(decoded), f"{self.folder}/rides_quarantine", "message_id", "enqueued_at"),
         )
+
+    def catch_up(self, topic: DataFrame, encoding: Encoding = "json") -> None:
+        """Merge what a stream of messages has brought since the last call. Its position is kept in ``checkpoints``."""
+        writer = topic.writeStream.foreachBatch(lambda messages, _: self.merge_messages(messages, encoding))
+        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{self.folder}/checkpoints/rides")
+        query.awaitTermination()

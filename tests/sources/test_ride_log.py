@@ -53,3 +53,16 @@ def test_later_runs_add_new_messages_without_reading_the_stored_events_again(spa
     merge_topic_into_log(spark, str(first), str(output_dir))
     merged = merge_topic_into_log(spark, str(later), str(output_dir))
     assert as_tuples(merged, "ride_id", "total_fare", "origin") == MERGED
+
+
+def test_a_second_run_decodes_only_new_messages_and_files_them_by_date(spark, tmp_path):
+    add_file(tmp_path, "ride_events", STORED)
+    add_file(tmp_path, "ride_messages", message(FRESH))
+    merge_topic_into_log(spark, str(tmp_path), str(tmp_path / "log"))
+    (consumed,) = tmp_path.glob("ride_messages.parquet/*")
+    # Deliberately corrupted for the test, so that reading it again would fail.
+    consumed.write_text("not Parquet")
+    add_file(tmp_path, "ride_messages", message(event("tomorrow", steps.PAID, 86_400, total_fare=3.0)))
+    merged = merge_topic_into_log(spark, str(tmp_path), str(tmp_path / "log"))
+    assert as_tuples(merged, "ride_id", "total_fare", "origin") == [*MERGED, ("tomorrow", 3, "topic")]
+    assert sorted(day.name[-2:] for day in tmp_path.glob("log/rides/event_date=*")) == ["17", "18"]
