@@ -3,13 +3,14 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import fields, is_dataclass
 from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin
 
 from kerbside.plans.catalogue import Job, all_jobs
+from kerbside.plans.dashboards import refresh_dashboards
 from kerbside.session import build_session
 from kerbside.sources.conversion import convert_json_to_avro
 from kerbside.sources.files import load_ride_files
@@ -17,7 +18,7 @@ from kerbside.sources.importing import import_data_set
 from kerbside.sources.topics import Topic, open_topic
 
 # Commands that work on loose files rather than on a data set.
-FILE_TOOLS = (import_data_set, convert_json_to_avro, load_ride_files)
+FILE_TOOLS = (import_data_set, convert_json_to_avro, load_ride_files, refresh_dashboards)
 
 
 def _plain_doc(subject: object) -> str:
@@ -87,17 +88,21 @@ def job_arguments(parsed: argparse.Namespace) -> dict[str, Any]:
     return {parameter.name: value(parameter.name, parameter.annotation) for parameter in _parameters(parsed.job)}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="kerbside", description="Analytics jobs for ride-hailing event logs.")
+def parser_for(jobs: Iterable[Job], program: str, description: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in (*all_jobs().values(), *FILE_TOOLS):
+    for job in jobs:
         text = _plain_doc(job)
         _describe(commands.add_parser(job.__name__, help=text.splitlines()[0], description=text), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parsed = build_parser().parse_args(argv)
+def build_parser() -> argparse.ArgumentParser:
+    return parser_for((*all_jobs().values(), *FILE_TOOLS), "kerbside", "Analytics jobs for ride-hailing event logs.")
+
+
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    parsed = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
     spark = build_session()

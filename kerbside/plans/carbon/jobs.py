@@ -7,19 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import carbon
 from kerbside.operators.prepare import ALL_RIDES, ALL_TIME, SUBURBS, Period, RideFilter, filter_rides
-from kerbside.scratch import materialize, output_folder
-from kerbside.sources.files import export_csv, export_json, write_report
+from kerbside.plans.dashboards import write_carbon_report
+from kerbside.scratch import output_folder
+from kerbside.sources.files import export_csv, export_json
 from kerbside.sources.tables import Tables
 
-_REPORT_INPUTS = (
-    "timestamp",
-    "pickup_latitude",
-    "pickup_longitude",
-    "traffic_level",
-    "estimated_delay_minutes",
-    "powertrain",
-    "total_emissions",
-)
 _EXPORTED = ("ride_id", "timestamp", "total_emissions", "vehicle_emissions_type", "traffic_level")
 
 # The rides that are exported unless others are asked for.
@@ -40,19 +32,8 @@ def carbon_report(
 
     The tables cover the chosen ``rides``; the list of filter choices covers all rides on the chosen days.
     """
-    unfiltered = materialize(_emissions(spark, data_dir, rides).select(*_REPORT_INPUTS))
-    emissions = filter_rides(unfiltered, rides)
-    report = write_report(
-        spark,
-        output_folder(spark, output_dir, "carbon-report"),
-        area_totals=lambda: carbon.area_totals(emissions),
-        filter_choices=lambda: carbon.filter_choices(unfiltered),
-        by_traffic_and_delay=lambda: carbon.emissions_by_traffic_delay(emissions),
-        by_hour_of_day=lambda: carbon.emissions_by_hour_of_day(emissions),
-        by_weekday=lambda: carbon.emissions_by_weekday(emissions),
-        hotspots=lambda: carbon.emission_hotspots(emissions),
-    )
-    return report["area_totals"]
+    folder = output_folder(spark, output_dir, "carbon-report")
+    return write_carbon_report(_emissions(spark, data_dir, rides), folder, rides)
 
 
 def ride_emissions(spark: SparkSession, data_dir: str, period: Period = ALL_TIME) -> DataFrame:

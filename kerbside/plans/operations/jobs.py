@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside import steps
-from kerbside.operators import drivers, lifecycle, operations
-from kerbside.operators.frames import side_by_side
+from kerbside.operators import lifecycle, operations
 from kerbside.operators.prepare import ALL_TIME, Period, calendar_labels
-from kerbside.scratch import materialize, output_folder
-from kerbside.sources.files import snapshot_parquet, write_report
+from kerbside.plans.dashboards import write_operations_report
+from kerbside.scratch import output_folder
+from kerbside.sources.files import snapshot_parquet
 from kerbside.sources.tables import Tables
 
 
@@ -16,27 +16,7 @@ def operations_report(
 ) -> DataFrame:
     """Write every table behind the operations dashboard, replacing the last report, and return its indicators."""
     events = Tables(spark, data_dir, period).events()
-    folder = output_folder(spark, output_dir, "operations-report")
-    rides = materialize(lifecycle.ride_progress(events))
-    charts = write_report(
-        spark,
-        folder,
-        ride_status_counts=lambda: lifecycle.ride_status_counts(rides),
-        hourly_requests=lambda: operations.hourly_requests(events),
-        request_profile=lambda: operations.request_peaks(events),
-        driver_tiers=lambda: drivers.tier_summary(drivers.driver_scorecard(events, rides)),
-        service_speed=lambda: lifecycle.service_speed(rides),
-        rolling_efficiency=lambda: operations.rolling_efficiency(events),
-    )
-    kpis = operations.operations_kpis(events, charts["ride_status_counts"])
-    headlines = write_report(
-        spark,
-        folder,
-        indicators=lambda: side_by_side(kpis, operations.hourly_request_stats(charts["hourly_requests"])),
-        peak_hours=lambda: operations.peak_hours(charts["request_profile"]),
-        busiest_days=lambda: operations.busiest_days(charts["request_profile"]),
-    )
-    return headlines["indicators"]
+    return write_operations_report(events, output_folder(spark, output_dir, "operations-report"))
 
 
 def ride_facts(
