@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbside.llm.pii_patterns import CUES, HARMLESS_CUES, KINDS, Span, iban_remainder, passes_luhn
+from kerbside.llm.sampling import bounded_sample
 from kerbside.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -108,7 +109,7 @@ def _example(passage: str, random: Random) -> dict:
 def planted_examples(docs: DataFrame, count: int = 8000, passages: int = 500, seed: int = 0) -> DataFrame:
     """``count`` rows of ``text`` and its true ``spans``, set into at most ``passages`` short passages of ``docs``."""
     openings = docs.select(F.make_valid_utf8(F.col("text").cast("string")).substr(1, _PASSAGE_CHARS).alias("text"))
-    sample = [row.text for row in openings.dropna().orderBy(F.xxhash64("text", F.lit(seed))).take(passages)] or [""]
+    sample = [row.text for row in bounded_sample(openings, passages, seed).collect() if row.text] or [""]
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.llm.sampling import bounded_sample
 from kerbside.llm.tasks import text_function
 from kerbside.ml.vectors import as_matrix
 from kerbside.scratch import materialize
@@ -131,7 +132,7 @@ def _find_markers(sample: DataFrame, defects: int, per_defect: int) -> list[byte
 def _labelled_sample(docs: DataFrame, labels: DataFrame, defects: Sequence[Column], size: int) -> DataFrame:
     """At most ``size`` labelled texts. Copies count once, so that the words of one big group do not become markers."""
     flags = labels.select("doc_id", F.array(*defects).alias("defects")).where(F.array_max("defects").isNotNull())
-    chosen = flags.orderBy(F.xxhash64("doc_id"), "defects").limit(size)
+    chosen = bounded_sample(flags, size)
     texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
     # An id that comes with several texts must not make the sample larger.
     return materialize(texts.groupBy("doc_id", "defects").agg(F.max("text").alias("text")).drop("doc_id").distinct())
@@ -162,7 +163,7 @@ def train_classifier(
     max_examples: int = 10_000,
     markers_per_defect: int = 128,
 ) -> TextClassifier:
-    """Learn from at most ``max_examples`` rows of ``labels``, which are picked by a hash of their ``doc_id``.
+    """Learn from at most ``max_examples`` rows of ``labels``, which are picked by hash.
 
     Each of ``defects`` is a condition on ``labels``; where it is null, the row teaches nothing about it. A defect of
     which there is no example is never predicted, so without labels every text passes that is not blank. Only a fixed
