@@ -5,13 +5,13 @@ words of an item; a shorter item is one window. The windows' hashes are broadcas
 looked up among them, and each hit is verified word by word, so a hash collision changes nothing.
 
 Null texts have no words. An item that is listed twice counts once, and one without ``item_id`` marks words but is
-not named. Every row of the documents is judged alone, whole and where it lies: nothing is shuffled.
+not named. Every row of the documents is judged alone, whole and where it lies.
 """
 
 import re
 import string
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain, repeat
 
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.numeric import total
 from kerbside.llm.tasks import expand_ranges, share, text_function, utf8
+from kerbside.operators.frames import union_batches
+from kerbside.operators.joins import Lookup
 from kerbside.scratch import materialize
 from kerbside.session import ship_with_tasks
 
@@ -133,31 +135,41 @@ class Benchmark:
         worded = self.items.select(F.col("item_id").cast("string"), words.alias("words")).where("size(words) > 0")
         return worded.select("item_id", F.explode(passages).alias("passage")).distinct()
 
-    def indexes(self) -> Iterator[_Index]:
+    def shares(self) -> list[DataFrame]:
         passages = materialize(self._passages())
         size = passages.agg(total(F.octet_length(F.concat_ws(" ", "item_id", "passage")))).first()[0]
-        shares = max(-(-size // self.broadcast_bytes), 1)
-        for number in range(shares):
-            chosen = passages.where(F.pmod(F.xxhash64("item_id", "passage"), shares) == number)
-            yield _Index([(item_id, passage.encode()) for item_id, passage in chosen.collect()], self.window_words)
+        count = max(-(-size // self.broadcast_bytes), 1)
+        return [passages.where(F.pmod(F.xxhash64("item_id", "passage"), count) == number) for number in range(count)]
+
+
+def _scan_for(rows: DataFrame, passages: DataFrame, window_words: int) -> DataFrame:
+    index = _Index([(item_id, passage.encode()) for item_id, passage in passages.collect()], window_words)
+    shared = share(rows.sparkSession, index)
+    found = text_function(lambda texts: shared.value.scan(texts), _FINDINGS)("text")
+    return rows.select(F.struct("*").alias("document"), found.alias("found")).select("document", "found.*")
 
 
 def _scanned(rows: DataFrame, benchmark: Benchmark) -> DataFrame:
-    """Each row as the struct ``document``, with ``n_words``, the ``ranges`` of words that are hit and ``item_ids``."""
-    nothing = {"ranges": F.array().cast("array<struct<start:long,end:long>>"), "item_ids": F.array()}
-    scanned = rows.select(F.struct("*").alias("document")).withColumns(nothing)
-    for number, index in enumerate(benchmark.indexes()):
-        shared = share(rows.sparkSession, index)
-        scan = text_function(lambda texts, shared=shared: shared.value.scan(texts), _FINDINGS)
-        # Finishing one scan before the next begins keeps a single index in each worker's memory.
-        scanned = (materialize(scanned) if number else scanned).withColumn("found", scan("document.text"))
-        scanned = scanned.select(
-            "document",
-            "found.n_words",
-            F.sort_array(F.concat("ranges", "found.ranges")).alias("ranges"),
-            F.sort_array(F.array_union("item_ids", "found.item_ids")).alias("item_ids"),
-        )
-    return scanned
+    """Each row as the struct ``document``, with ``n_words``, the ``ranges`` of words that are hit and ``item_ids``.
+
+    The scans for all shares but the last are finished one by one, which keeps a single index in a worker's memory.
+    They store nothing but their hits, under the digest of the text.
+    """
+    *earlier, last = benchmark.shares()
+    digest, lists = F.sha2(utf8("document.text"), 256).alias("digest"), ("ranges", "item_ids")
+
+    def hits_of(passages: DataFrame) -> DataFrame:
+        found = _scan_for(rows.select("text"), passages, benchmark.window_words)
+        return materialize(found.where("size(ranges) > 0").select(digest, *lists).distinct())
+
+    hits = list(map(hits_of, earlier))
+    scanned = _scan_for(rows, last, benchmark.window_words)
+    if hits:
+        gathered = [F.flatten(F.collect_list(name)).alias(f"earlier_{name}") for name in lists]
+        by_text = Lookup.computed(union_batches(*hits).groupBy("digest").agg(*gathered), ["digest"])
+        merged = {name: F.coalesce(F.array_union(name, f"earlier_{name}"), name) for name in lists}
+        scanned = by_text.join(scanned.select("*", digest)).withColumns(merged)
+    return scanned.select("document", "n_words", *[F.sort_array(name).alias(name) for name in lists])
 
 
 def _covered(ranges: str) -> Column:
