@@ -101,11 +101,15 @@ class _Page:
 
     def _content_roots(self) -> set[int]:
         nodes, best = self.nodes, self._best_containers()
-        path = list(self._path_to_body(best[0]))
+        # An article that has the page's headline is not outdone by a long discussion beside it.
+        headlines = _subtree_sums(nodes, [node.tag == "h1" and chars > 0 for node, chars in zip(nodes, self.chars)])
+        titled = [number for number, node in enumerate(nodes) if node.tag == "article" and headlines[number]]
+        main = max((best[number] for number in titled or [0]), key=self.sums.__getitem__)
+        path = list(self._path_to_body(main))
         threshold = min(self.densities[number] for number in path)
         too_sparse = _with_descendants(nodes, [density < threshold for density in self.densities])
         parts = {part for part, sparse in zip(best, too_sparse) if part is not None and not sparse}
-        parts = {part for part in parts if self.sums[part] >= _PART_SHARE * self.sums[best[0]]}
+        parts = {part for part in parts if self.sums[part] >= _PART_SHARE * self.sums[main]}
         # Markup may say where the article around the main part ends; failing that, its title stands just before it.
         article = next((number for number in path if nodes[number].tag == "article"), None)
         if article is not None:

@@ -41,6 +41,7 @@ def test_the_sample_gives_exactly_its_articles(spark, sample_dir):
         f"<head><title>T</title><script>'</p>'</script><body><div>{STORY}<p hidden>no<p style='display: none'>no</div>",
         f"<article><header><h1>Title</h1></header><div>{STORY.removeprefix('<h1>Title</h1>')}</div></article>",
         f"<ul>{LINKS}</ul><div><h1>Title</h1><div>{STORY.removeprefix('<h1>Title</h1>')}</div></div>",
+        f"<article>{STORY}</article><div>{REPLIES.replace('article', 'div')}</div>",
         STORY.replace("</p>", "").replace("<p>", "<p><b>"),
     ],
 )
