@@ -143,3 +143,17 @@ def training_mix(
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page, without its menus, adverts, comments and markup."""
     return html_text.extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+JOBS = (
+    formatted_conversations,
+    document_quality,
+    archived_pages,
+    personal_data_spans,
+    nearest_embeddings,
+    near_duplicates,
+    benchmark_overlap,
+    encoded_documents,
+    training_mix,
+    page_main_text,
+)
