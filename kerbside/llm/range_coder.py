@@ -31,6 +31,8 @@ class _Model:
     Order 0 gives every id slots in proportion to its count so far. Orders 1 and 2 each name the id that tends to follow
     the last one, or the last two; such a guess gains trust when it is right and is replaced once it has lost all. The
     two levels of trust, and whether the guesses agree, select the weights, which are those guesses' hit rates so far.
+
+    No index is ever out of range; ``wrap`` is merely NumPy's fastest way to look one up.
     """
 
     def __init__(self, vocabulary: int, lanes: int) -> None:
@@ -63,11 +65,11 @@ class _Model:
     def _predict(self, ids: np.ndarray) -> None:
         pair = (ids * _PAIR_FACTORS[0] + self.last * _PAIR_FACTORS[1]) >> (32 - _PAIR_BITS)
         self.contexts[0], self.contexts[1], self.last = ids, pair + self.vocabulary, ids
-        entries = self.successors.take(self.contexts).astype(np.int32)
+        entries = self.successors.take(self.contexts, mode="wrap").astype(np.int32)
         self.guesses, self.trust = entries >> _TRUST_BITS, entries & _FULL_TRUST
         agree = self.guesses[0] == self.guesses[1]
         self.situations = ((self.trust[0] << _TRUST_BITS | self.trust[1]) << 1 | agree).astype(np.intp)
-        self.weights = self.guess_weights.take(self.situations, axis=1)
+        self.weights = self.guess_weights.take(self.situations, axis=1, mode="wrap")
         self.slot_size = 2**_WEIGHT_BITS - self.weights[0] - self.weights[1]
         self.weights <<= _SLOT_BITS
 
@@ -75,8 +77,8 @@ class _Model:
         """The start and the size of each id's interval."""
         below, own = self.weights * (self.guesses < ids), self.weights * (self.guesses == ids)
         places = ids.astype(np.intp)
-        start = self.slot_size * self.first_slots.take(places) + below[0] + below[1]
-        size = self.slot_size * self.slots.take(places) + own[0] + own[1]
+        start = self.slot_size * self.first_slots.take(places, mode="wrap") + below[0] + below[1]
+        size = self.slot_size * self.slots.take(places, mode="wrap") + own[0] + own[1]
         return start.astype(np.uint64), size.astype(np.uint64)
 
     def locate(self, points: np.ndarray) -> np.ndarray:
@@ -84,13 +86,13 @@ class _Model:
         if self.slot_owners is None:
             ids = np.arange(self.vocabulary, dtype=np.min_scalar_type(self.vocabulary))
             self.slot_owners = np.repeat(ids, self.slots)
-        into = points - self.slot_size * self.first_slots.take(self.guesses)
+        into = points - self.slot_size * self.first_slots.take(self.guesses, mode="wrap")
         swapped = self.guesses[1] < self.guesses[0]
         into[0] -= self.weights[1] * swapped
         into[1] -= self.weights[0] * ~swapped
         passed = np.minimum(into * (into > 0), self.weights)
         slots = (points - passed[0] - passed[1]).view(np.uint32) // self.slot_size.view(np.uint32)
-        return self.slot_owners.take(slots).astype(np.int32)
+        return self.slot_owners.take(slots, mode="wrap").astype(np.int32)
 
     def learn(self, ids: np.ndarray) -> None:
         right = self.guesses == ids

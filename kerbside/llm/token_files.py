@@ -79,7 +79,7 @@ def _file_uri(folder: str, number: int) -> str:
 
 
 def write_tokens(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, block_bytes: int = 8 * 2**20
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0, block_bytes: int = 4 * 2**20
 ) -> None:
     """Encode each whole ``text``, append ``end_id``, and write the ids into a new or empty folder.
 
@@ -87,8 +87,10 @@ def write_tokens(
     one longer document. A null or empty text has the end id alone. Rows with the same ``doc_id``, such as the epochs
     of a mix, are all written, in an order that their texts fix. Rows without one are not; other columns are ignored.
     """
-    spark = docs.sparkSession
-    shared, folder = share(spark, TextEncoder(tokenizer_file)), new_folder(spark, folder)
+    spark, loaded = docs.sparkSession, TextEncoder(tokenizer_file)
+    if not 0 <= end_id < loaded.vocabulary:
+        raise ValueError(f"The end id {end_id} is not in the vocabulary.")
+    shared, folder = share(spark, loaded), new_folder(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[part] for batch in batches for part in slices(batch["text"], block_bytes))
@@ -98,9 +100,11 @@ def write_tokens(
         with create_file(_file_uri(folder, number)) as file:
             for part in chain([first], parts):
                 ids, lengths = encoder.encode(part["text"].to_pylist())
+                # Arrow would otherwise keep the tokenizer's working memory while the coder takes its own.
+                pa.default_memory_pool().release_unused()
                 block = Block(part["doc_id"].to_numpy(), lengths + 1, np.insert(ids, np.cumsum(lengths), end_id))
                 offset = file.tell()
-                size = file.write(block.to_bytes(max(encoder.vocabulary, end_id + 1)))
+                size = file.write(block.to_bytes(encoder.vocabulary))
                 entry = (number, offset, size, block.doc_ids[0], block.doc_ids[-1], len(lengths), len(block.ids))
                 yield pa.record_batch([[value] for value in entry], _BLOCKS)
 

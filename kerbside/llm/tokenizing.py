@@ -59,7 +59,7 @@ class TextEncoder:
     that it has not met lately. ``memory_bytes`` bounds what is remembered. Other tokenizers get the texts whole.
     """
 
-    def __init__(self, tokenizer_file: str, memory_bytes: int = 48 * 2**20) -> None:
+    def __init__(self, tokenizer_file: str, memory_bytes: int = 40 * 2**20) -> None:
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
@@ -70,7 +70,9 @@ class TextEncoder:
         self.vocabulary = max(sizes) + 1
         self.token_bytes = np.array([sizes.get(number, 0) for number in range(self.vocabulary)])
         self.cuts_after = _cuts_after()
-        self.known, self.known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self.id_type = np.min_scalar_type(self.vocabulary)
+        self.known = pa.array([], pa.binary())
+        self.known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))
 
     def _ask(self, text: str | list[str]) -> list[int]:
         # Spark already runs a task on every core.
@@ -81,7 +83,7 @@ class TextEncoder:
     def _encode_new(self, pieces: pa.Array) -> pa.ListArray:
         """Every byte belongs to one token, so the tokens' lengths show where each piece's ids end."""
         calls = (self._ask(pieces[part].cast(pa.string()).to_pylist()) for part in slices(pieces, _BYTES_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(calls), np.int32)
+        ids = np.fromiter(chain.from_iterable(calls), self.id_type)
         ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(pc.binary_length(pieces)), "right")
         return pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), ids)
 
