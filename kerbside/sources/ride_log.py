@@ -24,8 +24,8 @@ def _insert_missing(rows: DataFrame, path: str, key: str, dated_by: str) -> None
     if paths.exists(spark, path):
         stored = spark.read.schema(rows.schema).parquet(path).select(key)
         rows = rows.join(sifted(stored, rows, [key]), key, "left_anti")
-    # Rebalancing gives each day a few files of even size, and the order within them lets readers skip row groups.
-    by_day = rows.withColumn("event_date", clock.utc_date(dated_by)).hint("rebalance", "event_date")
+    # Even stretches of time spread a busy day over many tasks, and give each task few days to write.
+    by_day = rows.repartitionByRange(dated_by, key).withColumn("event_date", clock.utc_date(dated_by))
     by_day.sortWithinPartitions("event_date", dated_by).write.mode("append").partitionBy("event_date").parquet(path)
 
 

@@ -125,7 +125,7 @@ class UserVectors:
         if not days:
             return
         touched = filter_period(self.parts.read(), Period(min(days), max(days)), "window_start").where(day.isin(days))
-        dated = touched.select(*VECTOR_COLUMNS, day.alias("event_date")).hint("rebalance", "event_date")
+        dated = touched.select(*VECTOR_COLUMNS, day.alias("event_date")).repartitionByRange("window_start", "user_id")
 
         def publish(folder: str) -> None:
             dated.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", "event_date")
