@@ -1,11 +1,16 @@
-"""What a text says about its own quality: logistic models over its shape and over words that mark a defect."""
+"""What a text says about its own quality: logistic models over its shape and over words that mark a defect.
+
+A marker is a whole word or a stem, written with a trailing ``*``. A stem gathers the evidence of a family of words that
+are too rare to tell anything one by one, and finds the members that no example has.
+"""
 
 import math
 import operator
 import string
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +29,7 @@ ship_with_tasks(__name__)
 _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, " \t", "\n", ".,;:", "!?", "#$%&*+<=>@\\^_`~", "|[]{}/")
 _KIND_OF_BYTE = np.array([[chr(byte) in kind for kind in _CHARACTER_KINDS] for byte in range(256)], float)
 _SHAPE_SIZE = len(_CHARACTER_KINDS) + 7
+_LOG_WORDS = len(_CHARACTER_KINDS)
 _FOLD = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
@@ -31,10 +37,20 @@ _FOLD = bytes.maketrans(
 
 # A measure's effect may bend at these many deviations from its mean.
 _BENDS = (0.0, 1.0, 2.0)
+_SHAPE_TERMS = slice(1, 1 + 2 * len(_BENDS) * _SHAPE_SIZE)
 # The G statistic that a marker must reach. One unrelated word in about 100,000 gets there by chance.
 _SIGNIFICANT = 18.0
+# A marker is at least this many times as common with its defect as without.
+_LIFT = 4
 _LONGEST_MARKER = 64
+_STEM_BYTES = range(4, 9)
+# No word holds this, as punctuation separates words.
+_ANY_ENDING = b"*"
+# How many of the most telling words and stems are looked at for each place among the markers.
+_CANDIDATES_PER_MARKER = 16
 _RIDGE = 0.1
+# Shape says much about some defects and nothing about others, so each model takes the penalty that suits it.
+_SHAPE_RIDGES = (0.1, 100.0)
 _NEWTON_STEPS = 50
 
 
@@ -42,9 +58,20 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(_FOLD).split()
 
 
+def _stems(words: Collection[bytes]) -> list[bytes]:
+    return [word[:size] + _ANY_ENDING for size in _STEM_BYTES for word in words if len(word) >= size]
+
+
+def _possible_markers(text: bytes) -> list[bytes]:
+    words = {word for word in _words(text) if len(word) <= _LONGEST_MARKER}
+    return list(words.union(_stems(words)))
+
+
 def _measure(texts: Sequence[bytes], markers: Mapping[bytes, int]) -> np.ndarray:
-    """One row per text: the measures of its shape, then how often each marker occurs, on a log scale."""
+    """One row per text: the measures of its shape, then each word's occurrences and each stem's different words."""
     rows = np.zeros((len(texts), _SHAPE_SIZE + len(markers)), np.float32)
+    shortest = _STEM_BYTES[0]
+    openings = {marker[:shortest] for marker in markers if marker.endswith(_ANY_ENDING)}
     for row, text in zip(rows, texts):
         words, lines = _words(text) or [b""], text.splitlines() or [b""]
         counts = Counter(words)
@@ -60,7 +87,9 @@ def _measure(texts: Sequence[bytes], markers: Mapping[bytes, int]) -> np.ndarray
             len(set(lines)) / len(lines),
         )
         for word in markers.keys() & counts.keys():
-            row[_SHAPE_SIZE + markers[word]] = math.log2(1 + counts[word])
+            row[_SHAPE_SIZE + markers[word]] = counts[word]
+        for stem in filter(markers.__contains__, _stems([word for word in counts if word[:shortest] in openings])):
+            row[_SHAPE_SIZE + markers[stem]] += 1
     return rows
 
 
@@ -69,30 +98,40 @@ def _scales(measures: np.ndarray) -> np.ndarray:
     return np.stack([shapes.min(axis=0), shapes.max(axis=0), shapes.mean(axis=0), shapes.std(axis=0) + 1e-2])
 
 
-def _design(measures: np.ndarray, scales: np.ndarray) -> np.ndarray:
-    """Measures are held within the range of the examples, or a very long text would blow up a chance weight."""
+def _design(measures: np.ndarray, scales: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    """A constant, the bent measures of shape, each marker, and the number and density of all markers of each defect.
+
+    Through the last two, a rare marker weighs as much as its kind does. Measures of shape are held within the range
+    of the examples, or a very long text would blow up a chance weight.
+    """
     lows, highs, means, deviations = scales
     scaled = (np.clip(measures[:, :_SHAPE_SIZE], lows, highs) - means) / deviations
     hinges = [np.maximum(side * scaled - bend, 0) for side in (1, -1) for bend in _BENDS]
-    return np.hstack([np.ones((len(measures), 1)), *hinges, measures[:, _SHAPE_SIZE:]])
+    counts = measures[:, _SHAPE_SIZE:]
+    pooled = counts @ marked
+    percent = 100 * pooled / np.exp(measures[:, [_LOG_WORDS]])
+    return np.hstack([np.ones((len(measures), 1)), *hinges, *(np.log2(1 + part) for part in (counts, pooled, percent))])
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def fit_logistic(design: np.ndarray, outcomes: np.ndarray, ridge: float) -> np.ndarray:
-    """The weights of a ridge logistic regression, by Newton steps that are halved until they lower the loss."""
+def _loss(design: np.ndarray, outcomes: np.ndarray, ridge: float | np.ndarray, weights: np.ndarray) -> float:
+    logits = design @ weights
+    return np.logaddexp(0, logits).sum() - logits @ outcomes + ridge * weights @ weights / 2
 
-    def loss(weights: np.ndarray) -> float:
-        logits = design @ weights
-        return np.logaddexp(0, logits).sum() - logits @ outcomes + ridge * weights @ weights / 2
 
-    weights = np.zeros(design.shape[1])
+def _curvature(design: np.ndarray, chances: np.ndarray, ridge: float | np.ndarray) -> np.ndarray:
+    return (design.T * (chances * (1 - chances))) @ design + ridge * np.eye(design.shape[1])
+
+
+def fit_logistic(design: np.ndarray, outcomes: np.ndarray, ridge: float | np.ndarray) -> np.ndarray:
+    """The weights of a ridge logistic regression, by Newton steps that are halved until they lower the loss."""
+    loss, weights = partial(_loss, design, outcomes, ridge), np.zeros(design.shape[1])
     for _ in range(_NEWTON_STEPS):
         chances = sigmoid(design @ weights)
-        curvature = (design.T * chances * (1 - chances)) @ design + ridge * np.eye(len(weights))
-        step = np.linalg.solve(curvature, design.T @ (outcomes - chances) - ridge * weights)
+        step = np.linalg.solve(_curvature(design, chances, ridge), design.T @ (outcomes - chances) - ridge * weights)
         while loss(weights + step) > loss(weights):
             step /= 2
         weights += step
@@ -101,6 +140,18 @@ def fit_logistic(design: np.ndarray, outcomes: np.ndarray, ridge: float) -> np.n
     return weights
 
 
+def _fit_defect(design: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+    """The fit under whose penalty the outcomes are likeliest, with the weights integrated out by Laplace's method."""
+    fits = []
+    for shape_ridge in _SHAPE_RIDGES:
+        ridge = np.full(design.shape[1], _RIDGE)
+        ridge[_SHAPE_TERMS] = shape_ridge
+        weights = fit_logistic(design, outcomes, ridge)
+        freedom = np.linalg.slogdet(_curvature(design, sigmoid(design @ weights), ridge) / ridge).logabsdet / 2
+        fits.append((_loss(design, outcomes, ridge, weights) + freedom, weights))
+    return min(fits, key=operator.itemgetter(0))[1]
+
+
 def _g_statistic(bad: Column, good: Column, all_bad: int, all_good: int) -> Column:
     """How unlikely it is that a word, found in so many bad and good texts, is unrelated to their being bad."""
 
@@ -112,21 +163,38 @@ def _g_statistic(bad: Column, good: Column, all_bad: int, all_good: int) -> Colu
     return 2 * (cells - spread(bad + good, texts - bad - good, F.lit(all_bad), F.lit(all_good)))
 
 
-def _find_markers(sample: DataFrame, defects: int, per_defect: int) -> list[bytes]:
-    """The words that are most clearly commoner in the texts with a defect than in those without."""
+def _choose(ranked: Iterable[bytes], word_count: int, stem_count: int) -> set[bytes]:
+    """The first words, and the first stems that neither shorten nor lengthen the head of an earlier family."""
+    words, heads = [], []
+    for marker in ranked:
+        if not marker.endswith(_ANY_ENDING):
+            words.append(marker)
+        # A whole word ends in a space, so that nothing lengthens it.
+        start = (marker + b" ").partition(_ANY_ENDING)[0]
+        if not any(start.startswith(head) or head.startswith(start) for head in heads):
+            heads.append(start)
+    stems = [head + _ANY_ENDING for head in heads if not head.endswith(b" ")]
+    return {*words[:word_count], *stems[:stem_count]}
+
+
+def _find_markers(sample: DataFrame, defects: int, word_count: int, stem_count: int) -> list[set[bytes]]:
+    """For each defect, the words and stems that are most clearly commoner in the texts with it than in the others."""
     flags = [F.col("defects")[index] for index in range(defects)]
     tallies = [F.array(*map(F.count_if, flags)).alias("bad"), F.array(*[F.count_if(~f) for f in flags]).alias("good")]
-    vocabulary = text_function(lambda texts: [list(set(_words(text))) for text in texts], pa.list_(pa.binary()))
-    words = sample.select("defects", vocabulary("text").alias("words")).withColumn("word", F.explode("words"))
-    counts = words.where(F.length("word") <= _LONGEST_MARKER).groupBy("word").agg(*tallies)
-    counts = materialize(counts.where(F.array_max("bad") > 1))
-    markers = set()
+    possible = text_function(lambda texts: list(map(_possible_markers, texts)), pa.list_(pa.binary()))
+    found = sample.select("defects", possible("text").alias("markers")).withColumn("marker", F.explode("markers"))
+    counts = materialize(found.groupBy("marker").agg(*tallies).where(F.array_max("bad") > 1))
+    markers = []
     for index, (all_bad, all_good) in enumerate(zip(*sample.agg(*tallies).first())):
         bad, good = F.col("bad")[index], F.col("good")[index]
         strength = _g_statistic(bad, good, all_bad, all_good)
-        telling = counts.where((bad * all_good > good * all_bad) & (strength >= _SIGNIFICANT))
-        markers.update(bytes(row.word) for row in telling.orderBy(strength.desc(), "word").take(per_defect))
-    return sorted(markers)
+        telling = counts.where((bad * all_good > _LIFT * good * all_bad) & (strength >= _SIGNIFICANT))
+        # Of those that tell the same, the narrowest comes first.
+        is_stem = F.endswith("marker", F.lit(_ANY_ENDING))
+        ranked = telling.orderBy(strength.desc(), is_stem, F.length("marker").desc(), "marker")
+        best = ranked.take(_CANDIDATES_PER_MARKER * (word_count + stem_count))
+        markers.append(_choose((bytes(row.marker) for row in best), word_count, stem_count))
+    return markers
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, defects: Sequence[Column], size: int) -> DataFrame:
@@ -140,15 +208,16 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, defects: Sequence[Colum
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """One logistic model for each kind of defect. ``weights`` has a column for each."""
+    """One logistic model for each kind of defect. Each has a column of ``weights``, and one in ``marked``."""
 
     markers: dict[bytes, int]
+    marked: np.ndarray
     scales: np.ndarray
     weights: np.ndarray
 
     def predict(self, texts: Sequence[bytes]) -> np.ndarray:
         """The chance that each whole text is free of all defects; 0 for one of nothing but white space."""
-        logits = _design(_measure(texts, self.markers), self.scales) @ self.weights
+        logits = _design(_measure(texts, self.markers), self.scales, self.marked) @ self.weights
         return sigmoid(-logits).prod(axis=1) * [bool(text.strip()) for text in texts]
 
     def evidence(self, column: str) -> Column:
@@ -161,7 +230,8 @@ def train_classifier(
     labels: DataFrame,
     defects: Sequence[Column],
     max_examples: int = 10_000,
-    markers_per_defect: int = 128,
+    words_per_defect: int = 128,
+    stems_per_defect: int = 32,
 ) -> TextClassifier:
     """Learn from at most ``max_examples`` rows of ``labels``, which are picked by hash.
 
@@ -170,7 +240,9 @@ def train_classifier(
     number of measures per example leaves the executors, however long the texts are.
     """
     sample = _labelled_sample(docs, labels, defects, max_examples)
-    markers = {word: index for index, word in enumerate(_find_markers(sample, len(defects), markers_per_defect))}
+    by_defect = _find_markers(sample, len(defects), words_per_defect, stems_per_defect)
+    markers = {marker: index for index, marker in enumerate(sorted(set().union(*by_defect)))}
+    marked = np.array([[marker in own for marker in markers] for own in by_defect], np.float32).T
     measure = text_function(lambda texts: list(_measure(texts, markers)), pa.list_(pa.float32()))
     flags = F.transform("defects", lambda flag: F.coalesce(flag.cast("int"), F.lit(-1)))
     examples = sample.select(F.xxhash64("text", flags).alias("order"), measure("text"), flags.alias("flags")).toArrow()
@@ -179,6 +251,6 @@ def train_classifier(
     else:
         measures, outcomes = _measure([b""], markers), np.zeros((1, 0))
     scales = _scales(measures)
-    design = _design(measures, scales)
-    weights = [fit_logistic(design[y >= 0], y[y >= 0], _RIDGE) for y in outcomes.T if (y == 1).any()]
-    return TextClassifier(markers, scales, np.reshape(weights, (-1, design.shape[1])).T)
+    design = _design(measures, scales, marked)
+    weights = [_fit_defect(design[y >= 0], y[y >= 0]) for y in outcomes.T if (y == 1).any()]
+    return TextClassifier(markers, marked, scales, np.reshape(weights, (-1, design.shape[1])).T)

@@ -78,6 +78,24 @@ def test_a_marker_counts_wherever_it_stands_in_the_text(spark):
     assert marked < 0.5 < clean
 
 
+def test_a_family_of_rare_words_is_known_by_its_stem(spark):
+    # The insults are made up for the test, and no two texts share one.
+    rows = [(n, prose(50, n) + f" grump{n}a grump{n}b" * (n % 3 == 0), "en", "web") for n in range(120)]
+    labels = table(spark, LABELS, [(n, 1, int(n % 3 == 0)) for n in range(120)])
+    classifier = train_classifier(table(spark, DOCUMENTS, rows), labels, [F.col("toxic") == 1])
+    assert list(classifier.markers) == [b"grump*"]
+    endings = ["Grumpish grumpery", "grumble grumbled", "ungrumpish", ""]
+    marked, *others = classifier.predict([f"{prose(50, 500)} {ending}".encode() for ending in endings])
+    assert marked < 0.5 < min(others)
+
+
+def test_labels_that_no_text_explains_cost_no_clean_documents(spark):
+    rows = [(n, prose(20 + n % 90, n), "en", "web") for n in range(200)]
+    labels = table(spark, LABELS, [(n, 1, int(Random(-n - 999).random() < 0.15)) for n in range(200)])
+    classifier = train_classifier(table(spark, DOCUMENTS, rows), labels, [F.col("toxic") == 1])
+    assert classifier.predict([prose(20 + n % 90, n).encode() for n in range(1000, 1500)]).min() > 0.5
+
+
 def test_a_url_names_a_host_and_its_first_folder(spark):
     urls = ["https://WWW.Example.org/news/1.html?a=b", "http://example.org/about", "no url", None]
     host, path = quality.url_site("url")
