@@ -8,7 +8,7 @@ import math
 import operator
 import string
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.sampling import bounded_sample
-from kerbside.llm.tasks import text_function
+from kerbside.llm.tasks import SLICE_BYTES, slices, text_function, utf8
 from kerbside.ml.vectors import as_matrix
 from kerbside.scratch import materialize
 from kerbside.session import ship_with_tasks
@@ -62,9 +62,13 @@ def _stems(words: Collection[bytes]) -> list[bytes]:
     return [word[:size] + _ANY_ENDING for size in _STEM_BYTES for word in words if len(word) >= size]
 
 
-def _possible_markers(text: bytes) -> list[bytes]:
-    words = {word for word in _words(text) if len(word) <= _LONGEST_MARKER}
-    return list(words.union(_stems(words)))
+def _possible_markers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's ``defects`` and its words and stems. Those are several times its size, so they leave bit by bit."""
+    for part in (batch[rows] for batch in batches for rows in slices(batch["text"], SLICE_BYTES // 8)):
+        texts = part["text"].to_pylist()
+        vocabularies = ({word for word in _words(text) if len(word) <= _LONGEST_MARKER} for text in texts)
+        markers = pa.array([list(words.union(_stems(words))) for words in vocabularies], pa.list_(pa.binary()))
+        yield pa.record_batch({"defects": part["defects"], "markers": markers})
 
 
 def _measure(texts: Sequence[bytes], markers: Mapping[bytes, int]) -> np.ndarray:
@@ -181,8 +185,9 @@ def _find_markers(sample: DataFrame, defects: int, word_count: int, stem_count:
     """For each defect, the words and stems that are most clearly commoner in the texts with it than in the others."""
     flags = [F.col("defects")[index] for index in range(defects)]
     tallies = [F.array(*map(F.count_if, flags)).alias("bad"), F.array(*[F.count_if(~f) for f in flags]).alias("good")]
-    possible = text_function(lambda texts: list(map(_possible_markers, texts)), pa.list_(pa.binary()))
-    found = sample.select("defects", possible("text").alias("markers")).withColumn("marker", F.explode("markers"))
+    texts = sample.select("defects", utf8("text").alias("text"))
+    possible = texts.mapInArrow(_possible_markers, "defects array<boolean>, markers array<binary>")
+    found = possible.select("defects", F.explode("markers").alias("marker"))
     counts = materialize(found.groupBy("marker").agg(*tallies).where(F.array_max("bad") > 1))
     markers = []
     for index, (all_bad, all_good) in enumerate(zip(*sample.agg(*tallies).first())):
