@@ -3,9 +3,11 @@
 import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Results never depend on any of these settings; they only save time and storage.
@@ -57,7 +59,9 @@ def with_fewer_partitions(spark: SparkSession, limit: int) -> SparkSession:
     """A session like ``spark`` with at most ``limit`` shuffle partitions. Other work on ``spark`` is not affected."""
     narrow = spark.newSession()
     for key, value in spark.conf.getAll.items() - narrow.conf.getAll.items():
-        narrow.conf.set(key, value)
+        # A second builder can leave start-up settings on a session. They have no effect there, and cannot be set.
+        with suppress(AnalysisException):
+            narrow.conf.set(key, value)
     narrow.conf.set(_PARTITIONS_SETTING, min(shuffle_partitions(spark), limit))
     return narrow
 
