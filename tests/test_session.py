@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from kerbside import scratch, session
-from kerbside.session import BATCH_BYTES_SETTING, batch_bytes, shuffle_partitions, with_fewer_partitions
 
 
 def test_tuning_respects_a_value_that_the_owner_chose(spark, configure):
@@ -43,9 +42,9 @@ def test_a_cluster_never_falls_back_to_a_folder_on_one_machine():
 
 def test_a_narrower_session_inherits_settings_despite_late_start_up_options(spark):
     # What a builder leaves behind if it finds a session that is already running.
-    options = {"spark.executor.memory": "3g", "spark.sql.session.timeZone": "Europe/Madrid", BATCH_BYTES_SETTING: "7"}
+    options = {"spark.executor.memory": "3g", "spark.sql.session.timeZone": "CET", session.BATCH_BYTES_SETTING: "7"}
     wide = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), options)
-    narrow = with_fewer_partitions(wide, 2)
+    narrow = session.with_fewer_partitions(wide, 2)
     assert wide.conf.get("spark.executor.memory") == "3g"
-    assert (shuffle_partitions(narrow), shuffle_partitions(wide)) == (2, 8)
-    assert (narrow.conf.get("spark.sql.session.timeZone"), batch_bytes(narrow)) == ("Europe/Madrid", 7)
+    assert (session.shuffle_partitions(narrow), session.shuffle_partitions(wide)) == (2, 8)
+    assert (narrow.conf.get("spark.sql.session.timeZone"), session.batch_bytes(narrow)) == ("CET", 7)
