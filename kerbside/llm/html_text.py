@@ -43,11 +43,16 @@ def _left_out(nodes: list[Node], sizes: list[int]) -> list[bool]:
     """What is unseen or furniture. Some pages wrap everything in a form or a "sidebar-layout"; that is neither."""
     unseen = _with_descendants(nodes, [node.is_unseen for node in nodes])
     prose = _subtree_sums(nodes, [0 if out or node.in_link else size for node, size, out in zip(nodes, sizes, unseen)])
+    mains = _subtree_sums(nodes, [node.is_main and not out for node, out in zip(nodes, unseen)])
     titles = _subtree_sums(nodes, [node.tag in ("main", "h1") for node in nodes])
+    headlines = _subtree_sums(nodes, [node.tag == "h1" for node in nodes])
     paragraphs = _subtree_sums(nodes, [node.tag in ("main", "article", "p") for node in nodes])
 
     def is_wrapper(number: int) -> bool:
-        return titles[number] > 0 and 2 * prose[number] > prose[0] and 2 * paragraphs[number] > paragraphs[0]
+        # A pop-up may have a "main" of its own, but not the page's headline as well.
+        holds_main = mains[number] == mains[0] > 0 and (headlines[number] > 0 or not headlines[0])
+        holds_most = 2 * prose[number] > prose[0] and 2 * paragraphs[number] > paragraphs[0]
+        return holds_main or titles[number] > 0 and holds_most
 
     marks = [node.is_unseen or node.is_furniture and not is_wrapper(number) for number, node in enumerate(nodes)]
     return _with_descendants(nodes, marks)

@@ -36,12 +36,15 @@ _FURNITURE = frozenset("aside dialog footer form menu nav".split())
 # Words in a class, id or role that declare the same. A header is furniture only outside the article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+    "consent contentinfo cookie cookies dialog disqus footer masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
+# These declare furniture only as a role, and these even as the whole id of a section.
+_FURNITURE_ROLES = frozenset("alert alertdialog menubar search toolbar".split())
+_FURNITURE_SECTIONS = frozenset("comments replies respond sidebar".split())
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes such as "tag-social" or "has-comments" say what an element is about or has, not what it is.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+# Classes such as "tag-social" or "comments-open" say what an element is about or has, not what it is.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:(?:category|has|no|tag|with)[-_]\S*|comments[-_](?:closed|open)(?!\S))")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -57,6 +60,7 @@ class Node:
     in_link: bool = False
     is_unseen: bool = False
     is_furniture: bool = False
+    is_main: bool = False
 
 
 class _TreeBuilder(HTMLParser):
@@ -79,6 +83,9 @@ class _TreeBuilder(HTMLParser):
                 self.container_depths.pop()
 
     def _is_furniture(self, tag: str, attributes: dict[str, str | None]) -> bool:
+        is_known_section = tag == "section" and attributes.get("id") in _FURNITURE_SECTIONS
+        if is_known_section or attributes.get("role") in _FURNITURE_ROLES:
+            return True
         words = set()
         if attributes and not self._depth("pre", "code"):
             # The id of a heading or a section is usually made from its title.
@@ -102,6 +109,7 @@ class _TreeBuilder(HTMLParser):
         is_hidden = "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
         is_unseen = tag in _UNSEEN or is_hidden
         node = Node(tag, self.open_nodes[-1], is_unseen=is_unseen, is_furniture=self._is_furniture(tag, attributes))
+        node.is_main = "main" in (tag, attributes.get("role"))
         self.depths[tag].append(len(self.open_nodes))
         if tag in CONTAINERS:
             self.container_depths.append(len(self.open_nodes))

@@ -43,12 +43,24 @@ def test_the_sample_gives_exactly_its_articles(spark, sample_dir):
         f"<ul>{LINKS}</ul><div><h1>Title</h1><div>{STORY.removeprefix('<h1>Title</h1>')}</div></div>",
         f"<article>{STORY}</article><div>{REPLIES.replace('article', 'div')}</div>",
         STORY.replace("</p>", "").replace("<p>", "<p><b>"),
+        f"<div class=content-sidebar-wrap><main>{STORY}</main></div><div class=comments>{REPLIES}</div>",
+        f"<form><div role=main>{STORY}</div></form><div class=comments>{REPLIES}</div>",
+        f"<div class=modal><main><p>{prose(80, 7)}</main></div><div>{STORY}</div>",
+        f"<article class='post comments-open'>{STORY}</article><div class=comments>{REPLIES}</div>",
+        f"<article>{STORY}<section id=comments>{REPLIES}</section></article>",
+        f"<div>{STORY}</div><div id=disqus_thread><p>{prose(130, 8)}</div>",
+        f"<article><div role=alert>Old browser</div>{STORY}<div role=search>Find</div></article>",
     ],
 )
 def test_only_the_article_is_left(page):
     assert main_text(page) == EXPECTED
 
 
+def test_sections_and_notes_of_an_article_stay_whatever_they_are_about():
+    page = f"<article>{STORY}<section id=cookies><h2>Cookies</h2></section><div class=alert>Hot oven</div></article>"
+    assert main_text(page) == f"{EXPECTED}\nCookies\nHot oven"
+
+
 def test_content_in_two_containers_is_kept_in_page_order():
     more = [prose(70, 4), prose(80, 5)]
     page = f"<div>{STORY}</div><div><ul>{LINKS}</ul></div><div><p>{more[0]}<p>{more[1]}</div><div>Small print</div>"
