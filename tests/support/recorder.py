@@ -12,7 +12,8 @@ class Recorder:
 
     def __init__(self, spark: SparkSession):
         self._bus = spark.sparkContext._jsc.sc().listenerBus()
-        (self._log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+        # A later builder can overwrite the session's setting, but the context goes on logging where it began.
+        (self._log,) = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
         self._bus.waitUntilEmpty()
         self._start = self._log.stat().st_size
 
