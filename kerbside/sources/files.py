@@ -35,6 +35,7 @@ _CSV_ROWS_PER_FILE = 1_000_000
 # The known extensions, from the format that is cheapest to read to the dearest.
 FORMATS = ("parquet", "avro", "json")
 _SOURCES = {"parquet": "parquet", "avro": avro.FILE_FORMAT}
+_FILE_NAMES = {"parquet": "*.parquet", "avro": "*.avro", "json": "*.{json,json.gz}"}
 
 
 def snapshot_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -94,7 +95,7 @@ def _open_format(
     listing: DataFrame, path: str, extension: str, schema: StructType
 ) -> tuple[DataFrame, Iterator[Sequence[str]]]:
     """The rows of one format's files, and the columns that those files have, which are looked for only on demand."""
-    spark, only = listing.sparkSession, {"pathGlobFilter": f"*.{extension}"}
+    spark, only = listing.sparkSession, {"pathGlobFilter": _FILE_NAMES[extension]}
     items = json_array_items(spark, path, **only) if extension == "json" else None
 
     def columns() -> Iterator[Sequence[str]]:
@@ -137,10 +138,10 @@ def scan_files(
 
     The extension tells each file's format, which is added as ``source_format``; files with another extension are
     skipped and listed. Files in the ``nested`` shape are flattened. A wanted column is null for the files that lack
-    it, and takes its default if all do; a column of nothing but nulls is not lacking.
+    it, and takes its default if all do; a column of nothing but nulls is not lacking. ``.json.gz`` counts as JSON.
     """
     labelled = StructType([*wanted, StructField("source_format", StringType())])
-    extension = F.substring_index("path", ".", -1)
+    extension = F.when(F.col("path").endswith(".json.gz"), "json").otherwise(F.substring_index("path", ".", -1))
     known = F.when(extension.isin(*FORMATS), extension).alias("format")
     for path in (source for source in sources if paths.matches_any(spark, source)):
         listing = spark.read.format("binaryFile").load(path).select("path", known)

@@ -1,11 +1,12 @@
 """Reading files that each hold one JSON array, of any size and layout, over many tasks.
 
 Spark's text source splits the files. A first pass counts the quotes and brackets of every split, from which follows
-how deep each split begins. The second pass cuts the splits at the array's own commas and brackets. Only the two loose
-ends of a split are shuffled, to meet those of its neighbours. The items themselves are left for Spark to parse.
+how deep each split begins. The second pass cuts the splits at the array's own commas and brackets. Only where a file has
+several splits does a third pass shuffle their loose ends, to meet those of their neighbours. The items themselves are
+left for Spark to parse.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from kerbside.operators.frames import named
 from kerbside.scratch import materialize
 from kerbside.session import ship_with_tasks
 
@@ -26,7 +28,9 @@ _SEPARATOR = b"}"
 _ROWS_AT_A_TIME = 4096
 _HEAD, _WHOLE, _TAIL = range(3)
 
-_PIECES = pa.schema({"file": pa.string(), "split": pa.int64(), "part": pa.int8(), "text": pa.binary()})
+_PIECES = pa.schema(
+    {"file": pa.string(), "split": pa.int64(), "part": pa.int8(), "is_loose": pa.bool_(), "text": pa.binary()}
+)
 _BALANCES = pa.schema({"file": pa.string()} | dict.fromkeys(("split", "quotes", "if_outside", "if_inside"), pa.int64()))
 
 
@@ -103,8 +107,14 @@ def _joined(ends: DataFrame) -> DataFrame:
     return pieces.select("file", "text", (F.col("piece") == 0).alias("is_first"), "is_last")
 
 
-def json_array_items(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """The text of each item, as ``value``, of files that hold one JSON array each. Any other file fails the job."""
+def json_array_items(
+    spark: SparkSession, path: str, decode: Callable[[DataFrame], DataFrame] | None = None, **options: str
+) -> DataFrame:
+    """The text of each item, as ``value``, of files that hold one JSON array each. Any other file fails the job.
+
+    The result is stored at once, as a later read might split the files elsewhere. With ``decode``, the result is what
+    that makes of the items, and their text is not stored.
+    """
     rows = spark.read.options(**options).text(path, lineSep=_SEPARATOR.decode())
     rows = rows.selectExpr(
         "_metadata.file_path",
@@ -117,18 +127,25 @@ def json_array_items(spark: SparkSession, path: str, **options: str) -> DataFram
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, chunks in _splits(batches):
             for part, texts in _cut(chunks, *beginnings.get(key, (0, 0))):
-                yield pa.record_batch([*([value] * len(texts) for value in (*key, part)), texts], _PIECES)
+                labels = *key, part, part != _WHOLE and key in beginnings
+                yield pa.record_batch([*([label] * len(texts) for label in labels), texts], _PIECES)
+
+    def pieces_of(splits: DataFrame) -> DataFrame:
+        found = splits.drop("is_parted").mapInArrow(cut, from_arrow_schema(_PIECES))
+        return found.withColumn("text", F.col("text").cast("string"))
 
+    edges = named(is_first=F.col("part") == _HEAD, is_last=F.col("part") == _TAIL)
+    pieces = pieces_of(rows).where(~F.col("is_loose")).select("file", "text", *edges)
+    if beginnings:
+        pieces = pieces.unionByName(_joined(pieces_of(rows.where("is_parted")).where("is_loose")))
     text = F.col("text")
-    pieces = materialize(rows.drop("is_parted").mapInArrow(cut, from_arrow_schema(_PIECES)))
-    pieces, is_whole = pieces.withColumn("text", text.cast("string")), F.col("part") == _WHOLE
-    pieces = pieces.where(is_whole).unionByName(_joined(pieces.where(~is_whole)), allowMissingColumns=True)
     is_item = F.left(text, F.lit(1)).isin("[", ",") & (text.endswith(",") | text.endswith("]"))
     value = (
         F.when(F.col("is_first") & ~F.col("is_last") & text.rlike(r"\A\s*\[\z"), None)
         .when(F.col("is_last") & text.rlike(r"\A\]\s*\z"), None)
         .when(text.rlike(r"\A\[\s*\]\z"), None)
-        .when(is_item & ~F.col("is_last").eqNullSafe(True), F.substring(text, 2, F.length(text) - 2))
+        .when(is_item & ~F.col("is_last"), F.substring(text, 2, F.length(text) - 2))
         .otherwise(F.raise_error(F.concat("file", F.lit(" does not hold exactly one JSON array"))))
     )
-    return pieces.select(F.explode(F.array_compact(F.array(F.btrim(value, F.lit(" \t\r\n"))))).alias("value"))
+    items = pieces.select(F.explode(F.array_compact(F.array(F.btrim(value, F.lit(" \t\r\n"))))).alias("value"))
+    return materialize(decode(items) if decode else items)

@@ -105,3 +105,16 @@ def test_conversion_sets_aside_each_record_that_does_not_fit(spark, tmp_path, co
 def test_conversion_refuses_a_file_that_is_not_one_array(convert, content):
     with pytest.raises(PySparkException, match=r"0\.json does not hold"):
         convert(content)
+
+
+def test_conversion_stores_one_intermediate_copy_and_shuffles_nothing_of_unsplit_files(convert, recorder):
+    converted = convert(*[json.dumps([json_record(event("r", steps.REQUESTED))] * 3)] * 2)
+    assert (recorder.checkpoints(), recorder.shuffled_rows()) == (1, 0)
+    assert converted.count() == 6
+
+
+def test_a_refused_file_leaves_the_earlier_conversion_in_place(convert):
+    earlier = convert(json.dumps([json_record(event("r", steps.REQUESTED))]))
+    with pytest.raises(PySparkException, match=r"0\.json does not hold"):
+        convert("words")
+    assert as_values(earlier, "ride_id") == ["r"]

@@ -1,5 +1,6 @@
 """Exports come back unchanged, and folders of mixed formats load as one table."""
 
+import gzip
 import json
 
 import pyarrow as pa
@@ -86,6 +87,15 @@ def test_unknown_extensions_are_skipped_and_reported(spark, mixed, caplog):
     assert "Skipped 1 " in caplog.text
 
 
+def test_gzipped_json_is_loaded_but_other_gzipped_files_are_skipped(spark, tmp_path):
+    (tmp_path / "plain.json").write_text('[{"event_id": "plain"}]')
+    for name in ("packed.json.gz", "notes.txt.gz"):
+        (tmp_path / name).write_bytes(gzip.compress(b'[{"event_id": "packed"}]'))
+    scan = files.scan_files(spark, [str(tmp_path)], columns(spark, event_id=["e"]).schema)
+    assert as_tuples(scan.rows) == [("packed", "json"), ("plain", "json")]
+    assert [path.rpartition("/")[2] for path in as_values(scan.skipped_files, "path")] == ["notes.txt.gz"]
+
+
 def test_the_first_source_that_exists_is_taken(spark, mixed):
     sources = [f"{mixed}/absent/*", f"{mixed}/f*.parquet", str(mixed)]
     assert as_values(files.load_ride_files(spark, sources), "event_id") == ["p1"]

@@ -3,7 +3,7 @@
 import json
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from kerbside import schemas, steps
@@ -46,6 +46,21 @@ def test_json_exports_come_back_as_the_tables_that_they_were_made_from(spark, tm
     assert as_values(spark.read.parquet(f"{tmp_path}/data/quarantine/users_static"), "first_missing") == ["user_id"]
 
 
+def test_an_import_stores_one_intermediate_copy_of_a_json_table(spark, tmp_path, recorder):
+    export_dir = export(tmp_path / "export", ride_events=[json_record(event("r", steps.REQUESTED))])
+    assert as_tuples(import_data_set(spark, export_dir, str(tmp_path / "data"))) == [("ride_events", 1, 0)]
+    assert recorder.checkpoints() == 1
+
+
+def test_a_file_that_is_no_array_is_refused_and_gives_no_table(spark, tmp_path):
+    # Deliberately faulty: the users are an object instead of an array.
+    rides, users = [json_record(event("r", steps.REQUESTED))], {"user_id": "u"}
+    export_dir = export(tmp_path / "export", ride_events=rides, users_static=users)
+    with pytest.raises(PySparkException, match=r"users_static\.json does not hold"):
+        import_data_set(spark, export_dir, str(tmp_path / "data"))
+    assert not Tables(spark, str(tmp_path / "data")).has("users_static")
+
+
 def test_the_zone_that_a_map_lists_first_takes_precedence(spark, tmp_path):
     circle = {"name": "Around the arena", "center": ARENA, "radius": 2, "streets": ["Main Street"]}
     ride = event("r", steps.REQUESTED, **place("pickup", ARENA))

@@ -1,5 +1,6 @@
 """One JSON array, in any layout, is cut into its items over many tasks."""
 
+import gzip
 import json
 
 import pytest
@@ -31,6 +32,13 @@ def test_a_single_file_is_read_by_many_tasks(spark, tmp_path, layout):
     assert len(set(as_values(items.selectExpr("spark_partition_id() AS task"), "task"))) > 8
 
 
+def test_a_gzipped_file_larger_than_a_split_is_read_beside_a_split_one(spark, tmp_path):
+    (tmp_path / "plain.json").write_text(LAYOUTS["indented"])
+    (tmp_path / "packed.json.gz").write_bytes(gzip.compress(LAYOUTS["indented"].encode(), compresslevel=0))
+    items = as_values(json_array_items(spark, str(tmp_path)), "value")
+    assert sorted(json.dumps(json.loads(item)) for item in items) == sorted(map(json.dumps, ITEMS * 2))
+
+
 @pytest.mark.parametrize("frame", ["{0}{0}", "{0}, 1", "x {0}", '{{"records": {0}}}', "[{0}", "words"])
 def test_anything_but_one_array_is_refused(spark, tmp_path, frame):
     # Broken on purpose for the test.
