@@ -1,5 +1,6 @@
 """The stored ride log: a Parquet table of flat events, by date, that holds each ``event_id`` exactly once."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,24 +10,51 @@ from pyspark.sql import functions as F
 from kerbside import schemas
 from kerbside.functions import clock
 from kerbside.operators.frames import empty_frame
-from kerbside.operators.joins import sifted
+from kerbside.operators.joins import fits_broadcast, sifted
 from kerbside.operators.ordering import first_per
 from kerbside.operators.prepare import flatten_rides
+from kerbside.operators.skew import MIN_HOT_ROWS, MIN_HOT_ROWS_SETTING
 from kerbside.scratch import materialize
-from kerbside.session import concurrently
+from kerbside.session import concurrently, shuffle_partitions
 from kerbside.sources import paths
 from kerbside.sources.messages import QUARANTINE, Encoding, accepted, rejected, triage
 
+# A few hundred megabytes of flat events, which a task can sort without spilling.
+_EVENTS_PER_TASK = 400_000
 
-def _insert_missing(rows: DataFrame, path: str, key: str, dated_by: str) -> None:
-    """Append those ``rows``, unique in ``key``, that the table lacks. An interrupted run can simply be repeated."""
+
+def _thinned(events: DataFrame) -> DataFrame:
+    """Leave only the earliest row of each id whose rows differ in time or are too many for one task.
+
+    Such ids are found from hashes and times alone, so the other events are not shuffled, and keep their copies.
+    """
+    id_hash, rows = F.xxhash64("event_id"), F.count("*")
+    is_hot = rows > int(events.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+    is_scattered = (F.count("timestamp") < rows) | (F.min("timestamp") < F.max("timestamp"))
+    judged = events.groupBy(id_hash.alias("_id_hash")).agg((is_hot | is_scattered).alias("is_odd"))
+    odd = materialize(judged.where("is_odd").select("_id_hash"))
+    if odd.isEmpty():
+        return events
+    if not fits_broadcast(odd):
+        return first_per(events, ["event_id"], ["timestamp"])
+    usual, unusual = (events.join(F.broadcast(odd), id_hash == F.col("_id_hash"), how) for how in ("anti", "semi"))
+    return usual.unionByName(first_per(unusual, ["event_id"], ["timestamp"]))
+
+
+def _insert_missing(rows: DataFrame, path: str, key: str, dated_by: str, min_tasks: int = 1) -> None:
+    """Append one of ``rows`` for each ``key`` that the table lacks. An interrupted run can simply be repeated.
+
+    Rows with the same key must agree in ``dated_by``, so that the shuffle by time also brings them together.
+    """
     spark = rows.sparkSession
     if paths.exists(spark, path):
         stored = spark.read.schema(rows.schema).parquet(path).select(key)
         rows = rows.join(sifted(stored, rows, [key]), key, "left_anti")
     # Even stretches of time spread a busy day over many tasks, and give each task few days to write.
-    by_day = rows.repartitionByRange(dated_by, key).withColumn("event_date", clock.utc_date(dated_by))
-    by_day.sortWithinPartitions("event_date", dated_by).write.mode("append").partitionBy("event_date").parquet(path)
+    tasks = [min_tasks] if min_tasks > shuffle_partitions(spark) else []
+    by_day = rows.repartitionByRange(*tasks, dated_by, key).withColumn("event_date", clock.utc_date(dated_by))
+    once = first_per(by_day, ["event_date", dated_by, key], [key])
+    once.sortWithinPartitions("event_date", dated_by).write.mode("append").partitionBy("event_date").parquet(path)
 
 
 @dataclass(frozen=True)
@@ -50,8 +78,9 @@ class RideLog:
 
     def merge_events(self, events: DataFrame) -> None:
         """Add flat events, of which those with the same id are copies, with the origin ``log``."""
-        once = first_per(events, ["event_id"], ["timestamp"]).withColumn("origin", F.lit("log"))
-        _insert_missing(once, f"{self.folder}/rides", "event_id", "timestamp")
+        rows = _thinned(events).withColumn("origin", F.lit("log"))
+        min_tasks = math.ceil(events.count() / _EVENTS_PER_TASK)
+        _insert_missing(rows, f"{self.folder}/rides", "event_id", "timestamp", min_tasks)
 
     def merge_messages(self, messages: DataFrame, encoding: Encoding = "json") -> None:
         """Add the events in ``messages`` with the origin ``topic``, each as in its message with the smallest id."""

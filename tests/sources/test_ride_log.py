@@ -1,9 +1,12 @@
 """The stored log holds every event exactly once."""
 
+from random import Random
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from kerbside import steps
+from kerbside.operators.skew import MIN_HOT_ROWS_SETTING
 from kerbside.plans.exports.jobs import merge_topic_into_log
 from kerbside.sources.ride_log import RideLog
 from tests.support.compare import as_tuples
@@ -66,3 +69,37 @@ def test_a_second_run_decodes_only_new_messages_and_files_them_by_date(spark, tm
     merged = merge_topic_into_log(spark, str(tmp_path), str(tmp_path / "log"))
     assert as_tuples(merged, "ride_id", "total_fare", "origin") == [*MERGED, ("tomorrow", 3, "topic")]
     assert sorted(day.name[-2:] for day in tmp_path.glob("log/rides/event_date=*")) == ["17", "18"]
+
+
+def test_starting_a_log_shuffles_the_events_only_once(spark, tmp_path, recorder):
+    # The comments are made up for the test: random, so that they do not compress and outweigh all else.
+    comments = [Random(seed).randbytes(5000).hex() for seed in range(100)]
+    events = [event("r", steps.USER_RATED, second, user_comment=text) for second, text in enumerate(comments)]
+    log = RideLog(spark, str(tmp_path))
+    log.merge_events(flat_events(spark, *events, events[0]))
+    assert recorder.shuffled_bytes() < 1.5 * sum(map(len, comments))
+    assert as_tuples(log.events(), "user_comment") == sorted(zip(comments))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_of_rows_with_one_id_at_several_times_the_earliest_is_kept(spark, tmp_path, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    rows = [event(str(day), steps.PAID, day * 86_400, event_id=name) for name in ("a", "b", None) for day in (2, 1, 1)]
+    undated, copied = event("undated", steps.PAID, event_id="b", timestamp=None), event("r", steps.PAID, event_id="c")
+    log = RideLog(spark, str(tmp_path))
+    log.merge_events(flat_events(spark, copied, *rows, undated, copied))
+    assert as_tuples(log.events(), "event_id", "ride_id") == [("a", "1"), ("b", "undated"), ("c", "r"), (None, "1")]
+
+
+def test_a_flood_of_copies_shrinks_before_it_is_shuffled(spark, tmp_path, configure, recorder):
+    configure(MIN_HOT_ROWS_SETTING, 100)
+    log = RideLog(spark, str(tmp_path))
+    log.merge_events(flat_events(spark, FRESH, *[STORED] * 1000))
+    assert recorder.largest_shuffle_read() < 100
+    assert as_tuples(log.events(), "ride_id") == [("fresh",), ("stored",)]
+
+
+def test_a_large_log_is_sorted_by_more_tasks_than_the_session_has_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kerbside.sources.ride_log._EVENTS_PER_TASK", 10)
+    RideLog(spark, str(tmp_path)).merge_events(flat_events(spark, *[event("r", steps.PAID) for _ in range(120)]))
+    assert len(list(tmp_path.glob("rides/event_date=*/*.parquet"))) == 12

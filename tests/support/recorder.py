@@ -53,6 +53,9 @@ class Recorder:
         """How many rows all tasks together wrote to shuffles."""
         return sum(task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for task in self._tasks())
 
+    def shuffled_bytes(self) -> int:
+        return sum(task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in self._tasks())
+
     def checkpoints(self) -> int:
         """How many intermediate results were stored in the shared folder."""
         return sum(event["description"].startswith("checkpoint at") for event in self._events("SQLExecutionStart"))
